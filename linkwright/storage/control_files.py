@@ -1,0 +1,46 @@
+"""Small JSON files, such as manifests and commit records, on any file system that Spark can reach."""
+
+import json
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system object for a path, and the path in its form."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    files, located = hadoop_path(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, located = hadoop_path(spark, path)
+    return files.exists(located)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    files, located = hadoop_path(spark, path)
+    stream = files.open(located)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Make the file appear whole or not at all. Raises FileExistsError instead of replacing one."""
+    files, final = hadoop_path(spark, path)
+    draft = final.suffix(f".{uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(json.dumps(content, indent=1).encode())
+    finally:
+        stream.close()
+    if files.exists(final) or not files.rename(draft, final):
+        files.delete(draft, False)
+        raise FileExistsError(path)
