@@ -1,10 +1,15 @@
 """What is synced: each entity's CRM fields, their landed names and the table they update."""
 
+import dataclasses
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 VERSION = "last_modified"
 
+# Configured names end up in column expressions, CRM queries and file names.
+_PLAIN_NAME = re.compile(r"[A-Za-z]\w*(\.\w+)?", re.ASCII)
+
 
 def flat_name(field: str) -> str:
     """The column name of a CRM field: `Organisation__r.Id` becomes `organisation__r_id`."""
@@ -22,8 +27,9 @@ class Parent:
 
 @dataclass(frozen=True)
 class Children:
-    """Records of the CRM table `source` hold this record's id in their field `via`."""
+    """Records of `crm_object`, stored in the table `source`, hold this record's id in their field `via`."""
 
+    crm_object: str
     source: str
     via: str
 
@@ -32,14 +38,17 @@ class Children:
 class EntitySpec:
     """One extract from the CRM.
 
-    `entity` names its mark and statistics, `model` its kind of application object. `fields` are spelled
-    as in the CRM; `renames` apply to their flat names, all at once. A row of the table `target` that
-    agrees with a record in the `match` columns takes its `update` columns. A full refresh first clears
-    the `reset` columns. With `childless`, only records without such children are extracted.
+    `entity` names its mark and statistics, `model` its kind of application object. The records are those
+    of `crm_object`, stored in the table `source`. `fields` are spelled as in the CRM; `renames` apply to
+    their flat names, all at once. A row of the table `target` that agrees with a record in the `match`
+    columns takes its `update` columns; `filled_from` names the landed column for any that the target calls
+    otherwise. A full refresh first clears the `reset` columns. With `childless`, only records without such
+    children are extracted.
     """
 
     entity: str
     model: str
+    crm_object: str
     source: str
     fields: tuple[str, ...]
     renames: Mapping[str, str]
@@ -47,16 +56,33 @@ class EntitySpec:
     match: tuple[str, ...] = ()
     update: tuple[str, ...] = ()
     reset: tuple[str, ...] = ()
+    filled_from: Mapping[str, str] = dataclasses.field(default_factory=dict)
     parent: Parent | None = None
     childless: Children | None = None
 
     def __post_init__(self) -> None:
+        names = (self.entity, self.model, self.crm_object, *self.fields, *self.columns, *self.update)
+        unsafe = [name for name in names if not _PLAIN_NAME.fullmatch(name)]
+        if unsafe:
+            raise ValueError(f"{self.entity}: the names {unsafe} may hold only letters, digits and _")
         clashing = [field for field in self.fields if self.columns.count(self.column(field)) > 1]
         if clashing:
             raise ValueError(f"{self.entity}: the fields {clashing} would share a column name")
-        unknown = sorted({*self.match, *self.update} - set(self.columns))
+        unknown = sorted(set(self.applied_columns) - set(self.columns))
         if unknown:
             raise ValueError(f"{self.entity}: {unknown} are matched or updated but not extracted")
+        related = {field.partition(".")[0] for field in self.fields if "." in field}
+        if related != ({self.parent.name} if self.parent else set()):
+            raise ValueError(f"{self.entity}: dotted fields and `parent` must name the same relation")
+
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> "EntitySpec":
+        """Build a spec from parsed JSON, as found in configuration files and manifests."""
+        values = {name: tuple(value) if type(value) is list else value for name, value in settings.items()}
+        for name, kind in (("parent", Parent), ("childless", Children)):
+            if values.get(name):
+                values[name] = kind(**values[name])
+        return cls(**values)
 
     def column(self, field: str) -> str:
         """The name under which a CRM field is landed."""
@@ -67,6 +93,15 @@ class EntitySpec:
         """All landed columns. The version comes along so that competing records can be ranked."""
         return (*map(self.column, self.fields), "model", VERSION)
 
+    @property
+    def applied_columns(self) -> tuple[str, ...]:
+        """The landed columns behind `match` and `update`, in that order."""
+        return tuple(self.filled_from.get(name, name) for name in (*self.match, *self.update))
+
+    @property
+    def applied_fields(self) -> tuple[str, ...]:
+        return tuple(field for field in self.fields if self.column(field) in self.applied_columns)
+
     @property
     def own_fields(self) -> tuple[str, ...]:
         return tuple(field for field in self.fields if "." not in field)
@@ -75,10 +110,15 @@ class EntitySpec:
     def parent_fields(self) -> tuple[str, ...]:
         return tuple(field.partition(".")[2] for field in self.fields if "." in field)
 
+    def without_parent(self) -> "EntitySpec":
+        """The same extract less its parent's fields, which spares a join."""
+        return dataclasses.replace(self, fields=self.own_fields, parent=None)
+
 
 ORGANISATION = EntitySpec(
     entity="organisation",
     model="organisation",
+    crm_object="Account",
     source="crm_accounts",
     fields=("Id", "Name", "external_id__c"),
     renames={"external_id__c": "id", "id": "crm_id"},
@@ -91,6 +131,7 @@ ORGANISATION = EntitySpec(
 DOMAIN = EntitySpec(
     entity="domainRelation",
     model="domain",
+    crm_object="Domain__c",
     source="crm_domains",
     fields=(
         "Id",
@@ -107,16 +148,21 @@ DOMAIN = EntitySpec(
     match=("id",),
     update=("crm_id",),
     reset=("crm_id", "crm_organisation_id"),
+    filled_from={"crm_organisation_id": "organisation__c"},
     parent=Parent("Organisation__r", source="crm_accounts", via="Organisation__c"),
 )
 
+# The domain sync for applications that also want each domain's owner kept current.
+DOMAIN_WITH_OWNER = dataclasses.replace(DOMAIN, update=("crm_id", "crm_organisation_id"))
+
 ORPHAN = EntitySpec(
     entity="orphanOrganisation",
     model="orphan",
+    crm_object="Account",
     source="crm_accounts",
     fields=("Id", "Name", "external_id__c"),
     renames={"external_id__c": "object_id", "id": "crm_id"},
-    childless=Children(source="crm_domains", via="Organisation__c"),
+    childless=Children("Domain__c", source="crm_domains", via="Organisation__c"),
 )
 
 SYNCED = (ORGANISATION, DOMAIN)

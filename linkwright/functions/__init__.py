@@ -1 +1 @@
-"""Column expressions for keys, times, CSV text and names."""
+"""Expressions on keys, times, names, CSV and JSON, as Spark SQL text for `selectExpr`, `where` and `expr`."""

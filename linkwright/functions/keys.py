@@ -1,38 +1,26 @@
 """Expressions on ids. Ids are always text and compare exactly."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Width of the identity table's id columns, in characters.
 MAX_ID_LENGTH = 255
 
 # A whole number as spreadsheets and type inference leave it: padded, zero-filled or with ".0".
-_MANGLED_NUMBER = r"\A *+([0-9]++)(?:\.0)? *+\z"
+_MANGLED_NUMBER = r"\A *+(?:0(?=[0-9]))*+([0-9]++)(?:\.0)? *+\z"
 
 
-def is_filled(name: str) -> Column:
+def is_filled(column: str) -> str:
     """Neither null nor empty. Spaces and words such as NA are ids like any other."""
-    return F.col(name).isNotNull() & (F.col(name) != "")
+    return f"({column} IS NOT NULL AND {column} != '')"
 
 
-def is_too_long(name: str) -> Column:
-    return F.col(name).isNotNull() & (F.length(name) > MAX_ID_LENGTH)
+def is_too_long(column: str) -> str:
+    return f"({column} IS NOT NULL AND length({column}) > {MAX_ID_LENGTH})"
 
 
-def is_usable(name: str) -> Column:
+def is_usable(column: str) -> str:
     """Whether the value can be stored and matched as an application id."""
-    return is_filled(name) & ~is_too_long(name)
+    return f"({is_filled(column)} AND length({column}) <= {MAX_ID_LENGTH})"
 
 
-def plain_number(name: str) -> Column:
+def plain_number(column: str) -> str:
     """`12` for `12.0`, ` 12` or `0012`, at any length; null for text that is no such number."""
-    digits = F.regexp_extract(name, _MANGLED_NUMBER, 1)
-    return F.when(F.col(name).rlike(_MANGLED_NUMBER), F.regexp_replace(digits, r"\A0+(?=[0-9])", ""))
-
-
-def mapped(name: str, values: Mapping, data_type: str = "string") -> Column:
-    """The column translated through a few configured values; null where it has none of them."""
-    cases = [F.when(F.col(name) == key, value) for key, value in values.items()]
-    return F.coalesce(*cases, F.lit(None)).cast(data_type)
+    return f"nullif(regexp_extract({column}, r'{_MANGLED_NUMBER}'), '')"

@@ -1,46 +1,50 @@
-"""Following parent links to their end by pointer doubling."""
+"""Following parent links to their end by pointer jumping."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkwright.operators.frames import union_all
 from linkwright.operators.joins import fits_broadcast, lookup
 from linkwright.storage.staging import Staging
 
+# Jumps through a broadcast table need no shuffle, so a pass makes several of them.
+_BROADCAST_JUMPS = 7
+
 
 def walk_to_end(nodes: DataFrame, staging: Staging) -> DataFrame:
     """For each row of `node`, `parent` and `label`: the label of its last ancestor and the `steps` to it.
 
     A walk ends at a node whose parent is null or unknown. Where it runs into a cycle, label and steps are
-    null. Each pass doubles the distance covered, so a chain of a million needs twenty, and each rewrites
-    only the walks that are still open. The result reads from `staging`.
+    null. Each pass at least doubles the distance covered, so a chain of a million needs twenty, and each
+    rewrites only the walks that are still open. The result reads from `staging`.
     """
-    start = nodes.select("node", "parent", "label", F.lit(0).cast("long").alias("steps"))
-    ended = F.col("parent").isNull()
-    walking, reachable = start.where(~ended), start.where(ended)
+    walks = nodes.selectExpr("node", "parent", "label", "0L AS steps")
+    walking, reachable = walks.where("parent IS NOT NULL"), walks.where("parent IS NULL")
     finished = [reachable]
     while True:
-        advanced, counts = staging.keep_counting(
-            _join_walks(walking, walking.unionByName(reachable)), ended=F.count_if(ended)
-        )
-        walking = advanced.where(~ended)
-        finished.append(advanced.where(ended))
+        small = fits_broadcast(walks)
+        extended = _extend(walking, walks, _BROADCAST_JUMPS if small else 1)
+        advanced, counts = staging.keep_counting(extended, ended="count_if(parent IS NULL)")
+        walking = advanced.where("parent IS NOT NULL")
+        finished.append(advanced.where("parent IS NULL"))
         # Finite walks have every length up to the longest, so a pass that ends none leaves only cycles.
         if counts["ended"] in (0, counts["rows"]):
             return union_all([*finished, walking.select("node")]).drop("parent")
         reachable = reachable.unionByName(finished[-1])
-        if not fits_broadcast(reachable):
+        if not small:
             # Later passes only arrive at nodes that an open walk points to now.
-            ahead = walking.select(F.col("parent").alias("node")).distinct()
+            ahead = walking.selectExpr("parent AS node").distinct()
             reachable = staging.keep(reachable.join(ahead, "node", "left_semi"))
+        walks = walking.unionByName(reachable)
 
 
-def _join_walks(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each walk by the walk that starts at its next node."""
-    onward = walks.select(F.col("node").alias("parent"), F.struct("parent", "label", "steps").alias("onward"))
-    return lookup(walking, onward, ["parent"]).selectExpr(
-        "node",
-        "onward.parent AS parent",
-        "if(onward IS NULL, label, onward.label) AS label",
-        "steps + coalesce(onward.steps + 1, 0) AS steps",
-    )
+def _extend(walking: DataFrame, walks: DataFrame, jumps: int) -> DataFrame:
+    """Extend each walk by the walk that starts at its next node, `jumps` times over."""
+    onward = walks.selectExpr("node AS parent", "struct(parent, label, steps) AS onward")
+    for _ in range(jumps):
+        walking = lookup(walking, onward, ["parent"]).selectExpr(
+            "node",
+            "onward.parent AS parent",
+            "if(onward IS NULL, label, onward.label) AS label",
+            "steps + coalesce(onward.steps + 1, 0) AS steps",
+        )
+    return walking

@@ -1,48 +1,67 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by randomised contraction.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step is a minimum
-per node and a lookup, so no node's neighbours are ever gathered, and the number of edges never grows.
+See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass every
+node merges into the neighbour that draws the lowest hash. That is a minimum per node and two lookups, so
+no node's neighbours are ever gathered, and even a long chain shrinks by a constant factor per pass.
 """
 
-from itertools import cycle
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linkwright.operators.joins import lookup
+from linkwright.operators.frames import aggregate
+from linkwright.operators.joins import fits_broadcast, lookup
+from linkwright.session import in_tasks
 from linkwright.storage.staging import Staging
 
+# Once this few edges are left, joining them up in one task is quicker than another pass.
+MAX_LAST_EDGES = 100_000
 
-def smallest_connected(edges: DataFrame, staging: Staging) -> DataFrame:
-    """For undirected edges between `a` and `b`: each `node` with the smallest node, `root`, that it reaches.
 
-    Roots themselves get no row. The result reads from `staging`.
+def components(edges: DataFrame, staging: Staging, max_last_edges: int = MAX_LAST_EDGES) -> DataFrame:
+    """For undirected edges between the texts `a` and `b`: each `node` with the `component` it lies in.
+
+    A component is named after one of its nodes. Nodes that are tied to no other get no row. The result
+    reads from `staging`.
     """
-    edges = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    steps = cycle((_small_star, _large_star))
-    idle_steps = 0
-    while idle_steps < 2:
-        rewired = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, counts = staging.keep_counting(rewired, moved=F.count_if("moved"))
-        edges = edges.drop("moved")
-        idle_steps = 0 if counts["moved"] else idle_steps + 1
-    return edges.selectExpr("high AS node", "low AS root")
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its greater neighbours to its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, least, ["low"]).selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its other smaller neighbours to its least neighbour."""
-    return lookup(edges, _least_neighbours(edges), ["high"], "inner").selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "low != least AS moved"
-    )
+    passes: list[DataFrame] = []
+    while True:
+        proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, counts = staging.keep_counting(proper)
+        if not counts["rows"] or (counts["rows"] <= max_last_edges and fits_broadcast(edges)):
+            break
+        passes.append(staging.keep(_leaders(edges, seed=len(passes))))
+        edges = _contract(edges, passes[-1])
+
+    labels = staging.keep(in_tasks(edges.coalesce(1), _union_find, "node string, component string"))
+    for leaders in reversed(passes):
+        merged = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+        labels = staging.keep(merged.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labels
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    lower = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
+    return aggregate(offers, ["node"], leader=f"min_by(offer, xxhash64({seed}, offer))")
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    moved = edges
+    for end in ("a", "b"):
+        moved = lookup(moved, leaders.toDF(end, f"{end}_leader"), [end], "inner", like=edges)
+    return moved.selectExpr("a_leader AS a", "b_leader AS b")
+
+
+def _union_find(edges: Iterator[dict]) -> Iterator[dict]:
+    above: dict[str, str] = {}
+
+    def top(node: str) -> str:
+        while above.setdefault(node, node) != node:
+            above[node] = above[above[node]]
+            node = above[node]
+        return node
+
+    for edge in edges:
+        above[top(edge["a"])] = top(edge["b"])
+    return ({"node": node, "component": top(node)} for node in above)

@@ -3,8 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from linkwright.functions.expressions import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -12,11 +17,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def winners(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], *tallies: Column) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **totals: str) -> DataFrame:
+    """One row per key with the named aggregates; without keys, always exactly one row."""
+    return rows.groupBy(*keys).agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
+
+
+def winners(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], /, **totals: str) -> DataFrame:
     """Per key, the `ranking` columns of the row that is greatest in them, nulls lowest.
 
     This is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.
-    `tallies` are further aggregates over all rows of the key.
+    `totals` are further aggregates over all rows of the key.
     """
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_best"), *tallies)
-    return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
+    best = aggregate(rows, keys, _best=f"max(struct({quoted(*ranking)}))", **totals)
+    return best.selectExpr(*map(quoted, keys), "_best.*", *totals)
+
+
+def unnest(rows: DataFrame, structs: str, kept: Sequence[str]) -> DataFrame:
+    """One row per element of the array `structs`, with its fields beside the `kept` columns."""
+    # On a bare column Spark adds a filter for empty arrays, which would compute a parsed array twice.
+    return rows.selectExpr(*kept, f"inline(coalesce({structs}, array()))")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as part of the plan itself, so that Spark knows their size and starts no Python task."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

@@ -8,9 +8,11 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwright.functions.expressions import quoted
+
 SLICES = "_slices"
 
 _KEY_HASH = "_key_hash"
@@ -20,13 +22,18 @@ _MIN_SAMPLE_HITS = 3
 _SLICES_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes. It gives no credit for filters and is cautious about joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame | None:
     """The keys that would fill over a quarter of a shuffle partition, or None if there are none.
 
     Each comes with the number of `SLICES` that it needs and with the aggregates `facts`, all taken from
@@ -37,9 +44,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame
         return None
     spark = rows.sparkSession
     budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).withColumn(_KEY_HASH, _key_hash(keys))
-    counted = sample.rollup(_KEY_HASH).agg(F.count("*").alias(SLICES), *facts)
-    largest = counted.orderBy(F.desc(SLICES)).limit(budget + 1).toArrow()
+    sample = _with_key_hash(rows.sample(_SAMPLE_FRACTION, seed=0), keys)
+    totals = [F.expr(f"{total} AS {name}") for name, total in {SLICES: "count(*)", **facts}.items()]
+    largest = sample.rollup(_KEY_HASH).agg(*totals).orderBy(F.desc(SLICES)).limit(budget + 1).toArrow()
     total = max(largest[SLICES].to_pylist(), default=0)
     hot = [
         {**key, SLICES: math.ceil(budget * key[SLICES] / total)}
@@ -51,7 +58,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame
 
 def tag_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add the columns of a `hot_keys` result; they are null on the rows of all other keys."""
-    return rows.withColumn(_KEY_HASH, _key_hash(keys)).join(F.broadcast(hot), _KEY_HASH, "left").drop(_KEY_HASH)
+    return _with_key_hash(rows, keys).join(F.broadcast(hot), _KEY_HASH, "left").drop(_KEY_HASH)
 
 
 def lookup(
@@ -70,26 +77,24 @@ def lookup(
     if hot is None:
         return rows.join(table, list(keys), how)
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
-    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
-    salt = F.when(F.col(SLICES).isNull(), 0).otherwise(F.pmod(scatter, SLICES))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(SLICES, F.lit(1)) - 1))
-    spread = tag_hot(rows, keys, hot).withColumn(_SALT, salt).drop(SLICES)
-    copies = tag_hot(table, keys, hot).withColumn(_SALT, every_salt).drop(SLICES)
+    salt = f"if({SLICES} IS NULL, 0, pmod(xxhash64({quoted(*rows.columns)}, spark_partition_id()), {SLICES}))"
+    every_salt = f"explode(sequence(0, coalesce({SLICES}, 1) - 1))"
+    spread = tag_hot(rows, keys, hot).withColumn(_SALT, F.expr(salt)).drop(SLICES)
+    copies = tag_hot(table, keys, hot).withColumn(_SALT, F.expr(every_salt)).drop(SLICES)
     return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a large table its shuffle when a small change set is about to be joined with it.
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a large table its shuffle when only the keys in `wanted` will be looked up in it.
 
-    If the wanted keys can be broadcast, other rows are dropped in the scan. Otherwise all rows stay.
+    If those can be broadcast, other rows are dropped in the scan. Otherwise all rows stay.
     """
-    wanted_keys = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
-    if fits_broadcast(rows) or not fits_broadcast(wanted_keys):
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
         return rows
-    same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
-    return rows.join(F.broadcast(wanted_keys.distinct()), same_key, "left_semi")
+    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Hashing the text makes an int key on one side agree with a bigint key on the other.
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    texts = ", ".join(f"string({quoted(key)})" for key in keys)
+    return rows.withColumn(_KEY_HASH, F.expr(f"xxhash64({texts})"))

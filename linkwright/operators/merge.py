@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from linkwright.operators.joins import lookup, narrow
+from linkwright.functions.expressions import quoted
+from linkwright.operators.frames import aggregate
+from linkwright.operators.joins import lookup
 
 # What a merge did with a row.
 ACTION = "_action"
@@ -16,8 +15,8 @@ KEPT = "kept"
 CONFIRMED = "confirmed"
 CHANGED = "changed"
 INSERTED = "inserted"
+MATCHED = f"coalesce({ACTION} IN ('{CONFIRMED}', '{CHANGED}'), false)"
 
-PREVIOUS = "_previous"
 SOURCE_VERSION = "source_version"
 
 
@@ -33,6 +32,7 @@ class MergeRule:
     versioned: whether the winner's `order` is kept in the target, as `source_version`, so that no later
         merge can undo it with an older row.
     unique_target: whether `match` identifies target rows. If not, hot target keys are split.
+    unique_source: whether `match` identifies source rows, so that there is nothing to rank.
     """
 
     match: Sequence[str]
@@ -42,6 +42,7 @@ class MergeRule:
     insert: bool = False
     versioned: bool = False
     unique_target: bool = True
+    unique_source: bool = False
 
     def __post_init__(self) -> None:
         if not self.match or not self.update:
@@ -50,78 +51,80 @@ class MergeRule:
             raise ValueError("a merge cannot change the columns that it matches")
         if set(self.order) & set(self.update):
             raise ValueError("update columns already break ties; leave them out of the order")
-        if self.versioned and not self.order:
-            raise ValueError("a versioned merge needs an order")
+        if self.versioned and (self.reset or not self.order):
+            raise ValueError("a versioned merge needs an order and cannot reset")
         if self.insert and not self.unique_target:
             raise ValueError("inserts need match columns that identify target rows")
 
 
-def merge(
-    target: DataFrame,
-    source: DataFrame,
-    rule: MergeRule,
-    *,
-    touched_only: bool = False,
-    tallies: Sequence[Column] = (),
-) -> DataFrame:
-    """The target after the merge, with `ACTION` and the `PREVIOUS` values of the update columns.
+@dataclass(frozen=True)
+class MergeCounts:
+    """Target rows that a source row matched, those among them that got other values, and new rows."""
+
+    updated: int
+    changed: int
+    inserted: int
+
+
+MERGE_TOTALS = {
+    "updated": f"count_if({MATCHED})",
+    "changed": f"count_if({ACTION} = '{CHANGED}')",
+    "inserted": f"count_if({ACTION} = '{INSERTED}')",
+}
+
+
+def has_key(columns: Sequence[str]) -> str:
+    """The condition for rows that can match at all."""
+    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) + ")"
 
-    A matched row is `CHANGED`, or `CONFIRMED` if it had the values already. With `touched_only`, `KEPT`
-    rows are left out. `tallies` are aggregates over each key's source rows, returned as extra columns.
+
+def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The target after the merge, with each row's `ACTION`.
+
+    A matched row is `CHANGED`, or `CONFIRMED` if it had the values already. The source is reduced to one
+    row per key before the join, so repeated source keys neither multiply rows nor load a single task.
     """
-    if touched_only and rule.reset:
-        raise ValueError("a reset touches every row")
-    keyed = source.where(reduce(and_, [F.col(name).isNotNull() for name in rule.match]))
-    best = keyed.groupBy(*rule.match).agg(F.max(F.struct(*rule.order, *rule.update)).alias("_new"), *tallies)
+    keyed = source.where(has_key(rule.match))
+    offer = f"struct({quoted(*rule.order, *rule.update)})"
+    if rule.unique_source:
+        best = keyed.selectExpr(*map(quoted, rule.match), f"{offer} AS _new")
+    else:
+        best = aggregate(keyed, rule.match, _new=f"max({offer})")
     if rule.versioned and SOURCE_VERSION not in target.columns:
-        target = target.withColumn(SOURCE_VERSION, F.lit(None).cast(_version_type(source, rule)))
-    if rule.insert and touched_only:
-        target = narrow(target, keyed, rule.match)
+        version_type = source.select(*rule.order).schema.simpleString()
+        target = target.selectExpr("*", f"CAST(NULL AS {version_type}) AS {SOURCE_VERSION}")
 
-    stored = target.withColumn("_stored", F.lit(True))
-    how = ("right" if touched_only else "full") if rule.insert else ("inner" if touched_only else "left")
+    stored = target.selectExpr("*", "true AS _stored")
     if rule.unique_target:
-        joined = stored.join(best, list(rule.match), how)
+        joined = stored.join(best, list(rule.match), "full" if rule.insert else "left")
     else:
-        joined = lookup(stored, best, rule.match, how)
-    judged = joined.withColumn(ACTION, _action(rule))
-    if touched_only:
-        judged = judged.where(F.col(ACTION) != KEPT)
-    return judged.select(
-        *[_final_value(name, rule) for name in target.columns],
-        ACTION,
-        F.struct(*rule.update).alias(PREVIOUS),
-        *best.columns[len(rule.match) + 1 :],
-    )
+        joined = lookup(stored, best, rule.match)
+    judged = joined.selectExpr("*", f"{_action(rule)} AS {ACTION}")
+    return judged.selectExpr(*[f"{_value(name, rule)} AS {quoted(name)}" for name in target.columns], ACTION)
 
 
-def _version_type(source: DataFrame, rule: MergeRule) -> str:
-    return source.select(*rule.order).schema.simpleString()
+def _fields(struct: str, names: Sequence[str]) -> str:
+    return ", ".join(f"{struct}.{quoted(name)}" for name in names)
 
 
-def _new(names: Sequence[str]) -> Column:
-    return F.struct(*[f"_new.{name}" for name in names])
+def _action(rule: MergeRule) -> str:
+    untouched = "_new IS NULL"
+    if rule.versioned:
+        held = f"struct({_fields(SOURCE_VERSION, rule.order)}, {quoted(*rule.update)})"
+        untouched += f" OR ({SOURCE_VERSION} IS NOT NULL AND _new <= {held})"
+    same = " AND ".join(f"_new.{quoted(name)} <=> {quoted(name)}" for name in rule.update)
+    return f"""CASE WHEN _stored IS NULL THEN '{INSERTED}'
+                    WHEN {untouched} THEN '{KEPT}'
+                    WHEN {same} THEN '{CONFIRMED}'
+                    ELSE '{CHANGED}' END"""
 
 
-def _action(rule: MergeRule) -> Column:
-    untouched = F.col("_new").isNull()
-    if rule.versioned:
-        held = F.struct(*[f"{SOURCE_VERSION}.{name}" for name in rule.order], *rule.update)
-        untouched |= F.col(SOURCE_VERSION).isNotNull() & (F.col("_new") <= held)
-    return (
-        F.when(F.col("_stored").isNull(), INSERTED)
-        .when(untouched, KEPT)
-        .when(_new(rule.update) == F.struct(*rule.update), CONFIRMED)
-        .otherwise(CHANGED)
-    )
-
-
-def _final_value(name: str, rule: MergeRule) -> Column:
-    otherwise = F.when(F.lit(False), F.col(name)) if name in rule.reset else F.col(name)
+def _value(name: str, rule: MergeRule) -> str:
+    otherwise = f"if(true, NULL, {quoted(name)})" if name in rule.reset else quoted(name)
     if name in rule.update:
-        taken = F.col(f"_new.{name}")
+        taken = f"_new.{quoted(name)}"
     elif name == SOURCE_VERSION and rule.versioned:
-        taken = _new(rule.order)
+        taken = f"struct({_fields('_new', rule.order)})"
     else:
-        return otherwise.alias(name)
-    return F.when(F.col(ACTION) != KEPT, taken).otherwise(otherwise).alias(name)
+        return otherwise
+    return f"if({ACTION} = '{KEPT}', {otherwise}, {taken})"

@@ -1,29 +1,38 @@
-"""Gap-free row numbers without sending all rows through one task."""
+"""Numbering rows without sending them all through one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkwright.operators.frames import aggregate
 from linkwright.storage.staging import Staging
 
+# Spark's increasing id holds the row's number within its task in the lower 33 bits.
+_PLACE = ("spark_partition_id() AS _task", f"monotonically_increasing_id() & {2**33 - 1} AS _row")
 
-def number_rows(rows: DataFrame, order: Sequence[str], staging: Staging) -> tuple[DataFrame, int]:
+
+def number_in_order(rows: DataFrame, order: Sequence[str], staging: Staging) -> tuple[DataFrame, int]:
     """The rows with their `position` 1, 2, 3... in the given order, and their count.
 
     Each range of the order is numbered by its own task and then shifted by the sizes of the ranges before
     it. The ranges are written first: their bounds come from a sample and could move on recomputation.
     """
-    ranged = staging.keep(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
-    total = 0
-    for index, first_tick, size in ranges:
-        shifts[index] = total + 1 - first_tick
-        total += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return ranged.withColumn("position", F.col("_tick") + shift).drop("_range", "_tick"), total
+    ranged = staging.keep(rows.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("*", *_PLACE))
+    sizes = dict(aggregate(ranged, ["_task"], size="count(*)").collect())
+    starts = [1]
+    for task in range(max(sizes, default=0) + 1):
+        starts.append(starts[-1] + sizes.get(task, 0))
+    position = F.expr(f"from_json('{starts}', 'array<bigint>')[_task] + _row")
+    return ranged.withColumn("position", position).drop("_task", "_row"), starts[-1] - 1
+
+
+def number_in_place(rows: DataFrame, staging: Staging, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+    """The rows with distinct `position`s from 1 up, without a shuffle, and the `totals` over them.
+
+    The tasks take turns, so there are gaps, but the greatest position stays near the number of rows. The
+    rows are written first, which keeps their positions fixed if an executor is lost.
+    """
+    placed, counts = staging.keep_counting(rows.selectExpr("*", *_PLACE), tasks="max(_task) + 1", **totals)
+    position = F.expr(f"_row * {counts.pop('tasks')} + _task + 1")
+    return placed.withColumn("position", position).drop("_task", "_row"), counts

@@ -19,8 +19,7 @@ def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str)
     """
     points = observations.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
     result = [*keys, "valid_from", "valid_to", value]
-    span = F.percentile_approx(F.unix_micros(time), [0.001, 0.999]).alias("_span")
-    hot = hot_keys(observations, keys, span)
+    hot = hot_keys(observations, keys, _span=f"percentile_approx(unix_micros({time}), array(0.001, 0.999))")
     if hot is None:
         return _runs(points, keys, value).select(*result)
 
@@ -49,9 +48,8 @@ def _stitch(outer: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Close each stretch's last period, or join it with the next stretch's first if the value goes on."""
     in_time = Window.partitionBy(*keys).orderBy("valid_from")
     goes_on = F.col("_first") & F.lag(value).over(in_time).eqNullSafe(F.col(value))
-    closed = outer.withColumns(
-        {"_starts": (~goes_on).cast("int"), "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time))}
-    )
+    end = F.coalesce("valid_to", F.lead("valid_from").over(in_time))
+    closed = outer.withColumns({"_starts": (~goes_on).cast("int"), "valid_to": end})
     return (
         closed.withColumn("_period", F.sum("_starts").over(in_time))
         .groupBy(*keys, "_period", value)

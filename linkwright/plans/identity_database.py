@@ -1,0 +1,55 @@
+"""The identity sync for an application that keeps its links in a relational database.
+
+Spark does the matching, because databases disagree on case and trailing spaces. The database gets one row
+per link and applies them by surrogate id.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from linkwright.plans.identity import LinkReport, plan_links
+from linkwright.plans.lookups import CONTENT_TYPES, LINKS, STAGED_LENGTHS, CheckedLookup, ContentTypes
+from linkwright.storage.database import Database
+from linkwright.storage.staging import Staging
+
+logger = logging.getLogger(__name__)
+
+
+def sync_links_in_database(
+    database: Database,
+    rows: DataFrame,
+    links_table: str = LINKS,
+    types_table: str = CONTENT_TYPES,
+    strict: bool = False,
+) -> LinkReport:
+    """Apply a lookup in one transaction. If `strict`, counts that do not add up roll it back."""
+    checked = CheckedLookup(rows, ContentTypes.read(database.read(types_table)))
+    columns = f"""id BIGINT NOT NULL, content_type_id BIGINT NOT NULL,
+                  object_id {database.varchar(STAGED_LENGTHS["id"])} NOT NULL,
+                  crm_id {database.varchar(STAGED_LENGTHS["crm_id"])} NOT NULL, has_crm_id BOOLEAN NOT NULL"""
+    with Staging(database.spark) as staging, database.staging_table(columns) as staged:
+        plan = plan_links(checked, database.read(links_table, split_by="id"), staging)
+        # Spark cannot send a null to a VARCHAR column of every database, so nulls travel as a flag.
+        flagged = ["coalesce(crm_id, '') AS crm_id", "crm_id IS NOT NULL AS has_crm_id"]
+        database.append(staged, plan.links.selectExpr("id", "content_type_id", "object_id", *flagged))
+        database.execute(f"CREATE INDEX {staged}_id ON {staged} (id)")
+
+        # MAX and DISTINCT absorb the copies that a retried task may have staged.
+        crm_id = "CASE WHEN s.has_crm_id THEN s.crm_id END"
+        with database.transaction() as execute:
+            updated = execute(
+                f"""UPDATE {links_table}
+                    SET crm_id = (SELECT MAX({crm_id}) FROM {staged} s WHERE s.id = {links_table}.id)
+                    WHERE id IN (SELECT id FROM {staged} WHERE id <= {plan.last_old_id})"""
+            )
+            inserted = execute(
+                f"""INSERT INTO {links_table} (id, content_type_id, object_id, crm_id)
+                    SELECT DISTINCT s.id, s.content_type_id, s.object_id, {crm_id}
+                    FROM {staged} s WHERE s.id > {plan.last_old_id}"""
+            )
+            report = plan.report(updated, inserted)
+            if strict:
+                report.require_match()
+    logger.info("synced %s: %s", links_table, report)
+    return report

@@ -1,46 +1,51 @@
 """Small JSON files, such as manifests and commit records, on any file system that Spark can reach."""
 
 import json
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
-    """Hadoop's file system object for a path, and the path in its form."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same on every machine."""
-    files, located = hadoop_path(spark, path)
-    return files.makeQualified(located).toString()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    files, located = hadoop_path(spark, path)
-    return files.exists(located)
-
-
-def read_json(spark: SparkSession, path: str) -> dict:
-    files, located = hadoop_path(spark, path)
-    stream = files.open(located)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Make the file appear whole or not at all. Raises FileExistsError instead of replacing one."""
-    files, final = hadoop_path(spark, path)
-    draft = final.suffix(f".{uuid4().hex}.draft")
-    stream = files.create(draft, False)
-    try:
-        stream.write(json.dumps(content, indent=1).encode())
-    finally:
-        stream.close()
-    if files.exists(final) or not files.rename(draft, final):
-        files.delete(draft, False)
-        raise FileExistsError(path)
+class Location:
+    """A path together with Hadoop's file system for it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        located = self._new_path(path)
+        self.files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+        # With its scheme, the path means the same on every machine.
+        self.uri: str = self.files.makeQualified(located).toString()
+
+    def path(self, name: str = "."):
+        """Hadoop's object for something in this folder."""
+        return self._new_path(f"{self.uri}/{name}")
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob."""
+        found = self.files.globStatus(self.path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def read_json(self, name: str) -> dict:
+        stream = self.files.open(self.path(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: object) -> None:
+        """Write or overwrite a file. Dataclasses become objects."""
+        text = json.dumps(content, indent=1, default=asdict)
+        stream = self.files.create(self.path(name), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_json(self, name: str, content: object) -> None:
+        """Make a file appear whole or not at all. Raises FileExistsError instead of replacing one."""
+        draft = f"{name}.{uuid4().hex}.draft"
+        self.write_json(draft, content)
+        if self.files.exists(self.path(name)) or not self.files.rename(self.path(draft), self.path(name)):
+            self.files.delete(self.path(draft), False)
+            raise FileExistsError(f"{self.uri}/{name}")

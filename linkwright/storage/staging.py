@@ -6,12 +6,13 @@ survives the loss of any executor.
 
 import tempfile
 from collections.abc import Callable
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.storage.control_files import hadoop_path, qualified
+from linkwright.storage.control_files import Location
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -21,15 +22,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkwright-"))
-        shared = context.getCheckpointDir()
-    return qualified(spark, f"{shared}/linkwright/{label}-{uuid4().hex}")
+        shared = _folder_on_this_machine().name
+    return Location(spark, f"{shared}/linkwright/{label}-{uuid4().hex}").uri
 
 
-def write_counting(rows: DataFrame, write: Callable[[DataFrame], None], **totals: Column) -> dict[str, int]:
+@cache
+def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in local mode, and goes away with the process."""
+    return tempfile.TemporaryDirectory(prefix="linkwright-", ignore_cleanup_errors=True)
+
+
+def write_counting(rows: DataFrame, write: Callable[[DataFrame], object], /, **totals: str) -> dict[str, int]:
     """Write the rows and return their number, as `rows`, and further `totals`, without a second pass."""
     seen = Observation()
-    write(rows.observe(seen, F.count("*").alias("rows"), *[total.alias(name) for name, total in totals.items()]))
+    totals = {"rows": "count(*)", **totals}
+    write(rows.observe(seen, *[F.expr(f"{total} AS `{name}`") for name, total in totals.items()]))
     return {name: value or 0 for name, value in seen.get.items()}
 
 
@@ -37,30 +44,27 @@ class Staging:
     """A new folder for intermediate results. As a context manager it removes that folder on leaving."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = new_folder(spark, "staging")
 
     def __enter__(self) -> "Staging":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        files, folder = hadoop_path(self._spark, self._folder)
-        files.delete(folder, True)
+        own = Location(self.spark, self._folder)
+        own.files.delete(own.path(), True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a frame that reads them."""
-        path = self._new_path()
+        path = self.new_path()
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def keep_counting(
-        self, rows: DataFrame, only: Column | None = None, **totals: Column
-    ) -> tuple[DataFrame, dict[str, int]]:
-        """Like `keep`, with the counts of `write_counting`. Rows that fail `only` are counted, not kept."""
-        path = self._new_path()
-        wanted = F.lit(True) if only is None else only
-        counts = write_counting(rows, lambda seen: seen.where(wanted).write.parquet(path), **totals)
-        return self._spark.read.schema(rows.schema).parquet(path), counts
-
-    def _new_path(self) -> str:
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def keep_counting(self, rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+        """Like `keep`, with the counts of `write_counting`."""
+        path = self.new_path()
+        counts = write_counting(rows, lambda seen: seen.write.parquet(path), **totals)
+        return self.spark.read.schema(rows.schema).parquet(path), counts
+
+    def new_path(self) -> str:
         return f"{self._folder}/{uuid4().hex}"
