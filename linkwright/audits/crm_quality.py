@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import VERSION
-from linkwright.functions.keys import is_filled, plain_number
+from linkwright.functions.keys import is_filled, may_be_mangled, plain_number
 from linkwright.operators.frames import aggregate, union_all, winners
 from linkwright.operators.joins import lookup
 from linkwright.sources.application import all_objects
@@ -46,7 +46,7 @@ def mangled_ids(tables: Tables) -> DataFrame:
     records = all_records(tables).select(*_KEY, "crm_id")
     sightings = union_all([records, all_objects(tables).select(*_KEY)])
     ids = aggregate(sightings, _KEY, in_app="bool_or(crm_id IS NULL)", in_crm="bool_or(crm_id IS NOT NULL)")
-    looks_mangled = f"{plain_number('id')} != id"
+    looks_mangled = may_be_mangled("id")
     strays = ids.where(f"{looks_mangled} AND NOT in_app").selectExpr(*_KEY, f"{plain_number('id')} AS repaired_id")
     known = ids.where("in_app").selectExpr("model", "id AS repaired_id", "in_crm AS taken")
     repairs = strays.join(known, ["model", "repaired_id"])

@@ -21,6 +21,11 @@ def is_usable(column: str) -> str:
     return f"({is_filled(column)} AND length({column}) <= {MAX_ID_LENGTH})"
 
 
+def may_be_mangled(column: str) -> str:
+    """A cheap test that all text passes whose `plain_number` differs from it."""
+    return f"({column} LIKE ' %' OR {column} LIKE '% ' OR {column} LIKE '0%' OR {column} LIKE '%.0')"
+
+
 def plain_number(column: str) -> str:
     """`12` for `12.0`, ` 12` or `0012`, at any length; null for text that is no such number."""
     return f"nullif(regexp_extract({column}, r'{_MANGLED_NUMBER}'), '')"

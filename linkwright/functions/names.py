@@ -1,12 +1,24 @@
-"""Expressions that reduce organisation names to keys on which different spellings meet."""
+"""Expressions that reduce organisation names to signatures on which different spellings meet.
+
+A signature is one 64-bit hash whose lowest bits say what kind it is.
+"""
 
 import unicodedata
+from enum import IntEnum
+
+
+class Kind(IntEnum):
+    """What two names with the same signature have in common, from the most telling to the least."""
 
-from linkwright.functions.expressions import let
+    NAME = 0
+    WORDS = 1
+    LETTERS = 2
+    WORDS_BUT_A_TYPO = 3
+    WORD_PAIR = 4
+    WORD = 5
 
-# Kinds of signature, from the most telling to the least.
-MATCH_KINDS = ("same_name", "same_words", "same_letters", "one_typo", "shared_word_pair", "shared_word")
 
+_KIND_BITS = 3
 # Anything longer is a code or noise rather than a typed word, and has to match letter for letter.
 _MAX_TYPED_WORD = 64
 
@@ -19,26 +31,36 @@ _BASE_LETTERS = {
 
 def words(name: str) -> str:
     """The name's runs of letters and digits, in lower case and without accents."""
-    plain = f"translate(lower({name}), '{''.join(_BASE_LETTERS)}', '{''.join(_BASE_LETTERS.values())}')"
-    return rf"regexp_extract_all(regexp_replace({plain}, r'\p{{M}}', ''), r'[\p{{L}}\p{{N}}]++', 0)"
+    folded = f"translate(lower({name}), '{''.join(_BASE_LETTERS)}', '{''.join(_BASE_LETTERS.values())}')"
+    plain = rf"if(length({name}) = octet_length({name}), lower({name}), regexp_replace({folded}, r'\p{{M}}', ''))"
+    return rf"regexp_extract_all({plain}, r'[\p{{L}}\p{{N}}]++', 0)"
+
+
+def bag_hash(name_words: str) -> str:
+    """A hash of the set of words. It is the XOR of theirs, so one word can be exchanged without the rest."""
+    return f"aggregate(array_distinct({name_words}), 0L, (bag, word) -> bag ^ xxhash64(word))"
+
+
+def signature(kind: Kind, value_hash: str) -> str:
+    return f"(shiftleft({value_hash}, {_KIND_BITS}) | {kind})"
+
+
+def kind_of(signed: str) -> str:
+    return f"int({signed} & {2**_KIND_BITS - 1})"
 
 
-def signatures(name_hash: str, name_words: str) -> str:
-    """One array of distinct hashes for each of the `MATCH_KINDS`.
+def loose_signatures(name_words: str, bag: str) -> str:
+    """The distinct signatures of the kinds from `LETTERS` on, for one or more words and their `bag_hash`.
 
-    Two words that are a typo apart become equal when at most one letter is dropped from each. The hash of a
-    set of words is the XOR of theirs, so each variant costs one word's hash, not the whole name's.
+    Two words that are a typo apart become equal when at most one letter is dropped from each.
     """
-    distinct = f"array_distinct({name_words})"
-    shortened = "xxhash64(overlay(word PLACING '' FROM place FOR 1))"
+    letters = signature(Kind.LETTERS, f"xxhash64(array_join({name_words}, ''))")
+    shortened = f"{bag} ^ xxhash64(word) ^ xxhash64(overlay(word PLACING '' FROM place FOR 1))"
     typos = f"""flatten(transform(
-        filter({distinct}, word -> length(word) <= {_MAX_TYPED_WORD}),
-        word -> transform(sequence(1, length(word)), place -> bag ^ xxhash64(word) ^ {shortened})))"""
-    pairs = f"""transform(slice({name_words}, 2, size({name_words})),
-                          (word, before) -> xxhash64({name_words}[before] || word))"""
-    whole_name = f"array({name_hash})"
-    by_kind = f"""array({whole_name}, array(bag), array(xxhash64(array_join({name_words}, ''))),
-                        array_distinct(array_append({typos}, bag)), array_distinct({pairs}),
-                        transform({distinct}, word -> xxhash64(word)))"""
-    bag = f"aggregate({distinct}, 0L, (sum, word) -> sum ^ xxhash64(word))"
-    return f"if(size({name_words}) = 0, array({whole_name}), {let('bag', bag, by_kind)})"
+        filter({name_words}, word -> length(word) <= {_MAX_TYPED_WORD}),
+        word -> transform(sequence(1, length(word)), place -> {signature(Kind.WORDS_BUT_A_TYPO, shortened)})))"""
+    pair = signature(Kind.WORD_PAIR, f"xxhash64({name_words}[before] || word)")
+    return f"""array_distinct(
+        array({letters}, {signature(Kind.WORDS_BUT_A_TYPO, bag)}) || {typos}
+        || transform(slice({name_words}, 2, size({name_words})), (word, before) -> {pair})
+        || transform({name_words}, word -> {signature(Kind.WORD, "xxhash64(word)")}))"""

@@ -7,7 +7,7 @@ from linkwright.operators.joins import fits_broadcast, lookup
 from linkwright.storage.staging import Staging
 
 # Jumps through a broadcast table need no shuffle, so a pass makes several of them.
-_BROADCAST_JUMPS = 7
+_BROADCAST_JUMPS = 3
 
 
 def walk_to_end(nodes: DataFrame, staging: Staging) -> DataFrame:
@@ -17,34 +17,35 @@ def walk_to_end(nodes: DataFrame, staging: Staging) -> DataFrame:
     null. Each pass at least doubles the distance covered, so a chain of a million needs twenty, and each
     rewrites only the walks that are still open. The result reads from `staging`.
     """
-    walks = nodes.selectExpr("node", "parent", "label", "0L AS steps")
-    walking, reachable = walks.where("parent IS NOT NULL"), walks.where("parent IS NULL")
-    finished = [reachable]
+    walks = nodes.selectExpr("node", "parent", "label", "0L AS steps", "node AS lowest")
+    walking, finished = walks.where("parent IS NOT NULL"), [walks.where("parent IS NULL")]
     while True:
-        small = fits_broadcast(walks)
-        extended = _extend(walking, walks, _BROADCAST_JUMPS if small else 1)
-        advanced, counts = staging.keep_counting(extended, ended="count_if(parent IS NULL)")
+        onward = walks.selectExpr("node AS parent", "struct(parent, label, steps, lowest) AS onward")
+        small = fits_broadcast(onward)
+        for _ in range(_BROADCAST_JUMPS if small else 1):
+            walking = _jump(walking, onward)
+        advanced, counts = staging.keep_counting(
+            walking, open="count(parent)", arrived="count_if(parent IS NULL AND steps IS NOT NULL)"
+        )
         walking = advanced.where("parent IS NOT NULL")
         finished.append(advanced.where("parent IS NULL"))
-        # Finite walks have every length up to the longest, so a pass that ends none leaves only cycles.
-        if counts["ended"] in (0, counts["rows"]):
-            return union_all([*finished, walking.select("node")]).drop("parent")
-        reachable = reachable.unionByName(finished[-1])
+        # Finite walks have every length up to the longest, so if none arrives, only cycles are left.
+        if not counts["open"] or not counts["arrived"]:
+            return union_all([*finished, walking.select("node")]).select("node", "label", "steps")
+        walks = advanced.unionByName(walks.where("parent IS NULL"))
         if not small:
-            # Later passes only arrive at nodes that an open walk points to now.
+            # Later passes only reach nodes that an open walk points to now.
             ahead = walking.selectExpr("parent AS node").distinct()
-            reachable = staging.keep(reachable.join(ahead, "node", "left_semi"))
-        walks = walking.unionByName(reachable)
-
-
-def _extend(walking: DataFrame, walks: DataFrame, jumps: int) -> DataFrame:
-    """Extend each walk by the walk that starts at its next node, `jumps` times over."""
-    onward = walks.selectExpr("node AS parent", "struct(parent, label, steps) AS onward")
-    for _ in range(jumps):
-        walking = lookup(walking, onward, ["parent"]).selectExpr(
-            "node",
-            "onward.parent AS parent",
-            "if(onward IS NULL, label, onward.label) AS label",
-            "steps + coalesce(onward.steps + 1, 0) AS steps",
-        )
-    return walking
+            walks = staging.keep(walks.join(ahead, "node", "left_semi"))
+
+
+def _jump(walking: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each walk by the one from its next node. If both have the same lowest node, it came twice."""
+    circles = "onward.lowest = lowest"
+    return lookup(walking, onward, ["parent"]).selectExpr(
+        "node",
+        f"if({circles}, NULL, onward.parent) AS parent",
+        f"if(onward IS NULL, label, if({circles}, NULL, onward.label)) AS label",
+        f"if(onward IS NULL, steps, if({circles}, NULL, steps + 1 + onward.steps)) AS steps",
+        "if(onward.parent IS NULL, NULL, least(lowest, onward.lowest)) AS lowest",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkwright.functions.expressions import quoted
+from linkwright.functions.expressions import literal, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +32,12 @@ def winners(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], /, **t
     return best.selectExpr(*map(quoted, keys), "_best.*", *totals)
 
 
+def time_of(rows: DataFrame, total: str) -> str:
+    """Compute a time such as `max(as_at)` now and return it as a constant, which a scan can skip files by."""
+    micros = rows.selectExpr(f"unix_micros({total})").collect()[0][0]
+    return f"timestamp_micros(bigint({literal(micros)}))"
+
+
 def unnest(rows: DataFrame, structs: str, kept: Sequence[str]) -> DataFrame:
     """One row per element of the array `structs`, with its fields beside the `kept` columns."""
     # On a bare column Spark adds a filter for empty arrays, which would compute a parsed array twice.

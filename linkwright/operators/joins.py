@@ -17,9 +17,12 @@ SLICES = "_slices"
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
+# A hot key compresses well, so only rows far below the broadcast limit are sure to be few.
+_TOO_SMALL_FOR_SKEW = 0.25
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLE_HITS = 3
 _SLICES_PER_PARTITION = 4
+_MAX_TASKS = 200_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,10 +30,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """Whether the estimated size is within a share of `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * share
+
+
+def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
+    """Partition by a key for work that far outweighs the rows' size, where Spark's sizing would idle cores."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
+    return rows.repartition(min(tasks, _MAX_TASKS), key)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame | None:
@@ -40,7 +49,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame
     a sample. The result has at most four rows per shuffle partition, whatever the size of `rows`. It only
     steers how work is spread, so a wrong guess never changes a result.
     """
-    if fits_broadcast(rows):
+    if fits_broadcast(rows, _TOO_SMALL_FOR_SKEW):
         return None
     spark = rows.sparkSession
     budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,9 +88,9 @@ def lookup(
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
     salt = f"if({SLICES} IS NULL, 0, pmod(xxhash64({quoted(*rows.columns)}, spark_partition_id()), {SLICES}))"
     every_salt = f"explode(sequence(0, coalesce({SLICES}, 1) - 1))"
-    spread = tag_hot(rows, keys, hot).withColumn(_SALT, F.expr(salt)).drop(SLICES)
+    salted = tag_hot(rows, keys, hot).withColumn(_SALT, F.expr(salt)).drop(SLICES)
     copies = tag_hot(table, keys, hot).withColumn(_SALT, F.expr(every_salt)).drop(SLICES)
-    return spread.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -17,9 +17,12 @@ def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str)
     Of several values at one time the greatest counts. A hot key is never sorted by one task: its time
     span is cut into stretches that are worked separately, and only their outer periods meet again.
     """
-    points = observations.groupBy(*keys, F.col(time).alias("valid_from")).agg(F.max(value).alias(value))
+    observations = observations.select(*keys, F.col(time).alias("valid_from"), value)
     result = [*keys, "valid_from", "valid_to", value]
-    hot = hot_keys(observations, keys, _span=f"percentile_approx(unix_micros({time}), array(0.001, 0.999))")
+    hot = hot_keys(observations, keys, _span="percentile_approx(unix_micros(valid_from), array(0.001, 0.999))")
+    # Without a hot key, one shuffle by key serves both the aggregate and the windows.
+    placed = observations.repartition(*keys) if hot is None else observations
+    points = placed.groupBy(*keys, "valid_from").agg(F.max(value).alias(value))
     if hot is None:
         return _runs(points, keys, value).select(*result)
 

@@ -11,10 +11,10 @@ from linkwright.entities import SYNCED, VERSION, EntitySpec
 from linkwright.functions.expressions import literal, one_of
 from linkwright.functions.keys import is_filled
 from linkwright.marks import Marks
-from linkwright.operators.frames import union_all
+from linkwright.operators.frames import union_all, winners
 from linkwright.operators.joins import lookup
-from linkwright.operators.merge import MergeCounts, MergeRule
-from linkwright.plans.identity import LinkReport, plan_links
+from linkwright.operators.merge import MergeCounts, MergeRule, has_key
+from linkwright.plans.identity import LinkReport, Phase, plan_links
 from linkwright.plans.lookups import CONTENT_TYPES, LINKS, REJECTED_LOOKUP, CheckedLookup, ContentTypes
 from linkwright.plans.quarantine import INCOMPLETE_SETS, KEYLESS_CHANGES, SKIPPED_FILES
 from linkwright.session import run_together
@@ -49,6 +49,11 @@ class Delivery:
         own = self.records.where(f"model = {literal(spec.model)}")
         return own.selectExpr(*[f"{landed} AS {stored}" for landed, stored in names], *self.order)
 
+    def winners_for(self, spec: EntitySpec) -> DataFrame:
+        """One row per key with the values that win, for targets that do no ranking of their own."""
+        keyed = self.changes_for(spec).where(has_key(spec.match))
+        return winners(keyed, spec.match, [*self.order, *spec.update]).drop(*self.order)
+
 
 @dataclass(frozen=True)
 class ApplyReport:
@@ -58,6 +63,15 @@ class ApplyReport:
     set_aside: Mapping[str, int]
     identity: LinkReport | None = None
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> "ApplyReport":
+        links = stored["identity"]
+        return cls(
+            {model: MergeCounts(**counts) for model, counts in stored["entities"].items()},
+            stored["set_aside"],
+            links and LinkReport([Phase(**phase) for phase in links["phases"]], links["last_old_id"]),
+        )
+
 
 def write_delivery(
     tx: Transaction,

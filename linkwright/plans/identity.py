@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,10 +39,12 @@ class LinkReport:
     phases: Sequence[Phase]
     last_old_id: int
 
-    def require_match(self) -> None:
+    def checked(self, strict: bool) -> "LinkReport":
+        """The report itself; if `strict`, only provided that every phase adds up."""
         mismatches = [phase for phase in self.phases if phase.actual != phase.expected]
-        if mismatches:
+        if strict and mismatches:
             raise CountMismatch(f"the identity sync does not add up: {mismatches}")
+        return self
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,17 @@ class LinkPlan:
         return self.report(counts.updated, counts.inserted)
 
 
-def plan_links(checked: CheckedLookup, links: DataFrame, staging: Staging) -> LinkPlan:
-    """Decide which link each staged key goes to. New links get unused ids that a lost task cannot shuffle."""
+def plan_links(checked: CheckedLookup, links: DataFrame, staging: Staging, last_id: int | None = None) -> LinkPlan:
+    """Decide which link each staged key goes to. New links get unused ids that a lost task cannot shuffle.
+
+    If `links` is only a part of the identity table, `last_id` must be the greatest id in all of it.
+    """
     totals = {"staged": "sum(offered)", "typed": "sum(typed)", "existing": "sum(if(link_id IS NULL, 0, offered))"}
-    resolve = partial(number_in_place, checked.resolve_keys(links), staging, **totals)
-    done = run_together(staging.spark, {"resolved": resolve, "last_id": partial(last_link_id, links)})
-    (resolved, counts), last_id = done["resolved"], done["last_id"]
+    jobs = {"resolved": lambda: number_in_place(checked.resolve_keys(links), staging, **totals)}
+    if last_id is None:
+        jobs["last_id"] = lambda: last_link_id(links)
+    done = run_together(staging.spark, jobs)
+    (resolved, counts), last_id = done["resolved"], done.get("last_id", last_id)
     rows = resolved.selectExpr(f"coalesce(link_id, position + {last_id}) AS id", *LINK_KEY, "crm_id", *checked.order)
     return LinkPlan(rows, checked.order, last_id, **{name: counts[name] for name in totals})
 
@@ -96,9 +102,7 @@ def sync_links(warehouse: Warehouse, rows: DataFrame, strict: bool = False) -> L
             "links": lambda: plan_links(checked, tx[LINKS], staging).write(tx),
             "rejected": lambda: tx.append(REJECTED_LOOKUP, checked.rejected),
         }
-        report = run_together(tx.spark, jobs)["links"]
-    if strict:
-        report.require_match()
+        report = run_together(tx.spark, jobs)["links"].checked(strict)
     tx.commit("sync_links", report)
     return report
 

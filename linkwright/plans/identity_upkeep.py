@@ -39,7 +39,8 @@ def surplus_links(tables: Tables) -> DataFrame:
     links = ContentTypes.read(tables[CONTENT_TYPES]).own_links(tables[LINKS]).where("object_id IS NOT NULL")
     links = links.select("id", *_OBJECT, "crm_id")
     objects = all_objects(tables).selectExpr("model", "id AS object_id", "true AS present")
-    states = aggregate(union_all([links, objects]), _OBJECT, first_id="min(id)", links="count(id)", present="max(present)")
+    sightings = union_all([links, objects])
+    states = aggregate(sightings, _OBJECT, first_id="min(id)", links="count(id)", present="max(present)")
     troubled = states.where("present IS NULL OR links > 1")
     return (
         lookup(links, troubled, _OBJECT, "inner")

@@ -48,6 +48,10 @@ class ContentTypes:
     def type_of_model(self) -> str:
         return mapped("model", self.ids, "bigint")
 
+    @property
+    def is_matchable_link(self) -> str:
+        return f"object_id IS NOT NULL AND {one_of('content_type_id', self.ids.values())}"
+
     def own_links(self, links: DataFrame) -> DataFrame:
         """The links that belong to a listed model, with that `model`."""
         models = {type_id: model for model, type_id in self.known.items()}
@@ -57,7 +61,7 @@ class ContentTypes:
     def first_links(self, links: DataFrame) -> DataFrame:
         """Per `LINK_KEY`, its number of `links` and the one that counts: `link_id` and `link_crm_id`."""
         return aggregate(
-            links.where(f"object_id IS NOT NULL AND {one_of('content_type_id', self.ids.values())}"),
+            links.where(self.is_matchable_link),
             LINK_KEY,
             link_id="min(id)",
             link_crm_id="min_by(crm_id, id)",

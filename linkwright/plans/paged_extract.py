@@ -11,8 +11,7 @@ from linkwright.functions.expressions import literal
 from linkwright.functions.times import file_stamp
 from linkwright.operators.frames import aggregate, union_all
 from linkwright.operators.numbering import number_in_order
-from linkwright.plans.extract import Run, starting_marks
-from linkwright.plans.statistics import record_counts
+from linkwright.plans.extract import Run, close_run, starting_marks
 from linkwright.session import run_together
 from linkwright.sources.crm import Crm
 from linkwright.storage.named_files import write_files
@@ -39,16 +38,8 @@ def run_paged_extract(crm: Crm, warehouse: Warehouse, folder: str, run: Run) ->
 
         paged = run_together(tx.spark, {spec.entity: partial(pages_of, spec) for spec in run.specs})
         totals = {entity: total for entity, (_, total) in paged.items()}
-        written = write_files(union_all(pages for pages, _ in paged.values()), folder)
-        run_together(
-            tx.spark,
-            {
-                "pages": partial(tx.replace, PAGE_MANIFEST, written),
-                "statistics": partial(record_counts, tx, run.time, totals),
-            },
-        )
-    tx.set_marks(marks.advance(totals, run.time))
-    tx.commit("paged_extract", totals)
+        tx.replace(PAGE_MANIFEST, write_files(union_all(pages for pages, _ in paged.values()), folder))
+    close_run(tx, "paged_extract", run.time, totals)
     return totals
 
 
@@ -59,7 +50,8 @@ def paginate(
     attributes = f"struct({literal(spec.crm_object)} AS type) AS attributes"
     as_json = f"to_json(struct({attributes}, {', '.join(fields)}), map('ignoreNullFields', 'false'))"
     numbered, total = number_in_order(records.select(*fields), ["Id"], staging)
-    placed = numbered.selectExpr(f"int((position - 1) div {PAGE_SIZE} + 1) AS page_no", "position", f"{as_json} AS text")
+    page_no = f"int((position - 1) div {PAGE_SIZE} + 1)"
+    placed = numbered.selectExpr(f"{page_no} AS page_no", "position", f"{as_json} AS text")
     pages = aggregate(placed, ["page_no"], listed="array_sort(collect_list(struct(position, text))).text")
 
     answer = f"{literal(spec.entity)} || '-' || {file_stamp(literal(run_time))}"

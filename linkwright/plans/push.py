@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from linkwright.entities import SYNCED, EntitySpec
-from linkwright.operators.frames import union_all, winners
-from linkwright.operators.merge import has_key
+from linkwright.operators.frames import union_all
 from linkwright.plans.apply import page_delivery
 from linkwright.session import run_together
 from linkwright.storage.app_service import AppService
@@ -29,9 +28,7 @@ def push_pages(
         delivery = page_delivery(pages, specs, staging)
 
         def requests(spec: EntitySpec) -> DataFrame:
-            changes = delivery.changes_for(spec).where(has_key(spec.match))
-            latest = winners(changes, spec.match, [*delivery.order, *spec.update]).drop(*delivery.order)
-            return service.requests(spec.model, latest, spec.match, staging)
+            return service.requests(spec.model, delivery.winners_for(spec), spec.match, staging)
 
         jobs = {spec.model: partial(requests, spec) for spec in specs}
         jobs |= {table: partial(tx.append, table, rows) for table, rows in delivery.set_aside.items()}

@@ -1,9 +1,10 @@
 """Suggesting the application's organisation for CRM accounts that the sync cannot match, by name alone.
 
-The model is learned from accounts that are linked already, and is stored as three tables:
+The model is learned from accounts that are linked already, and is stored as four tables:
 
 - `name_spellings`: short forms with what they stand for, and filler words that one side adds;
 - `name_index`: per signature of the application's names, how many organisations hold it, and one of them;
+- `name_holders`: the organisation behind each of those holders, which are numbers to keep the index small;
 - `match_reliability`: how often each kind of signature pointed to the right organisation.
 
 Names are never compared in pairs. An account meets one index row per signature, however many organisations
@@ -13,19 +14,22 @@ share it, so the work is linear in the length of all names.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkwright.entities import VERSION
 from linkwright.functions.expressions import literal
 from linkwright.functions.keys import is_filled
-from linkwright.functions.names import signatures, words
+from linkwright.functions.names import Kind, bag_hash, kind_of, loose_signatures, signature, words
 from linkwright.operators.frames import aggregate
-from linkwright.operators.joins import lookup
+from linkwright.operators.joins import lookup, spread
+from linkwright.session import run_together
 from linkwright.sources.tables import Tables
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Warehouse
 
 SPELLINGS = "name_spellings"
 NAME_INDEX = "name_index"
+NAME_HOLDERS = "name_holders"
 RELIABILITY = "match_reliability"
 SUGGESTIONS = "suggested_links"
 
@@ -33,6 +37,8 @@ SUGGESTIONS = "suggested_links"
 MIN_EXAMPLES = 2
 # Weaker guesses would only waste the time of whoever goes through them.
 MIN_SCORE = 0.02
+# A name makes some thirty signatures.
+_NAME_BYTES_PER_TASK = 4 << 20
 
 
 def suggest_links(
@@ -49,7 +55,7 @@ def suggest_links(
         train(warehouse, labelled.where(is_example), organisations)
 
         tx, others = warehouse.begin(), labelled.where(f"NOT ({is_example})")
-        rows = others.join(suggest(tx, others.select("id", "name")), "id", "left").selectExpr(
+        rows = others.join(suggest(tx, others), "id", "left").selectExpr(
             "id AS crm_id",
             "linked_id IS NOT NULL AS linked",
             "suggested_id",
@@ -65,15 +71,20 @@ def suggest_links(
 def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame) -> None:
     """Learn and store the model from accounts (`id`, `name`) with their `linked_id` and its `app_name`."""
     tx = warehouse.begin()
-    learned = tx.replace(SPELLINGS, _learn_spellings(examples))
-    held = _signatures(organisations.select("id", "name"), tx[SPELLINGS])
-    tx.replace(NAME_INDEX, aggregate(held, ["kind", "signature"], holders="count(*)", holder="min(id)"))
-
-    tried = _best_matches(tx, examples.select("id", "name")).join(examples.select("id", "linked_id"), "id")
+    holders = organisations.selectExpr("xxhash64(id) AS holder", "id")
+    jobs = {
+        SPELLINGS: lambda: tx.replace(SPELLINGS, _learn_spellings(examples)),
+        NAME_HOLDERS: lambda: tx.replace(NAME_HOLDERS, aggregate(holders, ["holder"], suggested_id="min(id)")),
+    }
+    report = run_together(tx.spark, jobs)
+    held = _signatures(_respell(organisations, tx[SPELLINGS]), loose="true")
+    tx.replace(NAME_INDEX, aggregate(held, ["signature"], holders="count(*)", holder="min(xxhash64(id))"))
+
+    tried = _best_matches(tx, examples).join(examples.select("id", "linked_id"), "id")
     # Hits against those that picking blindly among the holders would give; smoothed for rare kinds.
-    reliability = "least(1, (count_if(holder = linked_id) + 1) / (sum(1 / holders) + 2))"
+    reliability = "least(1, (count_if(holder = xxhash64(linked_id)) + 1) / (sum(1 / holders) + 2))"
     tx.replace(RELIABILITY, aggregate(tried, ["kind"], reliability=reliability))
-    tx.commit("train_name_model", {"spellings": learned["rows"]})
+    tx.commit("train_name_model", report)
 
 
 def suggest(model: Tables, names: DataFrame) -> DataFrame:
@@ -82,8 +93,8 @@ def suggest(model: Tables, names: DataFrame) -> DataFrame:
     matches = _best_matches(model, names).join(model[RELIABILITY].hint("broadcast"), "kind", "left")
     scored = matches.selectExpr("*", "coalesce(reliability, 0.5) / holders AS score")
     # The one organisation of the same name is always worth a look, whatever the examples said.
-    likely = scored.where(f"score >= {MIN_SCORE} OR (kind = 0 AND holders = 1)")
-    return likely.selectExpr("id", "holder AS suggested_id", "score")
+    likely = scored.where(f"score >= {MIN_SCORE} OR (kind = {Kind.NAME} AND holders = 1)")
+    return likely.join(model[NAME_HOLDERS], "holder").select("id", "suggested_id", "score")
 
 
 def _learn_spellings(examples: DataFrame) -> DataFrame:
@@ -101,7 +112,8 @@ def _learn_spellings(examples: DataFrame) -> DataFrame:
     groups = differences.where("size(lacking) = 0 OR size(extra) <= 1").selectExpr(
         "stack(2, shared, NULL, extra, lacking) AS (voters, replacement)"
     )
-    votes = aggregate(groups.selectExpr("explode(voters) AS word", "replacement"), ["word", "replacement"], n="count(*)")
+    ballots = groups.selectExpr("explode(voters) AS word", "replacement")
+    votes = aggregate(ballots, ["word", "replacement"], n="count(*)")
     tallies = aggregate(votes, ["word"], best="max(struct(n, replacement))", total="sum(n)")
     return (
         tallies.selectExpr("word", "best.*", "total")
@@ -112,21 +124,34 @@ def _learn_spellings(examples: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Rows of `id`, `kind` and `signature`, taken after the learned spellings are applied."""
-    single = names.where(is_filled("name")).selectExpr(
-        "id", "xxhash64(lower(name)) AS name_hash", f"posexplode_outer({words('name')}) AS (place, word)"
-    )
-    respelled = lookup(single, spellings, ["word"]).selectExpr(
-        "id", "name_hash", "place", "coalesce(replacement, array(word)) AS spelled"
+def _respell(names: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Per `id`: the signature of the whole name, its `words` in the learned spelling, and their `bag` hash."""
+    single = spread(names.select("id", "name").where(is_filled("name")), "id", _NAME_BYTES_PER_TASK).selectExpr(
+        "id",
+        f"{signature(Kind.NAME, 'xxhash64(lower(name))')} AS whole_name",
+        f"posexplode_outer({words('name')}) AS (place, word)",
     )
+    respelled = lookup(single, spellings, ["word"]).selectExpr("*", "coalesce(replacement, array(word)) AS spelled")
     in_order = "array_compact(flatten(sort_array(collect_list(struct(place, spelled))).spelled))"
-    whole = aggregate(respelled, ["id", "name_hash"], words=in_order)
-    by_kind = whole.selectExpr("id", f"posexplode({signatures('name_hash', 'words')}) AS (kind, hashes)")
-    return by_kind.selectExpr("id", "kind", "explode(hashes) AS signature")
+    whole = aggregate(respelled, ["id", "whole_name"], words=in_order)
+    return whole.selectExpr("*", f"if(size(words) = 0, NULL, {bag_hash('words')}) AS bag")
+
+
+def _signatures(respelled: DataFrame, loose: str) -> DataFrame:
+    """Rows of `id` and `signature`; the loose kinds only for names that meet the condition `loose`."""
+    strict = f"array(whole_name, {signature(Kind.WORDS, 'bag')})"
+    signatures = f"""CASE WHEN bag IS NULL THEN array(whole_name)
+                          WHEN {loose} THEN {strict} || {loose_signatures("words", "bag")}
+                          ELSE {strict} END"""
+    return respelled.selectExpr("id", f"explode({signatures}) AS signature")
 
 
 def _best_matches(model: Tables, names: DataFrame) -> DataFrame:
     """Per `id`, the index row of its most telling kind of signature, and then with the fewest holders."""
-    found = lookup(_signatures(names, model[SPELLINGS]), model[NAME_INDEX], ["kind", "signature"], "inner")
+    index = model[NAME_INDEX].selectExpr("*", f"{kind_of('signature')} AS kind")
+    # Most names are found word for word, and then their loose signatures could add nothing.
+    known = index.where(f"kind = {Kind.WORDS}").selectExpr("signature AS known")
+    respelled = _respell(names, model[SPELLINGS])
+    checked = respelled.join(known, F.expr(f"known = {signature(Kind.WORDS, 'bag')}"), "left")
+    found = lookup(_signatures(checked, loose="known IS NULL"), index, ["signature"], "inner")
     return aggregate(found, ["id"], best="min(struct(kind, holders, holder))").select("id", "best.*")

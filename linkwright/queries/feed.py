@@ -35,9 +35,9 @@ def record_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.snapshot()[RUN_STATS]
 
 
-RECORD_RUN_STATS_SQL = r"""
+RECORD_RUN_STATS_SQL = f"""
 WITH runs AS (
-    SELECT regexp_replace(rtrim((epoch_us(as_at) * 0.000001)::VARCHAR, '0'), '\.$', '.0') AS as_at_datetime,
+    SELECT {sql.EPOCH_TEXT} AS as_at_datetime,
            count(*) FILTER (model = 'organisation') AS organisation,
            count(*) FILTER (model = 'domain') AS domainRelation,
            count(*) FILTER (model = 'orphan') AS orphanOrganisation

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwright.audits import crm_quality, hierarchy, previews, targets
+from linkwright.audits import crm_quality, hierarchy, previews, stored_values, targets
 from linkwright.marks import Marks
 from linkwright.plans.quarantine import KEYLESS_RECORDS, quarantine_keyless_records
 from linkwright.plans.suggestions import SUGGESTIONS, suggest_links
@@ -199,6 +199,49 @@ FROM crm_accounts a LEFT JOIN crm_domains d ON d.organisation__c = a.id
 LEFT JOIN app_domains o ON o.id = nullif(d.external_id__c, '') GROUP BY a.id, a.name"""
 
 
+def invalid_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links without an object or a known type, with over-long ids, or with a batch that is no UUID."""
+    return stored_values.invalid_links(ParquetTables(spark, data_dir))
+
+
+INVALID_IDENTITY_LINKS_SQL = """
+SELECT *, 'no_object' AS fault FROM identity_links WHERE coalesce(object_id, '') = ''
+UNION ALL SELECT *, 'unknown_type' FROM identity_links ANTI JOIN content_types t ON t.id = content_type_id
+UNION ALL SELECT *, 'too_long' FROM identity_links WHERE greatest(length(object_id), length(crm_id)) > 255
+UNION ALL SELECT *, 'bad_batch' FROM identity_links
+          WHERE regexp_replace(batch, '[0-9a-fA-F]', '0', 'g') != '00000000-0000-0000-0000-000000000000'"""
+
+
+def damaged_crm_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM ids in the entity tables that were cut short or lower-cased, with the record that was meant."""
+    return stored_values.mangled_crm_ids(ParquetTables(spark, data_dir))
+
+
+DAMAGED_CRM_IDS_SQL = f"""
+WITH {sql.RECORDS}, {sql.OBJECTS}, lost AS (SELECT * FROM objects ANTI JOIN records USING (model, crm_id)),
+fitting AS (
+    SELECT o.model, o.id, o.crm_id, r.crm_id AS meant
+    FROM lost o JOIN records r ON r.model = o.model AND lower(r.crm_id) = o.crm_id
+    UNION SELECT o.model, o.id, o.crm_id, r.crm_id
+    FROM lost o JOIN records r ON r.model = o.model AND r.crm_id[:15] = o.crm_id)
+SELECT model, id, crm_id, if(count(*) = 1, min(meant), NULL) AS repaired_crm_id, count(*) AS candidates
+FROM fitting GROUP BY model, id, crm_id"""
+
+
+def check_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and entities whose recorded count is missing or is not the number of rows that they delivered."""
+    return stored_values.miscounted_runs(ParquetTables(spark, data_dir))
+
+
+CHECK_RUN_STATS_SQL = f"""
+WITH entities(model, entity) AS (
+    VALUES ('organisation', 'organisation'), ('domain', 'domainRelation'), ('orphan', 'orphanOrganisation')),
+runs AS (SELECT entity, as_at, count(*) AS delivered FROM change_feed JOIN entities USING (model) GROUP BY ALL)
+SELECT r.entity, as_at, delivered, records AS recorded
+FROM runs r LEFT JOIN run_stats s ON s.entity = r.entity AND as_at_datetime = {sql.EPOCH_TEXT}
+WHERE records IS DISTINCT FROM delivered"""
+
+
 def domain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's top domain and depth, with broken chains and cycles exposed."""
     return hierarchy.roots(ParquetTables(spark, data_dir)["crm_domains"], Staging(spark))

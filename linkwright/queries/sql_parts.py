@@ -5,6 +5,7 @@ MID_YEAR = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
 RUN_TIME = "TIMESTAMPTZ '2024-12-01 00:00:00+00'"
 SYNCED = "model IN ('organisation', 'domain')"
 NEWEST_FIRST = "last_modified DESC NULLS LAST, crm_id DESC NULLS LAST"
+EPOCH_TEXT = r"regexp_replace(rtrim((epoch_us(as_at) * 0.000001)::VARCHAR, '0'), '\.$', '.0')"
 
 RECORDS = """records AS (
     SELECT 'organisation' AS model, 'organisation' AS entity, id AS crm_id, external_id__c AS id, name,

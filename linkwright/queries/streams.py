@@ -9,8 +9,7 @@ from linkwright.operators.merge import SOURCE_VERSION
 from linkwright.plans.identity import last_link_id
 from linkwright.plans.lookups import CONTENT_TYPES, LINKS, ContentTypes
 from linkwright.queries import sql_parts as sql
-from linkwright.queries.syncs import PlannedStop
-from linkwright.queries.trial import ENTITY_TABLES, committed_entities, committed_links, open_trial
+from linkwright.queries.trial import ENTITY_TABLES, PlannedStop, committed_entities, committed_links, open_trial
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Warehouse
 from linkwright.streaming import changes, orphans, result_sets, targets

@@ -1,5 +1,6 @@
 """What the queries share: a fixed run time, so that results repeat, and fresh places to write to."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,20 @@ ENTITY_TABLES = ("app_organisations", "app_domains")
 IDENTITY_TABLES = ("identity_links", "content_types")
 
 
+class PlannedStop(Exception):
+    """Ends a job on purpose, the way a crash would, to show that it can be resumed."""
+
+
+def stop_at(last_step: str | None) -> Callable[[str], None]:
+    """A listener to a sync's steps that stops it after the given one."""
+
+    def listen(step: str) -> None:
+        if step == last_step:
+            raise PlannedStop(step)
+
+    return listen
+
+
 def open_trial(spark: SparkSession, data_dir: str, *cloned: str) -> tuple[ParquetTables, Warehouse]:
     """The folder's tables, and a new warehouse that starts with clones of some of them."""
     tables, warehouse = ParquetTables(spark, data_dir), Warehouse(spark, new_folder(spark, "warehouse"))

@@ -24,3 +24,6 @@ SCHEMAS = {
     "sync_marks": "entity string, last_checked string",
     "run_stats": "entity string, as_at_datetime string, records bigint",
 }
+
+# Columns in which most rows differ, whichever table they occur in.
+SELDOM_REPEATED = ("id", "crm_id", "object_id", "name", "last_modified")

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import VERSION
-from linkwright.functions.expressions import literal
-from linkwright.operators.frames import winners
+from linkwright.operators.frames import time_of, winners
 
 # A CRM record, and one change to it. Deliveries of the same change differ only in `as_at`.
 RECORD = ["model", "crm_id"]
@@ -12,9 +11,7 @@ CHANGE = ["crm_id", "model", "id", "name", "organisation__c", VERSION]
 
 
 def latest_run(feed: DataFrame) -> DataFrame:
-    """The rows of the last run. Its time is looked up first, so that the scan can skip all other runs."""
-    micros = feed.selectExpr("unix_micros(max(as_at))").collect()[0][0]
-    return feed.where(f"as_at = timestamp_micros(bigint({literal(micros)}))")
+    return feed.where(f"as_at = {time_of(feed, 'max(as_at)')}")
 
 
 def newest_versions(feed: DataFrame) -> DataFrame:

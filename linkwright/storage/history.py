@@ -8,6 +8,7 @@ from linkwright.functions.expressions import literal
 from linkwright.functions.times import file_stamp
 from linkwright.schemas import SCHEMAS
 from linkwright.session import settings
+from linkwright.storage.staging import table_writer
 
 # Folder names are made from the model and run time, but the files keep both: a name cannot tell empty text
 # from null, and Spark would write and read a time in it by the session's zone.
@@ -19,8 +20,10 @@ def land_history(changes: DataFrame, folder: str) -> None:
     kind = "if(length(url_encode(model)) <= 200, url_encode(model), md5(model))"
     named = changes.selectExpr("*", f"{kind} AS kind", f"{file_stamp('as_at')} AS run")
     # Rebalancing gives a small run one file and spreads an outsized run over many tasks.
-    writer = named.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    writer = table_writer(named.hint("rebalance", *_FOLDERS)).partitionBy(*_FOLDERS)
+    # Small runs cost by the file, not by the byte, so they should not all be left to one task.
+    with settings(changes.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
 def read_history(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:

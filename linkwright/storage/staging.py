@@ -9,9 +9,10 @@ from collections.abc import Callable
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkwright.schemas import SELDOM_REPEATED
 from linkwright.storage.control_files import Location
 
 
@@ -32,12 +33,29 @@ def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="linkwright-", ignore_cleanup_errors=True)
 
 
-def write_counting(rows: DataFrame, write: Callable[[DataFrame], object], /, **totals: str) -> dict[str, int]:
-    """Write the rows and return their number, as `rows`, and further `totals`, without a second pass."""
+def counted(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The rows, and a function that gives their number, as `rows`, and further `totals` once they are used."""
     seen = Observation()
     totals = {"rows": "count(*)", **totals}
-    write(rows.observe(seen, *[F.expr(f"{total} AS `{name}`") for name, total in totals.items()]))
-    return {name: value or 0 for name, value in seen.get.items()}
+    observed = rows.observe(seen, *[F.expr(f"{total} AS `{name}`") for name, total in totals.items()])
+    return observed, lambda: {name: value or 0 for name, value in seen.get.items()}
+
+
+def write_counting(rows: DataFrame, write: Callable[[DataFrame], object], /, **totals: str) -> dict[str, int]:
+    """Write the rows and return the totals of `counted`, without a second pass."""
+    observed, counts = counted(rows, **totals)
+    write(observed)
+    return counts()
+
+
+def quick_writer(rows: DataFrame) -> DataFrameWriter:
+    """For Parquet that is read once or twice: building dictionaries would take a third of the time."""
+    return rows.write.option("parquet.enable.dictionary", False)
+
+
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """For Parquet that is kept: dictionaries only where values repeat."""
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in SELDOM_REPEATED})
 
 
 class Staging:
@@ -57,13 +75,13 @@ class Staging:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a frame that reads them."""
         path = self.new_path()
-        rows.write.parquet(path)
+        quick_writer(rows).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_counting(self, rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, int]]:
-        """Like `keep`, with the counts of `write_counting`."""
+        """Like `keep`, with the totals of `counted`."""
         path = self.new_path()
-        counts = write_counting(rows, lambda seen: seen.write.parquet(path), **totals)
+        counts = write_counting(rows, lambda seen: quick_writer(seen).parquet(path), **totals)
         return self.spark.read.schema(rows.schema).parquet(path), counts
 
     def new_path(self) -> str:

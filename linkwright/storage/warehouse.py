@@ -6,7 +6,8 @@ stream positions move with the data they describe, and undoing a load is one mor
 file is ever changed or removed.
 
 A small change to a large table is written as a patch: only the touched rows, which readers lay over the
-rest. When the patch is no longer small, the next change writes the table whole again.
+rest. When the patch is no longer small, the next change writes the table whole again. A large table is
+then bucketed by its key, so that later changes and patches are joined to it without shuffling it.
 """
 
 import logging
@@ -22,13 +23,20 @@ from linkwright.marks import Marks, iso
 from linkwright.operators.frames import literal_rows, union_all
 from linkwright.operators.joins import estimated_bytes, fits_broadcast
 from linkwright.operators.merge import MERGE_TOTALS, MergeCounts, MergeRule, merge
+from linkwright.storage.buckets import read_buckets, write_buckets
 from linkwright.storage.control_files import Location
-from linkwright.storage.staging import write_counting
+from linkwright.storage.staging import table_writer, write_counting
 
 logger = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
 MAX_PATCH_SHARE = 0.2
 MAX_FOLDERS = 32
+BUCKET_BYTES = 128 << 20
+# A table that fills fewer buckets is shuffled in no time.
+MIN_BUCKETS = 8
+MAX_BUCKETS = 1 << 16
 
 
 class CommitConflict(RuntimeError):
@@ -37,12 +45,16 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows in `folders`, except that the rows in `patch` replace those with the same `key`."""
+    """The rows in `folders`, except that the rows in `patch` replace those with the same `key`.
+
+    With `buckets`, there is one folder, bucketed by `key`.
+    """
 
     schema: dict
     folders: Sequence[str]
     patch: str | None = None
     key: Sequence[str] = ()
+    buckets: int | None = None
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -72,6 +84,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def marks(self) -> Marks:
         return Marks(self.state.get("marks", {}))
 
+    @property
+    def folders(self) -> set[str]:
+        return {folder for table in self.tables.values() for folder in (*table.folders, table.patch) if folder}
+
     def read(self, name: str, notes: bool = False) -> DataFrame:
         """A table's rows.
 
@@ -87,6 +103,8 @@ class Snapshot(Mapping[str, DataFrame]):
         layout = StructType.fromJson({"fields": fields})
         if not folders:
             return literal_rows(self.spark, [], layout.simpleString())
+        if table.buckets and folders == table.folders:
+            return read_buckets(self.spark, folders[0], layout, table.key, table.buckets)
         return self.spark.read.schema(layout).parquet(*folders)
 
     def _overlay(self, table: StoredTable, base: DataFrame, notes: bool = False) -> DataFrame:
@@ -126,13 +144,12 @@ class Transaction(Snapshot):
         folder, counts = self._write(name, rows, {})
         if counts["rows"]:
             fields = {field["name"]: field for field in (*table.schema["fields"], *_fields(rows))}
-            grown = replace(table, schema={"fields": list(fields.values())}, folders=[*table.folders, folder])
+            schema = {"fields": list(fields.values())}
+            grown = replace(table, schema=schema, folders=[*table.folders, folder], buckets=None)
             self.tables[name] = self._combine_small_folders(name, grown)
         return counts["rows"]
 
-    def update(
-        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], /, **totals: str
-    ) -> dict[str, int]:
+    def update(self, name: str, keys: DataFrame, change: Change, /, **totals: str) -> dict[str, int]:
         """Pass a table through `change`, which alters or adds rows with the given `keys` and drops none.
 
         If the keys are few, `change` gets only their rows and the earlier patch: the table is scanned once
@@ -141,11 +158,11 @@ class Transaction(Snapshot):
         table = self.tables[name]
         base = self._scan(table, table.folders)
         if not self._patch_pays(table, base, keys):
-            return self.replace(name, change(self._overlay(table, base)), **totals)
-        touched = base.join(keys, keys.columns, "left_semi").select(*base.columns)
+            return self._rewrite(name, base, keys.columns, change, totals)
+        touched = base.join(keys.distinct(), keys.columns, "left_semi").select(*base.columns)
         rows = change(self._overlay(table, touched))
         folder, counts = self._write(name, rows, totals)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), table.folders, folder, keys.columns)
+        self.tables[name] = replace(table, schema=rows.schema.jsonValue(), patch=folder, key=keys.columns)
         return counts
 
     def merge(self, name: str, source: DataFrame, rule: MergeRule) -> MergeCounts:
@@ -183,18 +200,36 @@ class Transaction(Snapshot):
         self.version = version
         return version
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self._root.uri}/tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
+
     def _write(self, name: str, rows: DataFrame, totals: Mapping[str, str]) -> tuple[str, dict[str, int]]:
-        folder = f"{self._root.uri}/tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
-        return folder, write_counting(rows, lambda seen: seen.write.parquet(folder), **totals)
+        folder = self._new_folder(name)
+        return folder, write_counting(rows, lambda seen: table_writer(seen).parquet(folder), **totals)
+
+    def _rewrite(
+        self, name: str, base: DataFrame, key: list[str], change: Change, totals: Mapping[str, str]
+    ) -> dict[str, int]:
+        stored = self._overlay(self.tables[name], base)
+        # A power of two, so that the number seldom changes as the table grows.
+        buckets = min(MAX_BUCKETS, 1 << (estimated_bytes(stored) // BUCKET_BYTES).bit_length())
+        if buckets < MIN_BUCKETS:
+            return self.replace(name, change(stored), **totals)
+        # Spark skips either shuffle where the rows are partitioned that way already.
+        rows = change(stored.repartition(buckets, *key)).repartition(buckets, *key)
+        folder = self._new_folder(name)
+        counts = write_counting(rows, lambda seen: write_buckets(seen, folder, key, buckets), **totals)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], key=key, buckets=buckets)
+        return counts
 
     def _patch_pays(self, table: StoredTable, base: DataFrame, keys: DataFrame) -> bool:
-        """Whether the table is large, and the patched keys would stay few enough to broadcast."""
-        if fits_broadcast(base) or (table.patch and list(table.key) != keys.columns):
+        """Whether the table is large, the patch would stay small, and reading both would need no shuffle."""
+        if fits_broadcast(base) or (table.key and table.key != keys.columns):
             return False
         if table.patch:
             keys = keys.union(self._scan(table, [table.patch]).select(*table.key))
-        all_keys = base.select(*keys.columns)
-        return fits_broadcast(keys) and estimated_bytes(keys) <= MAX_PATCH_SHARE * estimated_bytes(all_keys)
+        few = estimated_bytes(keys) <= MAX_PATCH_SHARE * estimated_bytes(base.select(*keys.columns))
+        return few and (table.buckets is not None or fits_broadcast(keys))
 
     def _combine_small_folders(self, name: str, table: StoredTable) -> StoredTable:
         """Keep the list of folders short, however many batches a stream appends."""
@@ -234,6 +269,20 @@ class Warehouse:
         undo.tables, undo.state = earlier.tables, earlier.state
         return undo.commit("restore", {"restored": version, "withdrawn": undo.version})
 
+    def history(self, last: int) -> list[Snapshot]:
+        """The latest commits, newest first."""
+        newest = self.snapshot().version
+        return [self.snapshot(version) for version in range(newest, max(newest - last, 0), -1)]
+
+    def unused_folders(self, last: int) -> list[str]:
+        """The warehouse's own folders that only commits before the latest ones need, for clearing by hand."""
+        if last < 1:
+            raise ValueError("the current commit is always needed")
+        commits = self.history(self.snapshot().version)
+        needed = {folder for commit in commits[:last] for folder in commit.folders}
+        older = {folder for commit in commits[last:] for folder in commit.folders}
+        return sorted(folder for folder in older - needed if folder.startswith(f"{self.folder}/tables/"))
+
     def _record(self, version: int | None) -> dict:
         if version is None:
             version = int((self._root.last_name("commits/*.json") or "0").removesuffix(".json"))

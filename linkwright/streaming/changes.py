@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from linkwright.entities import DOMAIN, VERSION
 from linkwright.functions.expressions import literal
-from linkwright.operators.frames import aggregate, winners
+from linkwright.operators.frames import aggregate, time_of, winners
+from linkwright.operators.joins import fits_broadcast, narrow
 from linkwright.sources.crm import with_parent
 from linkwright.sources.feed import CHANGE
 from linkwright.storage.warehouse import Transaction
@@ -17,10 +18,24 @@ OWNED_CHANGES = "domain_changes"
 
 
 def distinct_changes(feed: DataFrame) -> StreamJob:
-    """Append each change to `landed_changes` once, however often and however late it is delivered again."""
-    changes = feed.select(*CHANGE).dropDuplicates()
-    steps = [lambda tx, batch: tx.append(LANDED_CHANGES, batch)]
-    return StreamJob("distinct_changes", changes, steps, {LANDED_CHANGES: changes.schema}, large_state=True)
+    """Append each change to `landed_changes` once, however often and however late it is delivered again.
+
+    The table is its own memory. `dropDuplicates` would keep a second copy of it as state for ever, and would
+    send all copies of one change to a single task.
+    """
+    changes = feed.select(*CHANGE)
+
+    def append(tx: Transaction, batch: DataFrame) -> int:
+        landed = tx[LANDED_CHANGES]
+        if not fits_broadcast(landed):
+            # A repeat has its original's time and record, so the scan can pass over older files.
+            recent = landed.where(f"{VERSION} IS NULL OR {VERSION} >= {time_of(batch, f'min({VERSION})')}")
+            landed = narrow(recent, batch.select("crm_id"))
+        copies = batch.selectExpr("*", "false AS landed").union(landed.selectExpr(*CHANGE, "true"))
+        unseen = aggregate(copies, CHANGE, landed="max(landed)").where("NOT landed")
+        return tx.append(LANDED_CHANGES, unseen.drop("landed"))
+
+    return StreamJob("distinct_changes", changes, [append], {LANDED_CHANGES: changes.schema})
 
 
 def live_statistics(feed: DataFrame) -> StreamJob:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkwright.sources.tables import Tables
 from linkwright.storage.control_files import Location
-from linkwright.storage.staging import Staging
+from linkwright.storage.staging import Staging, quick_writer
 from linkwright.storage.warehouse import Warehouse
 from linkwright.streaming.runner import StreamJob, watch_folder
 
@@ -21,7 +21,7 @@ class Replay:
         self._folder = Location(staging.spark, staging.new_path())
         self._deliveries = deliveries
         dealt = tables[name].selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder.uri}/waiting")
+        quick_writer(dealt).partitionBy("delivery").parquet(f"{self._folder.uri}/waiting")
         self._folder.files.mkdirs(self._folder.path("arrived"))
         self.stream = watch_folder(staging.spark, f"{self._folder.uri}/arrived", name)
 

@@ -13,20 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkwright.schemas import SCHEMAS
-from linkwright.session import settings
 from linkwright.storage.warehouse import Transaction, Warehouse
 
 # Writes a batch's changes into a transaction and returns the report for its commit.
 Step = Callable[[Transaction, DataFrame], object]
 
 _BATCHES = "stream_batches"
-# State that is never dropped must be able to outgrow the executors' memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-}
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
@@ -50,7 +42,6 @@ class StreamJob:
     steps: Sequence[Step]
     tables: Mapping[str, StructType] = field(default_factory=dict)
     output_mode: str = "append"
-    large_state: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as `5 minutes`, or else until the waiting input is used up."""
@@ -59,14 +50,13 @@ class StreamJob:
             for table, layout in self.tables.items():
                 tx.create(table, layout)
             tx.commit(f"{self.name}.create")
-        writer = (
+        return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse.folder}/streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.handle(warehouse, batch, number))
+            .start()
         )
-        with settings(warehouse.spark, _STATE_ON_DISK if self.large_state else {}):
-            return writer.start()
 
     def drain(self, warehouse: Warehouse) -> None:
         """Handle all input that is waiting and return, as a scheduled run does."""
