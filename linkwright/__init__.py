@@ -1 +1,13 @@
 """Keeps an application's tables and identity links in step with a CRM, on Apache Spark."""
+
+from linkwright.entities import EntitySpec
+from linkwright.operators.merge import MergeRule
+from linkwright.plans.extract import Run
+from linkwright.plans.setup import initialise
+from linkwright.plans.sync import Sync
+from linkwright.sources.crm import CrmTables
+from linkwright.sources.tables import ParquetTables
+from linkwright.storage.landing import Landing
+from linkwright.storage.warehouse import Warehouse
+
+__all__ = ["CrmTables", "EntitySpec", "Landing", "MergeRule", "ParquetTables", "Run", "Sync", "Warehouse", "initialise"]

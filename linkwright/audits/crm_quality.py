@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import VERSION
-from linkwright.functions.keys import is_filled, may_be_mangled, plain_number
+from linkwright.functions.keys import OBJECT_KEY, is_filled, may_be_mangled, plain_number
 from linkwright.operators.frames import aggregate, union_all, winners
 from linkwright.operators.joins import lookup
 from linkwright.sources.application import all_objects
 from linkwright.sources.crm import all_records
 from linkwright.sources.tables import Tables
 
-_KEY = ["model", "id"]
-
 
 def competing_records(tables: Tables) -> DataFrame:
     """Records that share an application id, with their number and the one that the sync lets win."""
     records = all_records(tables).where(is_filled("id"))
-    contests = winners(records, _KEY, [VERSION, "crm_id"], records="count(*)").where("records > 1")
-    outcomes = contests.selectExpr(*_KEY, "records", "crm_id AS winner_crm_id")
-    contestants = lookup(records.select(*_KEY, "crm_id"), outcomes, _KEY, "inner")
+    contests = winners(records, OBJECT_KEY, [VERSION, "crm_id"], records="count(*)").where("records > 1")
+    outcomes = contests.selectExpr(*OBJECT_KEY, "records", "crm_id AS winner_crm_id")
+    contestants = lookup(records.select(*OBJECT_KEY, "crm_id"), outcomes, OBJECT_KEY, "inner")
     return contestants.select("model", "crm_id", "id", "records", "winner_crm_id")
 
 
@@ -34,7 +32,7 @@ def broken_references(tables: Tables) -> DataFrame:
     )
     app_ids = all_objects(tables).selectExpr("'app ' || model AS among", "id AS value")
     crm_ids = records.selectExpr("'crm ' || model AS among", "crm_id AS value")
-    broken = lookup(references.where(is_filled("value")), app_ids.union(crm_ids), ["among", "value"], "left_anti")
+    broken = lookup(references.where(is_filled("value")), app_ids.union(crm_ids), ["value", "among"], "left_anti")
     return broken.select("model", "crm_id", "field", "value")
 
 
@@ -43,13 +41,14 @@ def mangled_ids(tables: Tables) -> DataFrame:
 
     `taken` warns that another record carries the `repaired_id` already.
     """
-    records = all_records(tables).select(*_KEY, "crm_id")
-    sightings = union_all([records, all_objects(tables).select(*_KEY)])
-    ids = aggregate(sightings, _KEY, in_app="bool_or(crm_id IS NULL)", in_crm="bool_or(crm_id IS NOT NULL)")
+    records = all_records(tables).select(*OBJECT_KEY, "crm_id")
+    sightings = union_all([records, all_objects(tables).select(*OBJECT_KEY)])
+    ids = aggregate(sightings, OBJECT_KEY, in_app="bool_or(crm_id IS NULL)", in_crm="bool_or(crm_id IS NOT NULL)")
     looks_mangled = may_be_mangled("id")
-    strays = ids.where(f"{looks_mangled} AND NOT in_app").selectExpr(*_KEY, f"{plain_number('id')} AS repaired_id")
+    unknown = ids.where(f"{looks_mangled} AND NOT in_app")
+    strays = unknown.selectExpr(*OBJECT_KEY, f"{plain_number('id')} AS repaired_id")
     known = ids.where("in_app").selectExpr("model", "id AS repaired_id", "in_crm AS taken")
-    repairs = strays.join(known, ["model", "repaired_id"])
-    return lookup(records.where(looks_mangled), repairs, _KEY, "inner").selectExpr(
+    repairs = strays.join(known, ["repaired_id", "model"])
+    return lookup(records.where(looks_mangled), repairs, OBJECT_KEY, "inner").selectExpr(
         "model", "crm_id", "id AS external_id__c", "repaired_id", "taken"
     )

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from linkwright.entities import SYNCED_MODELS, VERSION
 from linkwright.functions.expressions import literal, one_of
-from linkwright.functions.keys import is_filled
+from linkwright.functions.keys import OBJECT_KEY, RECORD_KEY, is_filled
 from linkwright.operators.components import components
 from linkwright.operators.frames import aggregate
 from linkwright.operators.joins import lookup
 from linkwright.operators.periods import periods
-from linkwright.sources.feed import RECORD
 from linkwright.storage.staging import Staging
 
 _SYNCED = one_of("model", SYNCED_MODELS)
@@ -22,7 +21,7 @@ def run_quality(feed: DataFrame, staging: Staging) -> DataFrame:
     counted = aggregate(feed, ["as_at"], delivered="count(*)", undated=f"count_if({VERSION} IS NULL)")
     # One row per run: their number follows the schedule, not the amount of data.
     runs = staging.keep(counted.selectExpr("*", "lag(as_at) OVER (ORDER BY as_at) AS previous_as_at"))
-    versions = aggregate(feed.where(f"{VERSION} IS NOT NULL"), [*RECORD, VERSION], as_at="min(as_at)")
+    versions = aggregate(feed.where(f"{VERSION} IS NOT NULL"), [*RECORD_KEY, VERSION], as_at="min(as_at)")
     placed = lookup(versions.select("as_at", VERSION), runs.select("as_at", "previous_as_at"), ["as_at"], like=feed)
     news = aggregate(
         placed,
@@ -46,7 +45,7 @@ def run_quality(feed: DataFrame, staging: Staging) -> DataFrame:
 def link_periods(feed: DataFrame) -> DataFrame:
     """Which CRM record each application object pointed to, from when and until when."""
     dated = feed.where(f"{_SYNCED} AND id IS NOT NULL AND {VERSION} IS NOT NULL")
-    return periods(dated, ["model", "id"], VERSION, "crm_id")
+    return periods(dated, OBJECT_KEY, VERSION, "crm_id").select("model", "id", "valid_from", "valid_to", "crm_id")
 
 
 def changes_between(feed: DataFrame, old_time: datetime, new_time: datetime) -> DataFrame:
@@ -54,12 +53,13 @@ def changes_between(feed: DataFrame, old_time: datetime, new_time: datetime) ->
     state = f"struct({VERSION}, as_at, id, organisation__c AS owner)"
     states = aggregate(
         feed.where(f"{_SYNCED} AND as_at <= {literal(new_time)}"),
-        RECORD,
+        RECORD_KEY,
         old=f"max(if(as_at <= {literal(old_time)}, {state}, NULL))",
         new=f"max({state})",
     )
     return states.where("old IS NULL OR NOT (old.id <=> new.id AND old.owner <=> new.owner)").selectExpr(
-        *RECORD,
+        "model",
+        "crm_id",
         "if(old IS NULL, 'added', 'changed') AS change",
         "old.id AS old_id",
         "new.id AS new_id",
@@ -74,11 +74,11 @@ def tangles(feed: DataFrame, staging: Staging) -> DataFrame:
     Each CRM id is folded into its smallest application id first. Clean pairs then have no edge at all, and
     only the tangled rest goes through the search for components.
     """
-    ties = feed.where(f"{_SYNCED} AND {is_filled('id')}").select("id", *RECORD)
-    anchors = aggregate(ties, RECORD, anchor="min(id)")
-    anchored = staging.keep(lookup(ties.distinct(), anchors, RECORD, "inner", like=ties))
+    ties = feed.where(f"{_SYNCED} AND {is_filled('id')}").select("id", *RECORD_KEY)
+    anchors = aggregate(ties, RECORD_KEY, anchor="min(id)")
+    anchored = staging.keep(lookup(ties.distinct(), anchors, RECORD_KEY, "inner", like=ties))
     edges = anchored.where("id != anchor").selectExpr("model || ' ' || id AS a", "model || ' ' || anchor AS b")
-    ids = aggregate(anchored, ["model", "id"], anchored="count_if(id = anchor)")
+    ids = aggregate(anchored, OBJECT_KEY, anchored="count_if(id = anchor)")
     labels = components(edges, staging)
     nodes = ids.selectExpr("*", "model || ' ' || id AS node").join(labels, "node", "left")
 

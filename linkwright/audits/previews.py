@@ -19,7 +19,7 @@ from linkwright.sources.tables import Tables
 def pending_changes(tables: Tables, marks: Marks, run_time: datetime) -> DataFrame:
     """Every value that the next incremental sync would change and every link that it would add."""
     types = ContentTypes.read(tables[CONTENT_TYPES])
-    key = ["model", "object_id"]
+    key = ["object_id", "model"]
     records = all_records(tables, marks, run_time).where(is_usable("id")).withColumnRenamed("id", "object_id")
     best = winners(records, key, [VERSION, "crm_id"]).selectExpr("*", f"{types.type_of_model} AS content_type_id")
     objects = all_objects(tables).selectExpr("model", "id AS object_id", "struct(crm_id) AS entity")
@@ -27,7 +27,8 @@ def pending_changes(tables: Tables, marks: Marks, run_time: datetime) -> DataFra
         types.first_links(narrow(tables[LINKS], best.select(*LINK_KEY))), LINK_KEY, "left"
     )
     actions = compared.selectExpr(
-        *key,
+        "model",
+        "object_id",
         """stack(2, if(entity IS NULL, NULL, 'update_entity'), entity.crm_id,
                     if(link_id IS NULL, 'add_link', 'update_link'), link_crm_id) AS (action, old_crm_id)""",
         "crm_id AS new_crm_id",

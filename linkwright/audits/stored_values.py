@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from linkwright.entities import ALL_ENTITIES
 from linkwright.functions.expressions import mapped
-from linkwright.functions.keys import is_filled, is_too_long
+from linkwright.functions.keys import RECORD_KEY, is_filled, is_too_long
 from linkwright.functions.times import epoch_text
 from linkwright.operators.frames import aggregate
 from linkwright.operators.joins import lookup
@@ -39,14 +39,14 @@ def mangled_crm_ids(tables: Tables) -> DataFrame:
 
     `repaired_crm_id` is that record's id, or null if there are several `candidates`.
     """
-    forms = f"array_distinct(array(crm_id, lower(crm_id), left(crm_id, {SHORT_ID_LENGTH})))"
-    spellings = all_records(tables).selectExpr("model", "crm_id AS meant", f"explode({forms}) AS form")
-    known = aggregate(
-        spellings, ["model", "form"], candidates="count(*)", meant="min(meant)", intact="bool_or(form = meant)"
-    )
-    mangled = known.where("NOT intact").withColumnRenamed("form", "crm_id")
-    stored = all_objects(tables).where("crm_id IS NOT NULL").select("model", "id", "crm_id")
-    return lookup(stored, mangled, ["model", "crm_id"], "inner").selectExpr(
+    records = all_records(tables).select(*RECORD_KEY)
+    stored = all_objects(tables).where("crm_id IS NOT NULL").select("id", *RECORD_KEY)
+    unknown = stored.select(*RECORD_KEY).distinct().join(records, RECORD_KEY, "left_anti")
+    forms = f"array_distinct(array(lower(crm_id), left(crm_id, {SHORT_ID_LENGTH})))"
+    spellings = records.selectExpr("model", "crm_id AS meant", f"explode({forms}) AS form")
+    fitting = lookup(spellings.withColumnRenamed("form", "crm_id"), unknown, RECORD_KEY, "left_semi")
+    repairs = aggregate(fitting, RECORD_KEY, candidates="count(*)", meant="min(meant)")
+    return lookup(stored, repairs, RECORD_KEY, "inner").selectExpr(
         "model", "id", "crm_id", "if(candidates = 1, meant, NULL) AS repaired_crm_id", "candidates"
     )
 

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import VERSION
-from linkwright.functions.keys import is_filled
+from linkwright.functions.keys import OBJECT_KEY, RECORD_KEY, is_filled
 from linkwright.operators.frames import aggregate, union_all, winners
 from linkwright.operators.joins import lookup
 from linkwright.plans.lookups import CONTENT_TYPES, LINK_KEY, LINKS, ContentTypes
 from linkwright.sources.application import all_objects
 from linkwright.sources.crm import all_records
-from linkwright.sources.feed import RECORD
 from linkwright.sources.tables import Tables
 
 
 def drift(tables: Tables) -> DataFrame:
     """Every application id known to either side, with the CRM id that it should have and the one it has."""
-    key = ["model", "id"]
-    wanted = winners(all_records(tables).where(is_filled("id")), key, [VERSION, "crm_id"])
-    stored = all_objects(tables).selectExpr(*key, "crm_id AS app_crm_id", "true AS in_app")
-    return wanted.join(stored, key, "full").selectExpr(
-        *key,
+    wanted = winners(all_records(tables).where(is_filled("id")), OBJECT_KEY, [VERSION, "crm_id"])
+    stored = all_objects(tables).selectExpr(*OBJECT_KEY, "crm_id AS app_crm_id", "true AS in_app")
+    return wanted.join(stored, OBJECT_KEY, "full").selectExpr(
+        "model",
+        "id",
         "crm_id AS source_crm_id",
         "app_crm_id",
         """CASE WHEN in_app IS NULL THEN 'missing_in_app'
@@ -53,26 +52,26 @@ def deleted_references(tables: Tables) -> DataFrame:
     own_links = ContentTypes.read(tables[CONTENT_TYPES]).own_links(tables[LINKS])
     stored = union_all(
         [
-            all_objects(tables).selectExpr("model AS place", "id AS object_id", *RECORD),
+            all_objects(tables).selectExpr("model AS place", "id AS object_id", *RECORD_KEY),
             tables["app_domains"].selectExpr(
                 "'domain_owner' AS place",
                 "id AS object_id",
                 "'organisation' AS model",
                 "crm_organisation_id AS crm_id",
             ),
-            own_links.selectExpr("'identity' AS place", "object_id", "id AS link_id", *RECORD),
+            own_links.selectExpr("'identity' AS place", "object_id", "id AS link_id", *RECORD_KEY),
         ]
     )
-    gone = lookup(stored.where("crm_id IS NOT NULL"), all_records(tables).select(*RECORD), RECORD, "left_anti")
+    gone = lookup(stored.where("crm_id IS NOT NULL"), all_records(tables).select(*RECORD_KEY), RECORD_KEY, "left_anti")
     return gone.select("place", "object_id", "link_id", "crm_id")
 
 
 def shared_ids(tables: Tables) -> DataFrame:
     """Application rows that hold the same CRM id; `confirmed` marks the one that the record points back to."""
-    objects = all_objects(tables).where(is_filled("crm_id")).select("id", *RECORD)
-    shared = aggregate(objects, RECORD, holders="count(*)").where("holders > 1")
-    claims = shared.join(all_records(tables).selectExpr(*RECORD, "id AS claimed_id"), RECORD, "left")
-    holders = lookup(objects, claims, RECORD, "inner")
+    objects = all_objects(tables).where(is_filled("crm_id")).select("id", *RECORD_KEY)
+    shared = aggregate(objects, RECORD_KEY, holders="count(*)").where("holders > 1")
+    claims = shared.join(all_records(tables).selectExpr(*RECORD_KEY, "id AS claimed_id"), RECORD_KEY, "left")
+    holders = lookup(objects, claims, RECORD_KEY, "inner")
     return holders.selectExpr("model", "id", "crm_id", "holders", "id <=> claimed_id AS confirmed")
 
 

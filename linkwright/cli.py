@@ -7,6 +7,7 @@ from collections import ChainMap
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from linkwright.audits.catalogue import AUDITS
 from linkwright.entities import ALL_ENTITIES, SYNCED, EntitySpec
 from linkwright.marks import parse_instant, run_clock
-from linkwright.plans.apply import mirror
+from linkwright.plans.apply import apply_feed, apply_files, apply_latest_run, apply_pages, mirror
 from linkwright.plans.apply_landed import Targets, WarehouseTargets, apply_landed
 from linkwright.plans.database_targets import DatabaseTargets
 from linkwright.plans.extract import Run, run_extract, run_table_extract
 from linkwright.plans.identity_upkeep import prune_links, repair_links
 from linkwright.plans.paged_extract import run_paged_extract
+from linkwright.plans.push import push_pages
 from linkwright.plans.setup import initialise
 from linkwright.plans.suggestions import suggest_links
 from linkwright.plans.sync import Sync, abandon_run
 from linkwright.sources.crm import Crm, CrmTables
 from linkwright.sources.crm_service import CrmAccess, CrmService
 from linkwright.sources.tables import ParquetTables
+from linkwright.storage.app_service import AppService
 from linkwright.storage.database import Database
 from linkwright.storage.landing import Landing
 from linkwright.storage.staging import Staging, write_counting
 from linkwright.storage.warehouse import Warehouse
+from linkwright.streaming.arrivals import watch_extracts, watch_pages, watch_table
 from linkwright.streaming.catalogue import STREAMS
-from linkwright.streaming.runner import watch_folder
+
+_LOADS = {
+    "files": (apply_files, "landed_files"),
+    "pages": (apply_pages, "result_pages"),
+    "feed": (apply_feed, "change_feed"),
+    "upsert": (partial(apply_feed, insert=True), "change_feed"),
+    "last-run": (apply_latest_run, "change_feed"),
+}
+_FILE_STREAMS = {"landed_files": watch_extracts, "result_pages": watch_pages}
 
 
 class Commands:
@@ -70,6 +82,16 @@ class Commands:
         """Give up a sync that has landed but cannot be applied, so that the next one extracts afresh."""
         abandon_run(self._warehouse)
 
+    def load(self) -> object:
+        """Update the entity tables from a stored table of CSV files, of result pages or of changes."""
+        job, table = _LOADS[self._options.what]
+        return job(self._warehouse, self._tables()[table], specs=self._specs())
+
+    def push(self) -> object:
+        """Send the changes in a stored table of result pages to the application's web interface."""
+        service = AppService(self._options.url, os.environ["LINKWRIGHT_APP_TOKEN"])
+        return push_pages(self._warehouse, self._tables()["result_pages"], service, self._specs())
+
     def mirror(self) -> object:
         """Clear the stored CRM ids and refill them from a full extract."""
         return mirror(self._warehouse, self._tables(), self._specs())
@@ -84,9 +106,10 @@ class Commands:
         return suggest_links(self._warehouse, accounts, organisations, self._options.train_before)
 
     def stream(self) -> object:
-        """Run a streaming job on the Parquet files that arrive in a folder."""
+        """Run a streaming job on what arrives in a folder: CSV extracts, JSON pages or the feed as Parquet."""
         layout, make_job = STREAMS[self._options.job]
-        arrivals = watch_folder(self._spark, self._options.input, layout, self._options.batch_bytes)
+        watch = _FILE_STREAMS.get(layout, partial(watch_table, table=layout))
+        arrivals = watch(self._spark, self._options.input, batch_bytes=self._options.batch_bytes)
         job = make_job(arrivals, self._warehouse, self._tables)
         job.start(self._warehouse, self._options.every).awaitTermination()
         return self._warehouse.snapshot().report
@@ -175,6 +198,8 @@ _ARGUMENTS = {
     "--at": {"type": int, "help": "version of an earlier commit"},
     "--last": {"type": int, "default": 20, "help": "number of latest commits"},
     "names": {"nargs": "+", "help": "tables to clone; sync_marks becomes the marks"},
+    "what": {"choices": list(_LOADS)},
+    "url": {"help": "changes are posted to <url>/<model>"},
     "job": {"choices": list(STREAMS)},
     "report": {"choices": list(AUDITS)},
     "table": {},
@@ -187,6 +212,8 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.extract: (*_RUN, "--format"),
     Commands.apply: ("--landing", "--config", "--strict"),
     Commands.abandon: (),
+    Commands.load: ("what", "--source", "--config"),
+    Commands.push: ("url", "--source", "--config"),
     Commands.mirror: ("--source", "--config"),
     Commands.tidy: ("--source",),
     Commands.suggest: ("--source", "--train-before"),

@@ -1,5 +1,10 @@
 """Expressions on ids. Ids are always text and compare exactly."""
 
+# What identifies an application object and a CRM record. The id comes first because Spark sorts much faster
+# when the first column tells most rows apart.
+OBJECT_KEY = ["id", "model"]
+RECORD_KEY = ["crm_id", "model"]
+
 # Width of the identity table's id columns, in characters.
 MAX_ID_LENGTH = 255
 
@@ -21,6 +26,11 @@ def is_usable(column: str) -> str:
     return f"({is_filled(column)} AND length({column}) <= {MAX_ID_LENGTH})"
 
 
+def within_length(column: str, length: int) -> str:
+    """The value, as a VARCHAR of that length takes it: anything longer is an error, and is never cut."""
+    return f"if(length({column}) > {length}, raise_error('{column} exceeds VARCHAR({length})'), {column})"
+
+
 def may_be_mangled(column: str) -> str:
     """A cheap test that all text passes whose `plain_number` differs from it."""
     return f"({column} LIKE ' %' OR {column} LIKE '% ' OR {column} LIKE '0%' OR {column} LIKE '%.0')"

@@ -90,9 +90,8 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
         best = keyed.selectExpr(*map(quoted, rule.match), f"{offer} AS _new")
     else:
         best = aggregate(keyed, rule.match, _new=f"max({offer})")
-    if rule.versioned and SOURCE_VERSION not in target.columns:
-        version_type = source.select(*rule.order).schema.simpleString()
-        target = target.selectExpr("*", f"CAST(NULL AS {version_type}) AS {SOURCE_VERSION}")
+    if rule.versioned:
+        target = _with_versions(target, source.select(*rule.order).schema.simpleString())
 
     stored = target.selectExpr("*", "true AS _stored")
     if rule.unique_target:
@@ -103,6 +102,15 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     return judged.selectExpr(*[f"{_value(name, rule)} AS {quoted(name)}" for name in target.columns], ACTION)
 
 
+def _with_versions(target: DataFrame, version_type: str) -> DataFrame:
+    held_type = dict(target.dtypes).get(SOURCE_VERSION)
+    if held_type is None:
+        return target.selectExpr("*", f"CAST(NULL AS {version_type}) AS {SOURCE_VERSION}")
+    if held_type != version_type:
+        raise ValueError(f"the target's versions, {held_type}, cannot be ranked against {version_type}")
+    return target
+
+
 def _fields(struct: str, names: Sequence[str]) -> str:
     return ", ".join(f"{struct}.{quoted(name)}" for name in names)
 

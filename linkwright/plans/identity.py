@@ -117,7 +117,7 @@ def add_missing_links(warehouse: Warehouse, rows: DataFrame) -> range:
     last_id = last_link_id(links)
     with Staging(tx.spark) as staging:
         missing = checked.resolve_keys(links).where("link_id IS NULL").select(*LINK_KEY, "crm_id")
-        numbered, added = number_in_order(missing, LINK_KEY, staging)
+        numbered, added = number_in_order(missing, ["content_type_id", "object_id"], staging)
         tx.append(LINKS, numbered.selectExpr(f"position + {last_id} AS id", *LINK_KEY, "crm_id"))
     tx.commit("add_missing_links", {"added": added})
     return range(last_id + 1, last_id + 1 + added)

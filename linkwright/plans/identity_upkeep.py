@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from linkwright.functions.keys import is_usable
+from linkwright.functions.keys import RECORD_KEY, is_usable
 from linkwright.operators.frames import aggregate, union_all
 from linkwright.operators.joins import lookup, narrow
 from linkwright.operators.merge import MergeRule
@@ -19,7 +19,7 @@ from linkwright.storage.warehouse import Warehouse
 REMOVED_LINKS = "removed_links"
 LINK_REPAIRS = "link_repairs"
 
-_OBJECT = ["model", "object_id"]
+_OBJECT = ["object_id", "model"]
 
 
 def prune_links(warehouse: Warehouse) -> int:
@@ -37,7 +37,7 @@ def prune_links(warehouse: Warehouse) -> int:
 def surplus_links(tables: Tables) -> DataFrame:
     """The links that pruning would remove, each with its `reason` and, for a duplicate, the `kept_id`."""
     links = ContentTypes.read(tables[CONTENT_TYPES]).own_links(tables[LINKS]).where("object_id IS NOT NULL")
-    links = links.select("id", *_OBJECT, "crm_id")
+    links = links.select("id", "model", "object_id", "crm_id")
     objects = all_objects(tables).selectExpr("model", "id AS object_id", "true AS present")
     sightings = union_all([links, objects])
     states = aggregate(sightings, _OBJECT, first_id="min(id)", links="count(id)", present="max(present)")
@@ -63,7 +63,7 @@ def repair_links(warehouse: Warehouse, crm_tables: Tables) -> dict[str, int]:
     broken = links.where("object_id IS NULL").select("id", "model", "crm_id")
     records = all_records(crm_tables).where(is_usable("id")).selectExpr("model", "crm_id", "id AS object_id")
     with Staging(tx.spark) as staging:
-        proposed = staging.keep(lookup(broken, records, ["model", "crm_id"]))
+        proposed = staging.keep(lookup(broken, records, RECORD_KEY))
         holders = narrow(links, proposed.select(*_OBJECT)).selectExpr(*_OBJECT, "true AS held")
         claims = union_all([proposed, holders]).where("object_id IS NOT NULL")
         granted = aggregate(claims, _OBJECT, granted_id="min(id)", held="max(held)").where("held IS NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkwright.entities import SYNCED_MODELS, VERSION
 from linkwright.functions.expressions import literal, mapped, one_of
-from linkwright.functions.keys import MAX_ID_LENGTH, is_too_long
+from linkwright.functions.keys import MAX_ID_LENGTH, is_too_long, within_length
 from linkwright.operators.frames import aggregate, winners
 from linkwright.operators.joins import lookup, narrow
 from linkwright.session import run_together
@@ -20,7 +20,7 @@ STAGED_LOOKUP = "staged_lookup_rows"
 REJECTED_LOOKUP = "rejected_lookup_rows"
 
 # What a link is looked up by. Nothing stops several links from sharing it.
-LINK_KEY = ["content_type_id", "object_id"]
+LINK_KEY = ["object_id", "content_type_id"]
 UNKNOWN_TYPE = 0
 # Declared lengths of the staged text columns, in characters.
 STAGED_LENGTHS = {"id": MAX_ID_LENGTH, "crm_id": MAX_ID_LENGTH, "model": 100}
@@ -109,7 +109,10 @@ def stage_lookup_rows(warehouse: Warehouse, rows: DataFrame) -> dict[str, int]:
     """Store the rows that pass the staging rules, with their declared lengths, and quarantine the others."""
     tx = warehouse.begin()
     checked = CheckedLookup(rows, ContentTypes.read(tx[CONTENT_TYPES]))
-    declared = [F.col(name).alias(name, metadata={"max_length": size}) for name, size in STAGED_LENGTHS.items()]
+    declared = [
+        F.expr(within_length(name, length)).alias(name, metadata={"max_length": length})
+        for name, length in STAGED_LENGTHS.items()
+    ]
     staged = checked.judged.where("verdict = 'staged'").select(*declared, "verdict", "content_type_id")
     report = run_together(
         tx.spark,

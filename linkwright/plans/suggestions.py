@@ -55,7 +55,7 @@ def suggest_links(
         train(warehouse, labelled.where(is_example), organisations)
 
         tx, others = warehouse.begin(), labelled.where(f"NOT ({is_example})")
-        rows = others.join(suggest(tx, others), "id", "left").selectExpr(
+        rows = suggest(tx, others.select("id", "name", "linked_id")).selectExpr(
             "id AS crm_id",
             "linked_id IS NOT NULL AS linked",
             "suggested_id",
@@ -77,24 +77,26 @@ def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame) -
         NAME_HOLDERS: lambda: tx.replace(NAME_HOLDERS, aggregate(holders, ["holder"], suggested_id="min(id)")),
     }
     report = run_together(tx.spark, jobs)
-    held = _signatures(_respell(organisations, tx[SPELLINGS]), loose="true")
-    tx.replace(NAME_INDEX, aggregate(held, ["signature"], holders="count(*)", holder="min(xxhash64(id))"))
+    held = _signatures(_respell(organisations.selectExpr("xxhash64(id) AS key", "name"), tx[SPELLINGS]))
+    tx.replace(NAME_INDEX, aggregate(held, ["signature"], holders="count(*)", holder="min(key)"))
 
-    tried = _best_matches(tx, examples).join(examples.select("id", "linked_id"), "id")
+    answers = examples.selectExpr("xxhash64(name) AS key", "xxhash64(linked_id) AS right_holder")
+    tried = lookup(answers, _best_matches(tx, examples), ["key"], "inner")
     # Hits against those that picking blindly among the holders would give; smoothed for rare kinds.
-    reliability = "least(1, (count_if(holder = xxhash64(linked_id)) + 1) / (sum(1 / holders) + 2))"
+    reliability = "least(1, (count_if(holder = right_holder) + 1) / (sum(1 / holders) + 2))"
     tx.replace(RELIABILITY, aggregate(tried, ["kind"], reliability=reliability))
     tx.commit("train_name_model", report)
 
 
 def suggest(model: Tables, names: DataFrame) -> DataFrame:
-    """The `suggested_id` and its `score` for those rows of `id` and `name` that have a likely match."""
+    """Add the `suggested_id` for each row's `name` and its `score`; both are null without a likely match."""
     # The reliability table has one row per kind of signature.
     matches = _best_matches(model, names).join(model[RELIABILITY].hint("broadcast"), "kind", "left")
     scored = matches.selectExpr("*", "coalesce(reliability, 0.5) / holders AS score")
     # The one organisation of the same name is always worth a look, whatever the examples said.
     likely = scored.where(f"score >= {MIN_SCORE} OR (kind = {Kind.NAME} AND holders = 1)")
-    return likely.join(model[NAME_HOLDERS], "holder").select("id", "suggested_id", "score")
+    by_name = likely.join(model[NAME_HOLDERS], "holder").select("key", "suggested_id", "score")
+    return lookup(names.selectExpr("*", "xxhash64(name) AS key"), by_name, ["key"]).drop("key")
 
 
 def _learn_spellings(examples: DataFrame) -> DataFrame:
@@ -125,33 +127,31 @@ def _learn_spellings(examples: DataFrame) -> DataFrame:
 
 
 def _respell(names: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Per `id`: the signature of the whole name, its `words` in the learned spelling, and their `bag` hash."""
-    single = spread(names.select("id", "name").where(is_filled("name")), "id", _NAME_BYTES_PER_TASK).selectExpr(
-        "id",
-        f"{signature(Kind.NAME, 'xxhash64(lower(name))')} AS whole_name",
-        f"posexplode_outer({words('name')}) AS (place, word)",
-    )
+    """Per `key`: the signature of the whole name, its `words` in the learned spelling, and their `bag` hash."""
+    named = spread(names.where(is_filled("name")), "key", _NAME_BYTES_PER_TASK)
+    signed = named.selectExpr("*", f"{signature(Kind.NAME, 'xxhash64(lower(name))')} AS whole_name")
+    single = signed.selectExpr("key", "whole_name", f"posexplode_outer({words('name')}) AS (place, word)")
     respelled = lookup(single, spellings, ["word"]).selectExpr("*", "coalesce(replacement, array(word)) AS spelled")
     in_order = "array_compact(flatten(sort_array(collect_list(struct(place, spelled))).spelled))"
-    whole = aggregate(respelled, ["id", "whole_name"], words=in_order)
+    whole = aggregate(respelled, ["key", "whole_name"], words=in_order)
     return whole.selectExpr("*", f"if(size(words) = 0, NULL, {bag_hash('words')}) AS bag")
 
 
-def _signatures(respelled: DataFrame, loose: str) -> DataFrame:
-    """Rows of `id` and `signature`; the loose kinds only for names that meet the condition `loose`."""
+def _signatures(respelled: DataFrame, loose: str = "true") -> DataFrame:
+    """Rows of `key` and `signature`; the loose kinds only for names that meet the condition `loose`."""
     strict = f"array(whole_name, {signature(Kind.WORDS, 'bag')})"
     signatures = f"""CASE WHEN bag IS NULL THEN array(whole_name)
                           WHEN {loose} THEN {strict} || {loose_signatures("words", "bag")}
                           ELSE {strict} END"""
-    return respelled.selectExpr("id", f"explode({signatures}) AS signature")
+    return respelled.selectExpr("key", f"explode({signatures}) AS signature")
 
 
 def _best_matches(model: Tables, names: DataFrame) -> DataFrame:
-    """Per `id`, the index row of its most telling kind of signature, and then with the fewest holders."""
+    """Per distinct name, hashed as `key`: its index row of the most telling kind, with the fewest holders."""
     index = model[NAME_INDEX].selectExpr("*", f"{kind_of('signature')} AS kind")
     # Most names are found word for word, and then their loose signatures could add nothing.
     known = index.where(f"kind = {Kind.WORDS}").selectExpr("signature AS known")
-    respelled = _respell(names, model[SPELLINGS])
+    respelled = _respell(names.selectExpr("xxhash64(name) AS key", "name").distinct(), model[SPELLINGS])
     checked = respelled.join(known, F.expr(f"known = {signature(Kind.WORDS, 'bag')}"), "left")
     found = lookup(_signatures(checked, loose="known IS NULL"), index, ["signature"], "inner")
-    return aggregate(found, ["id"], best="min(struct(kind, holders, holder))").select("id", "best.*")
+    return aggregate(found, ["key"], best="min(struct(kind, holders, holder))").select("key", "best.*")

@@ -50,8 +50,9 @@ FROM run_stats FULL JOIN counted USING (entity, as_at_datetime)"""
 def compact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest version of each CRM record, with how often the record was delivered."""
     tables, warehouse = open_trial(spark, data_dir)
+    newest = newest_versions(tables.on_all_cores("change_feed"))
     tx = warehouse.begin()
-    tx.commit("compact_changes", tx.replace("compacted_changes", newest_versions(tables["change_feed"])))
+    tx.commit("compact_changes", tx.replace("compacted_changes", newest))
     return tx["compacted_changes"]
 
 
@@ -100,7 +101,7 @@ FROM starts"""
 
 def diff_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are new, or have another key or owner, at the run time compared with mid-year."""
-    return deliveries.changes_between(_feed(spark, data_dir), MID_YEAR, RUN_TIME)
+    return deliveries.changes_between(ParquetTables(spark, data_dir).on_all_cores("change_feed"), MID_YEAR, RUN_TIME)
 
 
 _STATE_AT = f"""(

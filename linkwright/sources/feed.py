@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import VERSION
+from linkwright.functions.keys import RECORD_KEY
 from linkwright.operators.frames import time_of, winners
 
-# A CRM record, and one change to it. Deliveries of the same change differ only in `as_at`.
-RECORD = ["model", "crm_id"]
+# One change to a record. Deliveries of the same change differ only in `as_at`.
 CHANGE = ["crm_id", "model", "id", "name", "organisation__c", VERSION]
 
 
@@ -17,5 +17,5 @@ def latest_run(feed: DataFrame) -> DataFrame:
 def newest_versions(feed: DataFrame) -> DataFrame:
     """Each record's newest version and its number of `deliveries`. An older version never wins by being late."""
     values = ["id", "name", "organisation__c"]
-    newest = winners(feed, RECORD, [VERSION, "as_at", *values], deliveries="count(*)")
-    return newest.select(*RECORD, *values, VERSION, "as_at", "deliveries")
+    newest = winners(feed, RECORD_KEY, [VERSION, "as_at", *values], deliveries="count(*)")
+    return newest.select("model", "crm_id", *values, VERSION, "as_at", "deliveries")

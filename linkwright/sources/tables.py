@@ -5,31 +5,53 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.schemas import SCHEMAS
-from linkwright.storage.control_files import Location
+from linkwright.storage.location import Location
 
 Tables = Mapping[str, DataFrame]
 
+# Their rows are whole documents, and parsing those costs far more than shuffling them.
+_DOCUMENT_TABLES = ("landed_files", "result_pages")
+_MIN_BYTES_TO_SPREAD = 4 << 20
+
 
 class ParquetTables(Mapping[str, DataFrame]):
-    """A folder with one `<name>.parquet` file or directory per table."""
+    """A folder with one `<name>.parquet` file or directory per table.
+
+    Tables are read in their declared layout; one without a declaration keeps the layout of its files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = Location(spark, folder).uri
+        self._root = Location(spark, folder)
+        self.folder = self._root.uri
         self._opened: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def __getitem__(self, name: str) -> DataFrame:
-        """The table in its declared layout; one without a declaration keeps the layout of its files."""
-        if name not in self._opened:
-            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-            self._opened[name] = reader.parquet(self.path(name))
-        return self._opened[name]
+        return self.on_all_cores(name) if name in _DOCUMENT_TABLES else self._open(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
 
     def __len__(self) -> int:
         return len(SCHEMAS)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def on_all_cores(self, name: str) -> DataFrame:
+        """The table for heavy work on each row.
+
+        Spark cannot split a row group, and tools for one machine tend to write a single file with very few.
+        Only such a table is shuffled.
+        """
+        rows, cores = self._open(name), self.spark.sparkContext.defaultParallelism
+        groups = self._root.row_groups(f"{name}.parquet", _MIN_BYTES_TO_SPREAD)
+        if groups is None or groups * 2 > cores:
+            return rows
+        return rows.repartition(cores, "_metadata.row_index").select(*rows.columns)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+            self._opened[name] = reader.parquet(self.path(name))
+        return self._opened[name]

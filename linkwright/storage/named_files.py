@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from linkwright.session import in_tasks
-from linkwright.storage.control_files import Location
+from linkwright.storage.location import Location
 
 _UNSAFE = re.compile(r"\A\.|[%/\\\x00-\x1f]")
 _MAX_NAME_BYTES = 255

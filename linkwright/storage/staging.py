@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.schemas import SELDOM_REPEATED
-from linkwright.storage.control_files import Location
+from linkwright.storage.location import Location
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -12,6 +12,7 @@ then bucketed by its key, so that later changes and patches are joined to it wit
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -24,7 +25,7 @@ from linkwright.operators.frames import literal_rows, union_all
 from linkwright.operators.joins import estimated_bytes, fits_broadcast
 from linkwright.operators.merge import MERGE_TOTALS, MergeCounts, MergeRule, merge
 from linkwright.storage.buckets import read_buckets, write_buckets
-from linkwright.storage.control_files import Location
+from linkwright.storage.location import Location
 from linkwright.storage.staging import table_writer, write_counting
 
 logger = logging.getLogger(__name__)
@@ -38,9 +39,11 @@ BUCKET_BYTES = 128 << 20
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1 << 16
 
+_RECORD = "commit.json"
+
 
 class CommitConflict(RuntimeError):
-    """Another job committed after this one began. Nothing of this one is visible; run it again."""
+    """Another job has changed what this one used. Nothing of this one is visible; run it again."""
 
 
 @dataclass(frozen=True)
@@ -117,12 +120,18 @@ class Snapshot(Mapping[str, DataFrame]):
 class Transaction(Snapshot):
     """Changes on top of a snapshot. They are written at once, but only this object sees them until `commit`.
 
-    Different tables may be changed from different threads.
+    Different tables may be changed from different threads, or by different jobs at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: Location, record: Mapping) -> None:
         super().__init__(spark, record)
         self._root = root
+        self._start = Snapshot(spark, deepcopy(record))
+        self._read: set[str] = set()
+
+    def read(self, name: str, notes: bool = False) -> DataFrame:
+        self._read.add(name)
+        return super().read(name, notes)
 
     def set_marks(self, marks: Marks) -> None:
         self.state["marks"] = dict(marks.times)
@@ -183,23 +192,24 @@ class Transaction(Snapshot):
 
     def commit(self, job: str, report: object = None) -> int:
         """Publish all changes in one step, with the job's report, and return the new version."""
-        version = self.version + 1
-        record = {
-            "version": version,
-            "job": job,
-            "committed_at": iso(datetime.now(UTC)),
-            "report": report,
-            "state": self.state,
-            "tables": self.tables,
-        }
-        try:
-            self._root.publish_json(_record_name(version), record)
-        except FileExistsError as taken:
-            raise CommitConflict(f"{job}: version {version} was committed by another job") from taken
+        while True:
+            version = self.version + 1
+            about = {"version": version, "job": job, "committed_at": iso(datetime.now(UTC)), "report": report}
+            record = {**about, "state": self.state, "tables": self.tables}
+            if self._root.publish_json(_commit_folder(version), _RECORD, record):
+                break
+            self._take_in(Snapshot(self.spark, _read_record(self._root)))
         logger.info("%s committed version %d: %s", job, version, report)
-        self.version = version
+        self.version, self._start.tables, self._start.state = version, dict(self.tables), deepcopy(self.state)
+        self._read.clear()
         return version
 
+    def _take_in(self, latest: Snapshot) -> None:
+        """Go on from what other jobs have committed meanwhile, unless they changed what this one used."""
+        self.tables = _combine_changes(self._start.tables, self.tables, latest.tables, self._read)
+        self.state = _combine_changes(self._start.state, self.state, latest.state, set())
+        self.version, self._start = latest.version, latest
+
     def _new_folder(self, name: str) -> str:
         return f"{self._root.uri}/tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
 
@@ -244,8 +254,8 @@ class Transaction(Snapshot):
 class Warehouse:
     """A folder of tables and their commit records.
 
-    Competing commits are detected through a rename that refuses to overwrite, as on HDFS. On storage without
-    one, let only one job write at a time.
+    Competing commits are told apart by an atomic rename, as HDFS and POSIX file systems have it. On an object
+    store without one, let only one job write at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -255,15 +265,15 @@ class Warehouse:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one."""
-        return Snapshot(self.spark, self._record(version))
+        return Snapshot(self.spark, _read_record(self._root, version))
 
     def begin(self) -> Transaction:
-        return Transaction(self.spark, self._root, self._record(None))
+        return Transaction(self.spark, self._root, _read_record(self._root))
 
     def restore(self, version: int) -> int:
         """Make an earlier commit current again, marks included, without reading or writing any rows.
 
-        The withdrawn commits stay readable under their versions.
+        The withdrawn commits stay readable under their versions. A stream does not offer withdrawn batches again.
         """
         earlier, undo = self.snapshot(version), self.begin()
         undo.tables, undo.state = earlier.tables, earlier.state
@@ -283,16 +293,27 @@ class Warehouse:
         older = {folder for commit in commits[last:] for folder in commit.folders}
         return sorted(folder for folder in older - needed if folder.startswith(f"{self.folder}/tables/"))
 
-    def _record(self, version: int | None) -> dict:
-        if version is None:
-            version = int((self._root.last_name("commits/*.json") or "0").removesuffix(".json"))
-        if version == 0:
-            return {"version": 0, "state": {}, "tables": {}}
-        return self._root.read_json(_record_name(version))
+
+def _commit_folder(version: int) -> str:
+    return f"commits/{version:012d}"
+
+
+def _read_record(root: Location, version: int | None = None) -> dict:
+    if version is None:
+        version = int(root.last_name("commits/*") or 0)
+    if version == 0:
+        return {"version": 0, "state": {}, "tables": {}}
+    return root.read_json(f"{_commit_folder(version)}/{_RECORD}")
 
 
-def _record_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
+def _combine_changes(start: dict, ours: dict, theirs: dict, read: set[str]) -> dict:
+    we_changed, they_changed = (
+        {name for name in start | side if start.get(name) != side.get(name)} for side in (ours, theirs)
+    )
+    if contested := they_changed & (we_changed | read):
+        raise CommitConflict(f"another job has changed {sorted(contested)}")
+    kept = {name: value for name, value in theirs.items() if name not in we_changed}
+    return kept | {name: value for name, value in ours.items() if name in we_changed}
 
 
 def _fields(rows: DataFrame) -> list[dict]:

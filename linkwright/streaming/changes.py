@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from linkwright.entities import DOMAIN, VERSION
 from linkwright.functions.expressions import literal
+from linkwright.functions.keys import OBJECT_KEY
 from linkwright.operators.frames import aggregate, time_of, winners
 from linkwright.operators.joins import fits_broadcast, narrow
 from linkwright.sources.crm import with_parent
@@ -55,7 +56,7 @@ def live_statistics(feed: DataFrame) -> StreamJob:
 
 def current_lookup(feed: DataFrame) -> StreamJob:
     """Keep `current_lookup`: per model and application id, the newest CRM id and the number of deliveries."""
-    key, ranking = ["model", "id"], [VERSION, "crm_id"]
+    key, ranking = OBJECT_KEY, [VERSION, "crm_id"]
     changes = feed.where("id IS NOT NULL").selectExpr(*key, *ranking, "1L AS deliveries")
 
     def fold(tx: Transaction, batch: DataFrame) -> dict[str, int]:

@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from linkwright.sources.tables import Tables
-from linkwright.storage.control_files import Location
+from linkwright.sources.tables import ParquetTables
+from linkwright.storage.location import Location
 from linkwright.storage.staging import Staging, quick_writer
 from linkwright.storage.warehouse import Warehouse
-from linkwright.streaming.runner import StreamJob, watch_folder
+from linkwright.streaming.arrivals import watch_table
+from linkwright.streaming.runner import StreamJob
 
 
 class Replay:
@@ -17,13 +18,13 @@ class Replay:
     Rows are dealt out by their hash, so old and new ones arrive mixed.
     """
 
-    def __init__(self, tables: Tables, name: str, staging: Staging, deliveries: int = 3) -> None:
+    def __init__(self, tables: ParquetTables, name: str, staging: Staging, deliveries: int = 3) -> None:
         self._folder = Location(staging.spark, staging.new_path())
         self._deliveries = deliveries
-        dealt = tables[name].selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
+        dealt = tables.on_all_cores(name).selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
         quick_writer(dealt).partitionBy("delivery").parquet(f"{self._folder.uri}/waiting")
         self._folder.files.mkdirs(self._folder.path("arrived"))
-        self.stream = watch_folder(staging.spark, f"{self._folder.uri}/arrived", name)
+        self.stream = watch_table(staging.spark, f"{self._folder.uri}/arrived", name)
 
     def arrivals(self) -> Iterator[int]:
         """Lets one more delivery arrive each time it is advanced, and yields its number."""
@@ -36,7 +37,7 @@ class Replay:
                 yield number
 
 
-def replay(tables: Tables, name: str, make_job: Callable[[DataFrame], StreamJob], warehouse: Warehouse) -> None:
+def replay(tables: ParquetTables, name: str, make_job: Callable[[DataFrame], StreamJob], warehouse: Warehouse) -> None:
     """Start the job anew for each delivery of the table, as a schedule would, and once more when none is left."""
     with Staging(warehouse.spark) as staging:
         source = Replay(tables, name, staging)

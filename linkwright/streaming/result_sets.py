@@ -18,6 +18,8 @@ from linkwright.streaming.runner import StreamJob
 
 WAITING_PAGES = "waiting_pages"
 RELEASED_PAGES = "released_pages"
+# The status of every set that the last batch left waiting or released.
+JUDGED_SETS = "judged_result_sets"
 
 # The fields that the records of every entity have.
 _FIELDS = ORGANISATION.fields
@@ -26,7 +28,7 @@ _FIELDS = ORGANISATION.fields
 def complete_answers(pages: DataFrame) -> StreamJob:
     """Collect pages in any order. Each commit reports how many sets and pages are still waiting."""
     parsed = parse_pages(pages, _FIELDS).drop("body")
-    tables = dict.fromkeys((WAITING_PAGES, RELEASED_PAGES), parsed.schema)
+    tables = {WAITING_PAGES: parsed.schema, RELEASED_PAGES: parsed.schema, JUDGED_SETS: result_sets(parsed).schema}
     return StreamJob("complete_answers", parsed, [_sort_pages], tables)
 
 
@@ -36,7 +38,7 @@ def released_records(tables: Tables) -> DataFrame:
 
 def waiting_sets(tables: Tables) -> DataFrame:
     """The sets that are still incomplete, each with the reason as its `status`."""
-    return result_sets(tables[WAITING_PAGES])
+    return tables[JUDGED_SETS].where("status != 'complete'")
 
 
 def _sort_pages(tx: Transaction, batch: DataFrame) -> dict[str, int]:
@@ -47,17 +49,18 @@ def _sort_pages(tx: Transaction, batch: DataFrame) -> dict[str, int]:
         touched = arrived.select(*RESULT_SET).distinct()
         reopened = lookup(released, touched, RESULT_SET, "left_semi")
         pool = union_all([tx[WAITING_PAGES], arrived, reopened.selectExpr("*", "true AS reopened")])
-        sets, report = staging.keep_counting(
-            result_sets(pool, reopened="count(reopened)"),
+        report = tx.replace(
+            JUDGED_SETS,
+            result_sets(pool, _reopened="count(reopened)"),
             waiting_sets="count_if(status != 'complete')",
             waiting_pages="sum(if(status = 'complete', 0, pages))",
-            reopened_pages="sum(reopened)",
+            reopened_pages="sum(_reopened)",
         )
         if report["reopened_pages"]:
             tx.replace(RELEASED_PAGES, lookup(released, touched, RESULT_SET, "left_anti"))
         else:
             pool = tx[WAITING_PAGES].unionByName(arrived)
-        pool, complete = pool.drop("reopened"), sets.where("status = 'complete'").select(*RESULT_SET)
+        pool, complete = pool.drop("reopened"), tx[JUDGED_SETS].where("status = 'complete'").select(*RESULT_SET)
         jobs = {
             "released": lambda: tx.append(RELEASED_PAGES, lookup(pool, complete, RESULT_SET, "left_semi")),
             "waiting": lambda: tx.replace(WAITING_PAGES, lookup(pool, complete, RESULT_SET, "left_anti")),

@@ -8,26 +8,15 @@ an event-time watermark: a change counts however late it comes.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linkwright.schemas import SCHEMAS
 from linkwright.storage.warehouse import Transaction, Warehouse
 
 # Writes a batch's changes into a transaction and returns the report for its commit.
 Step = Callable[[Transaction, DataFrame], object]
 
-_BATCHES = "stream_batches"
-
-
-def watch_folder(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream in the layout of a known table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    # Spark would otherwise pass over files stamped more than a week before the newest that it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -66,12 +55,11 @@ class StreamJob:
         """Run the steps that have not yet been committed for this batch."""
         for index, step in enumerate(self.steps):
             tx, label = warehouse.begin(), f"{self.name}.{index}"
-            committed = tx.state.get(_BATCHES, {})
-            last = committed.get(label, -1)
+            last = tx.state.get(f"batch of {label}", -1)
             if number < last:
                 raise RuntimeError(f"{self.name} has committed batch {last}, but its checkpoint offers {number}")
             if number > last:
-                tx.state[_BATCHES] = {**committed, label: number}
+                tx.state[f"batch of {label}"] = number
                 tx.commit(label, step(tx, batch))
             else:
                 # A stateful stream only rebuilds its state if the batch is computed.

@@ -9,7 +9,8 @@ from linkwright.cli import main
 from linkwright.entities import DOMAIN_WITH_OWNER
 from linkwright.marks import Marks
 from linkwright.queries import syncs
-from linkwright.queries.trial import ENTITY_TABLES, IDENTITY_TABLES
+from linkwright.queries.trial import ENTITY_TABLES, IDENTITY_TABLES, RUN_TIME
+from linkwright.streaming.result_sets import released_records
 from tests.support import bag, duck
 
 RUN = ("--run-time", "2024-12-01T00:00:00Z")
@@ -58,10 +59,25 @@ def test_streams_and_upkeep(run, odd_folder, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_folder}/change_feed.parquet", tmp_path / "inbox")
     assert run("stream", "entity_updates", "--input", tmp_path / "inbox")["entities"]["organisation"]["updated"] > 0
+    assert run("load", "upsert", "--source", odd_folder)["entities"]["domain"]["inserted"] > 0
     assert run("tidy", "--source", odd_folder)["removed"] > 0
     assert run("mirror", "--source", odd_folder)["entities"]["domain"]["updated"] > 0
 
 
+def test_streams_pick_up_real_page_and_csv_files(run, warehouse, odd, odd_folder, tmp_path):
+    folder, key = tmp_path / "landing", odd["app_domains"].where("id RLIKE '^[0-9]{2}$'").first().id
+    extracted = run("extract", "--source", odd_folder, "--format", "pages", "--landing", folder, *RUN)
+    (folder / "changes-domainRelation-1.csv").write_text(f'id,crm_id\n{key},"two\nlines"\n')
+    assert run("stream", "complete_answers", "--input", folder)["waiting_sets"] == 0
+    assert run("stream", "file_updates", "--input", folder) == 1
+    now = warehouse.snapshot()
+    released = bag(released_records(now).select("entity", "as_at"))
+    assert released == {(entity, RUN_TIME): count for entity, count in extracted.items()}
+    assert (key, "two\nlines") in bag(now["app_domains"].select("id", "crm_id"))
+    with pytest.raises(ValueError, match="cannot be ranked"):
+        run("load", "pages", "--source", odd_folder)
+
+
 @pytest.mark.parametrize("name", AUDITS)
 def test_every_audit_finds_something_in_the_odd_tables(name, odd, staging):
     assert not AUDITS[name](odd, Marks(), staging).isEmpty()

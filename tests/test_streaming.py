@@ -10,8 +10,8 @@ from linkwright.plans.setup import initialise
 from linkwright.queries.trial import ENTITY_TABLES, IDENTITY_TABLES, PlannedStop
 from linkwright.session import settings
 from linkwright.streaming import changes, orphans, result_sets, targets
+from linkwright.streaming.arrivals import watch_table
 from linkwright.streaming.catalogue import STREAMS
-from linkwright.streaming.runner import watch_folder
 from tests.support import bag, contents, day, store
 
 
@@ -34,7 +34,7 @@ def inbox(spark, frame, tmp_path):
         def arrive(*rows):
             frame(table, *rows).coalesce(1).write.mode("append").parquet(str(folder))
 
-        return watch_folder(spark, str(folder), table), arrive
+        return watch_table(spark, str(folder), table), arrive
 
     return open_inbox
 

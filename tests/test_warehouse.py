@@ -1,11 +1,13 @@
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from linkwright.marks import Marks
 from linkwright.operators.merge import MergeCounts, MergeRule, merge
 from linkwright.plans.setup import initialise
-from linkwright.session import settings
+from linkwright.session import run_together, settings
 from linkwright.storage import warehouse as warehouse_module
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import CommitConflict
@@ -50,6 +52,31 @@ def test_the_second_of_two_competing_jobs_fails(spark, warehouse):
     assert contents(warehouse) == {"a": {(0,): 1}}
 
 
+def test_a_job_fails_if_a_table_that_it_only_read_has_changed(spark, warehouse):
+    store(warehouse, a=spark.range(1))
+    late = warehouse.begin()
+    late.replace("copy", late["a"])
+    store(warehouse, a=spark.range(2))
+    with pytest.raises(CommitConflict):
+        late.commit("late")
+
+
+def test_jobs_on_different_things_all_commit_even_at_the_same_moment(spark, warehouse):
+    together = Barrier(6)
+
+    def count_to_five(name):
+        tx = warehouse.begin()
+        tx.replace(name, spark.range(1))
+        for _ in range(5):
+            tx.state[name] = tx.state.get(name, 0) + 1
+            together.wait(timeout=60)
+            tx.commit(name)
+
+    run_together(spark, {name: partial(count_to_five, name) for name in "abcdef"})
+    now = warehouse.snapshot()
+    assert (now.version, now.state, set(now)) == (30, dict.fromkeys("abcdef", 5), set("abcdef"))
+
+
 def test_restoring_brings_back_tables_and_marks_and_keeps_the_withdrawn_state(spark, warehouse):
     store(warehouse, a=spark.range(1))
     tx = warehouse.begin()
