@@ -23,9 +23,9 @@ def pending_changes(tables: Tables, marks: Marks, run_time: datetime) -> DataFra
     records = all_records(tables, marks, run_time).where(is_usable("id")).withColumnRenamed("id", "object_id")
     best = winners(records, key, [VERSION, "crm_id"]).selectExpr("*", f"{types.type_of_model} AS content_type_id")
     objects = all_objects(tables).selectExpr("model", "id AS object_id", "struct(crm_id) AS entity")
-    compared = best.join(narrow(objects, best.select(*key)), key, "left").join(
-        types.first_links(narrow(tables[LINKS], best.select(*LINK_KEY))), LINK_KEY, "left"
-    )
+    ids = records.select("object_id")
+    links = types.first_links(narrow(tables[LINKS], ids, count_first=True))
+    compared = best.join(narrow(objects, ids, count_first=True), key, "left").join(links, LINK_KEY, "left")
     actions = compared.selectExpr(
         "model",
         "object_id",

@@ -56,7 +56,7 @@ class Commands:
         self._warehouse = Warehouse(self._spark, options.warehouse)
 
     def init(self) -> object:
-        """Start a warehouse with clones of the application's tables."""
+        """Clone tables of the application into a new or existing warehouse."""
         initialise(self._warehouse, self._tables(), self._options.names)
         return self._options.names
 
@@ -117,7 +117,8 @@ class Commands:
     def audit(self) -> object:
         """Write a report on the CRM, the warehouse's tables or the change feed."""
         now = self._warehouse.snapshot()
-        return self._save(AUDITS[self._options.report](ChainMap(now, self._tables()), now.marks, self._staging))
+        tables = ChainMap(now, self._tables()) if self._options.source else now
+        return self._save(AUDITS[self._options.report](tables, now.marks, self._staging))
 
     def export(self) -> object:
         """Write a table of the warehouse as plain Parquet."""

@@ -15,7 +15,6 @@ class Kind(IntEnum):
     LETTERS = 2
     WORDS_BUT_A_TYPO = 3
     WORD_PAIR = 4
-    WORD = 5
 
 
 _KIND_BITS = 3
@@ -62,5 +61,4 @@ def loose_signatures(name_words: str, bag: str) -> str:
     pair = signature(Kind.WORD_PAIR, f"xxhash64({name_words}[before] || word)")
     return f"""array_distinct(
         array({letters}, {signature(Kind.WORDS_BUT_A_TYPO, bag)}) || {typos}
-        || transform(slice({name_words}, 2, size({name_words})), (word, before) -> {pair})
-        || transform({name_words}, word -> {signature(Kind.WORD, "xxhash64(word)")}))"""
+        || transform(slice({name_words}, 2, size({name_words})), (word, before) -> {pair}))"""

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.functions.expressions import quoted
@@ -23,6 +23,7 @@ _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLE_HITS = 3
 _SLICES_PER_PARTITION = 4
 _MAX_TASKS = 200_000
+_HASH_ROW_BYTES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,8 +33,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     """Whether the estimated size is within a share of `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit * share
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) * share
 
 
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
@@ -85,6 +85,7 @@ def lookup(
     hot = hot_keys(rows if like is None else like, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
+    _require_same_key_types(rows, table, keys)
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
     salt = f"if({SLICES} IS NULL, 0, pmod(xxhash64({quoted(*rows.columns)}, spark_partition_id()), {SLICES}))"
     every_salt = f"explode(sequence(0, coalesce({SLICES}, 1) - 1))"
@@ -93,17 +94,37 @@ def lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow(rows: DataFrame, wanted: DataFrame, count_first: bool = False) -> DataFrame:
     """Spare a large table its shuffle when only the keys in `wanted` will be looked up in it.
 
-    If those can be broadcast, other rows are dropped in the scan. Otherwise all rows stay.
+    If their hashes can be broadcast, other rows are dropped in the scan. Otherwise all rows stay. Use
+    `count_first` where a filter may have left far fewer keys than Spark estimates.
     """
-    if fits_broadcast(rows) or not fits_broadcast(wanted):
+    if fits_broadcast(rows):
         return rows
-    return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    hashes = _with_key_hash(wanted, wanted.columns).select(_KEY_HASH)
+    limit = _broadcast_limit(rows.sparkSession)
+    if not (fits_broadcast(hashes) or (count_first and hashes.count() * _HASH_ROW_BYTES <= limit)):
+        return rows
+    _require_same_key_types(rows, wanted, wanted.columns)
+    hashed = _with_key_hash(rows, wanted.columns)
+    return hashed.join(F.broadcast(hashes.distinct()), _KEY_HASH, "left_semi").drop(_KEY_HASH)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The types in which keys are hashed. Widening makes an int on one side agree with a bigint on the other."""
+    return ["bigint" if kind.endswith("int") else kind for _, kind in rows.selectExpr(*map(quoted, keys)).dtypes]
+
+
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if _key_types(left, keys) != _key_types(right, keys):
+        raise TypeError(f"{list(keys)} are {_key_types(left, keys)} on one side, but {_key_types(right, keys)}")
 
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Hashing the text makes an int key on one side agree with a bigint key on the other.
-    texts = ", ".join(f"string({quoted(key)})" for key in keys)
-    return rows.withColumn(_KEY_HASH, F.expr(f"xxhash64({texts})"))
+    values = ", ".join(f"CAST({quoted(key)} AS {kind})" for key, kind in zip(keys, _key_types(rows, keys)))
+    return rows.withColumn(_KEY_HASH, F.expr(f"xxhash64({values})"))

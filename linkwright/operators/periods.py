@@ -9,6 +9,8 @@ from linkwright.operators.joins import SLICES, hot_keys, tag_hot
 
 # Observations come in bursts, so a hot key's time span is cut finer than an even spread would need.
 _STRETCHES_PER_SLICE = 16
+# The span is measured out by this many quantiles, so that neither a burst nor an outlier upsets the cut.
+_SPAN_PARTS = 32
 
 
 def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -19,30 +21,33 @@ def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str)
     """
     observations = observations.select(*keys, F.col(time).alias("valid_from"), value)
     result = [*keys, "valid_from", "valid_to", value]
-    hot = hot_keys(observations, keys, _span="percentile_approx(unix_micros(valid_from), array(0.001, 0.999))")
-    # Without a hot key, one shuffle by key serves both the aggregate and the windows.
-    placed = observations.repartition(*keys) if hot is None else observations
-    points = placed.groupBy(*keys, "valid_from").agg(F.max(value).alias(value))
+    shares = ", ".join(str(part / _SPAN_PARTS) for part in range(_SPAN_PARTS + 1))
+    hot = hot_keys(observations, keys, _marks=f"percentile_approx(unix_micros(valid_from), array({shares}))")
+    tagged = observations if hot is None else tag_hot(observations, keys, hot)
+    # For all other keys, one shuffle serves both the aggregate and the windows.
+    others = (tagged if hot is None else tagged.where(f"{SLICES} IS NULL")).repartition(*keys)
+    plain = _runs(others, keys, value).select(*result)
     if hot is None:
-        return _runs(points, keys, value).select(*result)
+        return plain
+
+    runs = _runs(_cut(tagged.where(f"{SLICES} IS NOT NULL")), [*keys, "_stretch"], value)
+    outer = F.col("_first") | F.col("valid_to").isNull()
+    return plain.union(runs.where(~outer).select(*result)).unionByName(_stitch(runs.where(outer), keys, value))
 
-    stretch = F.width_bucket(
-        F.unix_micros("valid_from"),
-        F.col("_span")[0],
-        F.col("_span")[1] + 1,
-        F.col(SLICES) * _STRETCHES_PER_SLICE,
-    )
-    cut = tag_hot(points, keys, hot).select(*keys, "valid_from", value, stretch.alias("_stretch"))
-    runs = _runs(cut, [*keys, "_stretch"], value)
-    outer = F.col("_stretch").isNotNull() & (F.col("_first") | F.col("valid_to").isNull())
-    return runs.where(~outer).select(*result).unionByName(_stitch(runs.where(outer), keys, value))
 
+def _cut(observations: DataFrame) -> DataFrame:
+    """Add the `_stretch`: which two quantiles a time lies between, and where between them."""
+    time = "unix_micros(valid_from)"
+    part = " + ".join(f"int({time} >= _marks[{mark}])" for mark in range(1, _SPAN_PARTS))
+    pieces = f"ceil({SLICES} * {_STRETCHES_PER_SLICE} / {_SPAN_PARTS})"
+    piece = f"width_bucket({time}, _marks[_part], _marks[_part + 1] + 1, {pieces})"
+    return observations.selectExpr("*", f"{part} AS _part").selectExpr("*", f"struct(_part, {piece}) AS _stretch")
 
-def _runs(points: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+
+def _runs(observations: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    points = observations.groupBy(*group, "valid_from").agg(F.max(value).alias(value))
     in_time = Window.partitionBy(*group).orderBy("valid_from")
-    marked = points.withColumns(
-        {"_first": F.row_number().over(in_time) == 1, "_before": F.lag(value).over(in_time)}
-    )
+    marked = points.withColumns({"_first": F.row_number().over(in_time) == 1, "_before": F.lag(value).over(in_time)})
     starts = marked.where(F.col("_first") | ~F.col("_before").eqNullSafe(F.col(value)))
     return starts.withColumn("valid_to", F.lead("valid_from").over(in_time))
 

@@ -164,10 +164,13 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame, specs: Sequence[EntitySp
 def apply_feed(
     warehouse: Warehouse, feed: DataFrame, specs: Sequence[EntitySpec] = SYNCED, insert: bool = False
 ) -> ApplyReport:
-    """Apply the newest version of each id in a change feed. With `insert`, unknown ids become new rows."""
+    """Apply the newest version of each id in a change feed.
+
+    With `insert`, unknown ids become new rows, and changes that cannot, for lack of an id, are set aside.
+    """
     tx = warehouse.begin()
     keyless = feed.where(f"id IS NULL AND {one_of('model', [spec.model for spec in specs])}")
-    delivery = Delivery(feed, specs=specs, set_aside={KEYLESS_CHANGES: keyless})
+    delivery = Delivery(feed, specs=specs, set_aside={KEYLESS_CHANGES: keyless} if insert else {})
     return _commit(tx, "apply_feed", write_delivery(tx, delivery, insert=insert))
 
 

@@ -10,14 +10,14 @@ MARKS_TABLE = "sync_marks"
 
 
 def initialise(warehouse: Warehouse, tables: ParquetTables, names: Sequence[str]) -> None:
-    """Clone the named tables into a new warehouse; `sync_marks` becomes its map of marks.
+    """Clone the named tables into a warehouse that lacks them; `sync_marks` becomes its map of marks.
 
     A clone shares the original's files until it is rewritten, so they must stay in place. They never change.
     """
     tx = warehouse.begin()
-    if tx.version:
-        raise FileExistsError(f"{warehouse.folder} is a warehouse already")
     for name in names:
+        if name in tx or (name == MARKS_TABLE and tx.marks.times):
+            raise FileExistsError(f"{warehouse.folder} has {name} already")
         if name == MARKS_TABLE:
             tx.set_marks(Marks.from_table(tables[name]))
         else:

@@ -9,7 +9,7 @@ from linkwright.queries.trial import MID_YEAR, RUN_TIME, open_trial
 from linkwright.sources.feed import latest_run, newest_versions
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.history import land_history, read_history
-from linkwright.storage.staging import Staging, new_folder
+from linkwright.storage.staging import Staging
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,10 +18,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all runs in dated folders, then the last run again as a retry would. Returns the history."""
-    feed, folder = _feed(spark, data_dir), new_folder(spark, "history")
-    land_history(feed, folder)
-    land_history(latest_run(feed), folder)
-    history = read_history(spark, folder)
+    tables, warehouse = open_trial(spark, data_dir)
+    land_history(warehouse, tables["change_feed"])
+    land_history(warehouse, latest_run(tables["change_feed"]))
+    history = read_history(warehouse)
     return history.select("model", "as_at", "crm_id", "id", "name", "organisation__c", "last_modified")
 
 

@@ -37,9 +37,8 @@ TYPES = """types AS (
     FROM (VALUES ('organisation'), ('domain')) models(model) LEFT JOIN content_types USING (model)
     GROUP BY model),
 first_links AS (
-    SELECT content_type_id, object_id, id AS link_id, crm_id AS link_crm_id, count(*) OVER same AS links
-    FROM identity_links
-    WINDOW same AS (PARTITION BY content_type_id, object_id) QUALIFY id = min(id) OVER same),
+    SELECT content_type_id, object_id, min(id) AS link_id, first(crm_id ORDER BY id) AS link_crm_id, count(*) AS links
+    FROM identity_links GROUP BY ALL),
 own_links AS (SELECT l.*, model FROM identity_links l JOIN types ON listed_id = l.content_type_id)"""
 
 _CELL = r'("(?:[^"]|"")*"|[^",\n]*)'

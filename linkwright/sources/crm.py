@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from linkwright.entities import SYNCED, VERSION, EntitySpec
+from linkwright.entities import SYNCED, VERSION, EntitySpec, Parent
 from linkwright.functions.expressions import literal, quoted
 from linkwright.marks import Marks
 from linkwright.operators.frames import union_all
@@ -30,13 +30,16 @@ class CrmTables:
 
     def records(self, spec: EntitySpec, after: datetime | None, until: datetime | None) -> DataFrame:
         rows = changed_between(self.tables[spec.source], after, until)
-        links = [spec.parent.via] if spec.parent else []
-        rows = rows.selectExpr(*[f"{name} AS {name}" for name in dict.fromkeys([*spec.own_fields, *links])], VERSION)
+        fields = dict.fromkeys([*spec.own_fields, *([spec.parent.via] if spec.parent else [])])
+        # The alias gives each column the CRM's spelling, which JSON pages keep.
+        rows = rows.selectExpr(*[f"{field} AS {field}" for field in fields], VERSION)
+        windowed = until is not None
         if spec.childless:
-            rows = without_children(rows, self.tables[spec.childless.source], spec.childless.via)
+            # Unlike with NOT IN, children without a parent hide nothing.
+            held = self.tables[spec.childless.source].selectExpr(f"{spec.childless.via} AS id")
+            rows = rows.join(narrow(held, rows.select("id"), windowed).distinct(), "id", "left_anti")
         if spec.parent:
-            parents = self.tables[spec.parent.source]
-            rows = with_parent(rows, parents, spec.parent.via, spec.parent.name, spec.parent_fields)
+            rows = with_parent(rows, self.tables[spec.parent.source], spec.parent, spec.parent_fields, windowed)
         return rows
 
 
@@ -47,17 +50,17 @@ def changed_between(rows: DataFrame, after: datetime | None, until: datetime | N
     return rows if until is None else rows.where(f"{VERSION} <= {literal(until)}")
 
 
-def with_parent(rows: DataFrame, parents: DataFrame, via: str, name: str, fields: Sequence[str]) -> DataFrame:
-    """Add the struct `name` with `fields` of the parent whose id is in `via`; null where there is none."""
-    wanted = ", ".join(f"{field} AS {field}" for field in fields)
-    table = parents.selectExpr(f"id AS {via}", f"struct({wanted}) AS {name}")
-    return lookup(rows, narrow(table, rows.select(via)), [via]).selectExpr(*rows.columns, name)
-
+def with_parent(
+    rows: DataFrame, parents: DataFrame, parent: Parent, fields: Sequence[str], windowed: bool = False
+) -> DataFrame:
+    """Add a struct with `fields` of each row's parent; null where there is none.
 
-def without_children(rows: DataFrame, children: DataFrame, via: str) -> DataFrame:
-    """Rows whose id no child holds in `via`. Unlike with NOT IN, children without a parent hide nothing."""
-    held = narrow(children.selectExpr(f"{via} AS id"), rows.select("id"))
-    return rows.join(held.distinct(), "id", "left_anti")
+    `windowed` rows may be few although their table is large. Then only their own parents are shuffled.
+    """
+    wanted = ", ".join(f"{field} AS {field}" for field in fields)
+    table = parents.selectExpr(f"id AS {parent.via}", f"struct({wanted}) AS {parent.name}")
+    needed = narrow(table, rows.select(parent.via), windowed)
+    return lookup(rows, needed, [parent.via]).selectExpr(*rows.columns, parent.name)
 
 
 def shape(records: DataFrame, spec: EntitySpec) -> DataFrame:

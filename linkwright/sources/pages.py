@@ -29,7 +29,7 @@ def record_type(fields: Sequence[str]) -> str:
 
 
 def parse_pages(pages: DataFrame, fields: Sequence[str] = ("Id",)) -> DataFrame:
-    """Add `total_size`, `has_next` and `records` with the given fields. Only data pages have records."""
+    """Add `total_size`, `has_next` and, on data pages, the number `held` of `records` with the given fields."""
     record = record_type(fields)
     envelope = "struct<totalSize: string, nextRecordsUrl: string, records: array<{}>>"
     # One odd element must not cost a page its other records, so such a page is read element by element.
@@ -44,6 +44,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = ("Id",)) -> DataFrame:
         *pages.columns,
         "try_cast(totalSize AS bigint) AS total_size",
         "records IS NOT NULL AND nextRecordsUrl IS NOT NULL AS has_next",
+        "array_size(records) AS held",
         "records",
     )
 
@@ -83,7 +84,7 @@ def result_sets(parsed: DataFrame, /, **totals: str) -> DataFrame:
     the last page links to another), `count_mismatch` (not as many records as announced) and `complete`.
     """
     counted = aggregate(
-        parsed.selectExpr("*", "array_size(records) AS held"),
+        parsed,
         RESULT_SET,
         pages="count(*)",
         bad_pages="count_if(held IS NULL)",

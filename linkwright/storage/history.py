@@ -1,38 +1,55 @@
-"""Every run's changes in dated folders, for teams that want to keep extracts instead of overwriting them."""
+"""Every run's changes in dated folders, for teams that want to keep extracts instead of overwriting them.
+
+The folders are `history/attempt=<id>/kind=<model>/run=<time>` in a warehouse, and the table `history_runs` names
+the attempt that holds each run. A repeated run so replaces all its folders in one commit, and no others.
+"""
 
 from datetime import datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from linkwright.functions.expressions import literal
 from linkwright.functions.times import file_stamp
+from linkwright.operators.joins import lookup
 from linkwright.schemas import SCHEMAS
-from linkwright.session import settings
+from linkwright.session import run_together, settings
 from linkwright.storage.staging import table_writer
+from linkwright.storage.warehouse import Warehouse
+
+HISTORY_RUNS = "history_runs"
 
 # Folder names are made from the model and run time, but the files keep both: a name cannot tell empty text
 # from null, and Spark would write and read a time in it by the session's zone.
-_FOLDERS = ("kind", "run")
+_FOLDERS = {"kind": "if(length(url_encode(model)) <= 200, url_encode(model), md5(model))", "run": file_stamp("as_at")}
 
 
-def land_history(changes: DataFrame, folder: str) -> None:
-    """Write one folder per model and run time. Landing a run again replaces its folders and no others."""
-    kind = "if(length(url_encode(model)) <= 200, url_encode(model), md5(model))"
-    named = changes.selectExpr("*", f"{kind} AS kind", f"{file_stamp('as_at')} AS run")
+def land_history(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Write one folder per model and run time, in place of any that those runs had before."""
+    tx = warehouse.begin()
+    attempt = f"{tx.version + 1:08d}-{uuid4().hex}"
     # Rebalancing gives a small run one file and spreads an outsized run over many tasks.
-    writer = table_writer(named.hint("rebalance", *_FOLDERS)).partitionBy(*_FOLDERS)
+    balanced = changes.hint("rebalance", "model", "as_at")
+    named = balanced.selectExpr("*", *[f"{value} AS {name}" for name, value in _FOLDERS.items()])
+    runs = changes.select("as_at").distinct().selectExpr(f"{_FOLDERS['run']} AS run", f"'{attempt}' AS attempt")
+    folder = f"{warehouse.folder}/history/attempt={attempt}"
+    jobs = {
+        "folders": lambda: table_writer(named).partitionBy(*_FOLDERS).parquet(folder),
+        "runs": lambda: tx.upsert(HISTORY_RUNS, runs, ["run"]),
+    }
     # Small runs cost by the file, not by the byte, so they should not all be left to one task.
-    with settings(changes.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    with settings(tx.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        tx.commit("land_history", run_together(tx.spark, jobs)["runs"])
 
 
-def read_history(spark: SparkSession, folder: str, run_time: datetime | None = None) -> DataFrame:
+def read_history(warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
     """All landed changes, or one run's, for which only its own files are read."""
-    layout = f"{SCHEMAS['change_feed']}, kind string, run string"
+    spark, runs = warehouse.spark, warehouse.snapshot()[HISTORY_RUNS]
+    layout = f"{SCHEMAS['change_feed']}, attempt string, kind string, run string"
     # Left alone, Spark lists every small folder in a task of its own.
     tasks = spark.sparkContext.defaultParallelism
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        changes = spark.read.schema(layout).parquet(folder)
+        changes = spark.read.schema(layout).parquet(f"{warehouse.folder}/history")
     if run_time is not None:
         changes = changes.where(f"run = {file_stamp(literal(run_time))}")
-    return changes.drop(*_FOLDERS)
+    return lookup(changes, runs, ["run", "attempt"], "left_semi").drop("attempt", *_FOLDERS)

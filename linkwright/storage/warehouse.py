@@ -54,9 +54,9 @@ class StoredTable:
     """
 
     schema: dict
-    folders: Sequence[str]
+    folders: list[str]
     patch: str | None = None
-    key: Sequence[str] = ()
+    key: list[str] | None = None
     buckets: int | None = None
 
 
@@ -91,13 +91,18 @@ class Snapshot(Mapping[str, DataFrame]):
     def folders(self) -> set[str]:
         return {folder for table in self.tables.values() for folder in (*table.folders, table.patch) if folder}
 
+    def stored(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            raise KeyError(f"the warehouse has no table {name}, only {sorted(self.tables)}")
+        return self.tables[name]
+
     def read(self, name: str, notes: bool = False) -> DataFrame:
         """A table's rows.
 
         Columns whose name starts with `_`, such as a merge's action, are notes on the table's last change.
         They are left out unless asked for, and are null on rows that the change did not write.
         """
-        table = self.tables[name]
+        table = self.stored(name)
         base = self._scan(table, table.folders, notes and not table.patch)
         return self._overlay(table, base, notes)
 
@@ -114,7 +119,8 @@ class Snapshot(Mapping[str, DataFrame]):
         if not table.patch:
             return base
         patch = self._scan(table, [table.patch], notes)
-        return union_all([patch, base.join(patch, list(table.key), "left_anti")])
+        unpatched = base.join(patch, table.key, "left_anti")
+        return union_all([patch, unpatched])
 
 
 class Transaction(Snapshot):
@@ -164,7 +170,7 @@ class Transaction(Snapshot):
         If the keys are few, `change` gets only their rows and the earlier patch: the table is scanned once
         but neither shuffled nor rewritten. `totals` are taken over what `change` returns.
         """
-        table = self.tables[name]
+        table = self.stored(name)
         base = self._scan(table, table.folders)
         if not self._patch_pays(table, base, keys):
             return self._rewrite(name, base, keys.columns, change, totals)
@@ -301,6 +307,8 @@ def _commit_folder(version: int) -> str:
 def _read_record(root: Location, version: int | None = None) -> dict:
     if version is None:
         version = int(root.last_name("commits/*") or 0)
+    elif version and not root.last_name(_commit_folder(version)):
+        raise ValueError(f"{root.uri} has no version {version}")
     if version == 0:
         return {"version": 0, "state": {}, "tables": {}}
     return root.read_json(f"{_commit_folder(version)}/{_RECORD}")

@@ -78,7 +78,7 @@ def changes_with_owners(feed: DataFrame, accounts: DataFrame) -> StreamJob:
     layout = changes.selectExpr("*", "struct('' AS id, '' AS name) AS organisation__r").schema
 
     def append(tx: Transaction, batch: DataFrame) -> int:
-        owned = with_parent(batch, accounts, "organisation__c", "organisation__r", ["id", "name"])
-        return tx.append(OWNED_CHANGES, owned)
+        owned = with_parent(batch, accounts, DOMAIN.parent, ["id", "name"])
+        return tx.append(OWNED_CHANGES, owned.withColumnRenamed(DOMAIN.parent.name, "organisation__r"))
 
     return StreamJob("changes_with_owners", changes, [append], {OWNED_CHANGES: layout})

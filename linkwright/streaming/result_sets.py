@@ -1,69 +1,51 @@
-"""Holding result pages back until their answer is complete.
+"""Holding the records of result pages back until their answer is complete.
 
-Pages wait in `waiting_pages`, which is a table and so survives restarts, and move to `released_pages` with the
-batch that completes their set. Sets are judged by aggregates, so no set is ever gathered in one place.
+Each page is parsed and stored once, in `received_pages`, where it survives restarts. `result_set_status` says
+which sets are complete, and only their records are released. A batch judges just the sets that it adds to, from
+their pages' counts, so no set is ever gathered in one place. If a further page spoils a set that looked complete,
+its records are withdrawn again.
 """
 
 from pyspark.sql import DataFrame
 
 from linkwright.entities import ORGANISATION
-from linkwright.operators.frames import union_all
-from linkwright.operators.joins import lookup
-from linkwright.session import run_together
+from linkwright.operators.joins import lookup, narrow
 from linkwright.sources.pages import RESULT_SET, page_records, parse_pages, result_sets
 from linkwright.sources.tables import Tables
-from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Transaction
 from linkwright.streaming.runner import StreamJob
 
-WAITING_PAGES = "waiting_pages"
-RELEASED_PAGES = "released_pages"
-# The status of every set that the last batch left waiting or released.
-JUDGED_SETS = "judged_result_sets"
+RECEIVED_PAGES = "received_pages"
+SET_STATUS = "result_set_status"
 
 # The fields that the records of every entity have.
 _FIELDS = ORGANISATION.fields
 
 
 def complete_answers(pages: DataFrame) -> StreamJob:
-    """Collect pages in any order. Each commit reports how many sets and pages are still waiting."""
-    parsed = parse_pages(pages, _FIELDS).drop("body")
-    tables = {WAITING_PAGES: parsed.schema, RELEASED_PAGES: parsed.schema, JUDGED_SETS: result_sets(parsed).schema}
-    return StreamJob("complete_answers", parsed, [_sort_pages], tables)
+    """Collect pages that arrive in any order. Each commit reports how many sets still wait; none is given up."""
+    stored = _as_stored(pages)
+    tables = {RECEIVED_PAGES: stored.schema, SET_STATUS: result_sets(stored).schema}
+    return StreamJob("complete_answers", pages, [_receive], tables)
 
 
 def released_records(tables: Tables) -> DataFrame:
-    return page_records(tables[RELEASED_PAGES], ORGANISATION, _FIELDS)
+    """The records of the sets that are complete as of the last committed batch."""
+    complete = tables[SET_STATUS].where("status = 'complete'").select(*RESULT_SET)
+    return page_records(lookup(tables[RECEIVED_PAGES], complete, RESULT_SET, "left_semi"), ORGANISATION, _FIELDS)
 
 
 def waiting_sets(tables: Tables) -> DataFrame:
     """The sets that are still incomplete, each with the reason as its `status`."""
-    return tables[JUDGED_SETS].where("status != 'complete'")
+    return tables[SET_STATUS].where("status != 'complete'")
 
 
-def _sort_pages(tx: Transaction, batch: DataFrame) -> dict[str, int]:
-    with Staging(tx.spark) as staging:
-        released = tx[RELEASED_PAGES]
-        # A further page can spoil a set that looked complete, so such a set is taken back and judged again.
-        arrived = staging.keep(batch)
-        touched = arrived.select(*RESULT_SET).distinct()
-        reopened = lookup(released, touched, RESULT_SET, "left_semi")
-        pool = union_all([tx[WAITING_PAGES], arrived, reopened.selectExpr("*", "true AS reopened")])
-        report = tx.replace(
-            JUDGED_SETS,
-            result_sets(pool, _reopened="count(reopened)"),
-            waiting_sets="count_if(status != 'complete')",
-            waiting_pages="sum(if(status = 'complete', 0, pages))",
-            reopened_pages="sum(_reopened)",
-        )
-        if report["reopened_pages"]:
-            tx.replace(RELEASED_PAGES, lookup(released, touched, RESULT_SET, "left_anti"))
-        else:
-            pool = tx[WAITING_PAGES].unionByName(arrived)
-        pool, complete = pool.drop("reopened"), tx[JUDGED_SETS].where("status = 'complete'").select(*RESULT_SET)
-        jobs = {
-            "released": lambda: tx.append(RELEASED_PAGES, lookup(pool, complete, RESULT_SET, "left_semi")),
-            "waiting": lambda: tx.replace(WAITING_PAGES, lookup(pool, complete, RESULT_SET, "left_anti")),
-        }
-        run_together(tx.spark, jobs)
-    return report
+def _as_stored(pages: DataFrame) -> DataFrame:
+    return parse_pages(pages, _FIELDS).drop("body")
+
+
+def _receive(tx: Transaction, batch: DataFrame) -> dict[str, int]:
+    received = tx.append(RECEIVED_PAGES, _as_stored(batch))
+    touched = narrow(tx[RECEIVED_PAGES], batch.select(*RESULT_SET))
+    tx.upsert(SET_STATUS, result_sets(touched), RESULT_SET)
+    return {"pages": received, "waiting_sets": waiting_sets(tx).count()}

@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(home / "shared"),

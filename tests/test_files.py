@@ -52,10 +52,12 @@ def change(frame):
     return lambda *rows: frame("change_feed", *[(key, model, "", None, None, None, run) for key, model, run in rows])
 
 
-def test_a_repeated_run_replaces_its_own_folders_only(spark, change, tmp_path):
-    land_history(change(("a", "domain", day(1)), ("b", "domain", day(2)), ("c", "orphan", day(1))), str(tmp_path))
-    earlier = set(tmp_path.glob("*/run=20240101T000000000000/*.parquet"))
-    land_history(change(("d", "domain", day(2))), str(tmp_path))
-    assert len(earlier) == 2 and earlier < set(tmp_path.glob("*/*/*.parquet"))
-    assert bag(read_history(spark, str(tmp_path)).select("crm_id")) == bag(zip("acd"))
-    assert bag(read_history(spark, str(tmp_path), day(2))) == bag(change(("d", "domain", day(2))))
+def test_a_repeated_run_replaces_all_its_own_folders_and_no_others(warehouse, change):
+    first = [("a", "domain", day(1)), ("b", "domain", day(2)), ("c", "orphan", day(1)), ("gone", "orphan", day(2))]
+    land_history(warehouse, change(*first))
+    history = Path(warehouse.folder.removeprefix("file:"), "history")
+    earlier = set(history.glob("*/*/run=20240101T000000000000/*.parquet"))
+    land_history(warehouse, change(("d", "domain", day(2))))
+    assert len(earlier) == 2 and earlier == set(history.glob("*/*/run=20240101T000000000000/*.parquet"))
+    assert bag(read_history(warehouse).select("crm_id")) == bag(zip("acd"))
+    assert bag(read_history(warehouse, day(2))) == bag(change(("d", "domain", day(2))))

@@ -37,6 +37,11 @@ def test_a_salted_lookup_equals_the_plain_join(spark, no_broadcast, how):
     assert bag(lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+def test_keys_that_would_hash_apart_are_refused_rather_than_missed(spark, no_broadcast):
+    with pytest.raises(TypeError, match="on one side"):
+        lookup(spark.range(1000).selectExpr("'7' AS id"), spark.range(10), ["id"])
+
+
 def test_lookup_broadcasts_only_a_table_that_is_small(spark):
     rows = spark.range(100)
     assert "BroadcastHashJoin" in plan(lookup(rows, spark.range(1000), ["id"]))
@@ -46,7 +51,9 @@ def test_lookup_broadcasts_only_a_table_that_is_small(spark):
 def test_narrow_drops_rows_only_for_a_few_wanted_keys(spark):
     large = spark.range(5_000_000)
     assert narrow(large, spark.range(3)).count() == 3
-    assert narrow(large, spark.range(10**10)) is large
+    assert narrow(large, large, count_first=True) is large
+    assert narrow(large, large.where("id < 3")) is large
+    assert narrow(large, large.where("id < 3"), count_first=True).count() == 3
 
 
 def test_numbering_in_order_has_no_gaps_across_tasks(spark, staging, fixed_partitions):
@@ -71,6 +78,7 @@ def test_numbers_stay_distinct_and_close_when_tasks_fail_midway(spark, staging):
 def test_periods_match_a_scan_in_time_order(frame, any_size):
     random = Random(3)
     seen = [("hot", time, str(time // 700 % 2)) for time in range(0, 6000, 2)]
+    seen += [("burst", time, str(time // 9 % 2)) for time in [*range(1500), *range(10**8, 10**9, 10**7)]]
     seen += [("flapping", random.randrange(900), random.choice("ab")) for _ in range(2000)]
     seen += [(f"cold {random.randrange(200)}", random.randrange(9), random.choice("ab")) for _ in range(1000)]
     expected = []
