@@ -10,6 +10,7 @@ from linkwright.functions.keys import OBJECT_KEY, RECORD_KEY, is_filled
 from linkwright.operators.components import components
 from linkwright.operators.frames import aggregate
 from linkwright.operators.joins import lookup
+from linkwright.operators.numbering import number_in_order
 from linkwright.operators.periods import periods
 from linkwright.storage.staging import Staging
 
@@ -19,8 +20,9 @@ _SYNCED = one_of("model", SYNCED_MODELS)
 def run_quality(feed: DataFrame, staging: Staging) -> DataFrame:
     """Per run: how much it read again, and how many versions came too `late` or were stamped `ahead` of it."""
     counted = aggregate(feed, ["as_at"], delivered="count(*)", undated=f"count_if({VERSION} IS NULL)")
-    # One row per run: their number follows the schedule, not the amount of data.
-    runs = staging.keep(counted.selectExpr("*", "lag(as_at) OVER (ORDER BY as_at) AS previous_as_at"))
+    numbered, _ = number_in_order(counted, ["as_at"], staging)
+    before = numbered.selectExpr("position + 1 AS position", "as_at AS previous_as_at")
+    runs = staging.keep(numbered.join(before, "position", "left"))
     versions = aggregate(feed.where(f"{VERSION} IS NOT NULL"), [*RECORD_KEY, VERSION], as_at="min(as_at)")
     placed = lookup(versions.select("as_at", VERSION), runs.select("as_at", "previous_as_at"), ["as_at"], like=feed)
     news = aggregate(

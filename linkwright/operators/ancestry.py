@@ -21,8 +21,7 @@ def walk_to_end(nodes: DataFrame, staging: Staging) -> DataFrame:
     walking, finished = walks.where("parent IS NOT NULL"), [walks.where("parent IS NULL")]
     while True:
         onward = walks.selectExpr("node AS parent", "struct(parent, label, steps, lowest) AS onward")
-        small = fits_broadcast(onward)
-        for _ in range(_BROADCAST_JUMPS if small else 1):
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(onward) else 1):
             walking = _jump(walking, onward)
         advanced, counts = staging.keep_counting(
             walking, open="count(parent)", arrived="count_if(parent IS NULL AND steps IS NOT NULL)"
@@ -33,7 +32,7 @@ def walk_to_end(nodes: DataFrame, staging: Staging) -> DataFrame:
         if not counts["open"] or not counts["arrived"]:
             return union_all([*finished, walking.select("node")]).select("node", "label", "steps")
         walks = advanced.unionByName(walks.where("parent IS NULL"))
-        if not small:
+        if not fits_broadcast(walks):
             # Later passes only reach nodes that an open walk points to now.
             ahead = walking.selectExpr("parent AS node").distinct()
             walks = staging.keep(walks.join(ahead, "node", "left_semi"))

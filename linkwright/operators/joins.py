@@ -4,14 +4,13 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 one-side is usually an aggregate on the join key, which rules that out, so hot keys are salted.
 """
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.functions.expressions import quoted
+from linkwright.operators.frames import aggregate
 
 SLICES = "_slices"
 
@@ -54,15 +53,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame
     spark = rows.sparkSession
     budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = _with_key_hash(rows.sample(_SAMPLE_FRACTION, seed=0), keys)
-    totals = [F.expr(f"{total} AS {name}") for name, total in {SLICES: "count(*)", **facts}.items()]
-    largest = sample.rollup(_KEY_HASH).agg(*totals).orderBy(F.desc(SLICES)).limit(budget + 1).toArrow()
-    total = max(largest[SLICES].to_pylist(), default=0)
-    hot = [
-        {**key, SLICES: math.ceil(budget * key[SLICES] / total)}
-        for key in largest.to_pylist()
-        if key[_KEY_HASH] is not None and key[SLICES] >= _MIN_SAMPLE_HITS and budget * key[SLICES] > total
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(hot, largest.schema)) if hot else None
+    counted = aggregate(sample, [_KEY_HASH], _hits="count(*)", **facts)
+    shares = counted.withColumn("_all_hits", counted.selectExpr("sum(_hits)").scalar())
+    hot = shares.where(f"_hits >= {_MIN_SAMPLE_HITS} AND _hits * {budget} > _all_hits")
+    found = hot.selectExpr(_KEY_HASH, f"ceil(_hits * {budget} / _all_hits) AS {SLICES}", *facts).toArrow()
+    return spark.createDataFrame(found) if found.num_rows else None
 
 
 def tag_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

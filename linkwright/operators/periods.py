@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from linkwright.functions.expressions import quoted
+from linkwright.operators.frames import aggregate, union_all
 from linkwright.operators.joins import SLICES, hot_keys, tag_hot
 
-# Observations come in bursts, so a hot key's time span is cut finer than an even spread would need.
-_STRETCHES_PER_SLICE = 16
-# The span is measured out by this many quantiles, so that neither a burst nor an outlier upsets the cut.
-_SPAN_PARTS = 32
+# Observations come in bursts. So a hot key's time span is first divided at this many quantiles, and each
+# part is then cut into as many stretches as the whole would need if it were even.
+_SPAN_PARTS = 16
 
 
 def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -19,48 +19,56 @@ def periods(observations: DataFrame, keys: Sequence[str], time: str, value: str)
     Of several values at one time the greatest counts. A hot key is never sorted by one task: its time
     span is cut into stretches that are worked separately, and only their outer periods meet again.
     """
-    observations = observations.select(*keys, F.col(time).alias("valid_from"), value)
+    observations = observations.selectExpr(*keys, f"{time} AS valid_from", value)
     result = [*keys, "valid_from", "valid_to", value]
     shares = ", ".join(str(part / _SPAN_PARTS) for part in range(_SPAN_PARTS + 1))
-    hot = hot_keys(observations, keys, _marks=f"percentile_approx(unix_micros(valid_from), array({shares}))")
-    tagged = observations if hot is None else tag_hot(observations, keys, hot)
-    # For all other keys, one shuffle serves both the aggregate and the windows.
-    others = (tagged if hot is None else tagged.where(f"{SLICES} IS NULL")).repartition(*keys)
-    plain = _runs(others, keys, value).select(*result)
-    if hot is None:
-        return plain
+    hot = hot_keys(observations, keys, _quantiles=f"percentile_approx(unix_micros(valid_from), array({shares}))")
+    greatest = {value: f"max({value})"}
+
+    def whole_keys(rows: DataFrame) -> DataFrame:
+        # One shuffle by key serves both the aggregate and the windows.
+        points = aggregate(rows.repartition(*keys), [*keys, "valid_from"], **greatest)
+        return _runs(points, keys, value).select(*result)
 
-    runs = _runs(_cut(tagged.where(f"{SLICES} IS NOT NULL")), [*keys, "_stretch"], value)
-    outer = F.col("_first") | F.col("valid_to").isNull()
-    return plain.union(runs.where(~outer).select(*result)).unionByName(_stitch(runs.where(outer), keys, value))
+    if hot is None:
+        return whole_keys(observations)
+    tagged = tag_hot(observations, keys, hot)
+    hot_points = aggregate(tagged.where(f"{SLICES} IS NOT NULL"), ["valid_from", *keys], **greatest)
+    runs = _runs(_cut(hot_points, keys, hot), ["_stretch", *keys], value)
+    outer = "(_first OR valid_to IS NULL)"
+    inner, stitched = runs.where(f"NOT {outer}").select(*result), _stitch(runs.where(outer), keys, value)
+    return union_all([whole_keys(tagged.where(f"{SLICES} IS NULL")), inner, stitched])
 
 
-def _cut(observations: DataFrame) -> DataFrame:
-    """Add the `_stretch`: which two quantiles a time lies between, and where between them."""
+def _cut(points: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the `_stretch`, from which two quantiles a time lies between, and where between them."""
+    numbered = hot.selectExpr("*", f"explode(sequence(1, {_SPAN_PARTS})) AS _part")
+    parts = numbered.selectExpr("*", "_quantiles[_part - 1] AS _low", "_quantiles[_part] AS _high").drop("_quantiles")
     time = "unix_micros(valid_from)"
-    part = " + ".join(f"int({time} >= _marks[{mark}])" for mark in range(1, _SPAN_PARTS))
-    pieces = f"ceil({SLICES} * {_STRETCHES_PER_SLICE} / {_SPAN_PARTS})"
-    piece = f"width_bucket({time}, _marks[_part], _marks[_part + 1] + 1, {pieces})"
-    return observations.selectExpr("*", f"{part} AS _part").selectExpr("*", f"struct(_part, {piece}) AS _stretch")
+    within = f"(_part = 1 OR {time} >= _low) AND (_part = {_SPAN_PARTS} OR {time} < _high)"
+    stretch = f"width_bucket({time}, _low, _high + 1, {SLICES}) * {_SPAN_PARTS} + _part"
+    return tag_hot(points, keys, parts).where(within).selectExpr("*", f"{stretch} AS _stretch")
 
 
-def _runs(observations: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    points = observations.groupBy(*group, "valid_from").agg(F.max(value).alias(value))
-    in_time = Window.partitionBy(*group).orderBy("valid_from")
-    marked = points.withColumns({"_first": F.row_number().over(in_time) == 1, "_before": F.lag(value).over(in_time)})
-    starts = marked.where(F.col("_first") | ~F.col("_before").eqNullSafe(F.col(value)))
-    return starts.withColumn("valid_to", F.lead("valid_from").over(in_time))
+def _runs(points: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    in_time = _in_time(group)
+    marked = points.selectExpr("*", f"row_number() {in_time} = 1 AS _first", f"lag({value}) {in_time} AS _before")
+    starts = marked.where(f"_first OR NOT _before <=> {value}")
+    return starts.selectExpr("*", f"lead(valid_from) {in_time} AS valid_to")
 
 
 def _stitch(outer: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Close each stretch's last period, or join it with the next stretch's first if the value goes on."""
-    in_time = Window.partitionBy(*keys).orderBy("valid_from")
-    goes_on = F.col("_first") & F.lag(value).over(in_time).eqNullSafe(F.col(value))
-    end = F.coalesce("valid_to", F.lead("valid_from").over(in_time))
-    closed = outer.withColumns({"_starts": (~goes_on).cast("int"), "valid_to": end})
-    return (
-        closed.withColumn("_period", F.sum("_starts").over(in_time))
-        .groupBy(*keys, "_period", value)
-        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
-        .drop("_period")
+    in_time = _in_time(keys)
+    closed = outer.selectExpr(
+        "*",
+        f"_first AND lag({value}) {in_time} <=> {value} AS _goes_on",
+        f"coalesce(valid_to, lead(valid_from) {in_time}) AS _end",
     )
+    numbered = closed.selectExpr("*", f"count_if(NOT _goes_on) {in_time} AS _period")
+    span = {"valid_from": "min(valid_from)", "valid_to": "max_by(_end, valid_from)"}
+    return aggregate(numbered, [*keys, "_period", value], **span).drop("_period")
+
+
+def _in_time(group: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {quoted(*group)} ORDER BY valid_from)"

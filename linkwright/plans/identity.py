@@ -75,7 +75,7 @@ class LinkPlan:
 
 
 def plan_links(checked: CheckedLookup, links: DataFrame, staging: Staging, last_id: int | None = None) -> LinkPlan:
-    """Decide which link each staged key goes to. New links get unused ids that a lost task cannot shuffle.
+    """Decide which link each staged key goes to. New links get unused ids, which survive a lost executor.
 
     If `links` is only a part of the identity table, `last_id` must be the greatest id in all of it.
     """

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import islice
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
@@ -59,8 +59,8 @@ def in_tasks(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]],
     arrow_layout = to_arrow_schema(layout)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(row for batch in batches for row in batch.to_pylist()))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_layout)
+        results = work(row for batch in batches for row in batch.to_pylist())
+        for chunk in batched(results, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(chunk), arrow_layout)
 
     return rows.mapInArrow(run, layout)

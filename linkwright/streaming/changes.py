@@ -39,8 +39,11 @@ def distinct_changes(feed: DataFrame) -> StreamJob:
     return StreamJob("distinct_changes", changes, [append], {LANDED_CHANGES: changes.schema})
 
 
-def live_statistics(feed: DataFrame) -> StreamJob:
-    """Keep `live_run_stats` current: counts and the span of change times per run and model."""
+def live_statistics(feed: DataFrame, state_partitions: int = 4) -> StreamJob:
+    """Keep `live_run_stats` current: counts and the span of change times per run and model.
+
+    Tasks count their own rows first, so only a row per run and model reaches the state, however large the feed.
+    """
     key = ["as_at", "model"]
     totals = aggregate(
         feed,
@@ -51,7 +54,8 @@ def live_statistics(feed: DataFrame) -> StreamJob:
         newest_change=f"max({VERSION})",
     )
     steps = [lambda tx, batch: tx.upsert(LIVE_STATS, batch, key)]
-    return StreamJob("live_statistics", totals, steps, {LIVE_STATS: totals.schema}, output_mode="update")
+    tables = {LIVE_STATS: totals.schema}
+    return StreamJob("live_statistics", totals, steps, tables, "update", state_partitions)
 
 
 def current_lookup(feed: DataFrame) -> StreamJob:

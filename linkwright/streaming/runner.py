@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from linkwright.session import settings
 from linkwright.storage.warehouse import Transaction, Warehouse
 
 # Writes a batch's changes into a transaction and returns the report for its commit.
@@ -23,7 +24,7 @@ class StreamJob:
     """A stream and what to do with each batch. Every step is a commit of its own and takes effect once.
 
     `name` identifies the job's progress within a warehouse. `tables` are created, empty, on the first start,
-    so that readers need not wait for input.
+    so that readers need not wait for input. A small state needs fewer `state_partitions` than a large shuffle.
     """
 
     name: str
@@ -31,6 +32,7 @@ class StreamJob:
     steps: Sequence[Step]
     tables: Mapping[str, StructType] = field(default_factory=dict)
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as `5 minutes`, or else until the waiting input is used up."""
@@ -39,13 +41,15 @@ class StreamJob:
             for table, layout in self.tables.items():
                 tx.create(table, layout)
             tx.commit(f"{self.name}.create")
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse.folder}/streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.handle(warehouse, batch, number))
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with settings(self.stream.sparkSession, sizing):
+            return writer.start()
 
     def drain(self, warehouse: Warehouse) -> None:
         """Handle all input that is waiting and return, as a scheduled run does."""

@@ -92,6 +92,12 @@ def test_periods_match_a_scan_in_time_order(frame, any_size):
     assert bag(found.selectExpr("key", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "value")) == bag(expected)
 
 
+def test_a_hot_key_with_a_burst_of_changes_is_not_sorted_by_one_task(spark, fixed_partitions):
+    time = "timestamp_seconds(if(id % 20 = 0, id * 10000, id)) AS time"
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", time, "id AS value")
+    assert largest_task_share(periods(rows, ["key"], "time", "value")) < 0.15
+
+
 def test_walks_match_following_each_chain(frame, staging, any_size):
     random = Random(4)
     parents = {node: random.choice([None, 5, 5, -1, *random.sample(range(900), 4)]) for node in range(600)}
