@@ -23,6 +23,8 @@ _MIN_SAMPLE_HITS = 3
 _SLICES_PER_PARTITION = 4
 _MAX_TASKS = 200_000
 _HASH_ROW_BYTES = 16
+# Narrowing takes a pass of its own, which pays only if the table is this many times larger than the keys.
+_MIN_NARROWING = 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,6 +37,10 @@ def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) * share
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Partition by a key for work that far outweighs the rows' size, where Spark's sizing would idle cores."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
@@ -51,12 +57,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame
     if fits_broadcast(rows, _TOO_SMALL_FOR_SKEW):
         return None
     spark = rows.sparkSession
-    budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    budget = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     sample = _with_key_hash(rows.sample(_SAMPLE_FRACTION, seed=0), keys)
     counted = aggregate(sample, [_KEY_HASH], _hits="count(*)", **facts)
-    shares = counted.withColumn("_all_hits", counted.selectExpr("sum(_hits)").scalar())
-    hot = shares.where(f"_hits >= {_MIN_SAMPLE_HITS} AND _hits * {budget} > _all_hits")
-    found = hot.selectExpr(_KEY_HASH, f"ceil(_hits * {budget} / _all_hits) AS {SLICES}", *facts).toArrow()
+    counted = counted.coalesce(spark.sparkContext.defaultParallelism).persist()
+    try:
+        all_hits = counted.selectExpr("coalesce(sum(_hits), 1)").collect()[0][0]
+        hot = counted.where(f"_hits >= {_MIN_SAMPLE_HITS} AND _hits * {budget} > {all_hits}")
+        found = hot.selectExpr(_KEY_HASH, f"ceil(_hits * {budget} / {all_hits}) AS {SLICES}", *facts).toArrow()
+    finally:
+        counted.unpersist()
     return spark.createDataFrame(found) if found.num_rows else None
 
 
@@ -92,14 +102,14 @@ def lookup(
 def narrow(rows: DataFrame, wanted: DataFrame, count_first: bool = False) -> DataFrame:
     """Spare a large table its shuffle when only the keys in `wanted` will be looked up in it.
 
-    If their hashes can be broadcast, other rows are dropped in the scan. Otherwise all rows stay. Use
-    `count_first` where a filter may have left far fewer keys than Spark estimates.
+    If those are few and their hashes can be broadcast, other rows are dropped in the scan. Otherwise all stay.
+    Use `count_first` where a filter may have left far fewer keys than Spark estimates.
     """
     if fits_broadcast(rows):
         return rows
     hashes = _with_key_hash(wanted, wanted.columns).select(_KEY_HASH)
-    limit = _broadcast_limit(rows.sparkSession)
-    if not (fits_broadcast(hashes) or (count_first and hashes.count() * _HASH_ROW_BYTES <= limit)):
+    limit = min(_broadcast_limit(rows.sparkSession), estimated_bytes(rows) // _MIN_NARROWING)
+    if estimated_bytes(hashes) > limit and not (count_first and hashes.count() * _HASH_ROW_BYTES <= limit):
         return rows
     _require_same_key_types(rows, wanted, wanted.columns)
     hashed = _with_key_hash(rows, wanted.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkwright.functions.expressions import quoted
 from linkwright.operators.frames import aggregate, union_all
-from linkwright.operators.joins import SLICES, hot_keys, tag_hot
+from linkwright.operators.joins import SLICES, hot_keys, shuffle_partitions, tag_hot
 
 # Observations come in bursts. So a hot key's time span is first divided at this many quantiles, and each
 # part is then cut into as many stretches as the whole would need if it were even.
@@ -46,8 +46,11 @@ def _cut(points: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     parts = numbered.selectExpr("*", "_quantiles[_part - 1] AS _low", "_quantiles[_part] AS _high").drop("_quantiles")
     time = "unix_micros(valid_from)"
     within = f"(_part = 1 OR {time} >= _low) AND (_part = {_SPAN_PARTS} OR {time} < _high)"
-    stretch = f"width_bucket({time}, _low, _high + 1, {SLICES}) * {_SPAN_PARTS} + _part"
-    return tag_hot(points, keys, parts).where(within).selectExpr("*", f"{stretch} AS _stretch")
+    number = f"width_bucket({time} - _low, 0, _high - _low + 1, {SLICES}) * {_SPAN_PARTS} + _part"
+    placed = tag_hot(points, keys, parts).where(within)
+    cut = placed.selectExpr("*", f"xxhash64({quoted(*keys)}) ^ ({number}) AS _stretch")
+    # One key's rows compress so well that adaptive execution would hand them all to one task again.
+    return cut.repartition(shuffle_partitions(points.sparkSession), "_stretch")
 
 
 def _runs(points: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -37,7 +37,7 @@ SUGGESTIONS = "suggested_links"
 MIN_EXAMPLES = 2
 # Weaker guesses would only waste the time of whoever goes through them.
 MIN_SCORE = 0.02
-# A name makes some thirty signatures.
+# A name makes up to some thirty signatures.
 _NAME_BYTES_PER_TASK = 4 << 20
 
 
@@ -52,7 +52,7 @@ def suggest_links(
     with Staging(warehouse.spark) as staging:
         labelled = staging.keep(lookup(accounts, known, ["external_id__c"]))
         is_example = f"linked_id IS NOT NULL AND {VERSION} < {literal(train_before)}"
-        train(warehouse, labelled.where(is_example), organisations)
+        train(warehouse, labelled.where(is_example), organisations, accounts.select("name"))
 
         tx, others = warehouse.begin(), labelled.where(f"NOT ({is_example})")
         rows = suggest(tx, others.select("id", "name", "linked_id")).selectExpr(
@@ -68,8 +68,11 @@ def suggest_links(
     return report
 
 
-def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame) -> None:
-    """Learn and store the model from accounts (`id`, `name`) with their `linked_id` and its `app_name`."""
+def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame, crm_names: DataFrame) -> None:
+    """Learn and store the model from examples of an account's `name`, its `linked_id` and that one's `app_name`.
+
+    An organisation whose words are those of one of the `crm_names` is spoken for, and is not matched loosely.
+    """
     tx = warehouse.begin()
     holders = organisations.selectExpr("xxhash64(id) AS holder", "id")
     jobs = {
@@ -77,7 +80,8 @@ def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame) -
         NAME_HOLDERS: lambda: tx.replace(NAME_HOLDERS, aggregate(holders, ["holder"], suggested_id="min(id)")),
     }
     report = run_together(tx.spark, jobs)
-    held = _signatures(_respell(organisations.selectExpr("xxhash64(id) AS key", "name"), tx[SPELLINGS]))
+    spoken_for = _respell_distinct(crm_names, tx[SPELLINGS]).selectExpr(signature(Kind.WORDS, "bag")).distinct()
+    held = _signatures(_respell(organisations.selectExpr("xxhash64(id) AS key", "name"), tx[SPELLINGS]), spoken_for)
     tx.replace(NAME_INDEX, aggregate(held, ["signature"], holders="count(*)", holder="min(key)"))
 
     answers = examples.selectExpr("xxhash64(name) AS key", "xxhash64(linked_id) AS right_holder")
@@ -137,21 +141,26 @@ def _respell(names: DataFrame, spellings: DataFrame) -> DataFrame:
     return whole.selectExpr("*", f"if(size(words) = 0, NULL, {bag_hash('words')}) AS bag")
 
 
-def _signatures(respelled: DataFrame, loose: str = "true") -> DataFrame:
-    """Rows of `key` and `signature`; the loose kinds only for names that meet the condition `loose`."""
-    strict = f"array(whole_name, {signature(Kind.WORDS, 'bag')})"
+def _respell_distinct(names: DataFrame, spellings: DataFrame) -> DataFrame:
+    return _respell(names.selectExpr("xxhash64(name) AS key", "name").distinct(), spellings)
+
+
+def _signatures(respelled: DataFrame, other_side: DataFrame) -> DataFrame:
+    """Rows of `key` and `signature`.
+
+    Most names are among the `other_side`'s distinct signatures of kind `WORDS`, and need no looser ones.
+    """
+    same_words = signature(Kind.WORDS, "bag")
+    checked = respelled.join(other_side.toDF("known"), F.expr(f"known = {same_words}"), "left")
     signatures = f"""CASE WHEN bag IS NULL THEN array(whole_name)
-                          WHEN {loose} THEN {strict} || {loose_signatures("words", "bag")}
-                          ELSE {strict} END"""
-    return respelled.selectExpr("key", f"explode({signatures}) AS signature")
+                          WHEN known IS NOT NULL THEN array(whole_name, known)
+                          ELSE array(whole_name, {same_words}) || {loose_signatures("words", "bag")} END"""
+    return checked.selectExpr("key", f"explode({signatures}) AS signature")
 
 
 def _best_matches(model: Tables, names: DataFrame) -> DataFrame:
     """Per distinct name, hashed as `key`: its index row of the most telling kind, with the fewest holders."""
     index = model[NAME_INDEX].selectExpr("*", f"{kind_of('signature')} AS kind")
-    # Most names are found word for word, and then their loose signatures could add nothing.
-    known = index.where(f"kind = {Kind.WORDS}").selectExpr("signature AS known")
-    respelled = _respell(names.selectExpr("xxhash64(name) AS key", "name").distinct(), model[SPELLINGS])
-    checked = respelled.join(known, F.expr(f"known = {signature(Kind.WORDS, 'bag')}"), "left")
-    found = lookup(_signatures(checked, loose="known IS NULL"), index, ["signature"], "inner")
+    known = index.where(f"kind = {Kind.WORDS}").select("signature")
+    found = lookup(_signatures(_respell_distinct(names, model[SPELLINGS]), known), index, ["signature"], "inner")
     return aggregate(found, ["key"], best="min(struct(kind, holders, holder))").select("key", "best.*")

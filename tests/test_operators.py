@@ -98,6 +98,11 @@ def test_a_hot_key_with_a_burst_of_changes_is_not_sorted_by_one_task(spark, fixe
     assert largest_task_share(periods(rows, ["key"], "time", "value")) < 0.15
 
 
+def test_adaptive_execution_does_not_gather_a_hot_key_again(spark, no_broadcast):
+    rows = spark.range(30_000).selectExpr("0 AS key", "timestamp_seconds(id) AS time", "id AS value")
+    assert largest_task_share(periods(rows, ["key"], "time", "value")) < 0.25
+
+
 def test_walks_match_following_each_chain(frame, staging, any_size):
     random = Random(4)
     parents = {node: random.choice([None, 5, 5, -1, *random.sample(range(900), 4)]) for node in range(600)}
