@@ -30,11 +30,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         "spark.driver.memory": "6g",
-        "spark.buffer.pageSize": "2m",
-        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(home / "shared"),
+        # The rest only shortens the start of thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
     }
     with chdir(home):
         session = SparkSession.builder.master("local[*,2]").config(map=config).getOrCreate()

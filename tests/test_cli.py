@@ -64,6 +64,14 @@ def test_streams_and_upkeep(run, odd_folder, tmp_path):
     assert run("mirror", "--source", odd_folder)["entities"]["domain"]["updated"] > 0
 
 
+def test_suggestions_and_table_extracts_end_up_in_the_warehouse(run, warehouse, odd_folder):
+    suggested = run("suggest", "--source", odd_folder, "--train-before", "2024-07-01T00:00:00Z")
+    extracted = run("extract", "--source", odd_folder, "--format", "table", "--full", *RUN)
+    now = warehouse.snapshot()
+    assert now["suggested_links"].count() == suggested["rows"] > 0
+    assert now["domain_extract"].count() == extracted["domainRelation"] > 0
+
+
 def test_streams_pick_up_real_page_and_csv_files(run, warehouse, odd, odd_folder, tmp_path):
     folder, key = tmp_path / "landing", odd["app_domains"].where("id RLIKE '^[0-9]{2}$'").first().id
     extracted = run("extract", "--source", odd_folder, "--format", "pages", "--landing", folder, *RUN)
