@@ -5,21 +5,15 @@ node merges into the neighbour that draws the lowest hash. That is a minimum per
 no node's neighbours are ever gathered, and even a long chain shrinks by a constant factor per pass.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 from linkwright.operators.frames import aggregate
-from linkwright.operators.joins import fits_broadcast, lookup
-from linkwright.session import in_tasks
+from linkwright.operators.joins import lookup
 from linkwright.storage.staging import Staging
 
-# Once this few edges are left, joining them up in one task is quicker than another pass.
-MAX_LAST_EDGES = 100_000
-
 
-def components(edges: DataFrame, staging: Staging, max_last_edges: int = MAX_LAST_EDGES) -> DataFrame:
-    """For undirected edges between the texts `a` and `b`: each `node` with the `component` it lies in.
+def components(edges: DataFrame, staging: Staging) -> DataFrame:
+    """For undirected edges between `a` and `b`: each `node` with the `component` it lies in.
 
     A component is named after one of its nodes. Nodes that are tied to no other get no row. The result
     reads from `staging`.
@@ -28,12 +22,12 @@ def components(edges: DataFrame, staging: Staging, max_last_edges: int = MAX_LAS
     while True:
         proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, counts = staging.keep_counting(proper)
-        if not counts["rows"] or (counts["rows"] <= max_last_edges and fits_broadcast(edges)):
+        if not counts["rows"]:
             break
         passes.append(staging.keep(_leaders(edges, seed=len(passes))))
         edges = _contract(edges, passes[-1])
 
-    labels = staging.keep(in_tasks(edges.coalesce(1), _union_find, "node string, component string"))
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         merged = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = staging.keep(merged.selectExpr("node", "coalesce(component, leader) AS component"))
@@ -51,17 +45,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         moved = lookup(moved, leaders.toDF(end, f"{end}_leader"), [end], "inner", like=edges)
     return moved.selectExpr("a_leader AS a", "b_leader AS b")
-
-
-def _union_find(edges: Iterator[dict]) -> Iterator[dict]:
-    above: dict[str, str] = {}
-
-    def top(node: str) -> str:
-        while above.setdefault(node, node) != node:
-            above[node] = above[above[node]]
-            node = above[node]
-        return node
-
-    for edge in edges:
-        above[top(edge["a"])] = top(edge["b"])
-    return ({"node": node, "component": top(node)} for node in above)

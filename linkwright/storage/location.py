@@ -23,6 +23,9 @@ class Location:
         """Hadoop's object for something in this folder."""
         return self._new_path(f"{self.uri}/{name}")
 
+    def exists(self, name: str = ".") -> bool:
+        return self.files.exists(self.path(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob."""
         found = self.files.globStatus(self.path(pattern))
@@ -44,9 +47,11 @@ class Location:
 
     def write_json(self, name: str, content: object) -> None:
         """Write or overwrite a file. Dataclasses become objects."""
-        text = json.dumps(content, indent=1, default=asdict)
+        self.write_bytes(name, json.dumps(content, indent=1, default=asdict).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self.files.create(self.path(name), True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish_json(self, folder: str, name: str, content: object) -> bool:
         """Make a new folder appear with its one file complete. Returns False if the folder was there first.

@@ -7,10 +7,11 @@ files is not limited by one machine's memory.
 import hashlib
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame
 
 from linkwright.session import in_tasks
@@ -41,23 +42,31 @@ class Folder:
     def size(self, name: str) -> int | None:
         return self.files.get_file_info(self.path(name)).size
 
+    def reading(self, name: str) -> NativeFile:
+        return self.files.open_input_file(self.path(name))
+
     def read(self, name: str) -> bytes | None:
         try:
-            with self.files.open_input_file(self.path(name)) as file:
+            with self.reading(name) as file:
                 return file.read()
         except FileNotFoundError:
             return None
 
-    def write(self, name: str, content: bytes) -> None:
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
         """The file appears whole or not at all, so a task that dies or runs twice does no harm."""
         if not self._created:
             self.files.create_dir(self._path)
             self._created = True
         draft = f"{self._path}/.{uuid4().hex}"
         with self.files.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+            yield file
         self.files.move(draft, self.path(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        with self.writing(name) as file:
+            file.write(content)
+
 
 def spread_names(names: DataFrame) -> DataFrame:
     """A row of names is tiny next to the file behind it, so Spark's own sizing would leave cores idle."""

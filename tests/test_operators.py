@@ -119,8 +119,7 @@ def test_walks_match_following_each_chain(frame, staging, any_size):
     assert bag(walk_to_end(nodes, staging)) == bag((node, *walk(node)) for node in parents)
 
 
-@pytest.mark.parametrize("max_last_edges", [0, 100, 100_000])
-def test_components_match_merging_sets(frame, staging, max_last_edges):
+def test_components_match_merging_sets(frame, staging):
     random = Random(5)
     edges = [(f"chain {n:03d}", f"chain {n + 1:03d}") for n in range(200)] + [("hub", f"leaf {n}") for n in range(200)]
     edges += [tuple(map(str, random.sample(range(300), 2))) for _ in range(150)]
@@ -129,7 +128,7 @@ def test_components_match_merging_sets(frame, staging, max_last_edges):
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
 
     found = {}
-    for row in components(frame("a string, b string", *edges, ("loop", "loop")), staging, max_last_edges).collect():
+    for row in components(frame("a string, b string", *edges, ("loop", "loop")), staging).collect():
         found.setdefault(row.component, []).append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 
