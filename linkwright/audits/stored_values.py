@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from linkwright.entities import ALL_ENTITIES
-from linkwright.functions.expressions import mapped
 from linkwright.functions.keys import RECORD_KEY, is_filled, is_too_long
 from linkwright.functions.times import epoch_text
 from linkwright.operators.frames import aggregate
 from linkwright.operators.joins import lookup
 from linkwright.plans.lookups import CONTENT_TYPES, LINKS
-from linkwright.plans.statistics import RUN_STATS
+from linkwright.plans.statistics import RUN_STATS, delivered_counts
 from linkwright.sources.application import all_objects
 from linkwright.sources.crm import all_records
 from linkwright.sources.tables import Tables
@@ -52,12 +50,9 @@ def mangled_crm_ids(tables: Tables) -> DataFrame:
 
 
 def miscounted_runs(tables: Tables) -> DataFrame:
-    """Deliveries in the change feed for which the statistics have no count, or another count."""
-    runs = aggregate(tables["change_feed"], ["model", "as_at"], delivered="count(*)").selectExpr(
-        f"{mapped('model', {spec.model: spec.entity for spec in ALL_ENTITIES})} AS entity",
-        f"{epoch_text('as_at')} AS as_at_datetime",
-        "as_at",
-        "delivered",
+    """The feed's runs and entities for which the statistics have no count, or not the number delivered, even 0."""
+    runs = delivered_counts(tables["change_feed"]).selectExpr(
+        "entity", f"{epoch_text('as_at')} AS as_at_datetime", "as_at", "records AS delivered"
     )
-    compared = runs.where("entity IS NOT NULL").join(tables[RUN_STATS], ["entity", "as_at_datetime"], "left")
+    compared = runs.join(tables[RUN_STATS], ["entity", "as_at_datetime"], "left")
     return compared.where("NOT delivered <=> records").selectExpr("entity", "as_at", "delivered", "records AS recorded")

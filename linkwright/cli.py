@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkwright.audits.catalogue import AUDITS
 from linkwright.entities import ALL_ENTITIES, SYNCED, EntitySpec
 from linkwright.marks import parse_instant, run_clock
-from linkwright.plans.apply import apply_feed, apply_files, apply_latest_run, apply_pages, mirror
-from linkwright.plans.apply_landed import Targets, WarehouseTargets, apply_landed
+from linkwright.plans.apply import apply_feed, apply_files, apply_latest_run, apply_pages, backfill, mirror
+from linkwright.plans.apply_landed import Targets, WarehouseTargets, abandon_waiting, apply_landed, superseded_runs
 from linkwright.plans.database_targets import DatabaseTargets
 from linkwright.plans.extract import Run, run_extract, run_table_extract
 from linkwright.plans.identity_upkeep import prune_links, repair_links
@@ -30,6 +30,7 @@ from linkwright.sources.crm_service import CrmAccess, CrmService
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.app_service import AppService
 from linkwright.storage.database import Database
+from linkwright.storage.history import superseded_history
 from linkwright.storage.landing import Landing
 from linkwright.storage.staging import Staging, write_counting
 from linkwright.storage.warehouse import Warehouse
@@ -62,7 +63,8 @@ class Commands:
 
     def sync(self) -> object:
         """Extract, apply and advance the marks. Several run times work off a backlog in windows."""
-        job = Sync(self._crm(), self._warehouse, self._landing(), self._targets(), self._options.strict)
+        options = self._options
+        job = Sync(self._crm(), self._warehouse, self._landing(), self._targets(), options.strict, options.archive)
         return [job.run(run) for run in self._runs()]
 
     def extract(self) -> object:
@@ -75,17 +77,24 @@ class Commands:
         return run_extract(crm, self._warehouse, self._landing(), run).records
 
     def apply(self) -> object:
-        """Only apply what the landing folder's manifest lists."""
+        """Only apply the runs that have been extracted to the landing folder, oldest first."""
         return apply_landed(self._warehouse, self._landing(), self._targets(), self._options.strict)
 
     def abandon(self) -> None:
-        """Give up a sync that has landed but cannot be applied, so that the next one extracts afresh."""
+        """Give up the runs that have landed but cannot be applied, so that the next one extracts afresh."""
         abandon_run(self._warehouse)
+        abandon_waiting(self._warehouse, self._landing())
 
     def load(self) -> object:
         """Update the entity tables from a stored table of CSV files, of result pages or of changes."""
         job, table = _LOADS[self._options.what]
-        return job(self._warehouse, self._tables()[table], specs=self._specs())
+        if job is apply_files and isinstance(targets := self._targets(), DatabaseTargets):
+            return targets.apply_files(self._warehouse, self._tables()[table], self._specs())
+        return job(self._warehouse, self._tables()[table], specs=self._warehouse_specs())
+
+    def backfill(self) -> object:
+        """Apply a full extract to tables that a stream keeps current, without undoing its newer values."""
+        return backfill(self._warehouse, self._tables(), self._warehouse_specs())
 
     def push(self) -> object:
         """Send the changes in a stored table of result pages to the application's web interface."""
@@ -94,7 +103,7 @@ class Commands:
 
     def mirror(self) -> object:
         """Clear the stored CRM ids and refill them from a full extract."""
-        return mirror(self._warehouse, self._tables(), self._specs())
+        return mirror(self._warehouse, self._tables(), self._warehouse_specs())
 
     def tidy(self) -> object:
         """Repair links that lack their object, then remove duplicate links and those of deleted objects."""
@@ -134,8 +143,9 @@ class Commands:
         return {"version": self._warehouse.restore(self._options.version)}
 
     def unused(self) -> object:
-        """List the folders that only commits before the latest ones need. Nothing is removed."""
-        return self._warehouse.unused_folders(self._options.last)
+        """List superseded landings and history, and what only older commits need. Nothing is removed."""
+        landed = superseded_runs(self._warehouse.snapshot(), self._landing())
+        return [*self._warehouse.unused_folders(self._options.last), *landed, *superseded_history(self._warehouse)]
 
     def _tables(self) -> ParquetTables:
         if not self._options.source:
@@ -159,6 +169,11 @@ class Commands:
         entities = self._config().get("entities", [spec.entity for spec in SYNCED])
         return [built_in[each] if isinstance(each, str) else EntitySpec.from_dict(each) for each in entities]
 
+    def _warehouse_specs(self) -> Sequence[EntitySpec]:
+        if "database" in self._config():
+            raise SystemExit("this command updates only warehouse tables, but the configuration names a database")
+        return self._specs()
+
     def _runs(self) -> list[Run]:
         times = sorted(self._options.run_time or [run_clock()])
         return [Run(time, self._specs(), self._options.full) for time in times]
@@ -190,6 +205,7 @@ _ARGUMENTS = {
     "--run-time": {"type": instant, "nargs": "+", "help": "ISO time with zone; by default now"},
     "--full": {"action": "store_true", "help": "reset the marks and read everything"},
     "--strict": {"action": "store_true", "help": "commit nothing unless the identity counts add up"},
+    "--archive": {"action": "store_true", "help": "move each run's extracts to `archive` once they are applied"},
     "--format": {"choices": ["csv", "pages", "table"], "default": "csv"},
     "--train-before": {"type": instant, "required": True, "help": "later linked accounts test the model"},
     "--input": {"required": True, "help": "folder to watch"},
@@ -209,11 +225,12 @@ _ARGUMENTS = {
 _RUN = ("--source", "--landing", "--config", "--run-time", "--full")
 _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.init: ("--source", "names"),
-    Commands.sync: (*_RUN, "--strict"),
+    Commands.sync: (*_RUN, "--strict", "--archive"),
     Commands.extract: (*_RUN, "--format"),
     Commands.apply: ("--landing", "--config", "--strict"),
-    Commands.abandon: (),
+    Commands.abandon: ("--landing",),
     Commands.load: ("what", "--source", "--config"),
+    Commands.backfill: ("--source", "--config"),
     Commands.push: ("url", "--source", "--config"),
     Commands.mirror: ("--source", "--config"),
     Commands.tidy: ("--source",),
@@ -223,7 +240,7 @@ _COMMANDS: dict[Callable[[Commands], object], Sequence[str]] = {
     Commands.export: ("table", "--at", "--out"),
     Commands.history: ("--last",),
     Commands.restore: ("version",),
-    Commands.unused: ("--last",),
+    Commands.unused: ("--last", "--landing"),
 }
 
 

@@ -9,9 +9,13 @@ _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false
 def parse_whole(text: str, data_type: str) -> str:
     """The text as `data_type` if it is exactly one JSON value of that shape, else null.
 
-    Plain `from_json` keeps what it read before a cut and ignores whatever follows the first value.
-    Wrapping the text in an object that ends with a marker exposes both.
+    Plain `from_json` keeps what it read before a cut and ignores whatever follows the first value. So the
+    text becomes the first of an object's two entries. Their keys hold the text's own hash, which it cannot
+    imitate, and any other outcome than exactly those two keys exposes it.
     """
-    wrapped = f"""'{{"value":' || {text} || ',"ended":true}}'"""
-    parsed = f"from_json({wrapped}, 'value {data_type}, ended boolean, damage string', {_OPTIONS})"
-    return let("wrapper", parsed, "if(wrapper.ended AND wrapper.damage IS NULL, wrapper.value, NULL)")
+    first, last = "'first' || mark", "'last' || mark"
+    wrapped = f"""'{{"entries":{{"' || {first} || '":' || {text} || ',"' || {last} || '":null}}}}'"""
+    parsed = f"from_json({wrapped}, 'entries map<string, {data_type}>, damage string', {_OPTIONS})"
+    intact = f"wrapper.damage IS NULL AND map_keys(wrapper.entries) = array({first}, {last})"
+    value = let("wrapper", parsed, f"if({intact}, map_values(wrapper.entries)[0], NULL)")
+    return let("mark", f"string(xxhash64({text}))", value)

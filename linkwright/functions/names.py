@@ -18,8 +18,7 @@ class Kind(IntEnum):
 
 
 _KIND_BITS = 3
-# Anything longer is a code or noise rather than a typed word, and has to match letter for letter.
-_MAX_TYPED_WORD = 64
+_WORD_PARTS = 5
 
 _BASE_LETTERS = {
     letter: base
@@ -51,14 +50,16 @@ def kind_of(signed: str) -> str:
 def loose_signatures(name_words: str, bag: str) -> str:
     """The distinct signatures of the kinds from `LETTERS` on, for one or more words and their `bag_hash`.
 
-    Two words that are a typo apart become equal when at most one letter is dropped from each.
+    Two words that are a typo apart agree outside one of a few overlapping parts of the shorter one. Each word
+    is signed without each part in turn, as the shorter and as the longer, so the cost is linear in its length.
     """
     letters = signature(Kind.LETTERS, f"xxhash64(array_join({name_words}, ''))")
-    shortened = f"{bag} ^ xxhash64(word) ^ xxhash64(overlay(word PLACING '' FROM place FOR 1))"
-    typos = f"""flatten(transform(
-        filter({name_words}, word -> length(word) <= {_MAX_TYPED_WORD}),
-        word -> transform(sequence(1, length(word)), place -> {signature(Kind.WORDS_BUT_A_TYPO, shortened)})))"""
+    shorter, part = f"(length(word) - turn DIV {_WORD_PARTS})", f"(turn % {_WORD_PARTS})"
+    before = f"left(word, int({shorter} * {part} DIV {_WORD_PARTS}))"
+    after = f"right(word, int({shorter} - 1 - {shorter} * ({part} + 1) DIV {_WORD_PARTS}))"
+    rest = signature(Kind.WORDS_BUT_A_TYPO, f"{bag} ^ xxhash64(word) ^ xxhash64({shorter}, {before}, {after})")
+    typos = f"flatten(transform({name_words}, word -> transform(sequence(0, {2 * _WORD_PARTS - 1}), turn -> {rest})))"
     pair = signature(Kind.WORD_PAIR, f"xxhash64({name_words}[before] || word)")
     return f"""array_distinct(
-        array({letters}, {signature(Kind.WORDS_BUT_A_TYPO, bag)}) || {typos}
+        array({letters}) || {typos}
         || transform(slice({name_words}, 2, size({name_words})), (word, before) -> {pair}))"""

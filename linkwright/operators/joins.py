@@ -41,10 +41,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks for the rows' size, and one for each core at least."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
+    return min(tasks, _MAX_TASKS)
+
+
 def spread(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Partition by a key for work that far outweighs the rows' size, where Spark's sizing would idle cores."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // bytes_per_task)
-    return rows.repartition(min(tasks, _MAX_TASKS), key)
+    return rows.repartition(task_count(rows, bytes_per_task), key)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame | None:

@@ -1,7 +1,7 @@
 """Update by key, with optional inserts, clearing and protection against late changes, in one join."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +30,9 @@ class MergeRule:
     reset: columns that end up null unless they are updated.
     insert: whether source keys that the target lacks become new rows.
     versioned: whether the winner's `order` is kept in the target, as `source_version`, so that no later
-        merge can undo it with an older row.
+        merge can undo it with an older row. Once a target has versions, every merge into it is versioned, and
+        one whose `order` cannot be ranked against them is refused.
+    beside_versions: whether the merge only sets columns that the target's versions do not speak for.
     unique_target: whether `match` identifies target rows. If not, hot target keys are split.
     unique_source: whether `match` identifies source rows, so that there is nothing to rank.
     """
@@ -41,6 +43,7 @@ class MergeRule:
     reset: Sequence[str] = ()
     insert: bool = False
     versioned: bool = False
+    beside_versions: bool = False
     unique_target: bool = True
     unique_source: bool = False
 
@@ -51,8 +54,8 @@ class MergeRule:
             raise ValueError("a merge cannot change the columns that it matches")
         if set(self.order) & set(self.update):
             raise ValueError("update columns already break ties; leave them out of the order")
-        if self.versioned and (self.reset or not self.order):
-            raise ValueError("a versioned merge needs an order and cannot reset")
+        if self.versioned and not self.order:
+            raise ValueError("rows without an order cannot be ranked against versions")
         if self.insert and not self.unique_target:
             raise ValueError("inserts need match columns that identify target rows")
 
@@ -84,6 +87,8 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     A matched row is `CHANGED`, or `CONFIRMED` if it had the values already. The source is reduced to one
     row per key before the join, so repeated source keys neither multiply rows nor load a single task.
     """
+    if SOURCE_VERSION in target.columns and not rule.beside_versions:
+        rule = replace(rule, versioned=True)
     keyed = source.where(has_key(rule.match))
     offer = f"struct({quoted(*rule.order, *rule.update)})"
     if rule.unique_source:
@@ -128,7 +133,9 @@ def _action(rule: MergeRule) -> str:
 
 
 def _value(name: str, rule: MergeRule) -> str:
-    otherwise = f"if(true, NULL, {quoted(name)})" if name in rule.reset else quoted(name)
+    # A value that is newer than the one offered outlasts a reset.
+    cleared = "_new IS NULL" if name in rule.update else "true"
+    otherwise = f"if({cleared}, NULL, {quoted(name)})" if name in rule.reset else quoted(name)
     if name in rule.update:
         taken = f"_new.{quoted(name)}"
     elif name == SOURCE_VERSION and rule.versioned:

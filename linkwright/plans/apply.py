@@ -34,7 +34,8 @@ class Delivery:
     """Changes that are ready to be applied.
 
     `records` of each spec's model update its target; among those of one key, the greatest in `order` wins.
-    `set_aside` holds what could not be used, by quarantine table. `lookup` updates the identity table.
+    `lookup` updates the identity table. `set_aside` holds what could not be used, by quarantine table. It takes
+    the place of what the same `run` set aside before, unless it is `streamed` and so never comes twice.
     """
 
     records: DataFrame
@@ -42,6 +43,13 @@ class Delivery:
     specs: Sequence[EntitySpec] = SYNCED
     set_aside: Mapping[str, DataFrame] = field(default_factory=dict)
     lookup: CheckedLookup | None = None
+    run: str | None = None
+    streamed: bool = False
+
+    def quarantine_jobs(self, tx: Transaction) -> dict[str, Callable[[], int]]:
+        """By quarantine table, the job that stores its rows and counts them."""
+        store = tx.append if self.streamed else partial(tx.append_once, run=self.run)
+        return {table: partial(store, table, rows) for table, rows in self.set_aside.items()}
 
     def changes_for(self, spec: EntitySpec) -> DataFrame:
         """One model's records, reduced to `order` and the spec's fields under their names in the target."""
@@ -93,7 +101,7 @@ def write_delivery(
         return tx.merge(spec.target, delivery.changes_for(spec), rule)
 
     jobs = {spec.target: partial(update, spec) for spec in delivery.specs}
-    jobs |= {table: partial(tx.append, table, rows) for table, rows in delivery.set_aside.items()}
+    jobs |= delivery.quarantine_jobs(tx)
     with Staging(tx.spark) as staging:
         if delivery.lookup:
             jobs[LINKS] = partial(plan_links, delivery.lookup, tx[LINKS], staging)
@@ -106,9 +114,14 @@ def write_delivery(
         )
 
 
-def file_delivery(files: DataFrame, specs: Sequence[EntitySpec], staging: Staging) -> Delivery:
-    """The records of the CSV files that the manifest lists for the specs' models. Later names win."""
-    columns = list(dict.fromkeys(name for spec in specs for name in spec.applied_columns))
+def file_delivery(
+    files: DataFrame, specs: Sequence[EntitySpec], staging: Staging, within_file: Sequence[str] = ()
+) -> Delivery:
+    """The records of the CSV files that the manifest lists for the specs' models.
+
+    Later names win, and then the records that are greatest in the columns `within_file`.
+    """
+    columns = [*dict.fromkeys(name for spec in specs for name in spec.applied_columns), *within_file]
     # A file that lacks a column to update would clear that column, so each model demands its own.
     models_by_demand: dict[tuple[str, ...], list[str]] = {}
     for spec in specs:
@@ -118,7 +131,7 @@ def file_delivery(files: DataFrame, specs: Sequence[EntitySpec], staging: Stagin
         for required, models in models_by_demand.items()
     )
     parsed = staging.keep(parsed)
-    return Delivery(file_records(parsed), ("file_name",), specs, {SKIPPED_FILES: skipped_files(parsed)})
+    return Delivery(file_records(parsed), ("file_name", *within_file), specs, {SKIPPED_FILES: skipped_files(parsed)})
 
 
 def apply_files(
@@ -183,6 +196,13 @@ def apply_latest_run(warehouse: Warehouse, feed: DataFrame, specs: Sequence[Enti
         return apply_feed(warehouse, staging.keep(latest_run(feed)), specs)
 
 
+def backfill(warehouse: Warehouse, crm_tables: Tables, specs: Sequence[EntitySpec] = SYNCED) -> ApplyReport:
+    """Apply all records since the floor with their versions, so that they and a stream never undo each other."""
+    tx = warehouse.begin()
+    records = all_records(crm_tables, Marks(), specs=specs).where(is_filled("id"))
+    return _commit(tx, "backfill", write_delivery(tx, Delivery(records, specs=specs), versioned=True))
+
+
 def mirror(warehouse: Warehouse, crm_tables: Tables, specs: Sequence[EntitySpec] = SYNCED) -> ApplyReport:
     """Clear the `reset` columns and refill them from all records since the floor, so outdated ids go.
 

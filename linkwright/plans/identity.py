@@ -100,7 +100,7 @@ def sync_links(warehouse: Warehouse, rows: DataFrame, strict: bool = False) -> L
     with Staging(tx.spark) as staging:
         jobs = {
             "links": lambda: plan_links(checked, tx[LINKS], staging).write(tx),
-            "rejected": lambda: tx.append(REJECTED_LOOKUP, checked.rejected),
+            "rejected": lambda: tx.append_once(REJECTED_LOOKUP, checked.rejected),
         }
         report = run_together(tx.spark, jobs)["links"].checked(strict)
     tx.commit("sync_links", report)

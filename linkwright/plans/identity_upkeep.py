@@ -76,6 +76,6 @@ def repair_links(warehouse: Warehouse, crm_tables: Tables) -> dict[str, int]:
         totals = {outcome: f"count_if(outcome = '{outcome}')" for outcome in ("repaired", "taken", "unknown")}
         report = tx.replace(LINK_REPAIRS, outcomes, **totals)
     repaired = tx[LINK_REPAIRS].where("outcome = 'repaired'")
-    tx.merge(LINKS, repaired, MergeRule(match=("id",), update=("object_id",), unique_source=True))
+    tx.merge(LINKS, repaired, MergeRule(match=("id",), update=("object_id",), beside_versions=True, unique_source=True))
     tx.commit("repair_links", report)
     return report

@@ -118,7 +118,7 @@ def stage_lookup_rows(warehouse: Warehouse, rows: DataFrame) -> dict[str, int]:
         tx.spark,
         {
             "staged": lambda: tx.replace(STAGED_LOOKUP, staged)["rows"],
-            "rejected": lambda: tx.append(REJECTED_LOOKUP, checked.rejected),
+            "rejected": lambda: tx.append_once(REJECTED_LOOKUP, checked.rejected),
         },
     )
     tx.commit("stage_lookup", report)

@@ -31,7 +31,7 @@ def push_pages(
             return service.requests(spec.model, delivery.winners_for(spec), spec.match, staging)
 
         jobs = {spec.model: partial(requests, spec) for spec in specs}
-        jobs |= {table: partial(tx.append, table, rows) for table, rows in delivery.set_aside.items()}
+        jobs |= delivery.quarantine_jobs(tx)
         done = run_together(tx.spark, jobs)
         receipts = service.send(union_all(done[spec.model] for spec in specs))
         report = tx.replace(RECEIPTS, receipts, refused="count_if(status >= 400)")

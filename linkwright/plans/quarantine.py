@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkwright.entities import SYNCED_MODELS, VERSION
 from linkwright.functions.expressions import one_of
@@ -12,6 +13,7 @@ from linkwright.sources.crm import all_records
 from linkwright.sources.csv_files import file_records, parse_files, skipped_files
 from linkwright.sources.pages import parse_pages, rejections
 from linkwright.sources.tables import Tables
+from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Warehouse
 
 SKIPPED_FILES = "skipped_files"
@@ -36,15 +38,23 @@ def quarantine_pages(warehouse: Warehouse, pages: DataFrame) -> int:
     return _set_aside(warehouse, REJECTED_PAGES, rejections(parse_pages(pages)))
 
 
+def screened_pages(warehouse: Warehouse, pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The pages parsed, and stored so, after those that cannot be used are set aside."""
+    parsed = parse_pages(pages, fields).withColumn("body", F.expr("if(records IS NULL, body, NULL)"))
+    parsed = Staging(warehouse.spark).keep(parsed)
+    _set_aside(warehouse, REJECTED_PAGES, rejections(parsed))
+    return parsed
+
+
 def screened_records(warehouse: Warehouse, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of the synced models' CSV files, after the files that cannot be used are set aside."""
-    parsed = parse_files(files.where(one_of("model", SYNCED_MODELS)), columns)
+    """The stored records of the synced models' CSV files, after the files that cannot be used are set aside."""
+    parsed = Staging(warehouse.spark).keep(parse_files(files.where(one_of("model", SYNCED_MODELS)), columns))
     _set_aside(warehouse, SKIPPED_FILES, skipped_files(parsed))
     return file_records(parsed)
 
 
 def _set_aside(warehouse: Warehouse, table: str, rows: DataFrame) -> int:
     tx = warehouse.begin()
-    count = tx.append(table, rows)
+    count = tx.append_once(table, rows)
     tx.commit("set_aside", {table: count})
     return count

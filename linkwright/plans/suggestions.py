@@ -14,7 +14,6 @@ share it, so the work is linear in the length of all names.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkwright.entities import VERSION
 from linkwright.functions.expressions import literal
@@ -35,8 +34,6 @@ SUGGESTIONS = "suggested_links"
 
 # A spelling is learned if it explains at least this many, and over half, of the pairs that hold its word.
 MIN_EXAMPLES = 2
-# Weaker guesses would only waste the time of whoever goes through them.
-MIN_SCORE = 0.02
 # A name makes up to some thirty signatures.
 _NAME_BYTES_PER_TASK = 4 << 20
 
@@ -52,10 +49,10 @@ def suggest_links(
     with Staging(warehouse.spark) as staging:
         labelled = staging.keep(lookup(accounts, known, ["external_id__c"]))
         is_example = f"linked_id IS NOT NULL AND {VERSION} < {literal(train_before)}"
-        train(warehouse, labelled.where(is_example), organisations, accounts.select("name"))
+        matches = train(warehouse, labelled.where(is_example), organisations, accounts.select("name"), staging)
 
         tx, others = warehouse.begin(), labelled.where(f"NOT ({is_example})")
-        rows = suggest(tx, others.select("id", "name", "linked_id")).selectExpr(
+        rows = _scored(tx, others.select("id", "name", "linked_id"), matches).selectExpr(
             "id AS crm_id",
             "linked_id IS NOT NULL AS linked",
             "suggested_id",
@@ -68,10 +65,13 @@ def suggest_links(
     return report
 
 
-def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame, crm_names: DataFrame) -> None:
+def train(
+    warehouse: Warehouse, examples: DataFrame, organisations: DataFrame, crm_names: DataFrame, staging: Staging
+) -> DataFrame:
     """Learn and store the model from examples of an account's `name`, its `linked_id` and that one's `app_name`.
 
     An organisation whose words are those of one of the `crm_names` is spoken for, and is not matched loosely.
+    Returns the best matches of those names, which must include the examples', so that none is respelled twice.
     """
     tx = warehouse.begin()
     holders = organisations.selectExpr("xxhash64(id) AS holder", "id")
@@ -80,26 +80,35 @@ def train(warehouse: Warehouse, examples: DataFrame, organisations: DataFrame, c
         NAME_HOLDERS: lambda: tx.replace(NAME_HOLDERS, aggregate(holders, ["holder"], suggested_id="min(id)")),
     }
     report = run_together(tx.spark, jobs)
-    spoken_for = _respell_distinct(crm_names, tx[SPELLINGS]).selectExpr(signature(Kind.WORDS, "bag")).distinct()
+    respelled = staging.keep(_respell_distinct(crm_names, tx[SPELLINGS]))
+    spoken_for = respelled.selectExpr(signature(Kind.WORDS, "bag")).distinct()
     held = _signatures(_respell(organisations.selectExpr("xxhash64(id) AS key", "name"), tx[SPELLINGS]), spoken_for)
     tx.replace(NAME_INDEX, aggregate(held, ["signature"], holders="count(*)", holder="min(key)"))
 
     answers = examples.selectExpr("xxhash64(name) AS key", "xxhash64(linked_id) AS right_holder")
-    tried = lookup(answers, _best_matches(tx, examples), ["key"], "inner")
+    matches = staging.keep(_best_matches(tx, respelled))
+    tried = lookup(answers, matches, ["key"], "inner")
     # Hits against those that picking blindly among the holders would give; smoothed for rare kinds.
     reliability = "least(1, (count_if(holder = right_holder) + 1) / (sum(1 / holders) + 2))"
     tx.replace(RELIABILITY, aggregate(tried, ["kind"], reliability=reliability))
     tx.commit("train_name_model", report)
+    return matches
 
 
 def suggest(model: Tables, names: DataFrame) -> DataFrame:
-    """Add the `suggested_id` for each row's `name` and its `score`; both are null without a likely match."""
+    """Add the `suggested_id` for each row's `name` and its `score`; both are null without any match.
+
+    A match that many organisations share has a low score, and it is for the caller to filter by that.
+    """
+    return _scored(model, names, _best_matches(model, _respell_distinct(names, model[SPELLINGS])))
+
+
+def _scored(model: Tables, names: DataFrame, matches: DataFrame) -> DataFrame:
     # The reliability table has one row per kind of signature.
-    matches = _best_matches(model, names).join(model[RELIABILITY].hint("broadcast"), "kind", "left")
-    scored = matches.selectExpr("*", "coalesce(reliability, 0.5) / holders AS score")
-    # The one organisation of the same name is always worth a look, whatever the examples said.
-    likely = scored.where(f"score >= {MIN_SCORE} OR (kind = {Kind.NAME} AND holders = 1)")
-    by_name = likely.join(model[NAME_HOLDERS], "holder").select("key", "suggested_id", "score")
+    rated = matches.join(model[RELIABILITY].hint("broadcast"), "kind", "left")
+    by_name = lookup(rated, model[NAME_HOLDERS], ["holder"], "inner", like=matches).selectExpr(
+        "key", "suggested_id", "coalesce(reliability, 0.5) / holders AS score"
+    )
     return lookup(names.selectExpr("*", "xxhash64(name) AS key"), by_name, ["key"]).drop("key")
 
 
@@ -151,16 +160,17 @@ def _signatures(respelled: DataFrame, other_side: DataFrame) -> DataFrame:
     Most names are among the `other_side`'s distinct signatures of kind `WORDS`, and need no looser ones.
     """
     same_words = signature(Kind.WORDS, "bag")
-    checked = respelled.join(other_side.toDF("known"), F.expr(f"known = {same_words}"), "left")
+    sought = respelled.selectExpr("*", f"{same_words} AS sought")
+    checked = lookup(sought, other_side.toDF("sought").selectExpr("sought", "sought AS known"), ["sought"])
     signatures = f"""CASE WHEN bag IS NULL THEN array(whole_name)
                           WHEN known IS NOT NULL THEN array(whole_name, known)
                           ELSE array(whole_name, {same_words}) || {loose_signatures("words", "bag")} END"""
     return checked.selectExpr("key", f"explode({signatures}) AS signature")
 
 
-def _best_matches(model: Tables, names: DataFrame) -> DataFrame:
+def _best_matches(model: Tables, respelled: DataFrame) -> DataFrame:
     """Per distinct name, hashed as `key`: its index row of the most telling kind, with the fewest holders."""
     index = model[NAME_INDEX].selectExpr("*", f"{kind_of('signature')} AS kind")
     known = index.where(f"kind = {Kind.WORDS}").select("signature")
-    found = lookup(_signatures(_respell_distinct(names, model[SPELLINGS]), known), index, ["signature"], "inner")
+    found = lookup(_signatures(respelled, known), index, ["signature"], "inner")
     return aggregate(found, ["key"], best="min(struct(kind, holders, holder))").select("key", "best.*")

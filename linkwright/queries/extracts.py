@@ -36,7 +36,7 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records changed between the stored marks and the run time. Returns the lookup."""
     tables, warehouse = open_trial(spark, data_dir, "sync_marks")
     landing = new_landing(spark)
-    return landing.read_lookup(run_extract(CrmTables(tables), warehouse, landing, Run(RUN_TIME))).drop(VERSION)
+    return landing.read_lookup(run_extract(CrmTables(tables), warehouse, landing, Run(RUN_TIME)))
 
 
 EXTRACT_INCREMENTAL_SQL = f"""

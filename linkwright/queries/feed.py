@@ -1,5 +1,7 @@
 """Keeping, summarising and sizing the change feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.audits import deliveries, estimates
@@ -9,7 +11,7 @@ from linkwright.queries.trial import MID_YEAR, RUN_TIME, open_trial
 from linkwright.sources.feed import latest_run, newest_versions
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.history import land_history, read_history
-from linkwright.storage.staging import Staging
+from linkwright.storage.staging import worked_out
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ ORDER BY last_modified DESC NULLS LAST, as_at DESC, id DESC NULLS LAST, name DES
 
 def run_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how much was read again and how many changes came too late for a scan from the mark."""
-    return deliveries.run_quality(_feed(spark, data_dir), Staging(spark))
+    return worked_out(spark, partial(deliveries.run_quality, _feed(spark, data_dir)))
 
 
 RUN_DELIVERY_QUALITY_SQL = """
@@ -117,7 +119,7 @@ WHERE change = 'added' OR old_id IS DISTINCT FROM new_id OR old_owner IS DISTINC
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application ids grouped by the CRM ids that tie them together, over chains of any length."""
-    return deliveries.tangles(_feed(spark, data_dir), Staging(spark))
+    return worked_out(spark, partial(deliveries.tangles, _feed(spark, data_dir)))
 
 
 IDENTITY_CLUSTERS_SQL = f"""

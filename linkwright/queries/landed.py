@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.entities import DOMAIN
-from linkwright.plans.quarantine import REJECTED_PAGES, quarantine_pages, screened_records
+from linkwright.plans.quarantine import REJECTED_PAGES, quarantine_pages, screened_pages, screened_records
 from linkwright.queries import sql_parts as sql
 from linkwright.queries.extracts import DETAILS
 from linkwright.queries.trial import open_trial
 from linkwright.sources.csv_files import file_checks
-from linkwright.sources.pages import RESULT_SET, page_records, parse_pages, result_set_checks
+from linkwright.sources.pages import RESULT_SET, page_records, result_set_checks
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.archive import OwnLanding, record_archiving
-from linkwright.storage.staging import new_folder
+from linkwright.storage.staging import Staging, new_folder
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,7 @@ FROM landed_files"""
 def flatten_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all data pages as flat rows under their landed names. Other pages are quarantined."""
     tables, warehouse = open_trial(spark, data_dir)
-    quarantine_pages(warehouse, tables["result_pages"])
-    records = page_records(parse_pages(tables["result_pages"], DOMAIN.fields), DOMAIN, DOMAIN.fields)
+    records = page_records(screened_pages(warehouse, tables["result_pages"], DOMAIN.fields), DOMAIN, DOMAIN.fields)
     return records.select(*RESULT_SET, "page_no", "model", "crm_id", "id", *DETAILS)
 
 
@@ -78,7 +77,7 @@ FROM page_records"""
 
 def check_result_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paged answer, whether all its pages and records were landed."""
-    return result_set_checks(ParquetTables(spark, data_dir)["result_pages"])
+    return result_set_checks(ParquetTables(spark, data_dir)["result_pages"], Staging(spark))
 
 
 CHECK_RESULT_SETS_SQL = f"""

@@ -1,5 +1,7 @@
 """Reports on the CRM's data and on the application's tables. None of them changes a target."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.audits import crm_quality, hierarchy, previews, stored_values, targets
@@ -9,7 +11,7 @@ from linkwright.plans.suggestions import SUGGESTIONS, suggest_links
 from linkwright.queries import sql_parts as sql
 from linkwright.queries.trial import MID_YEAR, RUN_TIME, open_trial
 from linkwright.sources.tables import ParquetTables
-from linkwright.storage.staging import Staging
+from linkwright.storage.staging import worked_out
 
 
 def null_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +238,8 @@ def check_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECK_RUN_STATS_SQL = f"""
 WITH entities(model, entity) AS (
     VALUES ('organisation', 'organisation'), ('domain', 'domainRelation'), ('orphan', 'orphanOrganisation')),
-runs AS (SELECT entity, as_at, count(*) AS delivered FROM change_feed JOIN entities USING (model) GROUP BY ALL)
+runs AS (
+    SELECT entity, as_at, count(*) FILTER (f.model = e.model) AS delivered FROM change_feed f, entities e GROUP BY ALL)
 SELECT r.entity, as_at, delivered, records AS recorded
 FROM runs r LEFT JOIN run_stats s ON s.entity = r.entity AND as_at_datetime = {sql.EPOCH_TEXT}
 WHERE records IS DISTINCT FROM delivered"""
@@ -244,7 +247,7 @@ WHERE records IS DISTINCT FROM delivered"""
 
 def domain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's top domain and depth, with broken chains and cycles exposed."""
-    return hierarchy.roots(ParquetTables(spark, data_dir)["crm_domains"], Staging(spark))
+    return worked_out(spark, partial(hierarchy.roots, ParquetTables(spark, data_dir)["crm_domains"]))
 
 
 DOMAIN_ROOTS_SQL = """
@@ -258,7 +261,7 @@ SELECT id AS crm_id, root_id, depth, coalesce(status, 'cycle') AS status FROM cr
 def inherit_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's owner, or that of its nearest ancestor if it has no valid one."""
     tables = ParquetTables(spark, data_dir)
-    return hierarchy.inherited_owners(tables["crm_domains"], tables["crm_accounts"], Staging(spark))
+    return worked_out(spark, partial(hierarchy.inherited_owners, tables["crm_domains"], tables["crm_accounts"]))
 
 
 INHERIT_ORGANISATION_SQL = """

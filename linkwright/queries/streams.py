@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from linkwright.functions.keys import is_filled
 from linkwright.operators.merge import SOURCE_VERSION
+from linkwright.plans.apply import backfill
 from linkwright.plans.identity import last_link_id
 from linkwright.plans.lookups import CONTENT_TYPES, LINKS, ContentTypes
 from linkwright.queries import sql_parts as sql
@@ -33,6 +35,25 @@ def stream_entity_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ENTITY_UPDATES_SQL = f"WITH {sql.OBJECTS} {sql.updated_objects(sql.newest('change_feed'), 'last_modified')}"
 
 
+def stream_with_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, with a full re-read of the CRM committed between two batches. The newest version wins."""
+    tables, warehouse = open_trial(spark, data_dir, *ENTITY_TABLES)
+    with Staging(spark) as staging:
+        feed = Replay(tables, "change_feed", staging)
+        job, arrivals = targets.entity_updates(feed.stream.where(is_filled("id"))), feed.arrivals()
+        next(arrivals, None)
+        job.drain(warehouse)
+        backfill(warehouse, tables)
+        for _ in arrivals:
+            job.drain(warehouse)
+    return _entities_with_version(warehouse, "last_modified", "timestamp")
+
+
+NEWEST_OF_FEED_AND_CRM_SQL = f"""
+WITH {sql.SINCE_FLOOR}, {sql.OBJECTS}, versions AS (SELECT * FROM change_feed UNION ALL BY NAME SELECT * FROM taken)
+{sql.updated_objects(sql.newest("versions WHERE id != ''"), "last_modified")}"""
+
+
 def stream_identity_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the identity table current from the feed. Returns it; added links have no `old_id`."""
     tables, warehouse = open_trial(spark, data_dir, LINKS)
@@ -104,7 +125,7 @@ def stream_land_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each change once, although overlapping runs and retries deliver it again."""
     tables, warehouse = open_trial(spark, data_dir)
     replay(tables, "change_feed", changes.distinct_changes, warehouse)
-    return warehouse.snapshot()[changes.LANDED_CHANGES]
+    return warehouse.snapshot()[changes.LANDED_CHANGES].drop("change_hash")
 
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT * EXCLUDE (as_at) FROM change_feed"

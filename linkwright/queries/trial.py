@@ -1,6 +1,7 @@
 """What the queries share: a fixed run time, so that results repeat, and fresh places to write to."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from linkwright.operators.frames import union_all
 from linkwright.plans.lookups import LINKS
 from linkwright.plans.setup import initialise
 from linkwright.sources.application import all_objects
-from linkwright.sources.tables import ParquetTables
+from linkwright.sources.tables import ParquetTables, Tables
+from linkwright.storage.database import Database, embedded_database
 from linkwright.storage.landing import Landing
 from linkwright.storage.staging import new_folder
 from linkwright.storage.warehouse import Warehouse
@@ -45,6 +47,18 @@ def open_trial(spark: SparkSession, data_dir: str, *cloned: str) -> tuple[Parque
     return tables, warehouse
 
 
+@contextmanager
+def trial_database(tables: ParquetTables, *names: str) -> Iterator[Database]:
+    """An embedded database that holds copies of some tables. Only this process sees it."""
+    with embedded_database(tables.spark) as database:
+        for name in names:
+            # Stored values need not keep to the lengths that the sync demands of new ones.
+            text = dict.fromkeys(("id", "crm_id") if name in ENTITY_TABLES else (), database.text_type())
+            types = {each: text.get(each, "CLOB") if kind == "string" else kind for each, kind in tables[name].dtypes}
+            database.load(name, tables[name], types, index=["id"])
+        yield database
+
+
 def new_landing(spark: SparkSession) -> Landing:
     return Landing(spark, new_folder(spark, "landing"))
 
@@ -67,8 +81,11 @@ def committed_links(warehouse: Warehouse, last_old_id: int) -> DataFrame:
 
 
 def committed_targets(warehouse: Warehouse, last_old_id: int) -> DataFrame:
+    return all_targets(warehouse.snapshot(), last_old_id)
+
+
+def all_targets(now: Tables, last_old_id: int) -> DataFrame:
     """The rows of all three targets in one layout."""
-    now = warehouse.snapshot()
     links = now[LINKS].selectExpr(
         "'identity' AS target", "object_id", "content_type_id", f"{old_link_id(last_old_id)} AS link_id", "crm_id"
     )

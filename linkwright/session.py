@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from itertools import batched
 from typing import TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -34,20 +34,20 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]])
     return {name: future.result() for name, future in running.items()}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the duration of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+def opened_with(
+    spark: SparkSession, settings: Mapping[str, object], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """What `read` opens under other settings, as a frame of `spark`, whose own settings stay as they are."""
+    aside, view = spark.newSession(), f"linkwright_{uuid4().hex}"
+    inherited = aside.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            aside.conf.set(name, value)
+    read(aside).createGlobalTempView(view)
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def in_tasks(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ from linkwright.entities import ALL_ENTITIES, EntitySpec
 from linkwright.functions.expressions import let, mapped
 from linkwright.functions.json_text import parse_whole
 from linkwright.operators.frames import aggregate, unnest
+from linkwright.storage.staging import Staging
 
 RESULT_SET = ["entity", "as_at"]
 
@@ -77,40 +78,50 @@ def rejections(parsed: DataFrame) -> DataFrame:
     )
 
 
-def result_sets(parsed: DataFrame, /, **totals: str) -> DataFrame:
-    """One row per result set, with its page and record counts, its `status` and any further `totals`.
+def result_sets(parsed: DataFrame) -> DataFrame:
+    """One row per result set, with its page and record counts and its `status`.
 
     The status is the first that applies of `bad_page`, `missing_page` (the numbers do not run from 1 up, or
     the last page links to another), `count_mismatch` (not as many records as announced) and `complete`.
     """
-    counted = aggregate(
-        parsed,
-        RESULT_SET,
-        pages="count(*)",
-        bad_pages="count_if(held IS NULL)",
-        total_size="min(if(held IS NULL, NULL, struct(page_no, total_size))).total_size",
-        records="coalesce(sum(held), 0)",
-        unbroken="min(page_no) = 1 AND max(page_no) = count(*) AND count(DISTINCT page_no) = count(*)",
-        goes_on="max_by(has_next, page_no)",
-        **totals,
-    )
-    return counted.selectExpr(
+    return summaries(add_tallies(page_tallies(parsed)))
+
+
+def page_tallies(parsed: DataFrame) -> DataFrame:
+    """Each page as a tally of its set. Tallies have a fixed size and can be added up in any order."""
+    return parsed.selectExpr(
         *RESULT_SET,
-        "pages",
-        "bad_pages",
-        "total_size",
-        "records",
-        """CASE WHEN bad_pages > 0 THEN 'bad_page'
-                WHEN goes_on OR NOT unbroken THEN 'missing_page'
-                WHEN total_size = records THEN 'complete'
-                ELSE 'count_mismatch' END AS status""",
-        *totals,
+        "1L AS pages",
+        "bigint(held IS NULL) AS bad_pages",
+        "bigint(coalesce(held, 0)) AS records",
+        "if(held IS NULL, NULL, struct(page_no, total_size)) AS opening",
+        "struct(page_no, has_next) AS ending",
+        f"{_link('page_no - 1L')} ^ {_link('page_no')} AS chain",
     )
 
 
-def result_set_checks(pages: DataFrame) -> DataFrame:
+def add_tallies(tallies: DataFrame, /, **totals: str) -> DataFrame:
+    """One tally per result set, with its `status` and any further `totals`."""
+    sums = {name: f"sum({name})" for name in ("pages", "bad_pages", "records")}
+    ends = {"opening": "min(opening)", "ending": "max(ending)", "chain": "bit_xor(chain)"}
+    # The links between neighbouring pages cancel, so n pages leave just these two only if they are 1 to n.
+    unbroken = f"chain = {_link('0')} ^ {_link('pages')}"
+    return aggregate(tallies, RESULT_SET, **sums, **ends, **totals).selectExpr(
+        "*",
+        f"""CASE WHEN bad_pages > 0 THEN 'bad_page'
+                 WHEN ending.has_next OR NOT ({unbroken}) THEN 'missing_page'
+                 WHEN opening.total_size = records THEN 'complete'
+                 ELSE 'count_mismatch' END AS status""",
+    )
+
+
+def summaries(tallies: DataFrame) -> DataFrame:
+    return tallies.select(*RESULT_SET, "pages", "bad_pages", "opening.total_size", "records", "status")
+
+
+def result_set_checks(pages: DataFrame, staging: Staging) -> DataFrame:
     """`result_sets` with each set's number of `distinct_ids`, which shows whether records were repeated."""
-    parsed = parse_pages(pages)
+    parsed = staging.keep(parse_pages(pages).drop("file_name", "body"))
     ids = aggregate(unnest(parsed, "records", RESULT_SET), RESULT_SET, ids="count(DISTINCT Id)")
     return (
         result_sets(parsed)
@@ -119,3 +130,7 @@ def result_set_checks(pages: DataFrame) -> DataFrame:
             *RESULT_SET, "pages", "bad_pages", "total_size", "records", "coalesce(ids, 0) AS distinct_ids", "status"
         )
     )
+
+
+def _link(page_no: str) -> str:
+    return f"xxhash64(bigint({page_no}))"

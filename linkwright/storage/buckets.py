@@ -6,6 +6,7 @@ as it takes to write or open it. Dropping an external table leaves its files alo
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,19 @@ def write_buckets(rows: DataFrame, folder: str, key: Sequence[str], buckets: int
 
 
 def read_buckets(
-    spark: SparkSession, folder: str, layout: StructType, key: Sequence[str], buckets: int
+    spark: SparkSession, folders: Sequence[str], layout: StructType, key: Sequence[str], buckets: int
 ) -> DataFrame:
+    """Sibling folders that are bucketed alike, as one scan.
+
+    A union of their scans would not do: Spark 4.1 plans it as bucketed, but runs it as a concatenation.
+    """
+    parent, names = dirname(folders[0]), ",".join(map(basename, folders))
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout)
     with _passing_name(spark) as name:
         spark.sql(
             f"""CREATE TABLE {name} ({columns}) USING parquet
                 CLUSTERED BY ({quoted(*key)}) SORTED BY ({quoted(*key)}) INTO {buckets} BUCKETS
-                LOCATION {literal(folder)}"""
+                LOCATION {literal(parent + "/{" + names + "}")}"""
         )
         return spark.table(name)
 

@@ -4,16 +4,19 @@ The folders are `history/attempt=<id>/kind=<model>/run=<time>` in a warehouse, a
 the attempt that holds each run. A repeated run so replaces all its folders in one commit, and no others.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkwright.functions.expressions import literal
 from linkwright.functions.times import file_stamp
-from linkwright.operators.joins import lookup
+from linkwright.operators.frames import literal_rows
+from linkwright.operators.joins import lookup, task_count
 from linkwright.schemas import SCHEMAS
-from linkwright.session import run_together, settings
+from linkwright.session import opened_with, run_together
 from linkwright.storage.staging import table_writer
 from linkwright.storage.warehouse import Warehouse
 
@@ -22,14 +25,16 @@ HISTORY_RUNS = "history_runs"
 # Folder names are made from the model and run time, but the files keep both: a name cannot tell empty text
 # from null, and Spark would write and read a time in it by the session's zone.
 _FOLDERS = {"kind": "if(length(url_encode(model)) <= 200, url_encode(model), md5(model))", "run": file_stamp("as_at")}
+_BYTES_PER_TASK = 64 << 20
 
 
 def land_history(warehouse: Warehouse, changes: DataFrame) -> None:
     """Write one folder per model and run time, in place of any that those runs had before."""
     tx = warehouse.begin()
     attempt = f"{tx.version + 1:08d}-{uuid4().hex}"
-    # Rebalancing gives a small run one file and spreads an outsized run over many tasks.
-    balanced = changes.hint("rebalance", "model", "as_at")
+    # Ranges give a small run one file and spread an outsized run over many tasks.
+    tasks = task_count(changes, _BYTES_PER_TASK)
+    balanced = changes.repartitionByRange(tasks, "as_at", "model", F.xxhash64(*changes.columns))
     named = balanced.selectExpr("*", *[f"{value} AS {name}" for name, value in _FOLDERS.items()])
     runs = changes.select("as_at").distinct().selectExpr(f"{_FOLDERS['run']} AS run", f"'{attempt}' AS attempt")
     folder = f"{warehouse.folder}/history/attempt={attempt}"
@@ -37,19 +42,42 @@ def land_history(warehouse: Warehouse, changes: DataFrame) -> None:
         "folders": lambda: table_writer(named).partitionBy(*_FOLDERS).parquet(folder),
         "runs": lambda: tx.upsert(HISTORY_RUNS, runs, ["run"]),
     }
-    # Small runs cost by the file, not by the byte, so they should not all be left to one task.
-    with settings(tx.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        tx.commit("land_history", run_together(tx.spark, jobs)["runs"])
+    tx.commit("land_history", run_together(tx.spark, jobs)["runs"])
 
 
 def read_history(warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
-    """All landed changes, or one run's, for which only its own files are read."""
-    spark, runs = warehouse.spark, warehouse.snapshot()[HISTORY_RUNS]
-    layout = f"{SCHEMAS['change_feed']}, attempt string, kind string, run string"
-    # Left alone, Spark lists every small folder in a task of its own.
-    tasks = spark.sparkContext.defaultParallelism
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        changes = spark.read.schema(layout).parquet(f"{warehouse.folder}/history")
+    """All landed changes, or one run's. Only the attempts that hold them are listed."""
+    runs, below = warehouse.snapshot()[HISTORY_RUNS], ""
     if run_time is not None:
-        changes = changes.where(f"run = {file_stamp(literal(run_time))}")
-    return lookup(changes, runs, ["run", "attempt"], "left_semi").drop("attempt", *_FOLDERS)
+        stamp = f"{run_time.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+        runs, below = runs.where(f"run = '{stamp}'"), f"/kind=*/run={stamp}"
+    attempts = [f"attempt={row.attempt}{below}" for row in runs.select("attempt").distinct().collect()]
+    changes = lookup(_open(warehouse, attempts), runs, ["run", "attempt"], "left_semi")
+    return changes.drop("attempt", "file", *_FOLDERS)
+
+
+def superseded_history(warehouse: Warehouse) -> list[str]:
+    """The folders of runs that a later attempt has replaced, or whose attempt failed, for clearing by hand."""
+    now = warehouse.snapshot()
+    if HISTORY_RUNS not in now:
+        return []
+    # An attempt that is numbered beyond the last commit may still be running.
+    ended = _open(warehouse, [""]).where(f"bigint(left(attempt, 8)) <= {now.version}")
+    folders = ended.selectExpr("run", "attempt", "regexp_replace(file, '/[^/]*$', '') AS folder").distinct()
+    unlisted = folders.join(now[HISTORY_RUNS], ["run", "attempt"], "left_anti")
+    return sorted(unquote(row.folder) for row in unlisted.collect())
+
+
+def _open(warehouse: Warehouse, parts: Sequence[str]) -> DataFrame:
+    """The rows below some folders of the history, each with its `file`."""
+    root, layout = f"{warehouse.folder}/history", f"{SCHEMAS['change_feed']}, attempt string, kind string, run string"
+    if not parts:
+        return literal_rows(warehouse.spark, [], f"{layout}, file string")
+
+    def read(session: SparkSession) -> DataFrame:
+        rows = session.read.schema(layout).option("basePath", root).parquet(*(f"{root}/{part}" for part in parts))
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    # Left alone, Spark lists every small folder in a task of its own.
+    tasks = warehouse.spark.sparkContext.defaultParallelism
+    return opened_with(warehouse.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}, read)

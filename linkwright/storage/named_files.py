@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame
 from linkwright.session import in_tasks
 from linkwright.storage.location import Location
 
-_UNSAFE = re.compile(r"\A\.|[%/\\\x00-\x1f]")
+_UNSTORABLE = re.compile(r"\.{0,2}|.*[/\x00].*|renamed-[0-9a-f]{64}", re.DOTALL)
 _MAX_NAME_BYTES = 255
 
 
 def safe_name(name: str) -> str:
-    """The name itself, unless it could leave its folder or cannot be stored; different names stay apart."""
-    escaped = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name)
-    if 0 < len(escaped.encode()) <= _MAX_NAME_BYTES:
-        return escaped
-    return "%-" + hashlib.sha256(name.encode()).hexdigest()
+    """The name itself if a file can have it. Any other gets a stand-in, and different names stay apart."""
+    if len(name.encode()) <= _MAX_NAME_BYTES and not _UNSTORABLE.fullmatch(name):
+        return name
+    return "renamed-" + hashlib.sha256(name.encode()).hexdigest()
 
 
 class Folder:

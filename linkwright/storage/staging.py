@@ -86,3 +86,9 @@ class Staging:
 
     def new_path(self) -> str:
         return f"{self._folder}/{uuid4().hex}"
+
+
+def worked_out(spark: SparkSession, compute: Callable[[Staging], DataFrame]) -> DataFrame:
+    """Store the result of work that needs a staging folder, and remove everything else that it staged."""
+    with Staging(spark) as scratch:
+        return Staging(spark).keep(compute(scratch))

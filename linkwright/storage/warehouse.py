@@ -5,35 +5,34 @@ record that says which folders make up each table. Readers see all of a commit o
 stream positions move with the data they describe, and undoing a load is one more record. No committed
 file is ever changed or removed.
 
-A small change to a large table is written as a patch: only the touched rows, which readers lay over the
-rest. When the patch is no longer small, the next change writes the table whole again. A large table is
-then bucketed by its key, so that later changes and patches are joined to it without shuffling it.
+A small change to a large table writes only the touched rows, as a patch. When the patches add up, the next
+change writes the table whole again. Rows, notes and counts are the same either way.
 """
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from copy import deepcopy
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkwright.functions.expressions import quoted
 from linkwright.marks import Marks, iso
-from linkwright.operators.frames import literal_rows, union_all
 from linkwright.operators.joins import estimated_bytes, fits_broadcast
-from linkwright.operators.merge import MERGE_TOTALS, MergeCounts, MergeRule, merge
-from linkwright.storage.buckets import read_buckets, write_buckets
+from linkwright.operators.merge import ACTION, KEPT, MERGE_TOTALS, MergeCounts, MergeRule, merge
 from linkwright.storage.location import Location
-from linkwright.storage.staging import table_writer, write_counting
+from linkwright.storage.staging import write_counting
+from linkwright.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
 Change = Callable[[DataFrame], DataFrame]
 
 MAX_PATCH_SHARE = 0.2
-MAX_FOLDERS = 32
+MAX_FOLDERS = 16
 BUCKET_BYTES = 128 << 20
 # A table that fills fewer buckets is shuffled in no time.
 MIN_BUCKETS = 8
@@ -43,21 +42,7 @@ _RECORD = "commit.json"
 
 
 class CommitConflict(RuntimeError):
-    """Another job has changed what this one used. Nothing of this one is visible; run it again."""
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """The rows in `folders`, except that the rows in `patch` replace those with the same `key`.
-
-    With `buckets`, there is one folder, bucketed by `key`.
-    """
-
-    schema: dict
-    folders: list[str]
-    patch: str | None = None
-    key: list[str] | None = None
-    buckets: int | None = None
+    """Another job has committed since this one began. Nothing of this one is visible; run it again."""
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -89,7 +74,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     @property
     def folders(self) -> set[str]:
-        return {folder for table in self.tables.values() for folder in (*table.folders, table.patch) if folder}
+        return {folder for table in self.tables.values() for folder in (*table.folders, *table.patches)}
 
     def stored(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -100,44 +85,27 @@ class Snapshot(Mapping[str, DataFrame]):
         """A table's rows.
 
         Columns whose name starts with `_`, such as a merge's action, are notes on the table's last change.
-        They are left out unless asked for, and are null on rows that the change did not write.
+        They are left out unless asked for, and are null on rows that the change did not touch.
         """
-        table = self.stored(name)
-        base = self._scan(table, table.folders, notes and not table.patch)
-        return self._overlay(table, base, notes)
-
-    def _scan(self, table: StoredTable, folders: Sequence[str], notes: bool = False) -> DataFrame:
-        fields = [field for field in table.schema["fields"] if notes or not field["name"].startswith("_")]
-        layout = StructType.fromJson({"fields": fields})
-        if not folders:
-            return literal_rows(self.spark, [], layout.simpleString())
-        if table.buckets and folders == table.folders:
-            return read_buckets(self.spark, folders[0], layout, table.key, table.buckets)
-        return self.spark.read.schema(layout).parquet(*folders)
-
-    def _overlay(self, table: StoredTable, base: DataFrame, notes: bool = False) -> DataFrame:
-        if not table.patch:
-            return base
-        patch = self._scan(table, [table.patch], notes)
-        unpatched = base.join(patch, table.key, "left_anti")
-        return union_all([patch, unpatched])
+        return self.stored(name).rows(self.spark, notes)
+
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows with the given keys. No others are shuffled if the keys are few or it is bucketed."""
+        wanted = keys.distinct()
+        return self.stored(name).rows(
+            self.spark, keep=lambda rows: rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+        )
 
 
 class Transaction(Snapshot):
     """Changes on top of a snapshot. They are written at once, but only this object sees them until `commit`.
 
-    Different tables may be changed from different threads, or by different jobs at the same time.
+    Different tables may be changed from different threads.
     """
 
     def __init__(self, spark: SparkSession, root: Location, record: Mapping) -> None:
         super().__init__(spark, record)
         self._root = root
-        self._start = Snapshot(spark, deepcopy(record))
-        self._read: set[str] = set()
-
-    def read(self, name: str, notes: bool = False) -> DataFrame:
-        self._read.add(name)
-        return super().read(name, notes)
 
     def set_marks(self, marks: Marks) -> None:
         self.state["marks"] = dict(marks.times)
@@ -147,121 +115,122 @@ class Transaction(Snapshot):
         self.tables.setdefault(name, StoredTable(schema.jsonValue(), list(folders)))
 
     def replace(self, name: str, rows: DataFrame, /, **totals: str) -> dict[str, int]:
-        """Give a table new content. Returns the number of `rows` and the `totals` over them."""
-        folder, counts = self._write(name, rows, totals)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder])
-        return counts
+        """Give a table new content, in the buckets that it has. Returns the number of `rows` and the `totals`."""
+        old = self.tables.get(name)
+        has_key = old and set(old.key or ()) <= set(rows.columns)
+        return self._replace(name, old if has_key else StoredTable({}), rows, totals)
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows and return their number. In a table that is also updated by key, their keys must be new."""
-        self.create(name, rows.schema)
+    def append(self, name: str, rows: DataFrame, key: list[str] | None = None) -> int:
+        """Add rows and return their number. In a table that is also updated by key, their keys must be new.
+
+        With the `key` by which its rows are looked up, the table is bucketed anew each time it has doubled.
+        """
+        count = self._add(name, rows)["rows"]
         table = self.tables[name]
-        folder, counts = self._write(name, rows, {})
-        if counts["rows"]:
-            fields = {field["name"]: field for field in (*table.schema["fields"], *_fields(rows))}
-            schema = {"fields": list(fields.values())}
-            grown = replace(table, schema=schema, folders=[*table.folders, folder], buckets=None)
-            self.tables[name] = self._combine_small_folders(name, grown)
+        if key and ((layout := _layout_for(self[name], key)).buckets or 0) > (table.buckets or 0):
+            self._replace(name, layout, self[name], {})
+        elif len(loose := [each for each in table.folders if each not in table.runs.values()]) > MAX_FOLDERS:
+            small = sorted(loose, key=lambda each: estimated_bytes(table.scan(self.spark, [each])))[: MAX_FOLDERS // 2]
+            combined, _ = self._write(name, table, table.scan(self.spark, small), {})
+            self.tables[name] = replace(table, folders=[*(each for each in table.folders if each not in small), combined])
+        return count
+
+    def append_once(self, name: str, rows: DataFrame, run: str | None = None) -> int:
+        """Add rows in place of those that the same `run` added before. Without one, the rows identify it."""
+        counts = self._add(name, rows, digest=f"sum(CAST(xxhash64({quoted(*rows.columns)}) AS decimal(28)))")
+        table, run = self.tables[name], run or str(counts["digest"])
+        runs = {each: folder for each, folder in table.runs.items() if each != run}
+        folders = [folder for folder in table.folders if folder != table.runs.get(run)]
+        self.tables[name] = replace(table, folders=folders, runs=runs | {run: folders[-1]} if counts["rows"] else runs)
         return counts["rows"]
 
     def update(self, name: str, keys: DataFrame, change: Change, /, **totals: str) -> dict[str, int]:
         """Pass a table through `change`, which alters or adds rows with the given `keys` and drops none.
 
-        If the keys are few, `change` gets only their rows and the earlier patch: the table is scanned once
-        but neither shuffled nor rewritten. `totals` are taken over what `change` returns.
+        If the keys are few, `change` gets only their rows, and only those are written. So other rows must come
+        out as they went in, with null notes, and must add nothing to the `totals`.
         """
         table = self.stored(name)
-        base = self._scan(table, table.folders)
-        if not self._patch_pays(table, base, keys):
-            return self._rewrite(name, base, keys.columns, change, totals)
-        touched = base.join(keys.distinct(), keys.columns, "left_semi").select(*base.columns)
-        rows = change(self._overlay(table, touched))
-        folder, counts = self._write(name, rows, totals)
-        self.tables[name] = replace(table, schema=rows.schema.jsonValue(), patch=folder, key=keys.columns)
-        return counts
+        if self._patch_pays(table, keys):
+            if len(table.patches) >= MAX_FOLDERS:
+                combined, _ = self._write(name, table, table.patched_rows(self.spark, table.patches), {})
+                table = self.tables[name] = replace(table, patches=[combined])
+            rows = change(self.matching(name, keys))
+            patch, counts = self._write(name, table, rows, totals)
+            patches = [*table.patches, patch]
+            self.tables[name] = replace(table, schema=rows.schema.jsonValue(), patches=patches, key=keys.columns)
+        else:
+            stored = self[name]
+            layout = _layout_for(stored, keys.columns)
+            counts = self._replace(name, layout, change(layout.in_buckets(stored)), totals)
+        return {total: counts[total] for total in totals}
 
     def merge(self, name: str, source: DataFrame, rule: MergeRule) -> MergeCounts:
         """Update a table by key; see `MergeRule`."""
+
+        def change(rows: DataFrame) -> DataFrame:
+            return merge(rows, source, rule).withColumn(ACTION, F.nullif(ACTION, F.lit(KEPT)))
+
         if rule.reset or not rule.unique_target:
-            counts = self.replace(name, merge(self[name], source, rule), **MERGE_TOTALS)
+            counts = self.replace(name, change(self[name]), **MERGE_TOTALS)
         else:
-            keys = source.select(*rule.match)
-            counts = self.update(name, keys, lambda rows: merge(rows, source, rule), **MERGE_TOTALS)
+            counts = self.update(name, source.select(*rule.match), change, **MERGE_TOTALS)
         return MergeCounts(**{total: counts[total] for total in MERGE_TOTALS})
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> MergeCounts:
         """Store rows that are unique by `key`, in place of any with the same key. The table may be new."""
-        if name not in self or not (self.tables[name].folders or self.tables[name].patch):
+        if name not in self or not (self.tables[name].folders or self.tables[name].patches):
             return MergeCounts(updated=0, changed=0, inserted=self.replace(name, rows)["rows"])
         values = [column for column in rows.columns if column not in key]
         return self.merge(name, rows, MergeRule(key, values, insert=True, unique_source=True))
 
     def commit(self, job: str, report: object = None) -> int:
         """Publish all changes in one step, with the job's report, and return the new version."""
-        while True:
-            version = self.version + 1
-            about = {"version": version, "job": job, "committed_at": iso(datetime.now(UTC)), "report": report}
-            record = {**about, "state": self.state, "tables": self.tables}
-            if self._root.publish_json(_commit_folder(version), _RECORD, record):
-                break
-            self._take_in(Snapshot(self.spark, _read_record(self._root)))
+        version = self.version + 1
+        about = {"version": version, "job": job, "committed_at": iso(datetime.now(UTC)), "report": report}
+        record = {**about, "state": self.state, "tables": self.tables}
+        if not self._root.publish_json(_commit_folder(version), _RECORD, record):
+            raise CommitConflict(f"another job has committed version {version}")
         logger.info("%s committed version %d: %s", job, version, report)
-        self.version, self._start.tables, self._start.state = version, dict(self.tables), deepcopy(self.state)
-        self._read.clear()
+        self.version = version
         return version
 
-    def _take_in(self, latest: Snapshot) -> None:
-        """Go on from what other jobs have committed meanwhile, unless they changed what this one used."""
-        self.tables = _combine_changes(self._start.tables, self.tables, latest.tables, self._read)
-        self.state = _combine_changes(self._start.state, self.state, latest.state, set())
-        self.version, self._start = latest.version, latest
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self._root.uri}/tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
-
-    def _write(self, name: str, rows: DataFrame, totals: Mapping[str, str]) -> tuple[str, dict[str, int]]:
-        folder = self._new_folder(name)
-        return folder, write_counting(rows, lambda seen: table_writer(seen).parquet(folder), **totals)
-
-    def _rewrite(
-        self, name: str, base: DataFrame, key: list[str], change: Change, totals: Mapping[str, str]
-    ) -> dict[str, int]:
-        stored = self._overlay(self.tables[name], base)
-        # A power of two, so that the number seldom changes as the table grows.
-        buckets = min(MAX_BUCKETS, 1 << (estimated_bytes(stored) // BUCKET_BYTES).bit_length())
-        if buckets < MIN_BUCKETS:
-            return self.replace(name, change(stored), **totals)
-        # Spark skips either shuffle where the rows are partitioned that way already.
-        rows = change(stored.repartition(buckets, *key)).repartition(buckets, *key)
-        folder = self._new_folder(name)
-        counts = write_counting(rows, lambda seen: write_buckets(seen, folder, key, buckets), **totals)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], key=key, buckets=buckets)
+    def _write(
+        self, name: str, layout: StoredTable, rows: DataFrame, totals: Mapping[str, str]
+    ) -> tuple[str, dict[str, int]]:
+        folder = f"{self._root.uri}/tables/{name}/{self.version + 1:08d}-{uuid4().hex}"
+        return folder, write_counting(layout.in_buckets(rows), lambda seen: layout.write(seen, folder), **totals)
+
+    def _replace(self, name: str, layout: StoredTable, rows: DataFrame, totals: Mapping[str, str]) -> dict[str, int]:
+        folder, counts = self._write(name, layout, rows, totals)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], key=layout.key, buckets=layout.buckets)
+        return counts
+
+    def _add(self, name: str, rows: DataFrame, /, **totals: str) -> dict[str, int]:
+        self.create(name, rows.schema)
+        table = self.tables[name]
+        folder, counts = self._write(name, table, rows, totals)
+        if counts["rows"]:
+            fields = {each["name"]: each for each in (*table.schema["fields"], *rows.schema.jsonValue()["fields"])}
+            self.tables[name] = replace(table, schema={"fields": [*fields.values()]}, folders=[*table.folders, folder])
         return counts
 
-    def _patch_pays(self, table: StoredTable, base: DataFrame, keys: DataFrame) -> bool:
-        """Whether the table is large, the patch would stay small, and reading both would need no shuffle."""
-        if fits_broadcast(base) or (table.key and table.key != keys.columns):
+    def _patch_pays(self, table: StoredTable, keys: DataFrame) -> bool:
+        """Whether the table is large, its patches would stay small, and reading them would not shuffle it."""
+        base = table.scan(self.spark, table.folders)
+        if not table.folders or fits_broadcast(base) or (table.key and table.key != keys.columns):
             return False
-        if table.patch:
-            keys = keys.union(self._scan(table, [table.patch]).select(*table.key))
+        if table.patches:
+            keys = keys.union(table.scan(self.spark, table.patches).select(*table.key))
         few = estimated_bytes(keys) <= MAX_PATCH_SHARE * estimated_bytes(base.select(*keys.columns))
         return few and (table.buckets is not None or fits_broadcast(keys))
 
-    def _combine_small_folders(self, name: str, table: StoredTable) -> StoredTable:
-        """Keep the list of folders short, however many batches a stream appends."""
-        if len(table.folders) <= MAX_FOLDERS:
-            return table
-        by_size = sorted(table.folders, key=lambda folder: estimated_bytes(self._scan(table, [folder])))
-        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        combined, _ = self._write(name, self._scan(table, small), {})
-        return replace(table, folders=[*large, combined])
-
 
 class Warehouse:
     """A folder of tables and their commit records.
 
-    Competing commits are told apart by an atomic rename, as HDFS and POSIX file systems have it. On an object
-    store without one, let only one job write at a time.
+    Of two jobs that write at the same time, the second to commit fails. They are told apart by an atomic rename,
+    as HDFS and POSIX file systems have it. On an object store without one, let only one job write at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -300,6 +269,12 @@ class Warehouse:
         return sorted(folder for folder in older - needed if folder.startswith(f"{self.folder}/tables/"))
 
 
+def _layout_for(rows: DataFrame, key: list[str]) -> StoredTable:
+    """Buckets for the rows' size, if any. Their number is a power of two, so it seldom changes as a table grows."""
+    buckets = min(MAX_BUCKETS, 1 << (estimated_bytes(rows) // BUCKET_BYTES).bit_length())
+    return StoredTable({}, key=key, buckets=buckets) if buckets >= MIN_BUCKETS else StoredTable({})
+
+
 def _commit_folder(version: int) -> str:
     return f"commits/{version:012d}"
 
@@ -312,17 +287,3 @@ def _read_record(root: Location, version: int | None = None) -> dict:
     if version == 0:
         return {"version": 0, "state": {}, "tables": {}}
     return root.read_json(f"{_commit_folder(version)}/{_RECORD}")
-
-
-def _combine_changes(start: dict, ours: dict, theirs: dict, read: set[str]) -> dict:
-    we_changed, they_changed = (
-        {name for name in start | side if start.get(name) != side.get(name)} for side in (ours, theirs)
-    )
-    if contested := they_changed & (we_changed | read):
-        raise CommitConflict(f"another job has changed {sorted(contested)}")
-    kept = {name: value for name, value in theirs.items() if name not in we_changed}
-    return kept | {name: value for name, value in ours.items() if name in we_changed}
-
-
-def _fields(rows: DataFrame) -> list[dict]:
-    return rows.schema.jsonValue()["fields"]

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from linkwright.entities import ALL_ENTITIES, EntitySpec
-from linkwright.functions.expressions import mapped
+from linkwright.functions.expressions import literal, mapped
 from linkwright.functions.times import from_file_stamp
 from linkwright.schemas import SCHEMAS
+from linkwright.storage.landing import ARCHIVE, LOOKUP_FILE
+from linkwright.storage.location import Location
 
-_EXTRACT_NAME = r"\Achanges-(\w+)"
+_EXTRACT_NAME = r"(?:\A|/)changes-(\w+)[^/]*\z"
+_EXTRACT_FOLDER = r"([^/]+/changes-\w+\.csv)/[^/]+\z"
 _PAGE_NAME = r"\Achanges-(\w+)-(\d{8}T\d{12})\.(\d{1,9})\.json\z"
 
 
@@ -22,9 +25,18 @@ def watch_table(spark: SparkSession, folder: str, table: str, batch_bytes: int |
 def watch_extracts(
     spark: SparkSession, folder: str, batch_bytes: int | None = None, specs: Sequence[EntitySpec] = ALL_ENTITIES
 ) -> DataFrame:
-    """Files named `changes-<entity>...csv` as `landed_files`. Those of other entities count as unlisted."""
+    """Extracts named `changes-<entity>...csv` as `landed_files`. Other CSV files count as unlisted.
+
+    An extract is one file, or a folder of parts as `Landing` writes it. Parts go by the name of their run and
+    extract, so later runs sort later. A landing folder's lookups and its archive are passed over.
+    """
+    archive = Location(spark, folder).path(ARCHIVE).toUri().getRawPath()
+    files = _whole_files(spark, folder, "*.csv", batch_bytes).where(
+        f"NOT contains(path, {literal(f'{archive}/')}) AND NOT endswith(path, '/{LOOKUP_FILE}/' || file_name)"
+    )
+    name = f"coalesce(nullif(regexp_extract(path, r'{_EXTRACT_FOLDER}'), ''), file_name)"
     model = mapped(f"regexp_extract(file_name, r'{_EXTRACT_NAME}')", {spec.entity: spec.model for spec in specs})
-    return _whole_files(spark, folder, "*.csv", batch_bytes).selectExpr("file_name", f"{model} AS model", "body")
+    return files.selectExpr(f"{name} AS file_name", "body").selectExpr("file_name", f"{model} AS model", "body")
 
 
 def watch_pages(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -38,7 +50,7 @@ def watch_pages(spark: SparkSession, folder: str, batch_bytes: int | None = None
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str, batch_bytes: int | None) -> DataFrame:
     texts = _reader(spark, batch_bytes).text(folder, wholetext=True, pathGlobFilter=pattern)
-    return texts.selectExpr("_metadata.file_name AS file_name", "value AS body")
+    return texts.selectExpr("_metadata.file_name AS file_name", "_metadata.file_path AS path", "value AS body")
 
 
 def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:

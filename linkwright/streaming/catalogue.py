@@ -1,9 +1,11 @@
 """The streaming jobs that the command line offers: the layout of each one's input, and how to set it up."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from linkwright.entities import VERSION
 from linkwright.plans.lookups import CONTENT_TYPES, ContentTypes
 from linkwright.sources.tables import Tables
 from linkwright.storage.warehouse import Warehouse
@@ -35,7 +37,7 @@ def _orphans(stream: DataFrame, warehouse: Warehouse, crm: OpenCrm) -> StreamJob
 STREAMS: dict[str, tuple[str, SetUp]] = {
     "entity_updates": ("change_feed", _plain(targets.entity_updates)),
     "identity_updates": ("change_feed", _identity_updates),
-    "file_updates": ("landed_files", _plain(targets.file_updates)),
+    "file_updates": ("landed_files", _plain(partial(targets.file_updates, within_file=[VERSION]))),
     "complete_answers": ("result_pages", _plain(result_sets.complete_answers)),
     "distinct_changes": ("change_feed", _plain(changes.distinct_changes)),
     "live_statistics": ("change_feed", _plain(changes.live_statistics)),

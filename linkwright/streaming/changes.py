@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from linkwright.entities import DOMAIN, VERSION
-from linkwright.functions.expressions import literal
+from linkwright.functions.expressions import literal, quoted
 from linkwright.functions.keys import OBJECT_KEY
-from linkwright.operators.frames import aggregate, time_of, winners
-from linkwright.operators.joins import fits_broadcast, narrow
+from linkwright.operators.frames import aggregate, winners
 from linkwright.sources.crm import with_parent
 from linkwright.sources.feed import CHANGE
 from linkwright.storage.warehouse import Transaction
@@ -21,41 +20,38 @@ OWNED_CHANGES = "domain_changes"
 def distinct_changes(feed: DataFrame) -> StreamJob:
     """Append each change to `landed_changes` once, however often and however late it is delivered again.
 
-    The table is its own memory. `dropDuplicates` would keep a second copy of it as state for ever, and would
-    send all copies of one change to a single task.
+    The table is its own memory, looked up by `change_hash` and bucketed by it once it is large. `dropDuplicates`
+    would keep a second copy of it as state for ever, and would send all copies of one change to a single task.
     """
-    changes = feed.select(*CHANGE)
+    key = ["change_hash"]
+    changes = feed.selectExpr(*CHANGE, f"xxhash64({quoted(*CHANGE)}) AS change_hash")
 
     def append(tx: Transaction, batch: DataFrame) -> int:
-        landed = tx[LANDED_CHANGES]
-        if not fits_broadcast(landed):
-            # A repeat has its original's time and record, so the scan can pass over older files.
-            recent = landed.where(f"{VERSION} IS NULL OR {VERSION} >= {time_of(batch, f'min({VERSION})')}")
-            landed = narrow(recent, batch.select("crm_id"))
-        copies = batch.selectExpr("*", "false AS landed").union(landed.selectExpr(*CHANGE, "true"))
-        unseen = aggregate(copies, CHANGE, landed="max(landed)").where("NOT landed")
-        return tx.append(LANDED_CHANGES, unseen.drop("landed"))
+        landed = tx.matching(LANDED_CHANGES, batch.select(*key))
+        copies = batch.selectExpr("*", "false AS landed").union(landed.selectExpr(*batch.columns, "true"))
+        unseen = aggregate(copies, batch.columns, landed="max(landed)").where("NOT landed")
+        return tx.append(LANDED_CHANGES, unseen.drop("landed"), key)
 
     return StreamJob("distinct_changes", changes, [append], {LANDED_CHANGES: changes.schema})
 
 
-def live_statistics(feed: DataFrame, state_partitions: int = 4) -> StreamJob:
+def live_statistics(feed: DataFrame) -> StreamJob:
     """Keep `live_run_stats` current: counts and the span of change times per run and model.
 
-    Tasks count their own rows first, so only a row per run and model reaches the state, however large the feed.
+    Tasks count their own rows first, so only a row per run and model is shuffled, however large the feed.
     """
     key = ["as_at", "model"]
-    totals = aggregate(
-        feed,
-        key,
-        records="count(*)",
-        null_keys="count_if(id IS NULL)",
-        oldest_change=f"min({VERSION})",
-        newest_change=f"max({VERSION})",
+    totals = {"records": "sum", "null_keys": "sum", "oldest_change": "min", "newest_change": "max"}
+    tallies = feed.selectExpr(
+        *key, "1L AS records", "bigint(id IS NULL) AS null_keys", f"{VERSION} AS oldest_change",
+        f"{VERSION} AS newest_change",
     )
-    steps = [lambda tx, batch: tx.upsert(LIVE_STATS, batch, key)]
-    tables = {LIVE_STATS: totals.schema}
-    return StreamJob("live_statistics", totals, steps, tables, "update", state_partitions)
+
+    def fold(tx: Transaction, batch: DataFrame) -> dict[str, int]:
+        folded = {name: f"{function}({name})" for name, function in totals.items()}
+        return tx.replace(LIVE_STATS, aggregate(tx[LIVE_STATS].unionByName(batch), key, **folded))
+
+    return StreamJob("live_statistics", tallies, [fold], {LIVE_STATS: tallies.schema})
 
 
 def current_lookup(feed: DataFrame) -> StreamJob:
@@ -65,9 +61,10 @@ def current_lookup(feed: DataFrame) -> StreamJob:
 
     def fold(tx: Transaction, batch: DataFrame) -> dict[str, int]:
         def add_batch(stored: DataFrame) -> DataFrame:
-            return winners(stored.unionByName(batch), key, ranking, deliveries="sum(deliveries)")
+            both = stored.unionByName(batch.selectExpr("*", "true AS _delivered"), allowMissingColumns=True)
+            return winners(both, key, ranking, deliveries="sum(deliveries)", _delivered="max(_delivered)")
 
-        return tx.update(CURRENT_LOOKUP, batch.select(*key), add_batch)
+        return tx.update(CURRENT_LOOKUP, batch.select(*key), add_batch, keys="count(_delivered)")
 
     return StreamJob("current_lookup", changes, [fold], {CURRENT_LOOKUP: changes.schema})
 

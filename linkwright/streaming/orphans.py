@@ -53,13 +53,13 @@ def orphans(tables: Tables) -> DataFrame:
 
 def _move_domains(tx: Transaction, versions: DataFrame) -> dict[str, int]:
     def change_owners(stored: DataFrame) -> DataFrame:
-        return merge(stored.selectExpr("*", "owner AS _former_owner"), versions, _NEWEST_OWNER)
+        merged = merge(stored.selectExpr("*", "owner AS former"), versions, _NEWEST_OWNER)
+        return merged.selectExpr(*stored.columns, "if(owner <=> former, NULL, struct(former)) AS _move")
 
-    has_moved = "_action IS NOT NULL AND NOT owner <=> _former_owner"
-    report = tx.update(DOMAIN_OWNERS, versions.select("crm_id"), change_owners, moved=f"count_if({has_moved})")
+    report = tx.update(DOMAIN_OWNERS, versions.select("crm_id"), change_owners, moved="count(_move)")
     if report["moved"]:
-        moves = tx.read(DOMAIN_OWNERS, notes=True).where(has_moved)
-        gains = moves.selectExpr("stack(2, owner, 1, _former_owner, -1) AS (crm_id, gain)")
+        moves = tx.read(DOMAIN_OWNERS, notes=True).where("_move IS NOT NULL")
+        gains = moves.selectExpr("stack(2, owner, 1, _move.former, -1) AS (crm_id, gain)")
         tx.update(ACCOUNT_DOMAINS, gains.select("crm_id"), lambda accounts: _add_gains(accounts, gains))
     return report
 

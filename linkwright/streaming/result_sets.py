@@ -1,17 +1,19 @@
 """Holding the records of result pages back until their answer is complete.
 
 Each page is parsed and stored once, in `received_pages`, where it survives restarts. `result_set_status` says
-which sets are complete, and only their records are released. A batch judges just the sets that it adds to, from
-their pages' counts, so no set is ever gathered in one place. If a further page spoils a set that looked complete,
-its records are withdrawn again.
+which sets are complete, and only their records are released. A batch adds its pages to the tallies of their sets,
+so no set is ever gathered in one place and no earlier page is read again. If a further page spoils a set that
+looked complete, its records are withdrawn again.
 """
 
 from pyspark.sql import DataFrame
 
 from linkwright.entities import ORGANISATION
-from linkwright.operators.joins import lookup, narrow
-from linkwright.sources.pages import RESULT_SET, page_records, parse_pages, result_sets
+from linkwright.operators.joins import lookup
+from linkwright.session import run_together
+from linkwright.sources.pages import RESULT_SET, add_tallies, page_records, page_tallies, parse_pages, summaries
 from linkwright.sources.tables import Tables
+from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Transaction
 from linkwright.streaming.runner import StreamJob
 
@@ -20,12 +22,13 @@ SET_STATUS = "result_set_status"
 
 # The fields that the records of every entity have.
 _FIELDS = ORGANISATION.fields
+_WAITING = "status != 'complete'"
 
 
 def complete_answers(pages: DataFrame) -> StreamJob:
     """Collect pages that arrive in any order. Each commit reports how many sets still wait; none is given up."""
     stored = _as_stored(pages)
-    tables = {RECEIVED_PAGES: stored.schema, SET_STATUS: result_sets(stored).schema}
+    tables = {RECEIVED_PAGES: stored.schema, SET_STATUS: add_tallies(page_tallies(stored)).schema}
     return StreamJob("complete_answers", pages, [_receive], tables)
 
 
@@ -37,7 +40,7 @@ def released_records(tables: Tables) -> DataFrame:
 
 def waiting_sets(tables: Tables) -> DataFrame:
     """The sets that are still incomplete, each with the reason as its `status`."""
-    return tables[SET_STATUS].where("status != 'complete'")
+    return summaries(tables[SET_STATUS].where(_WAITING))
 
 
 def _as_stored(pages: DataFrame) -> DataFrame:
@@ -45,7 +48,18 @@ def _as_stored(pages: DataFrame) -> DataFrame:
 
 
 def _receive(tx: Transaction, batch: DataFrame) -> dict[str, int]:
-    received = tx.append(RECEIVED_PAGES, _as_stored(batch))
-    touched = narrow(tx[RECEIVED_PAGES], batch.select(*RESULT_SET))
-    tx.upsert(SET_STATUS, result_sets(touched), RESULT_SET)
-    return {"pages": received, "waiting_sets": waiting_sets(tx).count()}
+    with Staging(tx.spark) as staging:
+        pages = staging.keep(_as_stored(batch))
+
+        def add_pages(stored: DataFrame) -> DataFrame:
+            tallies = stored.unionByName(page_tallies(pages), allowMissingColumns=True)
+            added = add_tallies(tallies, waited=f"count_if({_WAITING})")
+            return added.selectExpr(*stored.columns, f"nullif(int({_WAITING}) - waited, 0) AS _more_waiting")
+
+        jobs = {
+            "pages": lambda: tx.append(RECEIVED_PAGES, pages),
+            "sets": lambda: tx.update(SET_STATUS, pages.select(*RESULT_SET), add_pages, more="sum(_more_waiting)"),
+        }
+        done = run_together(tx.spark, jobs)
+    tx.state["waiting_sets"] = tx.state.get("waiting_sets", 0) + done["sets"]["more"]
+    return {"pages": done["pages"], "waiting_sets": tx.state["waiting_sets"]}

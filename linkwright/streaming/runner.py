@@ -12,27 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linkwright.session import settings
-from linkwright.storage.warehouse import Transaction, Warehouse
+from linkwright.storage.warehouse import CommitConflict, Transaction, Warehouse
 
 # Writes a batch's changes into a transaction and returns the report for its commit.
 Step = Callable[[Transaction, DataFrame], object]
 
+# How often a step is tried when other jobs keep committing first.
+_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what to do with each batch. Every step is a commit of its own and takes effect once.
 
     `name` identifies the job's progress within a warehouse. `tables` are created, empty, on the first start,
-    so that readers need not wait for input. A small state needs fewer `state_partitions` than a large shuffle.
+    so that readers need not wait for input. All that a job remembers is in those tables.
     """
 
     name: str
     stream: DataFrame
     steps: Sequence[Step]
     tables: Mapping[str, StructType] = field(default_factory=dict)
-    output_mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as `5 minutes`, or else until the waiting input is used up."""
@@ -41,15 +41,12 @@ class StreamJob:
             for table, layout in self.tables.items():
                 tx.create(table, layout)
             tx.commit(f"{self.name}.create")
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.folder}/streams/{self.name}")
+        return (
+            self.stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.handle(warehouse, batch, number))
+            .start()
         )
-        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
-        with settings(self.stream.sparkSession, sizing):
-            return writer.start()
 
     def drain(self, warehouse: Warehouse) -> None:
         """Handle all input that is waiting and return, as a scheduled run does."""
@@ -58,13 +55,19 @@ class StreamJob:
     def handle(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         """Run the steps that have not yet been committed for this batch."""
         for index, step in enumerate(self.steps):
-            tx, label = warehouse.begin(), f"{self.name}.{index}"
-            last = tx.state.get(f"batch of {label}", -1)
-            if number < last:
-                raise RuntimeError(f"{self.name} has committed batch {last}, but its checkpoint offers {number}")
-            if number > last:
-                tx.state[f"batch of {label}"] = number
-                tx.commit(label, step(tx, batch))
-            else:
-                # A stateful stream only rebuilds its state if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+            for attempt in range(1, _ATTEMPTS + 1):
+                try:
+                    _run_step(warehouse.begin(), f"{self.name}.{index}", step, batch, number)
+                    break
+                except CommitConflict:
+                    if attempt == _ATTEMPTS:
+                        raise
+
+
+def _run_step(tx: Transaction, label: str, step: Step, batch: DataFrame, number: int) -> None:
+    last = tx.state.get(f"batch of {label}", -1)
+    if number < last:
+        raise RuntimeError(f"{label} has committed batch {last}, but its checkpoint offers {number}")
+    if number > last:
+        tx.state[f"batch of {label}"] = number
+        tx.commit(label, step(tx, batch))

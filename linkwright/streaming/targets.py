@@ -5,19 +5,25 @@ one, and the outcome does not depend on the order of arrival.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from linkwright.entities import SYNCED, VERSION, EntitySpec
 from linkwright.functions.expressions import one_of
+from linkwright.operators.frames import union_all
 from linkwright.plans.apply import ApplyReport, Delivery, file_delivery, write_delivery
-from linkwright.plans.lookups import REJECTED_LOOKUP, CheckedLookup, ContentTypes
+from linkwright.plans.identity import last_link_id, plan_links
+from linkwright.plans.lookups import LINK_KEY, LINKS, REJECTED_LOOKUP, CheckedLookup, ContentTypes
+from linkwright.plans.quarantine import SKIPPED_FILES
+from linkwright.session import run_together
 from linkwright.storage.landing import LOOKUP_COLUMNS
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Transaction
 from linkwright.streaming.runner import StreamJob
 
 ARCHIVED_FILES = "archived_files"
+FIRST_LINKS = "first_links"
 
 
 def entity_updates(feed: DataFrame, specs: Sequence[EntitySpec] = SYNCED) -> StreamJob:
@@ -32,25 +38,61 @@ def entity_updates(feed: DataFrame, specs: Sequence[EntitySpec] = SYNCED) -> Str
 
 
 def identity_updates(feed: DataFrame, types: ContentTypes) -> StreamJob:
-    """Update and add identity links from the change feed. A link keeps the id under which it was added."""
+    """Update and add identity links from the change feed. A link keeps the id under which it was added.
+
+    Links are stored by id but sought by object, so the job keeps `first_links`, an index by object, and the last
+    id. Both are worked out anew only after another job has changed the links.
+    """
 
     def update(tx: Transaction, batch: DataFrame) -> ApplyReport:
-        checked = CheckedLookup(batch, types)
-        delivery = Delivery(batch, specs=(), set_aside={REJECTED_LOOKUP: checked.rejected}, lookup=checked)
-        return write_delivery(tx, delivery, versioned=True)
+        checked, last_id = CheckedLookup(batch, types), _index_links(tx, types)
+        known = tx.matching(FIRST_LINKS, checked.staged.select(*LINK_KEY)).selectExpr("*", "string(NULL) AS crm_id")
+        with Staging(tx.spark) as staging:
+            plan = plan_links(checked, known, staging, last_id)
+            added = plan.links.where(f"id > {last_id}").select(*LINK_KEY, "id")
+            jobs = {
+                "links": lambda: plan.write(tx, versioned=True),
+                "index": lambda: tx.append(FIRST_LINKS, added, LINK_KEY),
+                "last_id": lambda: last_link_id(added),
+                "rejected": lambda: tx.append(REJECTED_LOOKUP, checked.rejected),
+            }
+            done = run_together(tx.spark, jobs)
+        tx.state[FIRST_LINKS] = {"of": _indexed(tx, types), "last_id": max(last_id, done["last_id"])}
+        return ApplyReport({}, {REJECTED_LOOKUP: done["rejected"]}, done["links"])
 
-    return StreamJob("identity_updates", feed.select(*LOOKUP_COLUMNS), [update])
+    return StreamJob("identity_updates", feed.select(*LOOKUP_COLUMNS, VERSION), [update])
 
 
-def file_updates(files: DataFrame, specs: Sequence[EntitySpec] = SYNCED) -> StreamJob:
-    """Apply CSV extracts as they arrive, later names winning, and archive them once that is committed."""
+def file_updates(files: DataFrame, specs: Sequence[EntitySpec] = SYNCED, within_file: Sequence[str] = ()) -> StreamJob:
+    """Apply CSV extracts as they arrive, ranked as in `file_delivery`, and archive them once that is committed.
+
+    Files of no model among the specs' are noted in `skipped_files` as unlisted, and left where they are.
+    """
+    is_listed = one_of("model", [spec.model for spec in specs])
 
     def update(tx: Transaction, batch: DataFrame) -> ApplyReport:
+        unlisted = batch.where(f"NOT {is_listed}").selectExpr("file_name", "model", "'unlisted' AS reason")
         with Staging(tx.spark) as staging:
-            return write_delivery(tx, file_delivery(batch, specs, staging), versioned=True)
+            delivery = file_delivery(batch, specs, staging, within_file)
+            skipped = {SKIPPED_FILES: union_all([delivery.set_aside[SKIPPED_FILES], unlisted])}
+            return write_delivery(tx, replace(delivery, set_aside=skipped, streamed=True), versioned=True)
 
     def archive(tx: Transaction, batch: DataFrame) -> int:
-        return tx.append(ARCHIVED_FILES, batch.where("body IS NOT NULL"))
+        return tx.append(ARCHIVED_FILES, batch.where(f"{is_listed} AND body IS NOT NULL"))
+
+    return StreamJob("file_updates", files, [update, archive])
+
+
+def _index_links(tx: Transaction, types: ContentTypes) -> int:
+    """Make sure that `first_links` is current, and return the greatest link id."""
+    index = tx.state.get(FIRST_LINKS)
+    if index and index["of"] == _indexed(tx, types):
+        return index["last_id"]
+    tx.replace(FIRST_LINKS, types.first_links(tx[LINKS]).selectExpr(*LINK_KEY, "link_id AS id"))
+    return last_link_id(tx[LINKS])
+
 
-    listed = files.where(one_of("model", [spec.model for spec in specs]))
-    return StreamJob("file_updates", listed, [update, archive])
+def _indexed(tx: Transaction, types: ContentTypes) -> list:
+    """What the index depends on. Any change to a table gives it other folders."""
+    links = tx.stored(LINKS)
+    return [links.folders, links.patches, types.ids]

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkwright.operators.frames import literal_rows
 from linkwright.schemas import SCHEMAS
-from linkwright.session import settings
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")

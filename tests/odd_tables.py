@@ -129,6 +129,8 @@ def _pages(random: Random) -> list[tuple]:
     not_data = [
         *["", "[]", "null", "<html>busy</html>", '{"done": true}', '{"records": {}}', '{"records": null}'],
         *["{'records': []}", '{"records": []} and more', '{"records": []}}', '[{"records": []}]', '{"Records": []}'],
+        *[f'{{"totalSize":1,"records":[{{"Id":"a"}}]}}{tail}' for tail in (',"x":1', ',"x":{}', ',"ended":true}<html>')],
+        *['{"records":[]}},"entries":{"x":{"records":[]}', '{"records":[]}}}'],
         *['[{"errorCode": "BUSY", "message": "a\\n\\u00e9"}, 5]', ' [ {"errorCode": ""}]', '{"errorCode": "LONE"}'],
         *['[{"message": "no code"}, {"errorCode": "LATER"}]', '[{"errorCode": "CUT"}', '[{"errorCode": null}]'],
     ]

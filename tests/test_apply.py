@@ -13,6 +13,7 @@ from tests.support import bag, contents, day, duck, staging_folders, store
 
 JOBS = {
     "files and lookup": lambda warehouse, odd: apply_files(warehouse, odd["landed_files"], odd["lookup_rows"]),
+    "lookup": lambda warehouse, odd: sync_links(warehouse, odd["lookup_rows"]),
     "pages": lambda warehouse, odd: apply_pages(warehouse, odd["result_pages"]),
     "upsert": lambda warehouse, odd: apply_feed(warehouse, odd["change_feed"], insert=True),
     "missing links": lambda warehouse, odd: add_missing_links(warehouse, odd["lookup_rows"]),
@@ -33,10 +34,11 @@ def cloned(warehouse, odd):
 def test_a_job_is_one_commit_leaves_no_staging_and_may_be_repeated(spark, cloned, odd, job):
     before, folders = contents(cloned, *TABLES), staging_folders(spark)
     JOBS[job](cloned, odd)
-    once = contents(cloned, *TABLES)
-    assert once != before and cloned.snapshot().version == 2
+    once = contents(cloned)
+    assert {name: once[name] for name in TABLES} != before and cloned.snapshot().version == 2
     JOBS[job](cloned, odd)
-    assert contents(cloned, *TABLES) == once
+    # The repair's outcomes describe its latest run alone.
+    assert contents(cloned) | {"link_repairs": None} == once | {"link_repairs": None}
     assert staging_folders(spark) == folders
 
 

@@ -50,7 +50,7 @@ def test_apply_follows_the_configuration_that_extract_put_in_the_manifest(run, w
     config.write_text(json.dumps({"entities": [asdict(DOMAIN_WITH_OWNER), "orphanOrganisation"]}))
     extracted = run("extract", "--source", odd_folder, "--config", config, *RUN)
     assert set(extracted) == {"domainRelation", "orphanOrganisation"}
-    assert list(run("apply")["entities"]) == ["domain"]
+    assert list(run("apply")[0]["entities"]) == ["domain"]
     owners = ["id", "crm_organisation_id"]
     assert bag(warehouse.snapshot()["app_domains"].select(owners)) != bag(odd["app_domains"].select(owners))
 
@@ -89,3 +89,17 @@ def test_streams_pick_up_real_page_and_csv_files(run, warehouse, odd, odd_folder
 @pytest.mark.parametrize("name", AUDITS)
 def test_every_audit_finds_something_in_the_odd_tables(name, odd, staging):
     assert not AUDITS[name](odd, Marks(), staging).isEmpty()
+
+
+def test_the_file_stream_applies_real_extracts_and_reports_strangers(run, warehouse, odd_folder, tmp_path):
+    folder = tmp_path / "the landing"
+    for time in ("2024-11-01T00:00:00Z", RUN[1]):
+        run("extract", "--source", odd_folder, "--landing", folder, "--run-time", time)
+    (folder / "notes.csv").write_text("id,crm_id\n1,2\n")
+    shutil.copytree(min(folder.glob("2024*")), folder / "archive/2025")
+    run("stream", "file_updates", "--input", folder)
+    now = warehouse.snapshot()
+    synced = f"SELECT object_id, crm_id FROM ({syncs.SYNC_INCREMENTAL_SQL}) WHERE target = 'domain'"
+    expected = duck(odd_folder, f"{synced} AND length(object_id) <= 255")
+    assert bag(now["app_domains"].where("length(id) <= 255").select("id", "crm_id")) == bag(expected)
+    assert bag(now["skipped_files"].select("file_name", "reason")) == bag([("notes.csv", "unlisted")])

@@ -100,3 +100,17 @@ def test_spellings_are_learned_from_the_examples(frame, warehouse, any_size):
     assert dict(stored[SPELLINGS].collect()) == {"fb": ["fire", "brigade"], "ye": []}
     assert (report["linked"], report["share_right"]) == (3, 1)
     assert ("stranger", False, None, None) in bag(stored[SUGGESTIONS])
+
+
+def test_typos_match_in_words_of_any_length_and_shared_names_get_a_low_score(frame, warehouse):
+    word = "".join(chr(ord("a") + n * n % 26) for n in range(200))
+    typos = [word[:place] + slip + word[place + cut :] for place in (0, 39, 40, 199) for slip, cut in (("", 1), ("x", 0))]
+    typos.append(word[:79] + word[80] + word[79] + word[81:])
+    organisations = [(str(n), f"Trust{n} {typo}", None) for n, typo in enumerate(typos)]
+    organisations += [(f"shared {n}", "Parish Council", None) for n in range(200)]
+    accounts = [(str(n), f"Trust{n} {word}", None, day(9)) for n in range(len(typos))]
+    accounts.append(("common", "Parish Council", None, day(9)))
+    suggest_links(warehouse, frame("crm_accounts", *accounts), frame("app_organisations", *organisations), day(5))
+    *mistyped, common = sorted(warehouse.snapshot()[SUGGESTIONS].collect())
+    assert all(row.suggested_id == row.crm_id for row in mistyped)
+    assert common.suggested_id.startswith("shared") and 0 < common.score < 0.01

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from linkwright.storage.archive import OwnLanding, copy_to_archive, record_archiving
-from linkwright.storage.history import land_history, read_history
+from linkwright.storage.history import land_history, read_history, superseded_history
 from linkwright.storage.named_files import read_files, safe_name
 from tests.support import bag, day
 
@@ -24,7 +24,7 @@ def test_an_interrupted_move_is_finished_by_running_it_again(frame, warehouse, t
     copy_to_archive(frame("landed_files", FILES[1]), landing.folder, str(archive)).collect()
     for _ in range(2):
         report = record_archiving(warehouse, landing.move_to_archive(frame("landed_files", *FILES)))
-        assert report == {"rows": 4, "missing": 1}
+        assert report == {"rows": 4, "missing": 1, "renamed": 0}
         assert texts(archive) == {"a.csv": "x", "b.csv": "x", "c.csv": ""}
         assert texts(landing.folder) == {"unlisted.csv": "u"}
 
@@ -35,7 +35,7 @@ def test_someone_elses_folder_is_only_read(frame, tmp_path):
     (theirs / "a.csv").write_text("é")
     (tmp_path / "secret").write_text("outside")
     outcomes = copy_to_archive(listed, str(theirs), str(tmp_path / "archive"))
-    assert bag(outcomes) == bag([("a.csv", True), ("../secret", False)])
+    assert bag(outcomes) == bag([("a.csv", True, "a.csv"), ("../secret", False, None)])
     assert texts(theirs) == texts(tmp_path / "archive") == {"a.csv": "é"}
     assert bag(read_files(listed, str(theirs))) == bag([("a.csv", "é"), ("../secret", None)])
 
@@ -47,6 +47,15 @@ def test_safe_names_stay_inside_their_folder_and_apart():
     assert all(Path(name).name == name != ".." and len(name.encode()) <= 255 for name in safe)
 
 
+def test_every_legal_name_is_kept_and_the_others_are_reported(frame, warehouse, tmp_path):
+    legal = ["50%.csv", ".a.csv", "a\\b", "two\nlines", "n" * 255]
+    files = frame("landed_files", *[(name, "domain", name) for name in (*legal, "a/b", "n" * 256)])
+    report = record_archiving(warehouse, OwnLanding(files, str(tmp_path / "archive")).move_to_archive(files))
+    stored_as = dict(warehouse.snapshot()["archive_log"].select("stored_as", "file_name").collect())
+    assert report["renamed"] == 2 and texts(tmp_path / "archive") == stored_as
+    assert all(stored_as[name] == name for name in legal)
+
+
 @pytest.fixture
 def change(frame):
     return lambda *rows: frame("change_feed", *[(key, model, "", None, None, None, run) for key, model, run in rows])
@@ -61,3 +70,7 @@ def test_a_repeated_run_replaces_all_its_own_folders_and_no_others(warehouse, ch
     assert len(earlier) == 2 and earlier == set(history.glob("*/*/run=20240101T000000000000/*.parquet"))
     assert bag(read_history(warehouse).select("crm_id")) == bag(zip("acd"))
     assert bag(read_history(warehouse, day(2))) == bag(change(("d", "domain", day(2))))
+    assert sum("/history/" in file for file in read_history(warehouse, day(2)).inputFiles()) == 1
+    assert read_history(warehouse, day(3)).isEmpty()
+    replaced = sorted(f"file:{folder}" for folder in history.glob("attempt=00000001-*/*/run=20240102T000000000000"))
+    assert len(replaced) == 2 and superseded_history(warehouse) == replaced

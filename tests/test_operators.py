@@ -11,8 +11,8 @@ from linkwright.operators.components import components
 from linkwright.operators.joins import hot_keys, lookup, narrow
 from linkwright.operators.numbering import number_in_order, number_in_place
 from linkwright.operators.periods import periods
-from linkwright.session import in_tasks, run_together, settings
-from tests.support import bag, largest_task_share, plan
+from linkwright.session import in_tasks, run_together
+from tests.support import bag, largest_task_share, plan, settings
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ from linkwright.plans.extract import Run
 from linkwright.plans.push import RECEIPTS, push_pages
 from linkwright.plans.sync import Sync
 from linkwright.sources.crm_service import CrmAccess, CrmClient, CrmService, query_text
-from linkwright.storage.app_service import AppService, Outbox
+from linkwright.storage.app_service import REQUEST_KEY, AppService
 from linkwright.storage.landing import Landing
 from linkwright.web import Request, Response, Retrying, ServiceError, over_network
 from tests.support import bag, contents, day, store
@@ -127,7 +127,13 @@ def test_the_network_transport_posts_bodies_and_returns_refusals(monkeypatch):
 
 def test_a_repeated_push_makes_the_same_requests(odd, warehouse, tmp_path):
     outbox = tmp_path / "outbox"
-    service = AppService("https://app.example", "t", Outbox(f"file:{outbox}"), changes_per_request=5)
+    outbox.mkdir()
+
+    def file_away(request):
+        (outbox / f"{request.headers[REQUEST_KEY]}.json").write_bytes(request.body.encode())
+        return Response(202, "")
+
+    service = AppService("https://app.example", "t", file_away, changes_per_request=5)
     report = push_pages(warehouse, odd["result_pages"], service)
     sent = {file.stem: file.read_text() for file in outbox.iterdir()}
     assert bag(warehouse.snapshot()[RECEIPTS].select("request_key", "body")) == bag(sent.items())

@@ -6,13 +6,19 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkwright.entities import DOMAIN
+from linkwright.plans.apply import apply_feed, apply_files, mirror
+from linkwright.plans.extract import Run
+from linkwright.plans.identity import add_missing_links
 from linkwright.plans.setup import initialise
+from linkwright.plans.sync import Sync
 from linkwright.queries.trial import ENTITY_TABLES, IDENTITY_TABLES, PlannedStop
-from linkwright.session import settings
+from linkwright.sources.crm import CrmTables
+from linkwright.storage.landing import Landing
 from linkwright.streaming import changes, orphans, result_sets, targets
 from linkwright.streaming.arrivals import watch_table
 from linkwright.streaming.catalogue import STREAMS
-from tests.support import bag, contents, day, store
+from tests.support import bag, contents, day, settings, store
 
 
 def crash(tx, batch):
@@ -131,4 +137,54 @@ def test_accounts_join_and_leave_the_orphan_list(spark, frame, warehouse, inbox,
             job.drain(warehouse)
             seen.append("".join(sorted(row.crm_id for row in orphans.orphans(warehouse.snapshot()).collect())))
     assert seen == ["x", "x", "xy", "y"]
-    assert all(bool(table.patch) == bool(others) for table in warehouse.snapshot().tables.values())
+    assert all(bool(table.patches) == bool(others) for table in warehouse.snapshot().tables.values())
+
+
+@pytest.mark.parametrize("load", ["feed", "mirror", "sync"])
+def test_a_batch_load_and_a_stream_never_undo_each_other(spark, frame, warehouse, inbox, tmp_path, load):
+    store(warehouse, app_domains=frame("app_domains", *[(key, None, None, None) for key in "12"]))
+    stream, arrive = inbox("change_feed")
+    job = targets.entity_updates(stream, [DOMAIN])
+    arrive(version("1 January", day(1)), version("25 January", day(25), key="2"))
+    job.drain(warehouse)
+
+    loaded = [("20 January", "1"), ("too old", "2")]
+    domains = frame("crm_domains", *[(crm_id, None, None, None, None, key, day(20)) for crm_id, key in loaded])
+    crm = {"crm_domains": domains, "crm_accounts": frame("crm_accounts")}
+    if load == "feed":
+        apply_feed(warehouse, frame("change_feed", *[version(crm_id, day(20), key) for crm_id, key in loaded]), [DOMAIN])
+    elif load == "mirror":
+        mirror(warehouse, crm, [DOMAIN])
+    else:
+        Sync(CrmTables(crm), warehouse, Landing(spark, str(tmp_path / "landing"))).run(Run(day(21), [DOMAIN]))
+
+    arrive(version("5 January", day(5)))
+    job.drain(warehouse)
+    assert dict(warehouse.snapshot()["app_domains"].select("id", "crm_id").collect()) == {"1": "20 January", "2": "25 January"}
+    with pytest.raises(ValueError, match="cannot be ranked"):
+        apply_files(warehouse, frame("landed_files"), specs=[DOMAIN])
+
+
+def test_the_identity_stream_notices_links_that_another_job_added(frame, warehouse, inbox):
+    store(warehouse, identity_links=frame("identity_links"), content_types=frame("content_types", (7, "a", "domain")))
+    stream, arrive = inbox("change_feed")
+    job = STREAMS["identity_updates"][1](stream, warehouse, dict)
+    arrive(version("a", day(1)))
+    job.drain(warehouse)
+    add_missing_links(warehouse, frame("lookup_rows", ("2", "by hand", "domain")))
+    arrive(version("b", day(1), key="2"), version("c", day(1), key="3"))
+    job.drain(warehouse)
+    links = warehouse.snapshot()["identity_links"].select("id", "object_id", "crm_id").collect()
+    assert [link[1:] for link in sorted(links)] == [("1", "a"), ("2", "b"), ("3", "c")]
+    assert len({link.id for link in links}) == 3
+
+
+def test_a_step_is_redone_if_another_job_commits_first(spark, frame, warehouse, inbox):
+    def step(tx, batch):
+        if "other" not in tx:
+            store(warehouse, other=spark.range(1))
+        return tx.append("log", batch)
+
+    job = replace(changes.distinct_changes(inbox("change_feed")[0]), steps=[step])
+    job.handle(warehouse, spark.range(1), 0)
+    assert contents(warehouse) == {"other": {(0,): 1}, "log": {(0,): 1}}

@@ -1,3 +1,4 @@
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 from threading import Barrier
@@ -7,11 +8,11 @@ import pytest
 from linkwright.marks import Marks
 from linkwright.operators.merge import MergeCounts, MergeRule, merge
 from linkwright.plans.setup import initialise
-from linkwright.session import run_together, settings
+from linkwright.session import run_together
 from linkwright.storage import warehouse as warehouse_module
 from linkwright.storage.staging import Staging
 from linkwright.storage.warehouse import CommitConflict
-from tests.support import bag, contents, plan, staging_folders, store
+from tests.support import bag, contents, plan, settings, staging_folders, store
 
 UPSERT = MergeRule(match=["key"], update=["value"], insert=True)
 SIZE = 40_000
@@ -61,20 +62,19 @@ def test_a_job_fails_if_a_table_that_it_only_read_has_changed(spark, warehouse):
         late.commit("late")
 
 
-def test_jobs_on_different_things_all_commit_even_at_the_same_moment(spark, warehouse):
+def test_of_jobs_that_commit_at_the_same_moment_exactly_one_succeeds(spark, warehouse):
     together = Barrier(6)
 
-    def count_to_five(name):
+    def compete(name):
         tx = warehouse.begin()
-        tx.replace(name, spark.range(1))
-        for _ in range(5):
-            tx.state[name] = tx.state.get(name, 0) + 1
-            together.wait(timeout=60)
-            tx.commit(name)
+        tx.state[name] = True
+        together.wait(timeout=60)
+        with suppress(CommitConflict):
+            return tx.commit(name)
 
-    run_together(spark, {name: partial(count_to_five, name) for name in "abcdef"})
-    now = warehouse.snapshot()
-    assert (now.version, now.state, set(now)) == (30, dict.fromkeys("abcdef", 5), set("abcdef"))
+    versions = run_together(spark, {name: partial(compete, name) for name in "abcdef"})
+    (winner,) = filter(versions.get, versions)
+    assert (warehouse.snapshot().version, warehouse.snapshot().state) == (1, {winner: True})
 
 
 def test_restoring_brings_back_tables_and_marks_and_keeps_the_withdrawn_state(spark, warehouse):
@@ -96,14 +96,14 @@ def test_small_changes_to_a_large_table_are_patches_until_they_add_up(spark, war
         load(warehouse, numbers(spark, 0, 20, "first"))
         counts, table = load(warehouse, numbers(spark, -5, 10, "second"))
         assert counts == MergeCounts(updated=10, changed=10, inserted=5)
-        assert table.folders == original and spark.read.parquet(table.patch).count() == 25
+        assert table.folders == original and [spark.read.parquet(patch).count() for patch in table.patches] == [20, 15]
         assert values(warehouse) == {"old": SIZE - 20, "first": 10, "second": 15}
         assert "Exchange hashpartitioning" not in plan(warehouse.snapshot()["things"])
         actions = bag(warehouse.snapshot().read("things", notes=True).select("_action"))
-        assert actions == {("changed",): 10, ("inserted",): 5, ("kept",): 10, (None,): SIZE - 20}
+        assert actions == {("changed",): 10, ("inserted",): 5, (None,): SIZE - 10}
 
         _, table = load(warehouse, numbers(spark, 15, SIZE // 2, "third"))
-    assert table.folders != original and table.patch is None
+    assert table.folders != original and not table.patches
     assert values(warehouse) == {"old": SIZE // 2, "first": 5, "second": 15, "third": SIZE // 2 - 15}
 
 
@@ -116,7 +116,7 @@ def test_a_patch_can_bring_versions_and_survives_an_append(spark, warehouse):
         tx.append("things", numbers(spark, -3, 0, "added"))
         tx.commit("append")
         _, table = load(warehouse, numbers(spark, -1, 12, "older").selectExpr("*", "1 AS version"), rule)
-    assert table.patch
+    assert table.patches
     assert values(warehouse) == {"old": SIZE - 12, "newer": 10, "older": 3, "added": 2}
 
 
@@ -129,16 +129,37 @@ def test_a_very_large_table_is_bucketed_and_then_never_shuffled(spark, warehouse
     assert plan(merge(warehouse.snapshot()["things"], numbers(spark, 0, 9, "x"), UPSERT)).count("Bucketed: true") == 1
 
     _, patched = load(warehouse, numbers(spark, -7, 10, "second"))
-    assert patched.patch and patched.folders == table.folders
-    assert plan(warehouse.snapshot()["things"]).count("Exchange") == 1
+    assert patched.patches and patched.folders == table.folders
+    assert plan(warehouse.snapshot()["things"]).count("Exchange") == 0
     assert values(warehouse) == {"old": SIZE - 20, "first": 10, "second": 17}
 
     _, rewritten = load(warehouse, numbers(spark, 0, SIZE, "third"))
-    assert (rewritten.patch, rewritten.buckets) == (None, 16)
+    assert (rewritten.patches, rewritten.buckets) == ([], 16)
     assert values(warehouse) == {"third": SIZE, "second": 7}
+
+    tx = warehouse.begin()
+    for change in (partial(tx.append, "things"), partial(tx.replace, "things")):
+        change(numbers(spark, -9, -8, "added"))
+        assert plan(merge(tx["things"], numbers(spark, 0, 9, "x"), UPSERT)).count("Bucketed: true") == 1
     assert not spark.catalog.listTables()
 
 
+def test_many_patches_are_folded_into_few_and_the_last_one_wins(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+    store(warehouse, things=numbers(spark, 0, SIZE, "old"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        patches = [len(load(warehouse, numbers(spark, turn, turn + 3, turn))[1].patches) for turn in range(6)]
+        assert values(warehouse) == {"old": SIZE - 8, **dict.fromkeys("01234", 1), "5": 3}
+    assert patches == [1, 2, 3, 2, 3, 2]
+
+
+def test_a_run_replaces_what_it_appended_before(spark, warehouse):
+    tx = warehouse.begin()
+    for run, start, end in (("a", 0, 2), ("b", 0, 1), ("a", 5, 6), ("c", 9, 10), ("c", 0, 0), (None, 7, 8), (None, 7, 8)):
+        assert tx.append_once("log", spark.range(start, end), run) == end - start
+    assert bag(tx["log"]) == bag(zip([0, 5, 7]))
+
+
 def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
     tx = warehouse.begin()
