@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from linkwright.audits import crm_quality, deliveries, estimates, hierarchy, previews, stored_values, targets
 from linkwright.marks import Marks, run_clock
+from linkwright.sources.recorded_answers import RecordedPulls
 from linkwright.sources.tables import Tables
 from linkwright.storage.staging import Staging
 
@@ -40,6 +41,8 @@ AUDITS: dict[str, Audit] = {
     "invalid_links": _on_tables(stored_values.invalid_links),
     "mangled_crm_ids": _on_tables(stored_values.mangled_crm_ids),
     "miscounted_runs": _on_tables(stored_values.miscounted_runs),
+    "recorded_pulls": lambda tables, marks, staging: RecordedPulls(tables["crm_answers"], staging).outcomes,
+    "recorded_changes": lambda tables, marks, staging: RecordedPulls(tables["crm_answers"], staging).changes(marks),
     "roots": _with_staging(hierarchy.roots, "crm_domains"),
     "inherited_owners": _with_staging(hierarchy.inherited_owners, "crm_domains", "crm_accounts"),
     "run_quality": _with_staging(deliveries.run_quality, "change_feed"),

@@ -72,7 +72,7 @@ def extract_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(records)) AS records",
         "array_min(records.Id) AS first_id",
         "array_max(records.Id) AS last_id",
-        "has_next",
+        "next_link IS NOT NULL AS has_next",
     )
 
 

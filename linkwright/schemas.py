@@ -15,6 +15,7 @@ SCHEMAS = {
     "lookup_rows": "id string, crm_id string, model string",
     "landed_files": "file_name string, model string, body string",
     "result_pages": "file_name string, entity string, as_at timestamp, page_no int, body string",
+    "crm_answers": "answer_id bigint, instance_id bigint, request string, query_text string, body string",
     # The application's side.
     "app_organisations": "id string, name string, crm_id string",
     "app_domains": "id string, name string, crm_id string, crm_organisation_id string",

@@ -63,10 +63,10 @@ def with_parent(
     return lookup(rows, needed, [parent.via]).selectExpr(*rows.columns, parent.name)
 
 
-def shape(records: DataFrame, spec: EntitySpec) -> DataFrame:
+def shape(records: DataFrame, spec: EntitySpec, *kept: str) -> DataFrame:
     """Flatten, lower-case and rename the fields, and add the model. One select renames all at once."""
     fields = [f"{field} AS {quoted(spec.column(field))}" for field in spec.fields]
-    return records.selectExpr(*fields, f"{literal(spec.model)} AS model", VERSION)
+    return records.selectExpr(*kept, *fields, f"{literal(spec.model)} AS model", VERSION)
 
 
 def all_records(

@@ -30,7 +30,7 @@ def record_type(fields: Sequence[str]) -> str:
 
 
 def parse_pages(pages: DataFrame, fields: Sequence[str] = ("Id",)) -> DataFrame:
-    """Add `total_size`, `has_next` and, on data pages, the number `held` of `records` with the given fields."""
+    """Add `total_size` and, on data pages, `next_link` and the number `held` of `records` with the given fields."""
     record = record_type(fields)
     envelope = "struct<totalSize: string, nextRecordsUrl: string, records: array<{}>>"
     # One odd element must not cost a page its other records, so such a page is read element by element.
@@ -44,7 +44,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = ("Id",)) -> DataFrame:
     return pages.selectExpr("*", f"inline(array({page}))").selectExpr(
         *pages.columns,
         "try_cast(totalSize AS bigint) AS total_size",
-        "records IS NOT NULL AND nextRecordsUrl IS NOT NULL AS has_next",
+        "if(records IS NULL, NULL, nextRecordsUrl) AS next_link",
         "array_size(records) AS held",
         "records",
     )
@@ -95,7 +95,7 @@ def page_tallies(parsed: DataFrame) -> DataFrame:
         "bigint(held IS NULL) AS bad_pages",
         "bigint(coalesce(held, 0)) AS records",
         "if(held IS NULL, NULL, struct(page_no, total_size)) AS opening",
-        "struct(page_no, has_next) AS ending",
+        "struct(page_no, next_link IS NOT NULL AS has_next) AS ending",
         f"{_link('page_no - 1L')} ^ {_link('page_no')} AS chain",
     )
 

@@ -10,7 +10,7 @@ from linkwright.storage.location import Location
 Tables = Mapping[str, DataFrame]
 
 # Their rows are whole documents, and parsing those costs far more than shuffling them.
-_DOCUMENT_TABLES = ("landed_files", "result_pages")
+_DOCUMENT_TABLES = ("landed_files", "result_pages", "crm_answers")
 _MIN_BYTES_TO_SPREAD = 4 << 20
 
 

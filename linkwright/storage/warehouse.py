@@ -132,7 +132,8 @@ class Transaction(Snapshot):
         elif len(loose := [each for each in table.folders if each not in table.runs.values()]) > MAX_FOLDERS:
             small = sorted(loose, key=lambda each: estimated_bytes(table.scan(self.spark, [each])))[: MAX_FOLDERS // 2]
             combined, _ = self._write(name, table, table.scan(self.spark, small), {})
-            self.tables[name] = replace(table, folders=[*(each for each in table.folders if each not in small), combined])
+            others = [each for each in table.folders if each not in small]
+            self.tables[name] = replace(table, folders=[*others, combined])
         return count
 
     def append_once(self, name: str, rows: DataFrame, run: str | None = None) -> int:

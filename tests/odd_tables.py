@@ -35,6 +35,7 @@ CRM_IDS = [*(f"0A7Zq000hSYp{number:03d}KQN" for number in range(70)), "0A7Zq000h
 STORED_IDS = [None, "", "gone", *CRM_IDS, *(crm_id.lower() for crm_id in CRM_IDS[:8]), *(c[:15] for c in CRM_IDS[:8])]
 MODELS = [*["organisation", "domain"] * 6, "orphan", "Domain", "domain ", "", "a/b=c é"]
 CONTENT_TYPES = [(34, "core", "organisation"), (81, "imports", "domain"), (36, "core", "domain"), (5, "core", "orphan")]
+PULL_ENDINGS = ["complete", "no_token", "not_asked", "loop", "bad_page", "missing_page", "tangled", "count_mismatch"]
 
 
 def odd_tables(seed: int, content_types: list = CONTENT_TYPES, marks: list = MARKS) -> dict[str, list[tuple]]:
@@ -75,6 +76,7 @@ def odd_tables(seed: int, content_types: list = CONTENT_TYPES, marks: list = MAR
             (key, pick([None, *[app_id()] * 4]), pick(link_types), stored_id(), pick(batches))
             for key in range(-6, 600, 3)
         ],
+        "crm_answers": _answers(),
         "content_types": content_types,
         "sync_marks": marks,
         "run_stats": [
@@ -85,6 +87,30 @@ def odd_tables(seed: int, content_types: list = CONTENT_TYPES, marks: list = MAR
     }
 
 
+def _answers() -> list[tuple]:
+    """One instance for each way in which a pull of organisations can end, in the order of `PULL_ENDINGS`."""
+
+    def page(link: str | None, *times: str | None, total: int = 4) -> str:
+        records = [{"Id": f"r{n}", "external_id__c": str(n), "LastModifiedDate": time} for n, time in enumerate(times)]
+        return json.dumps({"totalSize": total, "nextRecordsUrl": link, "records": records})
+
+    token, error = ("token", '{"access_token": "made-up"}'), '[{"errorCode": "BUSY"}]'
+    first = ("organisation", page("/2", MARKS[0][1], "2024-08-27T02:00:08.082407Z"))
+    last = ("/2", page(None, "2020-01-01T00:00:00", None))
+    instances = [
+        [token, ("/2", error), last, ("/2", None), first, ("/abandoned", page(None, None))],
+        [("token", '{"error": "unknown_client"}'), first, last],
+        [token],
+        [token, first, ("/2", page("/3")), ("/3", page("/2"))],
+        [token, first, ("/2", last[1][:-1])],
+        [token, first],
+        [token, first, last, ("/stray", page("/2"))],
+        [token, first, ("/2", page(None))],
+    ]
+    rows = [(instance, request, None, body) for instance, answers in enumerate(instances) for request, body in answers]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def csv_line(values: list[str | None]) -> str:
     fields = [value or "" for value in values]
     return ",".join('"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text for text in fields)
@@ -129,7 +155,7 @@ def _pages(random: Random) -> list[tuple]:
     not_data = [
         *["", "[]", "null", "<html>busy</html>", '{"done": true}', '{"records": {}}', '{"records": null}'],
         *["{'records': []}", '{"records": []} and more', '{"records": []}}', '[{"records": []}]', '{"Records": []}'],
-        *[f'{{"totalSize":1,"records":[{{"Id":"a"}}]}}{tail}' for tail in (',"x":1', ',"x":{}', ',"ended":true}<html>')],
+        *['{"totalSize":1,"records":[{"Id":"a"}]}' + tail for tail in (',"x":1', ',"x":{}', ',"ended":true}<html>')],
         *['{"records":[]}},"entries":{"x":{"records":[]}', '{"records":[]}}}'],
         *['[{"errorCode": "BUSY", "message": "a\\n\\u00e9"}, 5]', ' [ {"errorCode": ""}]', '{"errorCode": "LONE"}'],
         *['[{"message": "no code"}, {"errorCode": "LATER"}]', '[{"errorCode": "CUT"}', '[{"errorCode": null}]'],

@@ -104,7 +104,8 @@ def test_spellings_are_learned_from_the_examples(frame, warehouse, any_size):
 
 def test_typos_match_in_words_of_any_length_and_shared_names_get_a_low_score(frame, warehouse):
     word = "".join(chr(ord("a") + n * n % 26) for n in range(200))
-    typos = [word[:place] + slip + word[place + cut :] for place in (0, 39, 40, 199) for slip, cut in (("", 1), ("x", 0))]
+    slips = [("", 1), ("x", 0)]
+    typos = [word[:place] + slip + word[place + cut :] for place in (0, 39, 40, 199) for slip, cut in slips]
     typos.append(word[:79] + word[80] + word[79] + word[81:])
     organisations = [(str(n), f"Trust{n} {typo}", None) for n, typo in enumerate(typos)]
     organisations += [(f"shared {n}", "Parish Council", None) for n in range(200)]

@@ -4,9 +4,11 @@ import json
 from itertools import product
 
 from linkwright.entities import DOMAIN
+from linkwright.marks import Marks
 from linkwright.sources.csv_files import file_checks, file_records, parse_files, skipped_files
 from linkwright.sources.pages import page_records, parse_pages, rejections, result_sets
-from tests.odd_tables import csv_line
+from linkwright.sources.recorded_answers import RecordedPulls
+from tests.odd_tables import PULL_ENDINGS, csv_line
 from tests.support import bag, day, plan
 
 
@@ -99,3 +101,11 @@ def test_a_page_cut_off_anywhere_is_rejected_whole(frame):
     cuts = frame("result_pages", *[("f", "e", day(1), size, body[:size]) for size in range(len(body) + 1)])
     rejected = rejections(parse_pages(cuts)).select("reason", "body")
     assert bag(rejected) == bag(("unreadable", body[:size]) for size in range(len(body)))
+
+
+def test_only_a_complete_recorded_pull_gives_its_new_and_undated_records(odd, staging):
+    pulls = RecordedPulls(odd["crm_answers"], staging)
+    assert [row.status for row in sorted(pulls.outcomes.where("entity = 'organisation'").collect())] == PULL_ENDINGS
+    changes = pulls.changes(Marks.from_table(odd["sync_marks"]))
+    dated = changes.selectExpr("instance_id", "crm_id", "last_modified IS NOT NULL")
+    assert bag(dated) == bag([(0, "r1", True), (0, "r0", False), (0, "r1", False)])

@@ -23,7 +23,7 @@ QUERIES = [
 
 def test_rows_and_reports_are_the_same_whether_tables_are_rewritten_patched_or_bucketed(spark, odd_folder, monkeypatch):
     opened = {}
-    monkeypatch.setattr(trial, "Warehouse", lambda session, folder: opened.setdefault(session, Warehouse(session, folder)))
+    monkeypatch.setattr(trial, "Warehouse", lambda session, path: opened.setdefault(session, Warehouse(session, path)))
 
     def outcome(query):
         session = spark.newSession()
@@ -54,12 +54,13 @@ def test_a_batch_neither_rewrites_nor_shuffles_the_history(spark, warehouse, sta
 
     monkeypatch.setattr(warehouse_module, "_layout_for", lambda rows, key: StoredTable({}, key=key, buckets=8))
     history = feed(0, 20_000)
-    store(warehouse, identity_links=spark.range(0).selectExpr("id", "'' AS object_id", "id AS content_type_id", "'' AS crm_id"))
+    no_links = spark.range(0).selectExpr("id", "'' AS object_id", "id AS content_type_id", "'' AS crm_id")
+    store(warehouse, identity_links=no_links)
     orphans.start_orphan_list(warehouse, {"crm_accounts": history, "crm_domains": history.limit(0)})
     make_job = {
         "distinct_changes": changes.distinct_changes,
         "identity_updates": partial(targets.identity_updates, types=ContentTypes(["domain"], {"domain": 7})),
-        "complete_answers": lambda rows: result_sets.complete_answers(rows.select("entity", "as_at", "page_no", "body")),
+        "complete_answers": lambda rows: result_sets.complete_answers(rows["entity", "as_at", "page_no", "body"]),
         "orphans": orphans.orphan_updates,
     }[name]
 

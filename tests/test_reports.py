@@ -103,7 +103,9 @@ EXPECTED = {
         (ORG, "3", "a4", None, None, 0, "no_link"),
         (DOM, "1", "D1", 2, "d1", 1, "differs"),
     ],
-    reports.deleted_crm_references: [(ORG, "3", None, "a4"), ("domain_owner", "2", None, "gone"), ("identity", "1", 2, "d1")],
+    reports.deleted_crm_references: [
+        (ORG, "3", None, "a4"), ("domain_owner", "2", None, "gone"), ("identity", "1", 2, "d1"),
+    ],
     reports.shared_crm_ids: [(ORG, "1", "A1", 2, True), (ORG, "2", "A1", 2, False)],
     reports.translate_domain_references: [
         ("D1", None, None, "1"), ("D2", "7", None, None), ("D3", None, "7", None), ("D4", None, None, "1"),
@@ -140,7 +142,9 @@ EXPECTED = {
         (DOM, "2", day(2), None, "D2"), (DOM, "3", DECEMBER, None, "D3"),
     ],
     feed.diff_between_runs: [(DOM, "D1", "changed", "1", "1", "A1", "A2"), (DOM, "D3", "added", None, "3", None, None)],
-    feed.identity_clusters: [(DOM, "1", "1", 2, 2), (DOM, "2", "1", 2, 2), (DOM, "3", "3", 1, 1), (ORG, "1", "1", 1, 1)],
+    feed.identity_clusters: [
+        (DOM, "1", "1", 2, 2), (DOM, "2", "1", 2, 2), (DOM, "3", "3", 1, 1), (ORG, "1", "1", 1, 1),
+    ],
 }
 
 

@@ -152,7 +152,8 @@ def test_a_batch_load_and_a_stream_never_undo_each_other(spark, frame, warehouse
     domains = frame("crm_domains", *[(crm_id, None, None, None, None, key, day(20)) for crm_id, key in loaded])
     crm = {"crm_domains": domains, "crm_accounts": frame("crm_accounts")}
     if load == "feed":
-        apply_feed(warehouse, frame("change_feed", *[version(crm_id, day(20), key) for crm_id, key in loaded]), [DOMAIN])
+        versions = [version(crm_id, day(20), key) for crm_id, key in loaded]
+        apply_feed(warehouse, frame("change_feed", *versions), [DOMAIN])
     elif load == "mirror":
         mirror(warehouse, crm, [DOMAIN])
     else:
@@ -160,7 +161,8 @@ def test_a_batch_load_and_a_stream_never_undo_each_other(spark, frame, warehouse
 
     arrive(version("5 January", day(5)))
     job.drain(warehouse)
-    assert dict(warehouse.snapshot()["app_domains"].select("id", "crm_id").collect()) == {"1": "20 January", "2": "25 January"}
+    stored = dict(warehouse.snapshot()["app_domains"].select("id", "crm_id").collect())
+    assert stored == {"1": "20 January", "2": "25 January"}
     with pytest.raises(ValueError, match="cannot be ranked"):
         apply_files(warehouse, frame("landed_files"), specs=[DOMAIN])
 

@@ -155,7 +155,7 @@ def test_many_patches_are_folded_into_few_and_the_last_one_wins(spark, warehouse
 
 def test_a_run_replaces_what_it_appended_before(spark, warehouse):
     tx = warehouse.begin()
-    for run, start, end in (("a", 0, 2), ("b", 0, 1), ("a", 5, 6), ("c", 9, 10), ("c", 0, 0), (None, 7, 8), (None, 7, 8)):
+    for run, start, end in [("a", 0, 2), ("b", 0, 1), ("a", 5, 6), ("c", 9, 10), ("c", 0, 0), *[(None, 7, 8)] * 2]:
         assert tx.append_once("log", spark.range(start, end), run) == end - start
     assert bag(tx["log"]) == bag(zip([0, 5, 7]))
 
