@@ -53,7 +53,8 @@ COMMON_LICENSES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions",
     ),
     *_short_notices("Apache-2.0", "apache 2", "the Apache License, Version 2.0"),
     Template("BSD-2-Clause", "redistribution", _BSD_TWO_CLAUSES),
@@ -64,10 +65,12 @@ COMMON_LICENSES = (
     ),
     Template(
         "ISC", "hereby fee appear",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    Template(
+        "MPL-2.0", "mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
     ),
-    Template("MPL-2.0", "mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
     *_gnu("GPL-2.0", "", "2"),
     *_gnu("GPL-3.0", "", "3"),

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from linkwright.llm.ragged import Ragged
 from linkwright.llm.tasks import of_text, per_worker
@@ -65,14 +65,15 @@ class CirculantMinHash:
 
 def sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each `doc_id`: the `digest` of its shingle set, the set's `size`, and its `buckets`."""
-    hasher = per_worker(docs.sparkSession, similarity.seed, partial(CirculantMinHash, similarity.bands, similarity.rows))
+    seeded = partial(CirculantMinHash, similarity.bands, similarity.rows)
+    hasher = per_worker(docs.sparkSession, similarity.seed, seeded)
 
     def run(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, similarity)
         columns = [_digests(sets), pa.array(map(len, sets), pa.int64()), hasher().buckets(sets).as_lists()]
         return pa.StructArray.from_arrays(columns, ["digest", "size", "buckets"])
 
-    return _per_id(docs.select("doc_id", of_text(run, "digest binary, size bigint, buckets array<bigint>").alias("made")))
+    return _per_id(docs, of_text(run, "digest binary, size bigint, buckets array<bigint>"))
 
 
 def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -83,12 +84,13 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         lists = Ragged.of_lengths(np.concatenate(sets), list(map(len, sets))).as_lists()
         return pa.StructArray.from_arrays([_digests(sets), lists], ["digest", "shingles"])
 
-    made = docs.select("doc_id", of_text(run, "digest binary, shingles array<bigint>").alias("made"))
-    return _per_id(made).drop("digest")
+    return _per_id(docs, of_text(run, "digest binary, shingles array<bigint>")).drop("digest")
 
 
-def _per_id(made: DataFrame) -> DataFrame:
-    return aggregate(made, ["doc_id"], made="min_by(made, made.digest)").select("doc_id", "made.*")
+def _per_id(docs: DataFrame, made: Column) -> DataFrame:
+    """Of rows that share an id, the one with the least digest stands for it."""
+    rows = docs.select("doc_id", made.alias("made"))
+    return aggregate(rows, ["doc_id"], made="min_by(made, made.digest)").select("doc_id", "made.*")
 
 
 def _sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:

@@ -26,6 +26,8 @@ MAX_LISTS = 4096
 _SHARDS = "list int, shard bigint, ids array<bigint>, originals array<double>, rotated array<float>"
 _HITS = "query_id bigint, vec_id bigint, score double"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
+# Keeps chance from leaving a small sample empty.
+_SPARE_DRAWS = 50
 _SAMPLES_PER_LIST = 8
 _LLOYD_PASSES = 8
 _CALIBRATION_QUERIES = 256
@@ -64,10 +66,8 @@ class VectorIndex:
             return
 
         drawn = self._rows.withColumn("draw", F.expr(f"pmod(xxhash64({settings.seed}, vec_id), {2**53}) / {2**53}"))
-        sample = drawn.where(F.col("draw") < settings.max_samples / self.size).orderBy("draw").limit(settings.max_samples)
-        self._sample = _matrix(sample.toArrow()["vector"], self.dimension)
-        if not len(self._sample):
-            self._sample = _matrix(self._rows.orderBy("vec_id").limit(1).toArrow()["vector"], self.dimension)
+        drawn = drawn.where(F.col("draw") < (settings.max_samples + _SPARE_DRAWS) / self.size)
+        self._sample = _matrix(drawn.orderBy("draw").limit(settings.max_samples).toArrow()["vector"], self.dimension)
         lists = min(ceil(sqrt(self.size) / 4), ceil(len(self._sample) / _SAMPLES_PER_LIST), MAX_LISTS)
         self._centroids = self._spark.sparkContext.broadcast(_fit_centroids(directions(self._sample)[0], lists))
         self._scan = DimensionScan.of(self.dimension, settings.block_width, settings.significance, settings.seed)
@@ -123,7 +123,8 @@ class VectorIndex:
                     yield from _hits(np.full(len(top), query_id), ids[top], scores[top]).to_batches()
 
         scored = self._rows.mapInArrow(run, _HITS).where("query_id != vec_id")
-        marked = _best(scored, k).join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+        pair = ["query_id", "vec_id"]
+        marked = _best(scored, k).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
         return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
     def _prepared(self, vectors: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def apply_rules(
     counted = let("body", TEXT, let("words", words, let("lines", lines, _struct(counts))))
     failures = ", ".join(["string(NULL)", *(_failure(rule, measures[rule.measure]) for rule in rules)])
     verdict = _struct({**measures, "failed_rules": "failed", "passed": "size(failed) = 0"})
-    return with_fields(docs, F.expr(let("counts", counted, let("failed", f"array_compact(array({failures}))", verdict))))
+    judged = let("failed", f"array_compact(array({failures}))", verdict)
+    return with_fields(docs, F.expr(let("counts", counted, judged)))
 
 
 def _counts(stop_words: Collection[str]) -> dict[str, str]:

@@ -50,8 +50,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and keep it if it is long and varied enough and breaks no rule for prose."""
     base_failed = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
     return apply_rules(_documents(spark, data_dir)).selectExpr(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", f"{base_failed} AS base_failed",
-        f"passed AND NOT ({base_failed}) AS kept", "array_join(failed_rules, ',') AS failed_rules",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        f"{base_failed} AS base_failed", f"passed AND NOT ({base_failed}) AS kept",
+        "array_join(failed_rules, ',') AS failed_rules",
     )
 
 
@@ -60,7 +61,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, of=3)
     measured = Staging(spark).keep(with_statistics(_documents(spark, data_dir)).select("doc_id", "statistics"))
     model = fit_quality(measured, ParquetTables(spark, data_dir)["labels"].where(f"NOT {held_out}"))
-    return model.score(measured).selectExpr("doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted")
+    return model.score(measured).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +112,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and its decoded text."""
     docs, tokenizer = _documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER)
     return Bpe(spark, tokenizer, build_lexicon(docs, tokenizer)).round_trip(docs).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        "doc_id", "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

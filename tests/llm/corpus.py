@@ -16,8 +16,9 @@ LANGUAGES = {
 }
 
 ODD_TEXTS = [
-    None, "", " \t\r\n\x0b\x0c", "x", "42 17", "?!", "a b", "a b c", "a a a a", "a b c a b c", "a b c d e", "A B C D E",
-    "one\none\n\n \n \none\r\n#*$%&|<> one", "it's we'LL 'd !'s a's. x-y/z", "two  spaces   and\n\nbreaks \n x ",
+    None, "", " \t\r\n\x0b\x0c", "x", "42 17", "?!", "a b", "a b c", "a a a a", "a b c a b c",
+    "a b c d e", "A B C D E", "two  spaces   and\n\nbreaks \n x ",
+    "one\none\n\n \n \none\r\n#*$%&|<> one", "it's we'LL 'd !'s a's. x-y/z",
     "<|endoftext|>", "a<|endoftext|>b  <|startoftext|> <|ENDOFTEXT|>.<|endoftext|>'s", "ΟΔΟΣ İstanbul ǅ ß ÿ ×÷",
     "é ́ J̌", "a  b  　c\u0085 \nd  e​ \x1c f\x00 g", "中文，字 한글 😀👍🏽 ٣½²",
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!! .....",
@@ -36,7 +37,8 @@ def prose(random: Random, length: int, language: str = "en") -> str:
 
 def junk(random: Random, length: int) -> str:
     words = prose(random, length).split()
-    return random.choice(["### ".join(words), "!! ".join(words).upper(), " | ".join(words), " ".join(words[:3] * length)])
+    kinds = ["### ".join(words), "!! ".join(words).upper(), " | ".join(words), " ".join(words[:3] * length)]
+    return random.choice(kinds)
 
 
 def edited(random: Random, text: str, changes: int) -> str:

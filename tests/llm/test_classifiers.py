@@ -38,7 +38,8 @@ def quality(spark):
 @pytest.fixture(scope="module")
 def language_docs(spark):
     random = Random(2)
-    return literal_rows(spark, [(n, prose(random, 80, lang), lang) for n, lang in enumerate([*LANGUAGES] * 40)], LABELLED)
+    rows = [(n, prose(random, 80, lang), lang) for n, lang in enumerate([*LANGUAGES] * 40)]
+    return literal_rows(spark, rows, LABELLED)
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +127,8 @@ def test_the_whole_text_votes_and_a_jumble_is_rejected(languages, frame):
 def test_only_texts_without_a_letter_are_undetermined(languages, odd_docs):
     identified = languages.identify(with_clashes(odd_docs, "score", "lang_pred", "draw"))
     rows = identified.collect()
-    assert bag(row[:2] for row in rows) == bag(odd_rows()) and plan(identified).split("== Initial")[0].count("EvalPython") == 1
+    assert bag(row[:2] for row in rows) == bag(odd_rows())
+    assert plan(identified).split("== Initial")[0].count("EvalPython") == 1
     for row in rows:
         assert (row.lang_pred in LANGUAGES) == any(map(str.isalpha, row.text or "")) == (row.lang_pred != "und")
         assert 0 <= row.score <= 1
@@ -148,7 +150,10 @@ def test_a_model_without_examples_determines_nothing(frame):
 
 @pytest.mark.parametrize(
     ("query", "table", "truth", "guess"),
-    [(queries.quality_scores, "labels", "quality", "predicted"), (queries.language_id, "documents", "lang", "lang_pred")],
+    [
+        (queries.quality_scores, "labels", "quality", "predicted"),
+        (queries.language_id, "documents", "lang", "lang_pred"),
+    ],
 )
 def test_held_out_documents_of_every_class_are_predicted_well(spark, data_root, query, table, truth, guess):
     known = spark.read.parquet(str(data_root / f"sf0.1/{table}.parquet"))

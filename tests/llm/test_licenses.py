@@ -45,11 +45,12 @@ def test_every_template_is_found_at_its_place_and_taken_for_no_other(frame):
 
 def test_altered_repeated_and_late_notices_are_found_and_lookalikes_are_not(frame):
     mit = next(each.text for each in COMMON_LICENSES if each.marks == "sublicense")
+    long = prose(Random(1), 100_000)
     cases = {
         mit.replace("Software", "Work").replace(", ", ",\n# really "): ["MIT"],
         "Licensed under the terms of the Apache License (version 2.0)": ["Apache-2.0"],
         "All rights reserved. " * 3: ["LicenseRef-All-Rights-Reserved"] * 3,
-        f"Released under the MIT License. {prose(Random(1), 100_000)} Licensed under CC BY-NC 4.0": ["MIT", "CC-BY-NC-4.0"],
+        f"Released under the MIT License. {long} Licensed under CC BY-NC 4.0": ["MIT", "CC-BY-NC-4.0"],
         "Released under the BSD License.": [],
         "Licensed under the Apache License, Version 1.1": [],
         "reserved seats for all, rights for none": [],

@@ -43,7 +43,8 @@ def test_a_deep_tree_meets_targets_keeps_chances_and_ignores_partitioning(frame,
 
 
 def test_odd_rows_are_copied_as_planned_with_all_their_columns(odd_docs):
-    docs = with_clashes(odd_docs.selectExpr("*", "if(doc_id % 2 = 0, 'even', NULL) AS source"), "copies", "origin", "col")
+    sourced = odd_docs.selectExpr("*", "if(doc_id % 2 = 0, 'even', NULL) AS source")
+    docs = with_clashes(sourced, "copies", "origin", "col")
     planned = plan_mix(docs, weights_in_turn(docs, [1]), volume=1.5)
     sizes = Counter()
     for doc_id, text in odd_rows():

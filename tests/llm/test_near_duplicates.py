@@ -30,7 +30,8 @@ def numbered(start, shingles):
 
 def test_agreeing_coordinates_estimate_the_jaccard_index():
     hasher, shingles = CirculantMinHash(64, 16, seed=0), np.random.default_rng(0).integers(1 << 62, size=2000)
-    assert (hasher.signature(shingles[:1600]) == hasher.signature(shingles[400:])).mean() == pytest.approx(0.6, abs=0.05)
+    agreeing = hasher.signature(shingles[:1600]) == hasher.signature(shingles[400:])
+    assert agreeing.mean() == pytest.approx(0.6, abs=0.05)
 
 
 def test_odd_rows_match_brute_force(odd_docs):
@@ -48,7 +49,8 @@ def test_chains_thresholds_and_a_loose_cloud_match_brute_force_in_small_blocks(f
     texts += [" ".join(base.split()[cut : cut + 125]) for cut in range(0, 25, 3)]
     texts += [f"{boilerplate} {prose(random, random.randint(1, 25))}" for _ in range(60)]
     texts += [numbered(7 * step, 100) for step in range(40)]
-    texts += [numbered(1000, 100), numbered(1000, 85), numbered(2000, 100), numbered(2000, 84), *[texts[0].upper()] * 120]
+    texts += [numbered(1000, 100), numbered(1000, 85), numbered(2000, 100), numbered(2000, 84)]
+    texts += [texts[0].upper()] * 120
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     assert bag(duplicate_groups(frame(DOCS, *rows), Similarity(85), block_size=5000)) == brute_force(rows, 85)
 

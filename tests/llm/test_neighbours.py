@@ -33,11 +33,12 @@ def test_the_tests_abandon_far_candidates_and_spare_near_ones():
 
 def test_clusters_of_mixed_lengths_with_a_third_of_equal_vectors(frame):
     random = np.random.default_rng(2)
-    vectors = (random.normal(size=(12, 40))[random.integers(12, size=1500)] + random.normal(size=(1500, 40)) / 2)
+    vectors = random.normal(size=(12, 40))[random.integers(12, size=1500)] + random.normal(size=(1500, 40)) / 2
     vectors *= random.uniform(0.2, 3, size=(1500, 1))
     vectors[::3] = 3 * vectors[0]
     rows = frame(VECTORS, *enumerate(vectors.tolist()))
-    index, asked = VectorIndex(rows, IndexSettings(max_samples=500, shard_rows=100, slice_rows=8)), rows.where("vec_id % 50 = 0")
+    index = VectorIndex(rows, IndexSettings(max_samples=500, shard_rows=100, slice_rows=8))
+    asked = rows.where("vec_id % 50 = 0")
     found = index.search(asked, k=10)
     recall = recall_of(found.collect(), vectors, range(0, 1500, 50), 10)
     assert recall >= 0.9 and index.measure_recall(asked, found, k=10) == pytest.approx(recall)
