@@ -4,9 +4,10 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 one-side is usually an aggregate on the join key, which rules that out, so hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.functions.expressions import quoted
@@ -59,6 +60,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame
     a sample. The result has at most four rows per shuffle partition, whatever the size of `rows`. It only
     steers how work is spread, so a wrong guess never changes a result.
     """
+    found = _sample_hot_keys(rows, keys, facts)
+    return None if found is None else rows.sparkSession.createDataFrame(found)
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str], facts: Mapping[str, str]) -> pa.Table | None:
     if fits_broadcast(rows, _TOO_SMALL_FOR_SKEW):
         return None
     spark = rows.sparkSession
@@ -72,7 +78,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], /, **facts: str) -> DataFrame
         found = hot.selectExpr(_KEY_HASH, f"ceil(_hits * {budget} / {all_hits}) AS {SLICES}", *facts).toArrow()
     finally:
         counted.unpersist()
-    return spark.createDataFrame(found) if found.num_rows else None
+    return found if found.num_rows else None
 
 
 def tag_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -92,15 +98,15 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows if like is None else like, keys)
+    hot = _sample_hot_keys(rows if like is None else like, keys, {})
     if hot is None:
         return rows.join(table, list(keys), how)
     _require_same_key_types(rows, table, keys)
+    slices = _slices(_key_hash(rows, keys), hot)
     # The partition id separates exact copies. Unlike a random salt, it is the same when a task is retried.
-    salt = f"if({SLICES} IS NULL, 0, pmod(xxhash64({quoted(*rows.columns)}, spark_partition_id()), {SLICES}))"
-    every_salt = f"explode(sequence(0, coalesce({SLICES}, 1) - 1))"
-    salted = tag_hot(rows, keys, hot).withColumn(_SALT, F.expr(salt)).drop(SLICES)
-    copies = tag_hot(table, keys, hot).withColumn(_SALT, F.expr(every_salt)).drop(SLICES)
+    salt = f"if({SLICES} = 1, 0, pmod(xxhash64({quoted(*rows.columns)}, spark_partition_id()), {SLICES}))"
+    salted = rows.withColumn(SLICES, slices).withColumn(_SALT, F.expr(salt)).drop(SLICES)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -135,6 +141,19 @@ def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[st
         raise TypeError(f"{list(keys)} are {_key_types(left, keys)} on one side, but {_key_types(right, keys)}")
 
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     values = ", ".join(f"CAST({quoted(key)} AS {kind})" for key, kind in zip(keys, _key_types(rows, keys)))
-    return rows.withColumn(_KEY_HASH, F.expr(f"xxhash64({values})"))
+    return f"xxhash64({values})"
+
+
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_KEY_HASH, F.expr(_key_hash(rows, keys)))
+
+
+def _slices(key_hash: str, hot: pa.Table) -> Column:
+    """A key's slices without a join: rounded up to a power of two, they take only a few lookups in sets."""
+    by_slices: dict[int, list[str]] = {}
+    for row in hot.to_pylist():
+        by_slices.setdefault(1 << (row[SLICES] - 1).bit_length(), []).append(f"{row[_KEY_HASH]}L")
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {slices}L" for slices, hashes in by_slices.items())
+    return F.expr(f"CASE {cases} ELSE 1L END")
