@@ -3,16 +3,14 @@
 1. Documents with the same shingle set collapse into one representative.
 2. In each MinHash bucket every member is compared with one hub, the member that collides most overall. That
    takes linear work and settles a cloud of near copies of any size.
-3. Members of a bucket that this left apart may still be similar to each other. Those with too many shingles
-   of their own cannot be. The others are cut into blocks, and pairs of blocks are compared in tasks of bounded
-   size, which return only spanning links. So no bucket is capped and no collision goes unexamined.
+3. Members with the same hub that this left apart may still be similar to each other. Those with too many
+   shingles of their own cannot be. The others are cut into blocks, and pairs of blocks are compared in tasks
+   of bounded size, which return only spanning links. So no bucket is capped and no collision goes unexamined.
 4. The links are joined up into connected components.
 
 Every link is confirmed on the full shingle sets.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,9 +47,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
         sets = scratch.keep(shingle_sets(texts.join(involved, "doc_id", "left_semi"), similarity))
 
         to_hubs = scratch.keep(_links_to_hubs(members, sets, similarity))
-        tiles = _tiles(_unsettled(members, to_hubs, sets, similarity, scratch), block_size, scratch)
-        compare = partial(_compare_tile, similarity.percent)
-        others = tiles.join(sets, "doc_id").groupBy("tile").applyInArrow(lambda tile: compare(tile), "a long, b long")
+        others = _links_among(_unsettled(members, to_hubs, scratch), sets, similarity, block_size, scratch)
         joined = components(to_hubs.selectExpr("doc_id AS a", "hub AS b").union(others), scratch)
 
         least = lookup(joined, aggregate(joined, ["component"], least="min(node)"), ["component"])
@@ -70,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _bucket_members(sketched: DataFrame, similarity: Similarity, scratch: Staging) -> DataFrame:
-    """Each `bucket` of several distinct sets with its `hub`, the hub's `collisions`, and each other `doc_id`."""
+    """Each `doc_id` with the `hub` of each bucket that it shares with other sets, and that hub's `collisions`."""
     # A very small set is similar only to its exact copies.
     linkable = sketched.where(f"100 * size >= {similarity.percent} * (size + 1)")
     distinct = aggregate(linkable, ["digest"], doc_id="min(doc_id)", buckets="first(buckets)")
@@ -80,72 +76,75 @@ def _bucket_members(sketched: DataFrame, similarity: Similarity, scratch: Stagin
 
     ranked = crowded.withColumn("collisions", F.expr("sum(others) OVER (PARTITION BY doc_id)"))
     hubs = aggregate(ranked, ["bucket"], best="max(struct(collisions, doc_id AS hub))").select("bucket", "best.*")
-    return lookup(crowded.drop("others"), hubs, ["bucket"], "inner").where("doc_id != hub")
+    return lookup(crowded.drop("others"), hubs, ["bucket"], "inner").where("doc_id != hub").drop("bucket").distinct()
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select("doc_id", "hub", "collisions").distinct()
-    both = lookup(pairs, sets.toDF("hub", "theirs"), ["hub"], "inner", like=members).join(sets, "doc_id")
+    both = lookup(members, sets.toDF("hub", "theirs"), ["hub"], "inner").join(sets, "doc_id")
     shared, sizes = "bigint(size(array_intersect(shingles, theirs)))", "bigint(size(shingles)) + size(theirs)"
     similar = f"{100 + similarity.percent} * {shared} >= {similarity.percent} * ({sizes})"
-    return both.where(similar).select(*pairs.columns)
+    return both.where(similar).select(*members.columns)
 
 
-def _unsettled(
-    members: DataFrame, to_hubs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Staging
-) -> DataFrame:
-    """The members that could still gain from a link in their `bucket`.
+def _unsettled(members: DataFrame, to_hubs: DataFrame, scratch: Staging) -> DataFrame:
+    """The members of the hubs whose members are not all known to be connected.
 
-    Those with the same `family` are known to be connected, and `at_hub` tells whether it is the hub's. `reach`
-    is the largest set that the document could be similar to, given how many of its shingles occur elsewhere.
+    Those with the same `family` are, and `at_hub` tells whether that is the hub's own.
     """
     families = aggregate(to_hubs, ["doc_id"], family="max_by(hub, struct(collisions, hub))")
-    named = lookup(members, families.toDF("hub", "hub_family"), ["hub"]).join(families, "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "coalesce(family, doc_id) AS family",
+    named = lookup(members, families.toDF("hub", "hub_family"), ["hub"]).join(families, "doc_id", "left")
+    named = scratch.keep(named.selectExpr(
+        "hub", "doc_id", "coalesce(family, doc_id) AS family",
         "coalesce(family, doc_id) = coalesce(hub_family, hub) AS at_hub",
-    )
-    named = scratch.keep(named)
-    mixed = aggregate(named, ["bucket"], mixed="min(family) != max(family)").where("mixed").drop("mixed")
-    open_members = scratch.keep(lookup(named, mixed, ["bucket"], "inner"))
+    ))
+    mixed = aggregate(named, ["hub"], mixed="min(family) != max(family)").where("mixed").drop("mixed")
+    return lookup(named, mixed, ["hub"], "left_semi")
 
-    open_sets = sets.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi")
-    holders = aggregate(open_sets.selectExpr("doc_id", "explode(shingles) AS shingle"), ["shingle"],
-                        doc_id="min(doc_id)", holders="count(*)")
+
+def _links_among(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int, scratch: Staging
+) -> DataFrame:
+    """Links, as `a` and `b`, that connect all similar members of the same hub."""
+    percent, sets = similarity.percent, scratch.keep(sets.join(members, "doc_id", "left_semi"))
+    shingles = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+    holders = aggregate(shingles, ["shingle"], doc_id="min(doc_id)", holders="count(*)")
     private = aggregate(holders.where("holders = 1"), ["doc_id"], private="count(*)")
-    bounds = open_sets.selectExpr("doc_id", "bigint(size(shingles)) AS size").join(private, "doc_id", "left").selectExpr(
-        "doc_id", "size",
-        f"(size - coalesce(private, 0)) * {100 + similarity.percent} DIV {similarity.percent} - size AS reach",
-    )
-    return scratch.keep(open_members.join(bounds.where(f"100 * reach >= {similarity.percent} * size"), "doc_id"))
+    sizes = sets.selectExpr("doc_id", "bigint(size(shingles)) AS size").join(private, "doc_id", "left")
+    # The largest set that a document could be similar to, given how many of its shingles occur elsewhere.
+    reach = f"(size - coalesce(private, 0)) * {100 + percent} DIV {percent} - size AS reach"
+    hopeful = sizes.selectExpr("doc_id", "size", reach).where(f"100 * reach >= {percent} * size")
+
+    tiles = _tiles(scratch.keep(members.join(hopeful, "doc_id")), block_size, scratch).join(sets, "doc_id")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: _compare_tile(tile, percent), "a bigint, b bigint")
 
 
-def _tiles(unsettled: DataFrame, block_size: int, scratch: Staging) -> DataFrame:
+def _tiles(members: DataFrame, block_size: int, scratch: Staging) -> DataFrame:
     """The pairs of blocks that could hold a new link, as each `tile`'s `doc_id`s on its `side` 0 and 1.
 
-    A bucket is laid out by family and size before it is cut, so most pairs of blocks can be ruled out whole.
+    A hub's members are laid out by family and size before they are cut, so most pairs of blocks can be ruled
+    out whole.
     """
-    kind, weight = ["bucket", "at_hub", "size"], f"(size + {_DOCUMENT_WEIGHT})"
-    kinds = aggregate(unsettled, kind, alike="count(*)").withColumn(
-        "end", F.expr(f"sum(alike * {weight}) OVER (PARTITION BY bucket ORDER BY at_hub, size)")
+    kind, weight = ["hub", "at_hub", "size"], f"(size + {_DOCUMENT_WEIGHT})"
+    kinds = aggregate(members, kind, alike="count(*)").withColumn(
+        "end", F.expr(f"sum(alike * {weight}) OVER (PARTITION BY hub ORDER BY at_hub, size)")
     )
     block = F.expr(f"(end - (1 + pmod(xxhash64(doc_id), alike)) * {weight}) DIV {block_size}")
     blocks = scratch.keep(aggregate(
-        lookup(unsettled, kinds, kind, "inner").withColumn("block", block), ["bucket", "block"],
-        ids="sort_array(collect_list(doc_id))", smallest="min(size)", reach="max(reach)", at_hub="every(at_hub)",
+        lookup(members, kinds, kind, "inner").withColumn("block", block), ["hub", "block"],
+        ids="collect_list(doc_id)", smallest="min(size)", reach="max(reach)", at_hub="every(at_hub)",
         family="if(min(family) = max(family), min(family), NULL)",
     ))
-    others = blocks.where("NOT at_hub").selectExpr("bucket", "struct(*) AS other")
-    pairs = lookup(blocks, others, ["bucket"], "inner").where(
+    others = blocks.where("NOT at_hub").selectExpr("hub", "struct(*) AS other")
+    pairs = lookup(blocks, others, ["hub"], "inner").where(
         "other.block <= block AND other.smallest <= reach AND smallest <= other.reach"
         " AND (other.family = family) IS NOT TRUE"
     )
-    # The same documents tend to meet in many bands.
-    distinct = pairs.selectExpr("array(other.ids, ids) AS sides").distinct()
-    sides = distinct.selectExpr("unhex(md5(string(sides))) AS tile", "posexplode(sides) AS (side, ids)")
+    tile = "array(hub, other.block, block) AS tile"
+    sides = pairs.selectExpr(tile, "posexplode(array(other.ids, ids)) AS (side, ids)")
     return sides.selectExpr("tile", "side", "explode(ids) AS doc_id")
 
 
-def _compare_tile(percent: int, tile: pa.Table) -> pa.Table:
+def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Links that connect whatever the similar pairs across the tile's two sides connect."""
     sides = [tile.filter(tile["side"].to_numpy() == side) for side in (0, 1)]
     left, right = (Ragged.of_arrow(side["shingles"].combine_chunks()) for side in sides)
