@@ -7,6 +7,7 @@ executors memory-map. Any other word is merged pair by pair, so the lexicon chan
 import json
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 from uuid import uuid4
 
@@ -23,7 +24,7 @@ from linkwright.llm.tasks import TEXT, of_text, per_worker, portions, with_field
 from linkwright.llm.transducer import Lexicon, compile_lexicon
 from linkwright.operators.frames import aggregate
 from linkwright.storage.location import Location
-from linkwright.storage.staging import new_folder
+from linkwright.storage.staging import Staging, new_folder
 
 # Bounds what reaches this process. Longer words are merged like any that the lexicon lacks.
 MAX_LEXICON_WORD_BYTES = 64
@@ -33,7 +34,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str | Path, size: int = 30_000, folder: str | None = None) -> str:
-    """Compile the words of the `size` commonest pieces of all texts, and return the new file's path.
+    """Compile the words of the `size` pieces that recur most in all texts, and return the new file's path.
 
     The file goes into `folder`, by default below `spark.checkpoint.dir`, and must stay while the session
     lasts. It serves any corpus with the same tokenizer. Ties go to the piece that sorts first, and a corpus
@@ -41,11 +42,7 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str | Path, size: int = 30_00
     """
     source = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary, splitter = Vocabulary(source), LibraryTokenizer(source)
-    tallies = docs.selectExpr(TEXT).mapInArrow(_tally_pieces, "piece binary, n bigint")
-    counts = aggregate(tallies.where(f"length(piece) <= {MAX_LEXICON_WORD_BYTES}"), ["piece"], n="sum(n)")
-    commonest = counts.orderBy(F.desc("n"), "piece").limit(size).toArrow()["piece"].combine_chunks()
-
-    spellings = {word for piece in strings(commonest) for word in splitter.words(piece)}
+    spellings = {word for piece in _commonest_pieces(docs, size) for word in splitter.words(piece)}
     words = vocabulary.bytes_of(sorted(spellings - set(vocabulary.special)))
     entries = zip((word.tobytes() for word in words.rows()), map(tuple, vocabulary.merge(words).as_lists().to_pylist()))
     place, name = Location(docs.sparkSession, folder or new_folder(docs.sparkSession, "lexicon")), f"{uuid4().hex}.fst"
@@ -197,6 +194,19 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(order - run_starts) % 2 == 0]
 
 
+def _commonest_pieces(docs: DataFrame, size: int) -> list[str]:
+    """A histogram of the counts says where to cut. Otherwise one task would get the `size` best of every other."""
+    tallies = docs.selectExpr(TEXT).mapInArrow(_tally_pieces, "piece binary, n bigint")
+    counts = aggregate(tallies.where(f"length(piece) <= {MAX_LEXICON_WORD_BYTES}"), ["piece"], n="sum(n)")
+    with Staging(docs.sparkSession) as scratch:
+        graded = scratch.keep(counts.where("n > 1").selectExpr("*", "int(16 * log2(n)) AS grade"))
+        histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+        totals = accumulate(pieces for _, pieces in histogram)
+        least = next((row.grade for row, total in zip(histogram, totals) if total >= size), 0)
+        best = graded.where(f"grade >= {least}").orderBy(F.desc("n"), "piece").limit(size)
+        return strings(best.toArrow()["piece"].combine_chunks())
+
+
 def _tally_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts within a task, so that a frequent piece is shuffled as one row."""
 
