@@ -21,6 +21,8 @@ def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[pa.Array]:
     firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1)).tolist()
     for start, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[start:end]
+    # Workers outlive their tasks, and would otherwise hold on to their peak.
+    pa.default_memory_pool().release_unused()
 
 
 def of_text(work: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int = _PORTION_BYTES) -> Column:
