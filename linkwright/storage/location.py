@@ -42,8 +42,11 @@ class Location:
             return reader.getRowGroups().size()
 
     def read_json(self, name: str) -> dict:
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str) -> bytes:
         with closing(self.files.open(self.path(name))) as stream:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
 
     def write_json(self, name: str, content: object) -> None:
         """Write or overwrite a file. Dataclasses become objects."""

@@ -18,7 +18,8 @@ class StoredTable:
     """The rows in `folders`, except that each of the `patches` in turn replaces those with the same `key`.
 
     With `buckets`, all its folders are bucketed alike by `key`, so a join on it shuffles none of them.
-    `runs` names the folders that a repeated run replaces.
+    `runs` names the folders that a repeated run replaces. A table is `untouched` if its last change wrote no
+    row, so that the notes in its files are out of date.
     """
 
     schema: dict
@@ -27,11 +28,14 @@ class StoredTable:
     key: list[str] | None = None
     buckets: int | None = None
     runs: dict[str, str] = field(default_factory=dict)
+    untouched: bool = False
 
     def rows(
         self, spark: SparkSession, notes: bool = False, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The current rows. `keep` filters by key, before any patch is laid over anything."""
+        if notes and self.untouched:
+            return union_all([self.scan(spark, [], notes), self.rows(spark, keep=keep)])
         rows = keep(self.scan(spark, self.folders, notes and not self.patches))
         older, last = self.patches[:-1], self.patches[-1:]
         if older:

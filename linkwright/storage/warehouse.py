@@ -158,8 +158,8 @@ class Transaction(Snapshot):
                 table = self.tables[name] = replace(table, patches=[combined])
             rows = change(self.matching(name, keys))
             patch, counts = self._write(name, table, rows, totals)
-            patches = [*table.patches, patch]
-            self.tables[name] = replace(table, schema=rows.schema.jsonValue(), patches=patches, key=keys.columns)
+            table = replace(table, schema=rows.schema.jsonValue(), key=keys.columns, untouched=not counts["rows"])
+            self.tables[name] = table if table.untouched else replace(table, patches=[*table.patches, patch])
         else:
             stored = self[name]
             layout = _layout_for(stored, keys.columns)

@@ -6,9 +6,9 @@ from math import ceil
 import pytest
 
 from linkwright.audits.estimates import flooding_keys
-from linkwright.plans.suggestions import SPELLINGS, SUGGESTIONS, suggest_links
+from linkwright.plans.suggestions import SPELLINGS, SUGGESTIONS, _respell, _signatures, suggest, suggest_links
 from linkwright.queries import feed, reports
-from tests.support import bag, day, duck, write_tables
+from tests.support import bag, day, duck, largest_task_share, settings, write_tables
 
 
 @pytest.fixture(params=["sf0.001", "sf0.1", "odd", "empty"])
@@ -100,6 +100,7 @@ def test_spellings_are_learned_from_the_examples(frame, warehouse, any_size):
     assert dict(stored[SPELLINGS].collect()) == {"fb": ["fire", "brigade"], "ye": []}
     assert (report["linked"], report["share_right"]) == (3, 1)
     assert ("stranger", False, None, None) in bag(stored[SUGGESTIONS])
+    assert suggest(stored, frame("name string", ("Esk fire brigade",))).first().suggested_id == "4"
 
 
 def test_typos_match_in_words_of_any_length_and_shared_names_get_a_low_score(frame, warehouse):
@@ -115,3 +116,12 @@ def test_typos_match_in_words_of_any_length_and_shared_names_get_a_low_score(fra
     *mistyped, common = sorted(warehouse.snapshot()[SUGGESTIONS].collect())
     assert all(row.suggested_id == row.crm_id for row in mistyped)
     assert common.suggested_id.startswith("shared") and 0 < common.score < 0.01
+
+
+def test_a_name_on_a_third_of_the_rows_is_spread_over_the_tasks(spark, frame, staging, no_broadcast):
+    name = "if(id % 3 = 0, 'Parish Council', md5(string(id))) AS name"
+    names = staging.keep(spark.range(30_000).selectExpr("id AS key", name))
+    respelled = staging.keep(_respell(names, frame("word string, replacement array<string>")))
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        signed = _signatures(respelled, staging.keep(spark.range(1000)))
+        assert largest_task_share(signed.where("signature & 7 = 0")) < 0.15

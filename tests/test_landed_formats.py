@@ -5,6 +5,7 @@ from itertools import product
 
 from linkwright.entities import DOMAIN
 from linkwright.marks import Marks
+from linkwright.queries import landed
 from linkwright.sources.csv_files import file_checks, file_records, parse_files, skipped_files
 from linkwright.sources.pages import page_records, parse_pages, rejections, result_sets
 from linkwright.sources.recorded_answers import RecordedPulls
@@ -75,6 +76,11 @@ def test_bodies_are_parsed_once_and_without_a_shuffle(odd):
     assert "Exchange" not in csv_plan + json_plan
 
 
+def test_results_read_what_was_parsed_and_not_the_bodies_again(spark, odd_folder):
+    for query in (landed.read_landed_files, landed.flatten_result_pages, landed.check_result_sets):
+        assert not any(odd_folder in file for file in query(spark, odd_folder).inputFiles())
+
+
 def pages(frame, *numbered):
     rows = [("f", entity, day(1), number, json.dumps(body)) for entity, number, body in numbered]
     return parse_pages(frame("result_pages", *rows))

@@ -101,6 +101,8 @@ def test_small_changes_to_a_large_table_are_patches_until_they_add_up(spark, war
         assert "Exchange hashpartitioning" not in plan(warehouse.snapshot()["things"])
         actions = bag(warehouse.snapshot().read("things", notes=True).select("_action"))
         assert actions == {("changed",): 10, ("inserted",): 5, (None,): SIZE - 10}
+        assert load(warehouse, numbers(spark, 0, 0, "nothing"))[1].patches == table.patches
+        assert bag(warehouse.snapshot().read("things", notes=True).select("_action")) == {(None,): SIZE + 5}
 
         _, table = load(warehouse, numbers(spark, 15, SIZE // 2, "third"))
     assert table.folders != original and not table.patches
@@ -141,6 +143,7 @@ def test_a_very_large_table_is_bucketed_and_then_never_shuffled(spark, warehouse
     for change in (partial(tx.append, "things"), partial(tx.replace, "things")):
         change(numbers(spark, -9, -8, "added"))
         assert plan(merge(tx["things"], numbers(spark, 0, 9, "x"), UPSERT)).count("Bucketed: true") == 1
+        assert len(tx["things"].join(numbers(spark, -9, -8, "x"), "key").collect()) == 1
     assert not spark.catalog.listTables()
 
 
