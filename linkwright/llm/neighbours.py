@@ -7,30 +7,33 @@ most candidates of the others.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from io import BytesIO
 from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwright.llm.dimension_scan import DimensionScan, directions
 from linkwright.llm.ragged import Ragged
 from linkwright.operators.frames import aggregate, literal_rows
-from linkwright.storage.staging import Staging
+from linkwright.storage.location import Location
+from linkwright.storage.staging import Staging, new_folder, quick_writer
 
 MAX_LISTS = 4096
 
+_MODEL = "model.npz"
 _SHARDS = "list int, shard bigint, ids array<bigint>, originals array<double>, rotated array<float>"
 _HITS = "query_id bigint, vec_id bigint, score double"
-_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 # Keeps chance from leaving a small sample empty.
 _SPARE_DRAWS = 50
 _SAMPLES_PER_LIST = 8
 _LLOYD_PASSES = 8
 _CALIBRATION_QUERIES = 256
+_CALIBRATION_NEIGHBOURS = 1000
 
 
 @dataclass(frozen=True)
@@ -49,118 +52,103 @@ class IndexSettings:
     seed: int = 0
 
 
-class VectorIndex:
-    """An index of all rows (`vec_id`, `embedding`), stored in the session's shared folder.
+def build_index(
+    vectors: DataFrame, folder: str | None = None, settings: IndexSettings = IndexSettings()
+) -> "VectorIndex":
+    """Index all rows (`vec_id`, `embedding`) in a new folder, by default below `spark.checkpoint.dir`.
 
     Rows take no part, in the index or as queries, if their id is null or their vector is null, empty, zero,
     not of the commonest length, or holds a null or non-finite value. Of rows that share an id, the greatest
     vector counts. Without indexed rows or queries nothing is found. Other columns are ignored.
     """
+    spark = vectors.sparkSession
+    place = Location(spark, folder or new_folder(spark, "vector-index"))
+    lengths = _usable(vectors).selectExpr("vec_id", "size(vector) AS dimension")
+    shapes = aggregate(lengths, ["dimension"], n="count(DISTINCT vec_id)")
+    dimension, size = shapes.orderBy(F.desc("n"), "dimension").first() or (1, 0)
+    rows = _of_dimension(vectors, dimension)
+
+    drawn = rows.withColumn("draw", F.expr(f"pmod(xxhash64({settings.seed}, vec_id), {2**53}) / {2**53}"))
+    drawn = drawn.where(F.col("draw") * size < settings.max_samples + _SPARE_DRAWS)
+    sample = _matrix(drawn.orderBy("draw").limit(settings.max_samples).toArrow()["vector"], dimension)
+    centroids = _fit_centroids(sample, min(ceil(sqrt(size) / 4), ceil(len(sample) / _SAMPLES_PER_LIST), MAX_LISTS))
+    scan = DimensionScan.of(dimension, settings.block_width, settings.significance, settings.seed)
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("vec_id")
+        matrix = _matrix(shard["vector"], dimension)
+        arrays = {"ids": shard["vec_id"].to_numpy(), "originals": matrix.ravel(), "rotated": scan.rotate(matrix)}
+        packed = {name: Ragged.of_lengths(values, [len(values)]).as_lists() for name, values in arrays.items()}
+        return pa.table({"list": shard["list"][:1], "shard": shard["shard"][:1], **packed})
+
+    with Staging(spark) as scratch:
+        listed = scratch.keep(rows.withColumn("list", _nearest_lists(centroids, 1)[0]))
+        shards = _parts_per_list(listed, len(centroids), settings.shard_rows)
+        sharded = listed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), _of_list(shards)))
+        quick_writer(sharded.groupBy("list", "shard").applyInArrow(pack, _SHARDS)).parquet(f"{place.uri}/shards")
+
+    model = {"centroids": centroids, "shards": shards, "turns": _turns(sample, centroids), **asdict(scan)}
+    np.savez(content := BytesIO(), slice_rows=settings.slice_rows, **model)
+    place.write_bytes(_MODEL, content.getvalue())
+    return VectorIndex(spark, place.uri)
+
+
+class VectorIndex:
+    """The folder that `build_index` has written."""
 
-    def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
-        self._spark, self._settings = vectors.sparkSession, settings
-        shapes = aggregate(_usable(vectors).selectExpr("size(vector) AS dimension"), ["dimension"], n="count(*)")
-        self.dimension, self.size = shapes.orderBy(F.desc("n"), "dimension").first() or (0, 0)
-        self._rows = self._prepared(vectors)
-        if not self.size:
-            return
-
-        drawn = self._rows.withColumn("draw", F.expr(f"pmod(xxhash64({settings.seed}, vec_id), {2**53}) / {2**53}"))
-        drawn = drawn.where(F.col("draw") < (settings.max_samples + _SPARE_DRAWS) / self.size)
-        self._sample = _matrix(drawn.orderBy("draw").limit(settings.max_samples).toArrow()["vector"], self.dimension)
-        lists = min(ceil(sqrt(self.size) / 4), ceil(len(self._sample) / _SAMPLES_PER_LIST), MAX_LISTS)
-        self._centroids = self._spark.sparkContext.broadcast(_fit_centroids(directions(self._sample)[0], lists))
-        self._scan = DimensionScan.of(self.dimension, settings.block_width, settings.significance, settings.seed)
-        self._shards = self._store()
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        place = Location(spark, folder)
+        self._model = dict(np.load(BytesIO(place.read_bytes(_MODEL))))
+        self._scan = DimensionScan(*(self._model[name] for name in ("rotation", "ends", "shares")))
+        self._shards = spark.read.schema(_SHARDS).parquet(f"{place.uri}/shards")
+        self.lists, self.dimension = self._model["centroids"].shape
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """For each query, as `query_id`, the best `k` found: `rank` from 1, `vec_id` and the exact `score`.
 
         A query never finds the row with its own id, and ties go to the smaller id. It probes as many lists as
-        the sample needs to find the share `recall` of its own neighbours, and all lists if the nearest ones
+        the sample needed to find the share `recall` of its own neighbours, and all lists if the nearest ones
         hold fewer than `k` rows.
         """
-        if not self.size:
-            return literal_rows(self._spark, [], _NEIGHBOURS)
-        probes, lists = self.probes_for(k, recall), len(self._centroids.value)
+        probes = self.probes_for(k, recall)
         nearest = f"slice(lists, 1, {isqrt(probes)})"
-        with Staging(self._spark) as scratch:
-            routes = self._prepared(queries).toDF("query_id", "vector").withColumn("lists", self._nearest_lists(probes))
-            routes = scratch.keep(routes)
+        routes = _of_dimension(queries, self.dimension).toDF("query_id", "vector").where(F.lit(probes > 0))
+        with Staging(queries.sparkSession) as scratch:
+            routes = scratch.keep(routes.withColumn("lists", _nearest_lists(self._model["centroids"], probes)))
             opening = routes.withColumns({"lists": F.expr(nearest), "floor": F.lit(-np.inf)})
             first = scratch.keep(_best(self._probe(opening, k), k))
 
             floors = first.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
             remaining = routes.join(floors, "query_id", "left").withColumns({
-                "lists": F.expr(f"array_except(if(floor IS NULL, sequence(0, {lists - 1}), lists), {nearest})"),
+                "lists": F.expr(f"array_except(if(floor IS NULL, sequence(0, {self.lists - 1}), lists), {nearest})"),
                 "floor": F.coalesce("floor", F.lit(-np.inf)),
             })
             found = first.drop("rank").unionByName(self._probe(remaining, k))
-            return Staging(self._spark).keep(_best(found, k))
+            return Staging(queries.sparkSession).keep(_best(found, k))
 
     def probes_for(self, k: int, recall: float) -> int:
-        """How many of their nearest lists hold the share `recall` of the sample rows' `k` true neighbours."""
-        centroids, asked = self._centroids.value, self._sample[-_CALIBRATION_QUERIES:]
-        if len(self._sample) <= k + 1:
-            return len(centroids)
-        scores = asked @ self._sample.T
-        np.fill_diagonal(scores[:, -len(asked) :], -np.inf)
-        homes = _nearest(self._sample, centroids, 1)[np.argpartition(-scores, k, axis=1)[:, :k], 0]
-        turns = np.argsort(_nearest(asked, centroids, len(centroids)), axis=1)
-        return 1 + int(np.quantile(np.take_along_axis(turns, homes, axis=1), recall, method="higher"))
+        """How many of their nearest lists held the share `recall` of the sample rows' `k` true neighbours."""
+        turns = self._model["turns"]
+        return 1 + int(np.quantile(turns[:, :k], recall, method="higher")) if k < turns.shape[1] else self.lists
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200) -> float:
         """The share of true neighbours in `found`, by brute force over all rows for up to `max_queries` queries."""
-        asked = self._prepared(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
         dimension = self.dimension
+        asked = _of_dimension(queries, dimension).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimension)
+                ids, vectors = batch["ids"].flatten().to_numpy(), _matrix(batch["originals"], dimension)
                 for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimension)):
                     scores = (vectors * query).sum(axis=1)
                     top = np.lexsort((ids, -scores))[: k + 1]
                     yield from _hits(np.full(len(top), query_id), ids[top], scores[top]).to_batches()
 
-        scored = self._rows.mapInArrow(run, _HITS).where("query_id != vec_id")
+        scored = self._shards.select("ids", "originals").mapInArrow(run, _HITS).where("query_id != vec_id")
         pair = ["query_id", "vec_id"]
         marked = _best(scored, k).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
         return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
-    def _prepared(self, vectors: DataFrame) -> DataFrame:
-        return aggregate(_usable(vectors).where(f"size(vector) = {self.dimension}"), ["vec_id"], vector="max(vector)")
-
-    def _nearest_lists(self, count: int) -> Column:
-        centroids, dimension = self._centroids, self.dimension
-
-        def run(vectors: pa.Array) -> pa.Array:
-            nearest = _nearest(_matrix(vectors, dimension), centroids.value, count)
-            return Ragged.of_lengths(nearest.ravel(), np.full(len(nearest), count)).as_lists()
-
-        return F.arrow_udf(run, "array<int>")("vector")
-
-    def _store(self) -> DataFrame:
-        scan, dimension = self._scan, self.dimension
-
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("vec_id")
-            vectors = _matrix(rows["vector"], dimension)
-            arrays = {"ids": rows["vec_id"].to_numpy(), "originals": vectors.ravel(), "rotated": scan.rotate(vectors)}
-            packed = {name: Ragged.of_lengths(values, [len(values)]).as_lists() for name, values in arrays.items()}
-            return pa.table({"list": rows["list"][:1], "shard": rows["shard"][:1], **packed})
-
-        with Staging(self._spark) as scratch:
-            listed = scratch.keep(self._rows.withColumn("list", self._nearest_lists(1)[0]))
-            self._shard_counts = self._parts_per_list(listed, self._settings.shard_rows)
-            sharded = listed.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id), {self._shard_counts})"))
-            return Staging(self._spark).keep(sharded.groupBy("list", "shard").applyInArrow(pack, _SHARDS))
-
-    def _parts_per_list(self, rows: DataFrame, part_rows: int) -> str:
-        """An expression for the number of parts that the rows of a `list` need; 0 if it has none."""
-        sizes = dict(rows.groupBy("list").count().collect())
-        parts = [ceil(sizes.get(number, 0) / part_rows) for number in range(len(self._centroids.value))]
-        return f"from_json('{parts}', 'array<bigint>')[list]"
-
     def _probe(self, routes: DataFrame, k: int) -> DataFrame:
         """What each shard of a query's `lists` holds at or above its `floor`."""
         scan, dimension = self._scan, self.dimension
@@ -175,15 +163,15 @@ class VectorIndex:
             rows, ids, scores = scan.search(asked, queries["floor"].to_numpy(), stored, k)
             return _hits(asked.ids[rows], ids, scores)
 
-        def each(count: str) -> Column:
-            return F.expr(f"explode(if({count} > 0, sequence(0, {count} - 1), NULL))")
+        def each(parts: Column) -> Column:
+            return F.explode(F.when(parts > 0, F.sequence(F.lit(0), parts - 1)))
 
         visits = routes.selectExpr("query_id", "vector", "floor", "explode(lists) AS list")
-        slices = self._parts_per_list(visits, self._settings.slice_rows)
-        sliced = visits.withColumn("slice", F.expr(f"pmod(xxhash64(query_id), greatest(1, {slices}))"))
-        tile = ["list", "shard", "slice"]
-        sides = sliced.withColumn("shard", each(self._shard_counts)), self._shards.withColumn("slice", each(slices))
-        return sides[0].groupBy(*tile).cogroup(sides[1].groupBy(*tile)).applyInArrow(run, _HITS)
+        slices = _of_list(_parts_per_list(visits, self.lists, self._model["slice_rows"]))
+        sliced = visits.withColumn("slice", F.pmod(F.xxhash64("query_id"), slices))
+        asking = sliced.withColumn("shard", each(_of_list(self._model["shards"])))
+        stored, tile = self._shards.withColumn("slice", each(slices)), ["list", "shard", "slice"]
+        return asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(run, _HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -192,6 +180,27 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND exists(vector, x -> x != 0) AND {finite}")
 
 
+def _of_dimension(vectors: DataFrame, dimension: int) -> DataFrame:
+    return aggregate(_usable(vectors).where(f"size(vector) = {dimension}"), ["vec_id"], vector="max(vector)")
+
+
+def _nearest_lists(centroids: np.ndarray, count: int) -> Column:
+    def run(vectors: pa.Array) -> pa.Array:
+        nearest = _nearest(_matrix(vectors, centroids.shape[1]), centroids, count)
+        return Ragged.of_lengths(nearest.ravel(), np.full(len(nearest), count)).as_lists()
+
+    return F.arrow_udf(run, "array<int>")("vector")
+
+
+def _parts_per_list(rows: DataFrame, lists: int, part_rows: int) -> np.ndarray:
+    sizes = dict(rows.groupBy("list").count().collect())
+    return np.array([ceil(sizes.get(number, 0) / part_rows) for number in range(lists)], np.int64)
+
+
+def _of_list(values: np.ndarray) -> Column:
+    return F.expr(f"from_json('{values.tolist()}', 'array<bigint>')[list]")
+
+
 def _best(scored: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return scored.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
@@ -215,8 +224,9 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarr
     return nearest
 
 
-def _fit_centroids(units: np.ndarray, count: int) -> np.ndarray:
+def _fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means, from the first rows of a sample that is in random order."""
+    units = directions(sample)[0]
     centroids = units[:count].copy()
     for _ in range(_LLOYD_PASSES):
         homes = _nearest(units, centroids, 1)[:, 0]
@@ -224,3 +234,13 @@ def _fit_centroids(units: np.ndarray, count: int) -> np.ndarray:
         moved = sums.any(axis=1)
         centroids[moved] = directions(sums[moved])[0]
     return centroids
+
+
+def _turns(sample: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For some sample rows and their true neighbours in the sample, best first: the probe that would find each."""
+    asked = sample[-_CALIBRATION_QUERIES:]
+    scores = asked @ sample.T
+    np.fill_diagonal(scores[:, -len(asked) :], -np.inf)
+    neighbours = np.argsort(-scores, axis=1)[:, :-1][:, :_CALIBRATION_NEIGHBOURS]
+    turns = np.argsort(_nearest(asked, centroids, len(centroids)), axis=1)
+    return np.take_along_axis(turns, _nearest(sample, centroids, 1)[neighbours, 0], axis=1).astype(np.int16)

@@ -8,7 +8,7 @@ from linkwright.llm.licenses import scan_licenses
 from linkwright.llm.minhash import Similarity
 from linkwright.llm.mixing import plan_mix, weights_in_turn
 from linkwright.llm.near_duplicates import duplicate_groups
-from linkwright.llm.neighbours import VectorIndex
+from linkwright.llm.neighbours import build_index
 from linkwright.llm.pieces import tokenizer_file
 from linkwright.llm.quality_classifier import fit_quality, with_statistics
 from linkwright.llm.quality_rules import apply_rules
@@ -77,7 +77,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, find the 20 others with the largest inner product."""
     vectors = ParquetTables(spark, data_dir)["embeddings"]
-    return VectorIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+    return build_index(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from linkwright.llm import queries
 from linkwright.llm.dimension_scan import DimensionScan, directions
-from linkwright.llm.neighbours import IndexSettings, VectorIndex
+from linkwright.llm.neighbours import IndexSettings, VectorIndex, build_index
 from tests.llm.corpus import with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -31,14 +31,14 @@ def test_the_tests_abandon_far_candidates_and_spare_near_ones():
     assert len(scan.survivors(blocks[:2], blocks[:2], distances / 2)[0]) / distances.size < 0.1
 
 
-def test_clusters_of_mixed_lengths_with_a_third_of_equal_vectors(frame):
+def test_clusters_of_mixed_lengths_with_a_third_of_equal_vectors(spark, frame, tmp_path):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(12, 40))[random.integers(12, size=1500)] + random.normal(size=(1500, 40)) / 2
     vectors *= random.uniform(0.2, 3, size=(1500, 1))
     vectors[::3] = 3 * vectors[0]
     rows = frame(VECTORS, *enumerate(vectors.tolist()))
-    index = VectorIndex(rows, IndexSettings(max_samples=500, shard_rows=100, slice_rows=8))
-    asked = rows.where("vec_id % 50 = 0")
+    build_index(rows, str(tmp_path), IndexSettings(max_samples=500, shard_rows=100, slice_rows=8))
+    index, asked = VectorIndex(spark, str(tmp_path)), rows.where("vec_id % 50 = 0")
     found = index.search(asked, k=10)
     recall = recall_of(found.collect(), vectors, range(0, 1500, 50), 10)
     assert recall >= 0.9 and index.measure_recall(asked, found, k=10) == pytest.approx(recall)
@@ -48,7 +48,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     useless = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0])]
     rows = with_clashes(frame(VECTORS, *usable, (None, [5.0, 5.0]), *enumerate(useless, 10)), "vector", "list", "score")
-    found = sorted(VectorIndex(rows).search(rows, k=20).collect())
+    found = sorted(build_index(rows).search(rows, k=20).collect())
     assert found[:3] == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1)]
     assert [row.query_id for row in found] == sorted([1, 2, 3, 4] * 3)
 
@@ -56,7 +56,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
 def test_nothing_is_found_without_rows_or_queries(frame):
     one, none = frame(VECTORS, (1, [1.0])), frame(VECTORS)
     for stored, asked in ((none, one), (one, none), (one, one)):
-        assert VectorIndex(stored).search(asked, k=3).collect() == []
+        assert build_index(stored).search(asked, k=3).collect() == []
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
