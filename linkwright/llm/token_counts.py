@@ -11,7 +11,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from linkwright.functions.expressions import literal
+from linkwright.functions.expressions import let
 from linkwright.llm.pieces import PORTION_BYTES, LibraryTokenizer, drops_white_space, strings
 from linkwright.llm.tasks import TEXT, of_text, per_worker
 from linkwright.operators.frames import aggregate, literal_rows
@@ -21,7 +21,14 @@ from linkwright.storage.staging import Staging
 
 _KEY = ["tokenizer", "digest"]
 _ENTRIES = "tokenizer binary, digest binary, n_tokens bigint"
-_SURPLUS_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Most texts have no two spaces in a row, and looking for them is much cheaper than a regular expression.
+_SINGLY_SPACED = let(
+    "flat",
+    rf"regexp_replace({TEXT}, r'[\x09-\x0D]', ' ')",
+    "trim(if(contains(flat, '  '), regexp_replace(flat, '  +', ' '), flat))",
+)
+# A digest that cannot be null spares the join a filter, which would compute it a second time.
+_DIGEST = "coalesce(unhex(sha2(text, 256)), X'') AS digest"
 
 
 class TokenCounter:
@@ -39,7 +46,7 @@ class TokenCounter:
         library = tokenizers if is_json else sentencepiece
         self._version = hashlib.sha256(f"{library.__name__} {library.__version__} ".encode() + source).hexdigest()[:32]
         loose = is_json and drops_white_space(json.loads(source))
-        self._normal_text = f"trim(regexp_replace({TEXT}, {literal(_SURPLUS_SPACE)}, ' '))" if loose else TEXT
+        self._normal_text = _SINGLY_SPACED if loose else TEXT
         self._count = per_worker(spark, source, _json_counter if is_json else _sentencepiece_counter)
         self._spark = spark
         self._folder = Location(spark, f"{cache_folder}/{self._version}")
@@ -51,7 +58,7 @@ class TokenCounter:
         id is null or repeated, and no rows give none. Other columns are ignored.
         """
         texts = docs.selectExpr("doc_id", f"bigint(octet_length({TEXT})) AS n_bytes", f"{self._normal_text} AS text")
-        keyed = texts.selectExpr("*", f"X'{self._version}' AS tokenizer", "unhex(sha2(text, 256)) AS digest")
+        keyed = texts.selectExpr("*", f"X'{self._version}' AS tokenizer", _DIGEST)
         digests = Staging(self._spark).keep(keyed.drop("text"))
         with Staging(self._spark) as scratch:
             unknown = digests.select(*_KEY).distinct().join(self.entries(), _KEY, "left_anti")
