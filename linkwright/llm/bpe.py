@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.llm.pieces import PORTION_BYTES, LibraryTokenizer, PieceMemo, can_cut, cut, spelled, strings
+from linkwright.llm.pieces import PORTION_BYTES, PieceMemo, WordSplitter, can_cut, cut, spelled, strings
 from linkwright.llm.ragged import Ragged
 from linkwright.llm.tasks import TEXT, of_text, per_worker, portions, with_fields
 from linkwright.llm.transducer import Lexicon, compile_lexicon
@@ -29,7 +29,8 @@ from linkwright.storage.staging import Staging, new_folder
 # Bounds what reaches this process. Longer words are merged like any that the lexicon lacks.
 MAX_LEXICON_WORD_BYTES = 64
 
-_TALLY_BYTES = 32 << 20
+_TALLY_BYTES = 16 << 20
+_MEMO_BYTES = 6 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -40,9 +41,8 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str | Path, size: int = 30_00
     lasts. It serves any corpus with the same tokenizer. Ties go to the piece that sorts first, and a corpus
     without text gives an empty lexicon.
     """
-    source = Path(tokenizer_file).read_text(encoding="utf-8")
-    vocabulary, splitter = Vocabulary(source), LibraryTokenizer(source)
-    spellings = {word for piece in _commonest_pieces(docs, size) for word in splitter.words(piece)}
+    vocabulary = Vocabulary(Path(tokenizer_file).read_text(encoding="utf-8"))
+    spellings = {word for piece in _commonest_pieces(docs, size) for word in vocabulary.splitter.words(piece)}
     words = vocabulary.bytes_of(sorted(spellings - set(vocabulary.special)))
     entries = zip((word.tobytes() for word in words.rows()), map(tuple, vocabulary.merge(words).as_lists().to_pylist()))
     place, name = Location(docs.sparkSession, folder or new_folder(docs.sparkSession, "lexicon")), f"{uuid4().hex}.fst"
@@ -99,6 +99,7 @@ class Vocabulary:
         unusual = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         if not can_cut(spec) or model["type"] != "BPE" or unusual or decoder not in (None, "ByteLevel"):
             raise ValueError("only plain byte-level BPE, as it is or on lower-cased words, can be compiled")
+        self.splitter = WordSplitter(spec)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids = model["vocab"] | self.special
         by_id = {number: token for token, number in ids.items()}
@@ -169,12 +170,14 @@ class _Codec:
 
     def __init__(self, source: str, lexicon_name: str) -> None:
         self.vocabulary = Vocabulary(source)
-        self._splitter = LibraryTokenizer(source)
         self._lexicon = Lexicon.mapped(SparkFiles.get(lexicon_name))
-        self.encode = PieceMemo(self._encode_pieces).encode
+        self._memo = PieceMemo(_MEMO_BYTES)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        return self._memo.encode(texts, self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
-        split = list(map(self._splitter.words, pieces))
+        split = list(map(self.vocabulary.splitter.words, pieces))
         spellings = np.array([word for words in split for word in words], object)
         own_ids = np.array([self.vocabulary.special.get(word, -1) for word in spellings], np.int32)
         special, ordinary = np.flatnonzero(own_ids >= 0), np.flatnonzero(own_ids < 0)

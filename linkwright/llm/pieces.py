@@ -19,7 +19,9 @@ from linkwright.llm.ragged import Ragged
 from linkwright.llm.words import is_space
 
 # Larger portions repeat more of their pieces.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
+# As Python objects, pieces take many times their size.
+_PIECES_AT_ONCE = 8192
 
 # The two layouts of a tokenizer file for which `cut` is exact.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -95,13 +97,12 @@ def cut(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 class PieceMemo:
     """Encodes texts piece by piece. It remembers up to `max_bytes` of the pieces that it meets first."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], max_bytes: int = 12 << 20) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(self, max_bytes: int = 12 << 20) -> None:
         self._max_bytes = max_bytes
         self._pieces = pa.array([], pa.large_binary())
         self._ids = Ragged.of_lists([])
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: pa.Array, encode_pieces: Callable[[list[str]], Ragged]) -> Ragged:
         pieces, bounds = cut(Ragged.of_texts(texts))
         coded = pieces.dictionary_encode()
         found = pc.index_in(self._pieces, value_set=coded.dictionary).fill_null(-1).to_numpy()
@@ -110,7 +111,8 @@ class PieceMemo:
 
         new = coded.dictionary.filter(rows < 0)
         rows[rows < 0] = len(self._ids) + np.arange(len(new))
-        ids = Ragged.stack([self._ids, self._encode_pieces(strings(new))])
+        lots = (new[start : start + _PIECES_AT_ONCE] for start in range(0, len(new), _PIECES_AT_ONCE))
+        ids = Ragged.stack([self._ids, *(encode_pieces(strings(lot)) for lot in lots)])
         if self._pieces.nbytes + new.nbytes <= self._max_bytes:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
         return ids.take(rows).take(coded.indices.to_numpy()).joined(bounds)
@@ -120,49 +122,57 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
-class LibraryTokenizer:
-    """A tokenizer of the `tokenizers` library, from its file's text: no added ids, truncation or padding."""
+class WordSplitter:
+    """The steps before the model, for a parsed tokenizer file that `can_cut`."""
 
-    def __init__(self, source: str) -> None:
-        self._tokenizer = Tokenizer.from_str(source)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        spec = json.loads(source)
-        self._memo = PieceMemo(self._encode_pieces) if can_cut(spec) else None
-        self._lowers = drops_white_space(spec)
+    def __init__(self, spec: dict) -> None:
+        steps = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
         special = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self._memo:
-            return self._memo.encode(texts)
-        return Ragged.of_lists([self._encode_text(text) for text in strings(texts)])
-
     def words(self, piece: str) -> list[str]:
         """What the model would be given, in the vocabulary's spelling, with special tokens in their places."""
-        if word := self._plain_word(piece):
+        if word := self.plain_word(piece):
             return [word]
         words = []
         for place, part in enumerate(self._special.split(piece)):
             if place % 2:
                 words.append(part)
             else:
-                normal = self._tokenizer.normalizer.normalize_str(part) if self._lowers else part
-                words.extend(word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words.extend(word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal))
         return words
 
+    def plain_word(self, piece: str) -> str | None:
+        """A run of Latin letters is one word, so the costly steps can be skipped."""
+        if not _PLAIN_WORD.fullmatch(piece):
+            return None
+        return spelled((piece if self._normalizer is None else piece.lstrip().lower()).encode())
+
+
+class LibraryTokenizer:
+    """A tokenizer of the `tokenizers` library, from its file's text: no added ids, truncation or padding."""
+
+    def __init__(self, source: str) -> None:
+        self._tokenizer = Tokenizer.from_str(source)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        spec = json.loads(source)
+        self._splitter = WordSplitter(spec) if can_cut(spec) else None
+        self._memo = PieceMemo()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        if self._splitter:
+            return self._memo.encode(texts, self._encode_pieces)
+        return Ragged.of_lists([self._encode_text(text) for text in strings(texts)])
+
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_pieces(self, pieces: list[str]) -> Ragged:
-        tokenize = self._tokenizer.model.tokenize
+        tokenize, plain_word = self._tokenizer.model.tokenize, self._splitter.plain_word
         return Ragged.of_lists([
-            [token.id for token in tokenize(word)] if (word := self._plain_word(piece)) else self._encode_text(piece)
+            [token.id for token in tokenize(word)] if (word := plain_word(piece)) else self._encode_text(piece)
             for piece in pieces
         ])
-
-    def _plain_word(self, piece: str) -> str | None:
-        """A run of Latin letters is one word, so the costly steps before the model can be skipped."""
-        if not _PLAIN_WORD.fullmatch(piece):
-            return None
-        return spelled((piece.lstrip().lower() if self._lowers else piece).encode())

@@ -52,10 +52,13 @@ def test_cutting_into_pieces_changes_no_id(name, library):
 
 
 def test_a_full_memo_only_repeats_work():
-    asked = []
-    memo = PieceMemo(lambda pieces: asked.extend(pieces) or Ragged.of_lists([[len(each)] for each in pieces]), 25)
+    def measure(pieces):
+        asked.extend(pieces)
+        return Ragged.of_lists([[len(each)] for each in pieces])
+
+    asked, memo = [], PieceMemo(max_bytes=25)
     for text, lengths in (("a bb bb", [1, 3, 3]), ("a ccc", [1, 4]), ("a ccc bb", [1, 4, 3])):
-        assert memo.encode(pa.array([text])).values.tolist() == lengths
+        assert memo.encode(pa.array([text]), measure).values.tolist() == lengths
     assert asked == ["a", " bb", " ccc", " ccc"]
 
 
