@@ -14,6 +14,7 @@ from linkwright.llm.near_duplicates import drop_near_duplicates
 from linkwright.llm.pieces import tokenizer_file
 from linkwright.llm.quality_classifier import fit_quality, with_statistics
 from linkwright.llm.queries import MIX_VOLUME, SOURCE_WEIGHTS, WORD_TOKENIZER
+from linkwright.operators.joins import narrow
 from linkwright.sources.tables import ParquetTables
 from linkwright.storage.staging import Staging
 
@@ -32,7 +33,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A tie stays, so without labels all texts with a word do. Repeated rows stay or go together.
     """
-    return fit_quality(with_statistics(docs), ParquetTables(spark, sf_dir)["labels"]).keep_good(docs)
+    labels = ParquetTables(spark, sf_dir)["labels"]
+    examples = narrow(docs.select("doc_id", "text"), labels.select("doc_id"))
+    return fit_quality(with_statistics(examples), labels).keep_good(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
