@@ -1,4 +1,8 @@
-"""Identifying the language of texts with a byte convolutional network, trained on a corpus's own labels."""
+"""Identifying the language of texts with a byte convolutional network, trained on a corpus's own labels.
+
+A softmax over languages alone would have to give any text to one of them. The network therefore learns a last
+class from noise, which takes the votes of other scripts, encoded data and random letters.
+"""
 
 from dataclasses import dataclass
 
@@ -18,6 +22,8 @@ MAX_LANGUAGES = 1000
 
 _HAS_LETTER = rf"{TEXT} RLIKE '\\p{{L}}'"
 _EXCERPT_BYTES = 2 * WINDOW
+# Each text counts as having this many more bytes of a learnt language, so that one odd word cannot condemn it.
+_TRUSTED_BYTES = WINDOW // 4
 
 
 @dataclass(frozen=True)
@@ -33,9 +39,9 @@ class LanguageModel:
     network: ByteNetwork | None
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add the likeliest language as `lang_pred`, and its share of the vote as `score`.
+        """Add the likeliest language as `lang_pred`, its share of the vote as `score`, and as `known` that of all.
 
-        They are `und` and 0 if the text is null or has no letter, or if the model has learnt no language.
+        They are `und`, 0 and 0 if the text is null or has no letter, or if the model has learnt no language.
         """
         return with_fields(docs, self._verdict())
 
@@ -44,23 +50,31 @@ class LanguageModel:
 
         Texts without a letter always go. A model that has learnt no language rejects no others.
         """
+        return self._keep(docs, "score", min_score)
+
+    def keep_known(self, docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+        """Like `keep_identified`, but the learnt languages count together, so a text may mix them."""
+        return self._keep(docs, "known", min_share)
+
+    def _keep(self, docs: DataFrame, share: str, least: float) -> DataFrame:
         lettered = docs.where(_HAS_LETTER)
-        return lettered.where(self._verdict()["score"] >= min_score) if self.languages else lettered
+        return lettered.where(self._verdict()[share] >= least) if self.languages else lettered
 
     def _verdict(self) -> Column:
-        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        undetermined = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, 0D AS known)")
         if not self.languages:
             return undetermined
-        voted = of_text(self._vote, "struct<lang_pred: string, score: double>")
+        voted = of_text(self._vote, "struct<lang_pred: string, score: double, known: double>")
         return F.when(F.expr(_HAS_LETTER), voted).otherwise(undetermined)
 
     def _vote(self, texts: pa.Array) -> pa.Array:
         windows, owners, lengths = cut_windows(lower_ascii(Ragged.of_texts(texts)))
         weighted = self.network.probabilities(windows) * lengths[:, None]
         votes = np.column_stack([np.bincount(owners, column, len(texts)) for column in weighted.T])
-        winners = pa.array(self.languages).take(votes.argmax(axis=1))
-        shares = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1)
-        return pa.StructArray.from_arrays([winners, pa.array(shares)], ["lang_pred", "score"])
+        learnt, noise, total = votes[:, :-1], votes[:, -1], votes.sum(axis=1)
+        winners = pa.array(self.languages).take(learnt.argmax(axis=1))
+        shares = [learnt.max(axis=1) / np.maximum(total, 1), 1 - noise / (total + _TRUSTED_BYTES)]
+        return pa.StructArray.from_arrays([winners, *shares], ["lang_pred", "score", "known"])
 
 
 def fit_languages(docs: DataFrame, max_samples: int = 20_000, steps: int = 500, seed: int = 0) -> LanguageModel:
@@ -86,5 +100,17 @@ def fit_languages(docs: DataFrame, max_samples: int = 20_000, steps: int = 500,
         return LanguageModel((), None)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, owners, _ = cut_windows(lower_ascii(Ragged.of_texts(sample["excerpt"].combine_chunks())))
-    return LanguageModel(tuple(languages), ByteNetwork.train(windows, labels[owners], steps, seed))
+    texts = lower_ascii(Ragged.of_texts(sample["excerpt"].combine_chunks()))
+    windows, owners, _ = cut_windows(texts)
+    noise = _noise(texts.values, (len(windows) // len(languages), windows.shape[1]), seed)
+    classes = np.append(labels[owners], np.full(len(noise), len(languages)))
+    return LanguageModel(tuple(languages), ByteNetwork.train(np.vstack([windows, noise]), classes, steps, seed))
+
+
+def _noise(usual: np.ndarray, shape: tuple[int, int], seed: int) -> np.ndarray:
+    """Windows of no language: the `usual` bytes out of order, those of a random range, or a blend of both."""
+    random, each = np.random.default_rng(seed), (shape[0], 1)
+    lowest = random.integers(0x20, 0xE0, each)
+    strange = random.integers(lowest, np.minimum(lowest + random.integers(16, 128, each), 0xF5), shape, np.uint8)
+    is_strange = random.random(shape, np.float32) < random.uniform(-0.5, 1.5, each)
+    return np.where(is_strange, strange, random.choice(usual, shape))

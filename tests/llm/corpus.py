@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts, the damaged and junk ones included, are made up."""
 
 import re
+from base64 import b64encode
 from random import Random
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,14 @@ ODD_TEXTS = [
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!! .....",
 ]
 
+# In none of the languages: other scripts, encoded data and random letters.
+STRANGE_TEXTS = [
+    "Это обычный текст о погоде и природе. " * 10,
+    "这是一段关于天气的普通文字。" * 10,
+    b64encode(Random(0).randbytes(600)).decode(),
+    "".join(Random(0).choices(ascii_lowercase + "    ", k=800)),
+]
+
 
 def prose(random: Random, length: int, language: str = "en") -> str:
     syllables, function_words = map(str.split, LANGUAGES[language])

@@ -13,7 +13,7 @@ from linkwright.llm.language import fit_languages
 from linkwright.llm.quality_classifier import fit_quality, with_statistics
 from linkwright.llm.ragged import Ragged
 from linkwright.operators.frames import literal_rows
-from tests.llm.corpus import DOCS, LANGUAGES, junk, odd_rows, prose, with_clashes, words_of
+from tests.llm.corpus import DOCS, LANGUAGES, STRANGE_TEXTS, junk, odd_rows, prose, with_clashes, words_of
 from tests.support import bag, plan
 
 LABELS = "doc_id bigint, quality int"
@@ -124,6 +124,16 @@ def test_the_whole_text_votes_and_a_jumble_is_rejected(languages, frame):
     assert bag(kept) == bag(unseen)
 
 
+def test_texts_in_no_learnt_language_go_while_mixed_and_short_ones_stay(languages, frame):
+    random = Random(5)
+    mixed = " ".join(prose(random, 300, lang) for lang in LANGUAGES)
+    wanted = list(enumerate([mixed, f"{prose(random, 300)} {STRANGE_TEXTS[0]}", "xqzv"]))
+    docs = frame(DOCS, *wanted, *enumerate([*STRANGE_TEXTS, "12 %", None], 10))
+    assert bag(languages.keep_known(with_clashes(docs, "known")).select("doc_id", "text")) == bag(wanted)
+    strange = languages.identify(frame(DOCS, *enumerate(STRANGE_TEXTS))).collect()
+    assert all(row.lang_pred in LANGUAGES and row.score <= row.known < 0.5 for row in strange)
+
+
 def test_only_texts_without_a_letter_are_undetermined(languages, odd_docs):
     identified = languages.identify(with_clashes(odd_docs, "score", "lang_pred", "draw"))
     rows = identified.collect()
