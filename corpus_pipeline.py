@@ -20,12 +20,12 @@ from linkwright.storage.staging import Staging
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or give no language half of the vote.
+    """Drop texts that are null, have no letter, or are mostly in none of the corpus's languages. A tie stays.
 
     The network learns from the documents' own `lang`. A null there only keeps a row out of the training.
-    Repeated rows stay or go together.
+    A text may mix the languages, as one with foreign boilerplate does. Repeated rows stay or go together.
     """
-    return fit_languages(docs).keep_identified(docs)
+    return fit_languages(docs).keep_known(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
