@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from linkwright.llm import queries
-from tests.llm.corpus import LANGUAGES, edited, junk, odd_rows, prose, with_clashes
+from tests.llm.corpus import LANGUAGES, STRANGE_TEXTS, edited, junk, odd_rows, prose, with_clashes
 from tests.support import bag
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -23,8 +23,9 @@ def test_each_stage_acts_on_its_own_cases_and_passes_all_else_on(spark, frame, s
     clean = [(n, prose(random, 200, lang), lang, f"s{n % 4}") for n, lang in enumerate([*LANGUAGES] * 40, 100)]
     bad = [(n, junk(random, 100), "en", "s0") for n in range(300, 340)]
     copies = [(n + 300, edited(random, text, n % 2), *rest) for n, text, *rest in clean[:20]]
-    jumble = (500, " ".join(prose(random, 300, lang) for lang in LANGUAGES), None, None)
-    rows = [*clean, *bad, *copies, jumble, clean[-1], *[(*row, None, None) for row in odd_rows()]]
+    mixed = [(500, " ".join(prose(random, 300, lang) for lang in LANGUAGES))]
+    strange = list(enumerate(STRANGE_TEXTS, 600))
+    rows = [*clean, *bad, *copies, clean[-1], *[(*row, None, None) for row in (*mixed, *strange, *odd_rows())]]
     labels = frame("doc_id bigint, quality int", *[(row[0], int(row not in bad)) for row in (*clean, *copies, *bad)])
     docs = with_clashes(frame(DOCUMENTS, *rows), "score", "statistics", "copies", "ids", "quality", "component_id")
     folder, columns, kept = write_folder(tmp_path, docs, labels), docs.columns, {}
@@ -36,7 +37,8 @@ def test_each_stage_acts_on_its_own_cases_and_passes_all_else_on(spark, frame, s
     def ids(*groups):
         return {row[0] for group in groups for row in group}
 
-    assert ids(clean, copies) <= set(kept["language_id"]) and not {0, 1, 4, 500} & set(kept["language_id"])
+    assert ids(clean, copies, mixed) <= set(kept["language_id"])
+    assert not {0, 1, 4, *ids(strange)} & set(kept["language_id"])
     assert ids(clean, copies, bad) & set(kept["quality_classifier"]) == ids(clean, copies)
     assert ids(clean, copies) & set(kept["near_dedup"]) == ids(clean) and set(kept["near_dedup"].values()) == {1}
     assert max(kept["source_mix"].values()) == 2 and kept["bpe_encoding"] == kept["source_mix"]
