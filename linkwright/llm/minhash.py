@@ -27,19 +27,28 @@ _SHINGLES_AT_ONCE = 512
 class Similarity:
     """Texts are similar if the Jaccard index of their sets of `shingle_words` words is `percent` or more.
 
-    They are compared if all `rows` coordinates agree in one of the `bands`. The defaults overlook a pair at
-    exactly 85% once in four million times, and one at 80% once in 17,000.
+    They are compared if all `rows` coordinates agree in one of the `bands`. A band has `max_rows` of them, or
+    as many fewer as it takes to overlook a pair exactly on the threshold with a chance of `max_miss` at most.
+    The defaults overlook one at 85% once in four million times, and one at 80% once in 17,000.
     """
 
     percent: int = 80
     shingle_words: int = 5
     bands: int = 32
-    rows: int = 6
+    max_rows: int = 6
+    max_miss: float = 1e-4
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must lie between 1 and 100")
+        if not self.rows:
+            raise ValueError(f"{self.bands} bands would overlook too many pairs at {self.percent}%; use more")
+
+    @property
+    def rows(self) -> int:
+        misses = {rows: (1 - (self.percent / 100) ** rows) ** self.bands for rows in range(self.max_rows + 1)}
+        return max(rows for rows, miss in misses.items() if miss <= self.max_miss)
 
 
 class CirculantMinHash:

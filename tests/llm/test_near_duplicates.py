@@ -34,6 +34,14 @@ def test_agreeing_coordinates_estimate_the_jaccard_index():
     assert agreeing.mean() == pytest.approx(0.6, abs=0.05)
 
 
+def test_a_low_threshold_gets_shorter_bands_and_loses_no_pair(frame):
+    assert [Similarity(percent).rows for percent in (100, 85, 80, 70, 60)] == [6, 6, 6, 3, 2]
+    rows = [(2 * pair + side, numbered(200 * pair + 20 * side, 80)) for pair in range(50) for side in (0, 1)]
+    assert bag(duplicate_groups(frame(DOCS, *rows), Similarity(60))) == bag((n, 80, n - n % 2) for n in range(100))
+    with pytest.raises(ValueError, match="use more"):
+        Similarity(10)
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     docs = with_clashes(odd_docs, "made", "digest", "hub", "component_id", "first")
     expected = brute_force(odd_rows(), 80)
