@@ -42,7 +42,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     with Staging(spark) as scratch:
         sketched = scratch.keep(sketches(texts, similarity))
-        members = scratch.keep(_bucket_members(sketched, similarity, scratch))
+        members = scratch.keep(_with_hubs(scratch.keep(_shared_buckets(sketched, similarity, scratch))))
         involved = scratch.keep(members.selectExpr("explode(array(doc_id, hub)) AS doc_id").distinct())
         sets = scratch.keep(shingle_sets(texts.join(involved, "doc_id", "left_semi"), similarity))
 
@@ -65,15 +65,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(firsts, F.expr("doc_id = first"), "left_semi").dropDuplicates(["doc_id"]).select("document.*")
 
 
-def _bucket_members(sketched: DataFrame, similarity: Similarity, scratch: Staging) -> DataFrame:
-    """Each `doc_id` with the `hub` of each bucket that it shares with other sets, and that hub's `collisions`."""
+def _shared_buckets(sketched: DataFrame, similarity: Similarity, scratch: Staging) -> DataFrame:
+    """Each distinct set's least `doc_id` with each `bucket` that it shares, and the number of `others` there."""
     # A very small set is similar only to its exact copies.
     linkable = sketched.where(f"100 * size >= {similarity.percent} * (size + 1)")
     distinct = aggregate(linkable, ["digest"], doc_id="min(doc_id)", buckets="first(buckets)")
     placed = distinct.selectExpr("explode(buckets) AS bucket", "doc_id")
     sizes = scratch.keep(aggregate(placed, ["bucket"], others="count(*) - 1").where("others > 0"))
-    crowded = scratch.keep(placed.join(sizes, "bucket"))
+    return lookup(placed, sizes, ["bucket"], "inner", like=linkable.selectExpr("explode(buckets) AS bucket"))
 
+
+def _with_hubs(crowded: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `hub` of each of its shared buckets, and that hub's `collisions`."""
     ranked = crowded.withColumn("collisions", F.expr("sum(others) OVER (PARTITION BY doc_id)"))
     hubs = aggregate(ranked, ["bucket"], best="max(struct(collisions, doc_id AS hub))").select("bucket", "best.*")
     return lookup(crowded.drop("others"), hubs, ["bucket"], "inner").where("doc_id != hub").drop("bucket").distinct()

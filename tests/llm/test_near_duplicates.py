@@ -8,7 +8,7 @@ from linkwright.llm import near_duplicates
 from linkwright.llm.minhash import CirculantMinHash, Similarity
 from linkwright.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from tests.llm.corpus import DOCS, edited, odd_rows, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, largest_task_share, settings
 
 
 def brute_force(rows, percent):
@@ -72,6 +72,16 @@ def test_a_large_cloud_of_near_copies_needs_no_comparisons_beyond_its_hubs(frame
     assert sizes == [0]
 
 
+def test_a_bucket_with_a_third_of_all_sets_is_spread_over_tasks(spark, staging, no_broadcast):
+    sketched = spark.range(30_000).selectExpr(
+        "id AS doc_id", "binary(string(id)) AS digest", "100L AS size", "array(if(id < 10000, 0, id DIV 2)) AS buckets"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}):
+        shared = near_duplicates._shared_buckets(sketched, Similarity(), staging)
+        assert bag(shared.select("others")) == {(9999,): 10_000, (1,): 20_000}
+        assert largest_task_share(shared) < 0.15
+
+
 def test_an_id_with_several_texts_is_one_document_and_no_rows_give_none(frame):
     rows = [(1, numbered(0, 9)), (1, numbered(50, 9)), (2, numbered(0, 10)), (3, numbered(50, 10))]
     assert bag(duplicate_groups(frame(DOCS, *rows))) in [brute_force([own, *rows[2:]], 80) for own in rows[:2]]
