@@ -85,9 +85,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality(measured: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> QualityModel:
     """Learn from all rows of `with_statistics` whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
-    Spark sums each class's moments, so two rows reach this process however many are labelled. A class's
-    covariance is moved by `pooling` towards the one within both classes, then by `shrinkage` towards the
-    diagonal of the overall variances.
+    Spark sums each class's moments, so at most four rows reach this process however many are labelled. A
+    class's covariance is moved by `pooling` towards the one within both classes, then by `shrinkage` towards
+    the diagonal of the overall variances.
 
     Null ids, null or contradictory labels and wordless texts teach nothing, and a repeated label counts once.
     If a class has no example, every text with a word scores the smoothed share of good ones: 0.5 without any.
@@ -112,15 +112,18 @@ def fit_quality(measured: DataFrame, labels: DataFrame, pooling: float = 0.1, sh
 def _class_moments(measured: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each class, the sum of the outer products of (1, statistics) with itself."""
     verdicts = aggregate(labels.where("quality IN (0, 1)"), ["doc_id"], label="min(quality)", other="max(quality)")
-    points = measured.where("statistics[0] > 0").selectExpr("doc_id", "concat(array(1D), statistics) AS x")
+    # A filter for texts with a word would be pushed below the statistics, and compute them a second time.
+    points = measured.selectExpr("doc_id", "statistics[0] > 0 AS worded", "concat(array(1D), statistics) AS x")
+    examples = points.join(verdicts.where("label = other"), "doc_id")
     cells = list(combinations_with_replacement(range(len(STATISTICS) + 1), 2))
     sums = ", ".join(f"sum(x[{i}] * x[{j}])" for i, j in cells)
-    totals = aggregate(points.join(verdicts.where("label = other"), "doc_id"), ["label"], sums=f"array({sums})")
+    totals = aggregate(examples, ["label", "worded"], sums=f"array({sums})")
 
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     rows, columns = np.transpose(cells)
-    for label, values in totals.collect():
-        moments[int(label), rows, columns] = moments[int(label), columns, rows] = values
+    for label, worded, values in totals.collect():
+        if worded:
+            moments[int(label), rows, columns] = moments[int(label), columns, rows] = values
     return moments
 
 

@@ -82,6 +82,14 @@ def test_quality_of_odd_rows_is_defined_and_independent_of_their_neighbours(qual
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_fitting_measures_each_text_once(frame, staging, monkeypatch):
+    docs, plans = staging.keep(frame(DOCS, *graded(1, 30))), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda rows: plans.append(plan(rows)) or collect(rows))
+    fit_quality(with_statistics(docs), frame(LABELS, *grades(30)))
+    assert "".join(plans).count("EvalPython") == 1
+
+
 def test_without_both_classes_the_score_is_the_prior(frame):
     measured = with_statistics(frame(DOCS, (1, "some words"), (2, "more words"), (3, None)))
     for labels, prior in (([], 0.5), ([(1, 1), (2, 1), (3, 0)], 0.75)):
