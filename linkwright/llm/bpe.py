@@ -5,8 +5,10 @@ executors memory-map. Any other word is merged pair by pair, so the lexicon chan
 """
 
 import json
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
+from heapq import heappop, heappush
 from itertools import accumulate
 from pathlib import Path
 from uuid import uuid4
@@ -32,6 +34,9 @@ MAX_LEXICON_WORD_BYTES = 64
 _TALLY_BYTES = 16 << 20
 _MEMO_BYTES = 6 << 20
 _NO_MERGE = np.iinfo(np.int32).max
+_NO_SYMBOL = -1
+# Merging in passes is quadratic in a word's length, so longer words go through a heap.
+_SHORT_WORD_BYTES = 256
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str | Path, size: int = 30_000, folder: str | None = None) -> str:
@@ -123,11 +128,30 @@ class Vocabulary:
         return Ragged.of_lengths(self._byte_of[points], list(map(len, spellings)))
 
     def merge(self, words: Ragged) -> Ragged:
-        """The ids of words that are not empty. In each pass every word joins its best-ranked pair."""
+        """The ids of words that are not empty."""
+        symbols, lasts = Ragged(self._inner[words.values], words.offsets), words.offsets[1:] - 1
+        symbols.values[lasts] = self._last[words.values[lasts]]
+        is_short = words.lengths <= _SHORT_WORD_BYTES
+        short, long = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+        singly = Ragged.of_lists([self._merge_by_heap(word) for word in symbols.take(long).rows()])
+        ids = Ragged.stack([self._merge_in_passes(symbols.take(short)), singly])
+        return ids.take(np.argsort(np.concatenate([short, long])))
+
+    def decode(self, ids: Ragged) -> pa.Array:
+        valid = (ids.values >= 0) & (ids.values < len(self._tokens))
+        if not valid.all():
+            ids = Ragged.of_lengths(ids.values[valid], ids.count(valid))
+        tokens = pa.LargeListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
+        if not self._decodes_bytes:
+            return pc.binary_join(tokens, " ")
+        texts = self.bytes_of(strings(pc.binary_join(tokens, "")))
+        return pa.array((text.tobytes().decode(errors="replace") for text in texts.rows()), pa.string())
+
+    def _merge_in_passes(self, words: Ragged) -> Ragged:
+        """In each pass every word joins its best-ranked pair of symbols."""
         if not len(words):
             return Ragged.of_lists([])
-        symbols, lengths, numbers = self._inner[words.values], words.lengths, np.arange(len(words))
-        symbols[words.offsets[1:] - 1] = self._last[words.values[words.offsets[1:] - 1]]
+        symbols, lengths, numbers = words.values, words.lengths, np.arange(len(words))
         ranks, finished, order = self._rank_at(symbols, np.arange(len(symbols))), [], []
         while len(numbers):
             ends = np.cumsum(lengths)
@@ -149,15 +173,33 @@ class Vocabulary:
             ranks[changed] = self._rank_at(symbols, changed)
         return Ragged.stack(finished).take(np.argsort(np.concatenate(order)))
 
-    def decode(self, ids: Ragged) -> pa.Array:
-        valid = (ids.values >= 0) & (ids.values < len(self._tokens))
-        if not valid.all():
-            ids = Ragged.of_lengths(ids.values[valid], ids.count(valid))
-        tokens = pa.LargeListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
-        if not self._decodes_bytes:
-            return pc.binary_join(tokens, " ")
-        texts = self.bytes_of(strings(pc.binary_join(tokens, "")))
-        return pa.array((text.tobytes().decode(errors="replace") for text in texts.rows()), pa.string())
+    def _merge_by_heap(self, word: np.ndarray) -> list[int]:
+        """Join the pairs of a linked list of symbols by rank, then from the left, in n log n time."""
+        symbols, heap = array("i", [_NO_SYMBOL, *word.tolist(), _NO_SYMBOL]), []
+        before, after = (array("i", range(step, len(symbols) + step)) for step in (-1, 1))
+
+        def rank_at(place: int) -> int | None:
+            return self._rank_of_pair.get(symbols[place] << 32 | symbols[after[place]])
+
+        def offer(place: int) -> None:
+            if (rank := rank_at(place)) is not None:
+                heappush(heap, rank << 32 | place)
+
+        for place in range(1, len(word)):
+            offer(place)
+        while heap:
+            rank, place = divmod(heappop(heap), 1 << 32)
+            if rank == rank_at(place):
+                joined = after[place]
+                symbols[place], symbols[joined] = self._merged[rank], _NO_SYMBOL
+                after[place], before[after[joined]] = after[joined], place
+                offer(before[place])
+                offer(place)
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
 
     def _rank_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         pairs = symbols[places] << 32 | symbols.take(places + 1, mode="clip")

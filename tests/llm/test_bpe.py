@@ -51,6 +51,18 @@ def test_cutting_into_pieces_changes_no_id(name, library):
     assert [row.tolist() for row in ids] == [each.ids for each in library(name).encode_batch(texts)]
 
 
+@BOTH
+def test_long_words_get_the_librarys_ids_without_a_pass_per_merge(name, library, monkeypatch):
+    random, vocabulary = Random(2), Vocabulary(tokenizer_file(name).read_text())
+    alphabets, lengths = ("etaoinshrdlu", "a", "ab", "!.-", "的一是不了人"), (3, 256, 257, 20_000)
+    words = ["".join(random.choices(letters, k=length)) for letters in alphabets for length in lengths]
+    passes, rank_at = [], vocabulary._rank_at
+    monkeypatch.setattr(vocabulary, "_rank_at", lambda *given: passes.append(1) or rank_at(*given))
+    merged = vocabulary.merge(Ragged.of_texts(pa.array(words)))
+    assert merged.as_lists().to_pylist() == [each.ids for each in library(name).encode_batch(words)]
+    assert len(passes) <= 257
+
+
 def test_a_full_memo_only_repeats_work():
     def measure(pieces):
         asked.extend(pieces)
