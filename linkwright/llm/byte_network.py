@@ -21,6 +21,8 @@ _SPAN = max(FILTER_WIDTHS)
 _PADDING = 0xFF
 _BATCH = 64
 _LEARNING_RATE = 0.02
+# A class is drawn in proportion to this power of its size: a rare one is learnt, and a stray label gets little say.
+_SIZE_POWER = 0.3
 
 
 def cut_windows(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,8 +64,8 @@ class ByteNetwork:
         weights = [values.astype(np.float32) for values in start]
         network = cls(*weights)
         averages = [(np.zeros_like(values), np.zeros_like(values)) for values in weights]
-        for step in range(1, steps + 1):
-            chosen = random.integers(len(windows), size=_BATCH)
+        chances = np.bincount(labels)[labels] ** (_SIZE_POWER - 1)
+        for step, chosen in enumerate(random.choice(len(windows), (steps, _BATCH), p=chances / chances.sum()), 1):
             batch = _padded(windows[chosen], random.integers(2 * _SPAN, 2 * WINDOW, size=_BATCH))
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
             for values, gradient, (mean, square) in zip(weights, network.gradients(batch, labels[chosen]), averages):

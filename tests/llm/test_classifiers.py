@@ -122,6 +122,18 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_a_class_with_one_window_in_a_thousand_is_learnt():
+    random = Random(3)
+
+    def windows_of(language, words):
+        return cut_windows(Ragged.of_texts(pa.array([prose(random, words, language)])))[0]
+
+    common, rare = windows_of("en", 80_000), windows_of("fr", 80)
+    network = ByteNetwork.train(np.vstack([common, rare]), np.repeat([0, 1], [len(common), len(rare)]), 50, seed=0)
+    for label, language in enumerate(["en", "fr"]):
+        assert (network.probabilities(windows_of(language, 2000)).argmax(axis=1) == label).mean() > 0.9
+
+
 def test_the_whole_text_votes_and_a_jumble_is_rejected(languages, frame):
     random = Random(4)
     unseen = [(n, prose(random, 15, lang), lang) for n, lang in enumerate([*LANGUAGES] * 10)]
