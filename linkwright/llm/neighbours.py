@@ -32,8 +32,6 @@ _HITS = "query_id bigint, vec_id bigint, score double"
 _SPARE_DRAWS = 50
 _SAMPLES_PER_LIST = 8
 _LLOYD_PASSES = 8
-_CALIBRATION_QUERIES = 256
-_CALIBRATION_NEIGHBOURS = 1000
 
 
 @dataclass(frozen=True)
@@ -87,7 +85,7 @@ def build_index(
         sharded = listed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), _of_list(shards)))
         quick_writer(sharded.groupBy("list", "shard").applyInArrow(pack, _SHARDS)).parquet(f"{place.uri}/shards")
 
-    model = {"centroids": centroids, "shards": shards, "turns": _turns(sample, centroids), **asdict(scan)}
+    model = {"centroids": centroids, "shards": shards, **asdict(scan)}
     np.savez(content := BytesIO(), slice_rows=settings.slice_rows, **model)
     place.write_bytes(_MODEL, content.getvalue())
     return VectorIndex(spark, place.uri)
@@ -103,14 +101,13 @@ class VectorIndex:
         self._shards = spark.read.schema(_SHARDS).parquet(f"{place.uri}/shards")
         self.lists, self.dimension = self._model["centroids"].shape
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """For each query, as `query_id`, the best `k` found: `rank` from 1, `vec_id` and the exact `score`.
 
-        A query never finds the row with its own id, and ties go to the smaller id. It probes as many lists as
-        the sample needed to find the share `recall` of its own neighbours, and all lists if the nearest ones
-        hold fewer than `k` rows.
+        A query never finds the row with its own id, and ties go to the smaller id. It visits its `probes`
+        nearest lists, by default as many as `probes_for` says, and all lists if the first hold fewer than `k` rows.
         """
-        probes = self.probes_for(k, recall)
+        probes = min(probes or self.probes_for(queries, k), self.lists)
         nearest = f"slice(lists, 1, {isqrt(probes)})"
         routes = _of_dimension(queries, self.dimension).toDF("query_id", "vector").where(F.lit(probes > 0))
         with Staging(queries.sparkSession) as scratch:
@@ -126,28 +123,49 @@ class VectorIndex:
             found = first.drop("rank").unionByName(self._probe(remaining, k))
             return Staging(queries.sparkSession).keep(_best(found, k))
 
-    def probes_for(self, k: int, recall: float) -> int:
-        """How many of their nearest lists held the share `recall` of the sample rows' `k` true neighbours."""
-        turns = self._model["turns"]
-        return 1 + int(np.quantile(turns[:, :k], recall, method="higher")) if k < turns.shape[1] else self.lists
+    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256) -> int:
+        """How many of their nearest lists hold the share `recall` of the queries' `k` true neighbours.
+
+        Up to `max_queries` of them are compared with all rows, and `k` rows for each reach this process. That
+        takes a pass over the index, so work it out once for many small searches.
+        """
+        asked = self._draw(queries, max_queries, seed=0)
+        truth = self._true_neighbours(asked, k).toArrow()
+        if not truth.num_rows:
+            return self.lists
+        turns = np.argsort(_nearest(_matrix(asked["vector"], self.dimension), self._model["centroids"], self.lists))
+        askers = pc.index_in(truth["query_id"], value_set=asked["vec_id"].combine_chunks()).to_numpy()
+        return 1 + int(np.quantile(turns[askers, truth["list"].to_numpy()], recall, method="higher"))
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200) -> float:
-        """The share of true neighbours in `found`, by brute force over all rows for up to `max_queries` queries."""
+        """The share of true neighbours in `found`, by brute force over all rows for up to `max_queries` queries.
+
+        They are drawn independently of those in `probes_for`.
+        """
+        truth, pair = self._true_neighbours(self._draw(queries, max_queries, seed=1), k), ["query_id", "vec_id"]
+        marked = truth.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
+        return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+
+    def _draw(self, queries: DataFrame, count: int, seed: int) -> pa.Table:
+        return _of_dimension(queries, self.dimension).orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(count).toArrow()
+
+    def _true_neighbours(self, asked: pa.Table, k: int) -> DataFrame:
+        """The best `k` of all rows for each of a few queries, with the `list` that holds them."""
         dimension = self.dimension
-        asked = _of_dimension(queries, dimension).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, vectors = batch["ids"].flatten().to_numpy(), _matrix(batch["originals"], dimension)
+                lists = batch["list"].take(pc.list_parent_indices(batch["ids"]))
                 for query_id, query in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimension)):
-                    scores = (vectors * query).sum(axis=1)
-                    top = np.lexsort((ids, -scores))[: k + 1]
-                    yield from _hits(np.full(len(top), query_id), ids[top], scores[top]).to_batches()
+                    scores = np.einsum("ij,j->i", vectors, query)
+                    close = np.flatnonzero(scores >= np.sort(scores)[-k - 1 :][0])
+                    top = close[np.lexsort((ids[close], -scores[close]))[: k + 1]]
+                    hits = _hits(np.full(len(top), query_id), ids[top], scores[top])
+                    yield from hits.append_column("list", lists.take(top)).to_batches()
 
-        scored = self._shards.select("ids", "originals").mapInArrow(run, _HITS).where("query_id != vec_id")
-        pair = ["query_id", "vec_id"]
-        marked = _best(scored, k).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
-        return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+        scored = self._shards.select("list", "ids", "originals").mapInArrow(run, f"{_HITS}, list int")
+        return _best(scored.where("query_id != vec_id"), k)
 
     def _probe(self, routes: DataFrame, k: int) -> DataFrame:
         """What each shard of a query's `lists` holds at or above its `floor`."""
@@ -203,7 +221,7 @@ def _of_list(values: np.ndarray) -> Column:
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return scored.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    return scored.selectExpr("query_id", rank, "* EXCEPT (query_id)").where(f"rank <= {k}")
 
 
 def _hits(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
@@ -234,13 +252,3 @@ def _fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
         moved = sums.any(axis=1)
         centroids[moved] = directions(sums[moved])[0]
     return centroids
-
-
-def _turns(sample: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """For some sample rows and their true neighbours in the sample, best first: the probe that would find each."""
-    asked = sample[-_CALIBRATION_QUERIES:]
-    scores = asked @ sample.T
-    np.fill_diagonal(scores[:, -len(asked) :], -np.inf)
-    neighbours = np.argsort(-scores, axis=1)[:, :-1][:, :_CALIBRATION_NEIGHBOURS]
-    turns = np.argsort(_nearest(asked, centroids, len(centroids)), axis=1)
-    return np.take_along_axis(turns, _nearest(sample, centroids, 1)[neighbours, 0], axis=1).astype(np.int16)

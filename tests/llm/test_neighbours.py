@@ -44,6 +44,15 @@ def test_clusters_of_mixed_lengths_with_a_third_of_equal_vectors(spark, frame, t
     assert recall >= 0.9 and index.measure_recall(asked, found, k=10) == pytest.approx(recall)
 
 
+def test_long_vectors_that_the_sample_missed_are_still_found(frame):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(15, 32))[random.integers(15, size=4000)] + random.normal(size=(4000, 32)) / 3
+    vectors[1::500] *= 50
+    rows = frame(VECTORS, *enumerate(vectors.tolist()))
+    found = build_index(rows, settings=IndexSettings(max_samples=200)).search(rows.where("vec_id % 50 = 0"), k=3)
+    assert recall_of(found.collect(), vectors, range(0, 4000, 50), 3) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     useless = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0])]
